@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.cards.feed import FILE_KINDS, CardFeed, is_issued, status_time, transaction_time, typed_amount
+from weirhouse.cards.feed import STATUSES, TRANSACTIONS, CardFeed, is_issued, status_time, transaction_time, typed_amount
 from weirhouse.functions.text import null_as_empty
 from weirhouse.functions.times import MINUTE_MS, epoch_millis
 from weirhouse.operators.collapse import earliest_rows
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.ordered import as_of_join
-from weirhouse.sources.tables import read_table, table_path
+from weirhouse.sources.tables import table_path
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import LakeTable
 from weirhouse.streaming.logs import stream_files
@@ -53,7 +53,7 @@ class QuickActivations:
 def card_activation_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Match the streams of issues and transactions, to catch cards that are used within 30 minutes."""
     statuses, transactions = (
-        stream_files(spark, table_path(data_dir, kind.table), kind.schema) for kind in FILE_KINDS[1:]
+        stream_files(spark, table_path(data_dir, kind.table), kind.schema) for kind in (STATUSES, TRANSACTIONS)
     )
     folder = target or new_folder(spark, "activations")
     activations = QuickActivations(spark, f"{folder}/matches")
@@ -86,7 +86,7 @@ def card_activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_first_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions at each card's earliest time, with the number that tie for it."""
     keys = ["card_num", "transaction_ts"]
-    timed = read_table(spark, data_dir, "card_transactions").withColumn("transaction_ts", transaction_time())
+    timed = TRANSACTIONS.read(spark, data_dir).withColumn("transaction_ts", transaction_time())
     moments = timed.groupBy(*keys).agg(F.count("*").alias("tied_rows")).where("transaction_ts IS NOT NULL")
     firsts = earliest_rows(moments, ["card_num"], ["transaction_ts"])
     return skew_join(timed, firsts, keys).select(*keys, typed_amount().alias("amount"), "tied_rows")
@@ -94,9 +94,9 @@ def card_first_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_status_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the status its card had then, to expose spending on cards that were not issued."""
-    transactions = read_table(spark, data_dir, "card_transactions").select(
+    transactions = TRANSACTIONS.read(spark, data_dir).select(
         "card_num", transaction_time().alias("transaction_ts"), "amount"
     )
-    statuses = read_table(spark, data_dir, "card_statuses").select("card_num", status_time().alias("status_ts"), "status")
+    statuses = STATUSES.read(spark, data_dir).select("card_num", status_time().alias("status_ts"), "status")
     joined = as_of_join(transactions, statuses, ["card_num"], "transaction_ts", "status_ts")
     return joined.select(*transactions.columns, "status", "status_ts", is_issued().alias("was_issued"))

@@ -30,15 +30,22 @@ class FileKind(NamedTuple):
     def schema(self) -> str:
         return ", ".join(f"{name} string" for name in self.columns)
 
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows ever delivered, from a data folder, each with the `file_name` it came in."""
+        return read_table(spark, data_dir, self.table, f"{self.schema}, file_name string")
+
     def file_name(self, day: date | str) -> str:
         return f"{self.prefix}{day}.csv"
 
 
-FILE_KINDS = (
-    FileKind("card_orders", "cards_", ("card_num_md5", "card_order_dt", "url", "cookie", "load_date")),
-    FileKind("card_statuses", "cards_status_", ("status", "status_datetime", "card_num", "card_num_md5", "load_date")),
-    FileKind("card_transactions", "transactions_", ("card_num", "amount", "transaction_datetime", "load_date")),
+ORDERS = FileKind("card_orders", "cards_", ("card_num_md5", "card_order_dt", "url", "cookie", "load_date"))
+STATUSES = FileKind(
+    "card_statuses", "cards_status_", ("status", "status_datetime", "card_num", "card_num_md5", "load_date")
+)
+TRANSACTIONS = FileKind(
+    "card_transactions", "transactions_", ("card_num", "amount", "transaction_datetime", "load_date")
 )
+FILE_KINDS = (ORDERS, STATUSES, TRANSACTIONS)
 
 
 class CardFeed(NamedTuple):
@@ -50,8 +57,7 @@ class CardFeed(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "CardFeed":
-        """All rows ever delivered, from the tables of a data folder. Each has the `file_name` it came in."""
-        return cls(*[read_table(spark, data_dir, kind.table) for kind in FILE_KINDS])
+        return cls(*[kind.read(spark, data_dir) for kind in FILE_KINDS])
 
     def where(self, condition: Column) -> "CardFeed":
         return CardFeed(*[rows.where(condition) for rows in self])

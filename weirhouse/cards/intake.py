@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.cards.feed import FILE_KINDS, CardFeed, FileKind, transaction_time, typed_amount, typed_load_date
+from weirhouse.cards.feed import FILE_KINDS, TRANSACTIONS, CardFeed, FileKind, transaction_time, typed_amount, typed_load_date
 from weirhouse.functions.logic import first_that_holds
 from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.text import matches
@@ -15,7 +15,6 @@ from weirhouse.operators.calendar import each_day
 from weirhouse.operators.joins import union_all
 from weirhouse.operators.profiling import infer_types
 from weirhouse.plans.concurrency import all_at_once
-from weirhouse.sources.tables import read_table
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import LakeTable
 
@@ -91,7 +90,7 @@ def card_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_transactions_typed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the transactions to the typed table or its quarantine, and return the rows of both."""
-    transactions = read_table(spark, data_dir, "card_transactions")
+    transactions = TRANSACTIONS.read(spark, data_dir)
     typed = TypedTransactions(spark, target or new_folder(spark, "typed_transactions"))
     typed.load(transactions)
     return typed.read_all()

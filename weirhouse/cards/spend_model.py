@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from weirhouse.operators.collapse import earliest_rows
 from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze_and_measure
 from weirhouse.run_times import DEFAULT_TRAINING_END
+from weirhouse.storage.folders import new_folder
 
 # A longer wait between order and delivery is taken for a wrong date and must not sway the fit.
 _LONGEST_WAIT_DAYS = 90
@@ -41,24 +41,43 @@ def labelled_examples(feed: CardFeed) -> DataFrame:
     )
 
 
-def predict_high_spend(examples: DataFrame, training_end: date) -> DataFrame:
-    """Fit a logistic regression on the examples before `training_end` and score the others.
+def _with_features(orders: DataFrame) -> DataFrame:
+    """Pages are hashed into a fixed number of features, so the model's size does not depend on the data."""
+    hasher = FeatureHasher(inputCols=["page", "wait_days", "wait_is_known"], outputCol="features", numFeatures=2**12)
+    return hasher.transform(orders)
 
-    Pages are hashed into a fixed number of features, so the model's size does not depend on the data.
-    """
-    is_training = F.col("day") < F.lit(training_end)
-    examples, seen = freeze_and_measure(examples, all=F.count_if(is_training), high=F.count_if(is_training & F.col("label")))
-    later = examples.where(~is_training)
-    if seen["high"] in (0, seen["all"]):
-        return later.select("card_num_md5", "label", F.lit((seen["high"] + 1) / (seen["all"] + 2)).alias("probability"))
 
-    hasher = FeatureHasher(inputCols=["page", "wait_days", "wait_is_known"], outputCol="features", numFeatures=2**12)
+def train(examples: DataFrame, model_path: str) -> None:
+    """Fit a logistic regression and save it, replacing an earlier model."""
     regression = LogisticRegression(labelCol="target", regParam=0.01, maxIter=25, tol=1e-4)
-    training = examples.where(is_training).withColumn("target", F.col("label").cast("double"))
-    scored = Pipeline(stages=[hasher, regression]).fit(training).transform(later)
-    return scored.select("card_num_md5", "label", vector_to_array(F.col("probability"))[1].alias("probability"))
+    model = regression.fit(_with_features(examples).withColumn("target", F.col("label").cast("double")))
+    model.write().overwrite().save(model_path)
+
 
+def score(orders: DataFrame, model_path: str) -> DataFrame:
+    """Add the `probability` of high spending according to a saved model."""
+    scored = LogisticRegressionModel.load(model_path).transform(_with_features(orders))
+    return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
-def card_high_spend_model(spark: SparkSession, data_dir: str, training_end: date = DEFAULT_TRAINING_END) -> DataFrame:
-    """For the cards from `training_end` on, the predicted chance of high first spending beside the outcome."""
-    return predict_high_spend(labelled_examples(CardFeed.read(spark, data_dir)), training_end)
+
+def card_high_spend_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, training_end: date = DEFAULT_TRAINING_END
+) -> DataFrame:
+    """Learn from the cards before `training_end`, and give each later one its prediction beside its outcome.
+
+    If all earlier cards had the same outcome there is nothing to fit, and all get one smoothed probability.
+    """
+    is_training = F.col("day") < F.lit(training_end)
+    examples, seen = freeze_and_measure(
+        labelled_examples(CardFeed.read(spark, data_dir)),
+        all=F.count_if(is_training),
+        high=F.count_if(is_training & F.col("label")),
+    )
+    later = examples.where(~is_training)
+    if seen["high"] in (0, seen["all"]):
+        scored = later.withColumn("probability", F.lit((seen["high"] + 1) / (seen["all"] + 2)))
+    else:
+        model_path = f"{target or new_folder(spark, 'high_spend')}/model"
+        train(examples.where(is_training), model_path)
+        scored = score(later, model_path)
+    return scored.select("card_num_md5", "label", "probability")

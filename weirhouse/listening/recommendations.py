@@ -54,7 +54,7 @@ def taste_groups(heard: DataFrame, groups: int) -> DataFrame:
     # K-means draws its first centres by partition and row, so reruns need the very same layout.
     partitions = int(heard.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = users.select("user_id", "tracks_heard", position).repartition(partitions, "user_id")
-    return assign_clusters(laid_out.sortWithinPartitions("user_id").checkpoint(), "position", groups, "taste").drop("position")
+    return assign_clusters(laid_out.sortWithinPartitions("user_id").checkpoint(), "position", groups, "taste")
 
 
 def _charts(heard: DataFrame, users: DataFrame, groups: int) -> DataFrame:

@@ -40,7 +40,9 @@ def freshness(load_times: Mapping[str, DataFrame], since: datetime) -> DataFrame
 
 def table_freshness(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, minutes: int = 10) -> DataFrame:
     """When each table was last loaded, and how many of its rows arrived in the last minutes."""
-    load_times = {name: read_table(spark, data_dir, name).select(column) for name, column in LOAD_TIME_COLUMNS.items()}
+    load_times = {
+        name: read_table(spark, data_dir, name, f"{column} timestamp_ntz") for name, column in LOAD_TIME_COLUMNS.items()
+    }
     return freshness(load_times, now - timedelta(minutes=minutes))
 
 
@@ -49,6 +51,7 @@ def json_object_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both are null unless `props` is a JSON object of numbers and nulls.
     """
-    events = parse_json(read_table(spark, data_dir, "events").select("event_id", "props"), "props", "map<string, double>")
+    events = read_table(spark, data_dir, "events", "event_id bigint, props string")
+    events = parse_json(events, "props", "map<string, double>")
     numbers = F.when(F.col("is_typed"), F.col("doc"))
     return events.select("event_id", F.array_size(F.map_keys(numbers)).alias("key_count"), values_total(numbers).alias("total"))

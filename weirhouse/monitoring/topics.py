@@ -13,7 +13,7 @@ from weirhouse.listening.events import TOPIC as LISTENING
 from weirhouse.operators.collapse import earliest_rows
 from weirhouse.operators.quantiles import estimate_quantiles
 from weirhouse.run_times import DEFAULT_NOW
-from weirhouse.sources.tables import read_table
+from weirhouse.streaming.logs import ArchivedLog
 
 _PARTITION = ["kafka_topic", "kafka_partition"]
 
@@ -59,7 +59,7 @@ def resent_counts(messages: DataFrame) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every partition for missing offsets and resent messages."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = ArchivedLog.in_folder(spark, data_dir).read()
     audit = offset_coverage(messages).join(resent_counts(messages), _PARTITION, "left")
     return audit.withColumn("resent", zero_if_null("resent"))
 
@@ -68,7 +68,7 @@ def recent_message_failures(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, minutes: int = 60, k: int = 50
 ) -> DataFrame:
     """The newest `k` messages of the last minutes that are empty or not a JSON object."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = ArchivedLog.in_folder(spark, data_dir).read()
     recent = messages.where(F.col("kafka_ts") >= wall_time(now - timedelta(minutes=minutes)))
     newest_first = [F.desc("kafka_ts"), *_PARTITION, "kafka_offset"]
     failures = parse_json(recent, "msg_value").where("NOT is_object").orderBy(*newest_first).limit(k)
@@ -83,7 +83,7 @@ def recent_message_failures(
 def message_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, the median and tail of the delay between an event and its arrival at the broker."""
     times = "struct<ts_ms bigint, event_timestamp_ms struct<ts_ms bigint>>"
-    messages = parse_json(read_table(spark, data_dir, "topic_messages"), "msg_value", times)
+    messages = parse_json(ArchivedLog.in_folder(spark, data_dir).read(), "msg_value", times)
     happened = F.when(F.col("kafka_topic") == LISTENING, F.col("doc.event_timestamp_ms.ts_ms")).otherwise(F.col("doc.ts_ms"))
     lags = messages.where(happened > 0).withColumns(
         {"arrival_date": F.to_date("kafka_ts"), "lag": epoch_millis(F.col("kafka_ts")) - happened}

@@ -1,15 +1,19 @@
 """Grouping similar rows with k-means."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def assign_clusters(rows: DataFrame, features: str, k: int, cluster: str, seed: int = 1) -> DataFrame:
-    """Add the column `cluster`, from 0 to k - 1, judging by an array of doubles.
+    """Replace `features`, an array of doubles, with the column `cluster`, from 0 to k - 1.
 
     The rows are read more than once. Reruns agree as long as the rows come in the same order.
     """
     if rows.isEmpty():
-        return rows.withColumn(cluster, F.lit(0))
-    return KMeans(featuresCol=features, predictionCol=cluster, k=k, seed=seed, tol=1e-2).fit(rows).transform(rows)
+        return rows.withColumn(cluster, F.lit(0)).drop(features)
+    vectors = rows.withColumn(features, array_to_vector(F.col(features)))
+    # The block solver, Spark's default, fails if there are fewer than k distinct rows.
+    model = KMeans(featuresCol=features, predictionCol=cluster, k=k, seed=seed, tol=1e-2, solver="row").fit(vectors)
+    return model.transform(vectors).drop(features)

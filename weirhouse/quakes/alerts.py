@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.operators.collapse import earliest_rows
 from weirhouse.quakes.feed import ANSWER_SCHEMA, is_strong, reported_features
-from weirhouse.quakes.regions import with_region
-from weirhouse.sources.tables import read_table, table_path
+from weirhouse.quakes.regions import read_lookup, with_region
+from weirhouse.sources.tables import table_path
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.state import MergingTable
 from weirhouse.streaming.logs import stream_files
@@ -54,7 +54,7 @@ class QuakeAlerts:
 def quake_alert_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all waiting answers through the alerting and return every alert raised so far."""
     folder = target or new_folder(spark, "quake_alerts")
-    alerts = QuakeAlerts(spark, f"{folder}/alerts", read_table(spark, data_dir, "place_regions"))
+    alerts = QuakeAlerts(spark, f"{folder}/alerts", read_lookup(spark, data_dir))
     answers = stream_files(spark, table_path(data_dir, "quake_feed"), ANSWER_SCHEMA)
     wait_for(alerts.follow(answers, StreamRun.catch_up(f"{folder}/checkpoint")))
     return alerts.read()

@@ -57,7 +57,7 @@ def flatten(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quake_feed")
+    return read_table(spark, data_dir, "quake_feed", ANSWER_SCHEMA)
 
 
 def good_answers(answers: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -133,7 +133,7 @@ class FeedBackfill:
 def answered_span(answers: DataFrame) -> tuple[date, date]:
     """The first and last day that was asked for. Without answers the range is reversed, and so empty."""
     first, last = answers.agg(F.min("feed_date"), F.max("feed_date")).first()
-    return (first, last) if first else (date.max, date.min)
+    return (first, last) if first else (date(1970, 1, 2), date(1970, 1, 1))
 
 
 def quake_feed_backfill(

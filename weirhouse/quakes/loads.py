@@ -13,9 +13,8 @@ from weirhouse.operators.collapse import summed_rows
 from weirhouse.operators.marks import HighWaterMark
 from weirhouse.quakes.feed import COORDINATES, daily_features, is_strong, place_hash, read_answers
 from weirhouse.quakes.landing import LandingZone, answered_span
-from weirhouse.quakes.regions import with_region
+from weirhouse.quakes.regions import read_lookup, with_region
 from weirhouse.run_times import DEFAULT_FIRST_LOAD, DEFAULT_NOW
-from weirhouse.sources.tables import table_path
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import LakeTable
 
@@ -70,9 +69,10 @@ class RegionalQuakes:
         schema = f"id string, ts timestamp, place string, region string, {_MEASURES}, load_date date, month_key int"
         self.table = LakeTable(spark, path, schema, ["month_key"], sort_by=["load_date", "region"])
 
-    def load(self, zone: LandingZone, lookup_path: str) -> None:
+    def load(self, zone: LandingZone, lookup_dir: str) -> None:
+        """Append the new earthquakes. `lookup_dir` is the data folder that holds the region lookup."""
         events = HighWaterMark.of(self.table, "load_date").new_rows(_landed_events(zone, zone.days()))
-        located = with_region(events, zone.spark.read.parquet(lookup_path))
+        located = with_region(events, read_lookup(zone.spark, lookup_dir))
         derived = {"place": comma_segment(F.col("place"), 0), "month_key": month_key(F.col("load_date"))}
         self.table.append(located.withColumns(derived))
 
@@ -110,5 +110,5 @@ def quake_region_enrichment(
     first, last = answered_span(answers)
     for span in ((first, first_load.date() - timedelta(days=1)), (first_load.date(), last)):
         zone.land(answers, *span)
-        quakes.load(zone, table_path(data_dir, "place_regions"))
+        quakes.load(zone, data_dir)
     return quakes.read()

@@ -18,6 +18,10 @@ from weirhouse.sources.tables import read_table
 REGION_ALIASES = {"Velmorath Earthquake": "Velmorath"}
 
 
+def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "place_regions", "place_pattern string, region string, place_hash string")
+
+
 def _region_in_text(place: str) -> Column:
     return comma_segment(F.col(place), 1)
 
@@ -58,5 +62,5 @@ def quake_unresolved_places(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("feed_date").alias("last_feed_date"),
     )
     unnamed = places.where((F.col("place_key") != "") & empty_as_null(_region_in_text("place_key")).isNull())
-    lookup = _known_regions(read_table(spark, data_dir, "place_regions"))
+    lookup = _known_regions(read_lookup(spark, data_dir))
     return unnamed.join(lookup, "place_hash", "left_anti").select(*places.columns)

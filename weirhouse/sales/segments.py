@@ -36,7 +36,7 @@ def segment_clients(orders: DataFrame, today: date, segments: int = 5) -> DataFr
         for feature, mean, deviation in zip(features, moments["means"], moments["deviations"])
     ]
     described = profiles.withColumn("features", F.array(*scaled))
-    return assign_clusters(described, "features", segments, "segment").drop("features")
+    return assign_clusters(described, "features", segments, "segment")
 
 
 def client_segments(spark: SparkSession, data_dir: str, today: date = DEFAULT_NOW.date()) -> DataFrame:

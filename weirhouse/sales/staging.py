@@ -21,6 +21,7 @@ from weirhouse.sales.tables import (
     SALES_TABLES,
     SnapshotFiles,
     current_rows,
+    snapshot_schema,
     with_default_discount,
     with_typed_times,
 )
@@ -66,7 +67,7 @@ class StagingLoad:
 
     def quarantine(self, spec: TableSpec) -> LakeTable:
         """The refused raw rows of a table with their `reason`, in one partition per load."""
-        schema = f"{spec.schema}, uploaded_at timestamp_ntz, reason string, load_id bigint"
+        schema = f"{snapshot_schema(spec)}, reason string, load_id bigint"
         return LakeTable(self.raw.spark, f"{self.quarantine_folder}/{spec.name}", schema, partition_by=["load_id"])
 
     def versions(self) -> DataFrame:

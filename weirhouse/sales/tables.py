@@ -89,8 +89,12 @@ class SnapshotFiles:
         return f"{self.folder}/{self.name.format(table=spec.name)}"
 
 
+def snapshot_schema(spec: TableSpec) -> str:
+    return f"{spec.schema}, uploaded_at timestamp_ntz"
+
+
 def read_snapshots(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return read_table(spark, data_dir, f"raw_{spec.name}").select(*spec.columns, "uploaded_at")
+    return read_table(spark, data_dir, f"raw_{spec.name}", snapshot_schema(spec))
 
 
 def read_all_snapshots(spark: SparkSession, data_dir: str) -> dict[TableSpec, DataFrame]:

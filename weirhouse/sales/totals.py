@@ -21,6 +21,7 @@ from weirhouse.sales.tables import (
     gross,
     read_current,
     read_snapshots,
+    snapshot_schema,
     upload_times,
 )
 from weirhouse.sources.tables import no_rows, table_path
@@ -30,7 +31,7 @@ from weirhouse.storage.state import MergingTable, StateTable, version_at
 from weirhouse.streaming.logs import stream_files
 from weirhouse.streaming.runs import StreamRun, wait_for
 
-ITEM_VERSIONS = f"{ORDER_ITEMS.schema}, uploaded_at timestamp_ntz"
+ITEM_VERSIONS = snapshot_schema(ORDER_ITEMS)
 
 _TOTALS = f"id string, ordered_amount bigint, earned_total {MONEY}, discount_total {MONEY}"
 _SUMS = f"product bigint, items bigint, amount bigint, earned {MONEY}, discounted decimal(38,4)"

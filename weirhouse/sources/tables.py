@@ -20,9 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the session set up for the jobs."""
-    return configure(spark).read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: Schema | None = None) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the session set up for the jobs.
+
+    Declaring the schema saves the Spark job that would otherwise take it from the files.
+    """
+    return configure(spark).read.load(table_path(data_dir, name), "parquet", schema)
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -93,10 +93,10 @@ class ArchivedLog:
         """The `topic_messages` table of a data folder."""
         return cls(spark, table_path(data_dir, "topic_messages"))
 
-    def read(self, topic: str) -> DataFrame:
-        """The topic's messages so far, as a batch."""
+    def read(self, topic: str | None = None) -> DataFrame:
+        """The messages so far of one topic or of all, as a batch."""
         messages = configure(self.spark).read.schema(MESSAGE_SCHEMA).parquet(self.path)
-        return messages.where(F.col("kafka_topic") == topic)
+        return messages if topic is None else messages.where(F.col("kafka_topic") == topic)
 
     def subscribe(self, topic: str, start: StartPosition, batch_messages: int | None) -> DataFrame:
         if start == "latest":
