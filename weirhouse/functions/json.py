@@ -26,6 +26,11 @@ def _is_whole(parsed: Column) -> Column:
     return flag(parsed["refused"].isNull() & parsed["closed"] & (F.size(parsed["enclosed"]) == 2))
 
 
+def _verdict(*values: Column | bool | None) -> Column:
+    names = ("doc", "is_json", "is_object", "is_typed")
+    return F.struct(*[F.lit(value).alias(name) for name, value in zip(names, values)])
+
+
 def parse_json(rows: DataFrame, column: str, object_type: str = "struct<>") -> DataFrame:
     """Parse a text column under a declared struct or map type. Four columns are added:
 
@@ -34,21 +39,17 @@ def parse_json(rows: DataFrame, column: str, object_type: str = "struct<>") -> D
     - `is_object`: that value is an object;
     - `is_typed`: it is an object and all its declared fields have their declared types.
     """
-    text, parsed = F.col(column), F.col("_parsed")
-    fits = _is_whole(parsed)
-    # Any JSON value can be read as a string, so a second try separates bad syntax from unexpected types.
-    is_json = F.when(fits, True).otherwise(_is_whole(_parse_enclosed(text, "string")))
-    value = F.get(parsed["enclosed"], 0)
-    return (
-        # Filters cannot move below a generator, so they reuse its result instead of parsing again.
-        rows.withColumn("_parsed", F.explode(F.array(_parse_enclosed(text, object_type))))
-        .withColumn("is_json", F.explode(F.array(is_json)))
-        .withColumns(
-            {
-                "doc": F.when(F.col("is_json"), value),
-                "is_object": F.when(fits, value.isNotNull()).otherwise(F.col("is_json") & text.rlike(r"\A\s*\{")),
-                "is_typed": fits & value.isNotNull(),
-            }
+    text = F.col(column)
+
+    def judged(parsed: Column) -> Column:
+        fits, value = _is_whole(parsed), F.get(parsed["enclosed"], 0)
+        # Any JSON value can be read as a string, so a second try tells bad syntax from unexpected types.
+        is_json = _is_whole(_parse_enclosed(text, "string"))
+        return (
+            F.when(fits, _verdict(value, True, value.isNotNull(), value.isNotNull()))
+            .when(is_json, _verdict(value, True, text.rlike(r"\A\s*\{"), False))
+            .otherwise(_verdict(None, False, False, False))
         )
-        .drop("_parsed")
-    )
+
+    # Filters cannot move below a generator, so they reuse its result instead of parsing again.
+    return rows.select("*", F.inline(F.transform(F.array(_parse_enclosed(text, object_type)), judged)))

@@ -62,7 +62,7 @@ def user_events(messages: DataFrame, *fields: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ArchivedLog.in_folder(spark, data_dir).read(TOPIC)
+    return ArchivedLog.in_folder(spark, data_dir).read_for_parsing(TOPIC)
 
 
 def with_identity(events: DataFrame, *columns: Column | str) -> DataFrame:

@@ -83,7 +83,7 @@ def recent_message_failures(
 def message_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, the median and tail of the delay between an event and its arrival at the broker."""
     times = "struct<ts_ms bigint, event_timestamp_ms struct<ts_ms bigint>>"
-    messages = parse_json(ArchivedLog.in_folder(spark, data_dir).read(), "msg_value", times)
+    messages = parse_json(ArchivedLog.in_folder(spark, data_dir).read_for_parsing(), "msg_value", times)
     happened = F.when(F.col("kafka_topic") == LISTENING, F.col("doc.event_timestamp_ms.ts_ms")).otherwise(F.col("doc.ts_ms"))
     lags = messages.where(happened > 0).withColumns(
         {"arrival_date": F.to_date("kafka_ts"), "lag": epoch_millis(F.col("kafka_ts")) - happened}

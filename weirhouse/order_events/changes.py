@@ -27,7 +27,7 @@ def decode_envelopes(messages: DataFrame, image_type: str = IMAGE_TYPE) -> DataF
 
 
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_envelopes(ArchivedLog.in_folder(spark, data_dir).read(TOPIC))
+    return decode_envelopes(ArchivedLog.in_folder(spark, data_dir).read_for_parsing(TOPIC))
 
 
 def identified(envelopes: DataFrame) -> DataFrame:

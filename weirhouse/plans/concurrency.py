@@ -1,11 +1,11 @@
-"""Submitting independent Spark jobs together, so that small tables do not wait for large ones."""
+"""Keeping all cores busy when a single job or a single input would not."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,3 +21,13 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def all_at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run different jobs side by side."""
     return side_by_side(spark, lambda job: job(), jobs)
+
+
+def spread(rows: DataFrame, by: str, files: DataFrame | None = None) -> DataFrame:
+    """Share out a file scan with too few splits before costly work on each row. A larger one is not touched.
+
+    The splits of a stream cannot be counted, so for one pass a batch read of the same `files`.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if files is None else files).rdd.getNumPartitions()
+    return rows.repartition(cores, by) if 2 * splits < cores else rows

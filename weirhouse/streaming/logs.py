@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from weirhouse.plans.concurrency import spread
 from weirhouse.session import configure
 from weirhouse.sources.tables import Schema, table_path
 
@@ -98,6 +99,10 @@ class ArchivedLog:
         messages = configure(self.spark).read.schema(MESSAGE_SCHEMA).parquet(self.path)
         return messages if topic is None else messages.where(F.col("kafka_topic") == topic)
 
+    def read_for_parsing(self, topic: str | None = None) -> DataFrame:
+        """The same, on all cores even if the archive is small."""
+        return spread(self.read(topic), "kafka_offset")
+
     def subscribe(self, topic: str, start: StartPosition, batch_messages: int | None) -> DataFrame:
         if start == "latest":
             raise ValueError("An archive has no live end to start from; give an offset per partition instead.")
@@ -105,7 +110,7 @@ class ArchivedLog:
         messages = stream_files(self.spark, self.path, MESSAGE_SCHEMA, batch_bytes).where(F.col("kafka_topic") == topic)
         for partition, offset in ({} if start == "earliest" else start).items():
             messages = messages.where((F.col("kafka_partition") != partition) | (F.col("kafka_offset") >= offset))
-        return messages
+        return spread(messages, "kafka_offset", files=self.read())
 
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         """Only a broker hands out partitions and offsets, so those of published messages read as null."""
