@@ -55,7 +55,10 @@ def add_rows(data_dir: Path | str, table: str, rows: Iterable[tuple]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema(SCHEMAS[table])
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03}.parquet"
+    # Streams skip hidden files, so none of them sees this one half written.
+    pq.write_table(content, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_tables(data_dir: Path | str, tables: Mapping[str, list[tuple]], files: int = 1) -> str:

@@ -49,10 +49,16 @@ class QuakeDetails:
 class StrongCounts:
     """Strong earthquakes per place. Each day's counts are kept apart, so a rerun replaces them."""
 
+    FIELDS = ("mag", "place")
+
     def __init__(self, spark: SparkSession, path: str):
         self.table = LakeTable(spark, path, "place_hash string, count bigint, feed_date date", ["feed_date"])
 
-    def load(self, features: DataFrame, days: Sequence[date] = ()) -> None:
+    def load(self, zone: LandingZone, days: Sequence[date]) -> None:
+        """Count the given days from their landed documents."""
+        self.store(zone.features(days, self.FIELDS), days)
+
+    def store(self, features: DataFrame, days: Sequence[date] = ()) -> None:
         """Store the counts of all days in the features. Any further `days` are reset to none."""
         strong = features.where(is_strong() & F.col("id").isNotNull())
         place = F.coalesce(place_hash(), F.lit("other")).alias("place_hash")
@@ -94,9 +100,9 @@ def quake_daily_load(
 
 def quake_strong_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each day's count of strong earthquakes per place, and return the totals over all days."""
-    features = daily_features(read_answers(spark, data_dir), ["mag", "place"])
+    features = daily_features(read_answers(spark, data_dir), StrongCounts.FIELDS)
     counts = StrongCounts(spark, target or new_folder(spark, "strong_counts"))
-    counts.load(features)
+    counts.store(features)
     return counts.read()
 
 

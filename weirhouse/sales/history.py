@@ -1,6 +1,6 @@
 """What a stack of snapshots says about change over time.
 
-The windows here run over one row per key and snapshot, so the number of loads limits their size.
+A key's history is first reduced to one entry per snapshot, so the number of loads limits its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,10 +29,11 @@ def vanished_keys(sightings: DataFrame) -> DataFrame:
     """From (`table_name`, `sk`, `uploaded_at`) rows, each time that a table's next snapshot lacked a key."""
 
     def with_next(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        following = F.lead("uploaded_at").over(Window.partitionBy(*keys).orderBy("uploaded_at"))
-        return rows.select(*keys, "uploaded_at").distinct().withColumn(name, following)
+        times = rows.groupBy(*keys).agg(F.sort_array(F.collect_set("uploaded_at")).alias("times"))
+        following = F.slice("times", 2, F.size("times"))
+        return times.select(*keys, F.inline(F.arrays_zip("times", following)).alias("uploaded_at", name))
 
-    snapshots = with_next(sightings, ["table_name"], "missing_at")
+    snapshots = with_next(sightings.drop("sk").distinct(), ["table_name"], "missing_at")
     keys = with_next(sightings.where("sk IS NOT NULL"), ["table_name", "sk"], "returned_at")
     return (
         skew_join(keys, snapshots, ["table_name", "uploaded_at"])

@@ -23,6 +23,8 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs repeat their plans load after load. The default of 100 classes would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
