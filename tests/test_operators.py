@@ -107,7 +107,9 @@ def test_sessions_do_not_depend_on_how_events_are_batched(table, rng):
     assert_rows(merge_spans(first.union(second), ["key"], 10), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_links(table, rng):
+@pytest.mark.parametrize("links_per_batch", [1, 10_000])
+def test_components_of_a_long_chain_a_hub_and_loose_links(table, rng, settings, links_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     chain = rng.sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *[(250, node) for node in range(200, 250)], (299, 299)]
     links += [(rng.randrange(150, 200), rng.randrange(150, 200)) for _ in range(25)]

@@ -48,10 +48,10 @@ def _with_features(orders: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression and save it, replacing an earlier model."""
+    """Fit a logistic regression and save it at a path that does not exist yet."""
     regression = LogisticRegression(labelCol="target", regParam=0.01, maxIter=25, tol=1e-4)
     model = regression.fit(_with_features(examples).withColumn("target", F.col("label").cast("double")))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
 
 
 def score(orders: DataFrame, model_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.hashing import row_hash
 from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.times import wall_time
-from weirhouse.operators.marks import HighWaterMark
+from weirhouse.operators.marks import NOTHING_LOADED, HighWaterMark
 from weirhouse.plans.lineage import freeze_and_measure
 from weirhouse.sources.database import Connection
 from weirhouse.storage.lake import LakeTable, save_table
@@ -25,8 +25,8 @@ class AsOf:
     moment: datetime
     commit_column: str = "committed_at"
 
-    def read(self, table: str) -> DataFrame:
-        return self.connection.read(table).where(F.col(self.commit_column) < wall_time(self.moment))
+    def read(self, table: str, after: HighWaterMark = NOTHING_LOADED) -> DataFrame:
+        return self.connection.read(table, after).where(F.col(self.commit_column) < wall_time(self.moment))
 
 
 def full_refresh(source: Connection, table: str, target: str) -> DataFrame:
@@ -42,16 +42,18 @@ class DatedCopy:
     """The lake copy of a growing table, partitioned by `event_date`, the date of its `time_column`."""
 
     def __init__(self, source: Connection, table: str, target: str, time_column: str = "ts"):
+        self.source = source
+        self.table = table
         self.time_column = time_column
-        self._source = source.read(table).withColumn("event_date", F.to_date(time_column))
-        self.lake = LakeTable(self._source.sparkSession, target, self._source.schema, ["event_date"])
+        self._source_rows = self._read(NOTHING_LOADED)
+        self.lake = LakeTable(self._source_rows.sparkSession, target, self._source_rows.schema, ["event_date"])
 
     def load_new(self) -> None:
         """Append the source rows after the lake's greatest time, or all of them to an empty lake."""
         self.load_after(HighWaterMark.of(self.lake, self.time_column))
 
     def load_after(self, mark: HighWaterMark) -> None:
-        self.lake.append(mark.new_rows(self._source))
+        self.lake.append(self._read(mark))
 
     def repair(self) -> DataFrame:
         """Rewrite the dates on which lake and source differ, as they do once a row has been committed late.
@@ -64,12 +66,12 @@ class DatedCopy:
             checksum = F.sum(row_hash(rows.columns).cast("decimal(20,0)"))
             return rows.groupBy(_partition_name()).agg(F.struct(F.count("*").alias("rows"), checksum).alias(side))
 
-        sides = summary(self._source, "source").join(summary(self.lake.read(), "lake"), "partition_name", "full")
+        sides = summary(self._source_rows, "source").join(summary(self.lake.read(), "lake"), "partition_name", "full")
         differing = F.when(~F.col("source").eqNullSafe(F.col("lake")), F.col("partition_name"))
         sides, found = freeze_and_measure(sides, names=F.collect_list(differing))
         if found["names"]:
             dates = [None if name == _UNDATED else name for name in found["names"]]
-            self.lake.replace_partitions(self._source.where(self._falls_on(dates)), dates)
+            self.lake.replace_partitions(self._source_rows.where(self._falls_on(dates)), dates)
 
         source_rows, lake_rows = zero_if_null("source.rows"), zero_if_null("lake.rows")
         report = sides.select("partition_name", source_rows, lake_rows, source_rows - lake_rows)
@@ -89,11 +91,14 @@ class DatedCopy:
             F.sum("file_size").alias("total_bytes"),
         )
 
+    def _read(self, after: HighWaterMark) -> DataFrame:
+        return self.source.read(self.table, after).withColumn("event_date", F.to_date(self.time_column))
+
     def _falls_on(self, dates: list[str | None]) -> Column:
         """A test of `event_date`, led by a plain bound on the time column that the source can apply itself."""
         time, days = F.col(self.time_column), sorted(filter(None, dates))
         undated = time.isNull() if None in dates else F.lit(False)
         if not days:
             return undated
-        start = F.lit(days[0]).cast(self._source.schema[self.time_column].dataType)
+        start = F.lit(days[0]).cast(self._source_rows.schema[self.time_column].dataType)
         return (undated | (time >= start)) & (undated | F.col("event_date").cast("string").isin(days))

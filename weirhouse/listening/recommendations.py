@@ -19,7 +19,7 @@ from weirhouse.operators.clustering import assign_clusters
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.ordered import number_rows
 from weirhouse.operators.ranking import top_rows
-from weirhouse.plans.lineage import freeze
+from weirhouse.plans.lineage import freeze, freeze_layout
 from weirhouse.run_times import DEFAULT_TRAINING_END
 
 _AXES = [f"axis_{index}" for index in range(16)]
@@ -28,7 +28,8 @@ _SMOOTHING_STEPS = 3
 _UNIT = 10_000
 # A track's position is damped as if it had this many more listeners without any taste.
 _DAMPING = 2
-_CHART_PLACES_PER_TASK_ROW = 1_000
+# A very active user's chart places are shared among tasks in stretches of this many.
+_STRETCH = 1_000
 
 
 def _pull_together(heard: DataFrame, placed: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def taste_groups(heard: DataFrame, groups: int) -> DataFrame:
     # K-means draws its first centres by partition and row, so reruns need the very same layout.
     partitions = int(heard.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = users.select("user_id", "tracks_heard", position).repartition(partitions, "user_id")
-    return assign_clusters(laid_out.sortWithinPartitions("user_id").checkpoint(), "position", groups, "taste")
+    return assign_clusters(freeze_layout(laid_out.sortWithinPartitions("user_id")), "position", groups, "taste")
 
 
 def _charts(heard: DataFrame, users: DataFrame, groups: int) -> DataFrame:
@@ -72,9 +73,9 @@ def _charts(heard: DataFrame, users: DataFrame, groups: int) -> DataFrame:
 def _leading_places(users: DataFrame, k: int) -> DataFrame:
     """A row for each of the first `tracks_heard` + k chart places of a user, which must hold k unheard ones."""
     last = F.col("tracks_heard") + k - 1
-    firsts = F.sequence(F.lit(0), last, F.lit(_CHART_PLACES_PER_TASK_ROW))
+    firsts = F.sequence(F.lit(0), last, F.lit(_STRETCH))
     stretches = users.withColumn("first", F.explode(firsts)).hint("rebalance", "user_id", "first")
-    places = F.sequence("first", F.least(F.col("first") + _CHART_PLACES_PER_TASK_ROW - 1, last))
+    places = F.sequence("first", F.least(F.col("first") + _STRETCH - 1, last))
     return stretches.select("user_id", "taste", F.explode(places).alias("place"))
 
 

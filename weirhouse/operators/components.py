@@ -5,6 +5,11 @@ links never grows, and a chain of n nodes takes about log n passes. No neighbour
 each step is a `min` and a join.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +17,29 @@ from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze
 
 
+def _contract_locally(links: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of links with stars that connect the same nodes.
+
+    Sorted links between nodes with similar names share a batch, so most chains are gone before the first
+    pass over the cluster. A task holds one batch at a time, whatever the size of a component.
+    """
+
+    # A nested function travels with the task, so executors need not have this package installed.
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            high, low = (pc.index_in(end, nodes).to_numpy() for end in batch.columns)
+            root = np.arange(len(nodes))
+            while (root[high] != root[low]).any():
+                np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
+                while (root != root[root]).any():
+                    root = root[root]
+            members = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=batch.schema)
+
+    return links.repartitionByRange("low", "high").sortWithinPartitions("low").mapInArrow(as_stars, links.schema)
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
@@ -43,7 +71,7 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = freeze(ordered.where(F.col("high") != F.col("low")).distinct())
+    links = freeze(_contract_locally(ordered.where(F.col("high") != F.col("low")).distinct()))
     while not _are_stars(links):
         links = freeze(_small_star(_large_star(links)))
     labelled = skew_join(nodes, links.toDF(node, "component"), [node], "left")

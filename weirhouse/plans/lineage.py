@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from weirhouse.storage.folders import new_folder
+from weirhouse.storage.folders import new_folder, shared_root
 
 
 def freeze(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -19,6 +19,12 @@ def freeze(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def freeze_layout(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows. That is slower than `freeze`, but keeps their partitions and order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregates that the next write of the rows computes on its way, without a second scan."""
     observation = Observation()

@@ -39,6 +39,7 @@ class CsvFormat:
             "sep": self.separator,
             "header": str(self.header).lower(),
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",

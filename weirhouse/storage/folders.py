@@ -27,20 +27,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-process session may fall back on a local one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_single_process(spark):
+    if not root and not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weirhouse-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="weirhouse-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below `spark.checkpoint.dir`."""
-    return f"{_shared_root(spark)}/weirhouse/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/weirhouse/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
