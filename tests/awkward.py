@@ -10,10 +10,38 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-TEXTS = [None, "", " ", "a", "A", " a ", 'say "hi"', "a,b;c", "two\nlines", "cr\r\nlf", "back\\slash\\", "ёж", "😀", "ｚ", '"']
+TEXTS = [
+    None,
+    "",
+    " ",
+    "a",
+    "A",
+    " a ",
+    'say "hi"',
+    "a,b;c",
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash\\",
+    "ёж",
+    "😀",
+    "ｚ",
+    '"',
+]
 UUIDS = [f"{digit * 8}-aaaa-4bbb-8ccc-{digit * 12}" for digit in "12345abc"]
 LOOSE_UUIDS = [*UUIDS, UUIDS[5].upper(), UUIDS[0] + "\n", "not-a-uuid", "", None]
-BROKEN_JSON = [None, "", " ", "oops", '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{},{}"]
+BROKEN_JSON = [
+    None,
+    "",
+    " ",
+    "oops",
+    '{"a": 1',
+    '{"a": 1} x',
+    '{"a": 1}}',
+    "{'a': 1}",
+    '{"a": NaN}',
+    '{"a": 1,}',
+    "{},{}",
+]
 OTHER_JSON = ["{}", " {} ", "[]", "[{}]", "7", "null", '"text"', '{"a":\n1}']
 ORDER_TIMES = [
     *["2024-04-01T01:12:46.7+03:00", "2024-03-31 22:12:46Z", "2024-02-29T23:59:59.999999999-04:00"],
@@ -56,7 +84,9 @@ def _sales(rng: random.Random) -> dict[str, list[tuple]]:
         + _rows(rng, 40, list(range(100, 115)), ["firm"], [None], [None], ["", None], [None], [None], UPLOADS),
         "raw_products": _rows(rng, 50, keys(14), TEXTS, keys(4), TEXTS, periods, UPLOADS[1:]),
         "raw_orders": _rows(rng, 90, keys(30), LOOSE_UUIDS, keys(6), ORDER_TIMES, ORDER_TIMES, UPLOADS),
-        "raw_order_items": _rows(rng, 600, keys(250), LOOSE_UUIDS, keys(32), keys(16), amounts, prices, discounts, UPLOADS),
+        "raw_order_items": _rows(
+            rng, 600, keys(250), LOOSE_UUIDS, keys(32), keys(16), amounts, prices, discounts, UPLOADS
+        ),
     }
 
 
@@ -83,7 +113,9 @@ def _listening_event(rng: random.Random) -> dict:
         uuid_track_like_status=[0, 1, None],
         extra=[{"nested": [1, "]"]}],
     )
-    return _some_of(rng, event_params=[params], event_timestamp_ms=[_some_of(rng, ts_ms=[*times, times[1] + 1, 0, -1, None])])
+    return _some_of(
+        rng, event_params=[params], event_timestamp_ms=[_some_of(rng, ts_ms=[*times, times[1] + 1, 0, -1, None])]
+    )
 
 
 def _envelope(rng: random.Random) -> dict:
@@ -102,17 +134,33 @@ def _messages(rng: random.Random) -> list[tuple]:
     arrivals = [datetime(2024, 8, 1, 1) + timedelta(microseconds=shift) for shift in (0, 1, 999)]
     arrivals += [datetime(2024, 8, 14, 23) + timedelta(seconds=shift) for shift in (-1, 0, 0, 5000)]
     messages = []
-    for topic, make, count in (("listening", _listening_event, 500), ("order_events", _envelope, 200), ("other", _envelope, 9)):
+    for topic, make, count in (
+        ("listening", _listening_event, 500),
+        ("order_events", _envelope, 200),
+        ("other", _envelope, 9),
+    ):
         values = [json.dumps(make(rng), ensure_ascii=rng.random() < 0.5) for _ in range(count)]
-        values += [value[:-1] for value in values[:9]] + [f"{value}x" for value in values[:9]] + BROKEN_JSON + OTHER_JSON
+        values += [value[:-1] for value in values[:9]] + [f"{value}x" for value in values[:9]]
+        values += BROKEN_JSON + OTHER_JSON
         values += rng.choices(values, k=count // 4)
-        places = rng.sample([(partition, offset) for partition in range(3) for offset in range(len(values) * 2 // 5)], len(values))
+        places = rng.sample(
+            [(partition, offset) for partition in range(3) for offset in range(len(values) * 2 // 5)], len(values)
+        )
         messages += [(topic, *place, rng.choice(arrivals), None, value) for place, value in zip(places, values)]
     return messages
 
 
 def _quakes(rng: random.Random) -> dict[str, list[tuple]]:
-    places = ["9 km N of Town, Nordia", "a, b, c", "Open Sea", " open sea ", "Deep Trough", "Lost Bank", "Cape, ", ", Nordia"]
+    places = [
+        "9 km N of Town, Nordia",
+        "a, b, c",
+        "Open Sea",
+        " open sea ",
+        "Deep Trough",
+        "Lost Bank",
+        "Cape, ",
+        ", Nordia",
+    ]
     places += ["x, Velmorath Earthquake", "x, velmorath earthquake", "x,Velmorath", "ÉTÉ Ridge", "", " ", None]
     spots = [(179.95, 10.0), (-179.95, 10.0), (0.0, 89.9), (170.0, 89.9), (20.0, 0.0)]
 
@@ -139,13 +187,23 @@ def _quakes(rng: random.Random) -> dict[str, list[tuple]]:
         document = json.dumps({"features": [feature() for _ in range(rng.randrange(20))]}, indent=rng.choice([None, 1]))
         body = rng.choice([document] * 8 + [document[:-1], rng.choice(BROKEN_JSON), rng.choice(OTHER_JSON)])
         network = rng.choice(["aa", "AA", "a/b=c", '"quoted}', ""])
-        answers.append((fetch_id, network, day, datetime(2024, 8, 9, 0, 0, 0, fetch_id), rng.choice([200] * 6 + [503, None]), body))
+        answers.append(
+            (fetch_id, network, day, datetime(2024, 8, 9, 0, 0, 0, fetch_id), rng.choice([200] * 6 + [503, None]), body)
+        )
 
     def listed(pattern: str, region: str | None) -> tuple:
         return pattern, region, hashlib.md5(pattern.strip().lower().encode()).hexdigest()
 
-    lookup = [listed("Open Sea", "West"), listed("OPEN SEA", "East"), listed("Lost Bank", None), listed("été ridge", "")]
-    return {"quake_feed": answers, "place_regions": [*lookup, listed("a, b, c", "Listed"), ("Deep Trough", "South", None)]}
+    lookup = [
+        listed("Open Sea", "West"),
+        listed("OPEN SEA", "East"),
+        listed("Lost Bank", None),
+        listed("été ridge", ""),
+    ]
+    return {
+        "quake_feed": answers,
+        "place_regions": [*lookup, listed("a, b, c", "Listed"), ("Deep Trough", "South", None)],
+    }
 
 
 def _cards(rng: random.Random) -> dict[str, list[tuple]]:
@@ -153,9 +211,22 @@ def _cards(rng: random.Random) -> dict[str, list[tuple]]:
     hashes = ["h0", "h1", "h2", "h3", "", None]
     days = ["2024-07-30", "2024-07-31", "2024-08-09"]
     load_dates = days * 4 + ["2024-02-30", "2024-8-1", "", None]
-    times = [f"2024-07-31 {clock}" for clock in ("09:59:59", "10:00:00", "10:00:00", "10:29:59", "10:30:00", "10:30:01")]
+    times = [
+        f"2024-07-31 {clock}" for clock in ("09:59:59", "10:00:00", "10:00:00", "10:29:59", "10:30:00", "10:30:01")
+    ]
     times += ["2024-07-31T09:00:00", "2024-07-31 25:00:00", "not recorded", "", None]
-    amounts = ["95.0", "300", "300.00", "300.001", "410.55", "-58.697", "-0.001", "0999", "9999999999.999", "12345678901"]
+    amounts = [
+        "95.0",
+        "300",
+        "300.00",
+        "300.001",
+        "410.55",
+        "-58.697",
+        "-0.001",
+        "0999",
+        "9999999999.999",
+        "12345678901",
+    ]
     amounts += ["412,50", "1e3", ".5", "400.", " 400", "n/a", "", None]
     urls = ["https://cards.example/a", "https://cards.example/a?x=1;y=2", "https://cards.example/b", "?q", "", None]
     statuses = ["выдана"] * 4 + ["не выдана", "Выдана", "выдана ", "", None]

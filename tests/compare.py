@@ -48,7 +48,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -47,7 +47,9 @@ def run(spark, mart, tmp_path):
 def test_the_largest_first_amount_decides_the_level(mart, run, tmp_path):
     deliver(tmp_path / "drop", FIRST, {"001": ["95.0", "410.5"], "002": ["300.00"], "003": ["300.5"], "004": []})
     run(FIRST)
-    assert_rows(mart.table.read().select("card_num", "transaction_level"), [("001", True), ("002", False), ("003", True)])
+    assert_rows(
+        mart.table.read().select("card_num", "transaction_level"), [("001", True), ("002", False), ("003", True)]
+    )
 
 
 def test_a_rerun_replaces_its_day_and_a_missing_file_stops_no_other(spark, mart, run, tmp_path):

@@ -27,7 +27,9 @@ def test_running_a_job(spark, command, data_dirs, tmp_path, capsys):
 
 def test_copying_a_table(spark, command, data_dirs, tmp_path):
     for name, options in (("whole", ""), ("dated", "--time-column ts --repair")):
-        command(f"copy-table --data-dir {data_dirs['awkward']} --table app_installs --target {tmp_path}/{name} {options}")
+        command(
+            f"copy-table --data-dir {data_dirs['awkward']} --table app_installs --target {tmp_path}/{name} {options}"
+        )
         copied = spark.read.parquet(f"{tmp_path}/{name}").drop("event_date")
         assert_matches_sql(copied, TABLE_FULL_REFRESH, data_dirs["awkward"])
 
@@ -60,6 +62,8 @@ def test_quake_commands(spark, command, data_dirs, tmp_path):
     (tmp_path / "events_2024-08-01.json").write_text(document("a"))
     template = f"{tmp_path.as_uri()}/events_{{start}}.json"
     command(f"fetch-quakes --url-template {template} --networks all --first 2024-08-01 --target {tmp_path}/feed")
-    command(f"load-quakes --source {tmp_path}/feed --target {tmp_path} --first 2024-08-01 --lookup-dir {data_dirs['small']}")
+    command(
+        f"load-quakes --source {tmp_path}/feed --target {tmp_path} --first 2024-08-01 --lookup-dir {data_dirs['small']}"
+    )
     for table in ("details", "regional"):
         assert_rows(spark.read.parquet(f"{tmp_path}/{table}").select("id"), [("a",)])

@@ -4,7 +4,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -52,7 +51,9 @@ def assert_near_quantiles(values: list, estimates: dict[float, object]) -> None:
 def test_order_value_quantiles(spark, data_dir):
     groups = values_by_group(sales_sql.ORDER_VALUES, data_dir)
     result = rows_of(order_value_quantiles(spark, data_dir))
-    assert [(month, count) for month, count, *_ in result] == [(*group, len(values)) for group, values in groups.items()]
+    assert [(month, count) for month, count, *_ in result] == [
+        (*group, len(values)) for group, values in groups.items()
+    ]
     for month, _, *estimates in result:
         assert_near_quantiles(groups[(month,)], dict(zip((0.5, 0.9, 0.99), estimates)))
 
@@ -77,7 +78,9 @@ def test_active_listeners_are_within_five_percent(spark, data_dir):
     exact = rows_of(run_sql(listening_sql.ACTIVE_LISTENERS, data_dir))
     assert [row[:3] for row in result] == [row[:3] for row in exact]
     for estimated, true in zip(result, exact):
-        assert all(guess >= 1 and abs(guess - count) <= max(2, 0.05 * count) for guess, count in zip(estimated[3:], true[3:]))
+        assert all(
+            guess >= 1 and abs(guess - count) <= max(2, 0.05 * count) for guess, count in zip(estimated[3:], true[3:])
+        )
 
 
 def test_heavy_tracks_are_all_found(spark, data_dir):
@@ -164,7 +167,9 @@ def test_recommendations_are_full_ranked_and_unheard(spark, data_dir):
 def test_recommendations_beat_the_overall_chart_and_repeat(spark, data_dirs):
     earlier, later, popularity = split_plays(data_dirs["medium"])
     chart = sorted(popularity, key=lambda track: (-popularity[track], track))
-    chart_hits = [user for user, heard in earlier.items() if later[user] & set([t for t in chart if t not in heard][:10])]
+    chart_hits = [
+        user for user, heard in earlier.items() if later[user] & set([t for t in chart if t not in heard][:10])
+    ]
     lists = rows_of(track_recommendations(spark, data_dirs["medium"]))
     assert len({user for user, _, track, _ in lists if track in later[user]}) > 1.3 * len(chart_hits)
     assert rows_of(track_recommendations(spark, data_dirs["medium"])) == lists

@@ -36,12 +36,16 @@ def test_iso_times_become_whole_utc_seconds(check):
 
 def test_plain_times_and_dates_have_one_form_only(check):
     check(times.parse_wall_time, {"2024-07-31 10:15:00": datetime(2024, 7, 31, 10, 15), "2024-07-31T10:15:00": None})
-    check(times.parse_date, {"2024-02-29": date(2024, 2, 29), "2024-2-9": None, "0000-01-01": None, " 2024-02-29": None})
+    check(
+        times.parse_date, {"2024-02-29": date(2024, 2, 29), "2024-2-9": None, "0000-01-01": None, " 2024-02-29": None}
+    )
 
 
 def test_epoch_numbers_beyond_the_calendar_are_null(check):
     check(times.from_epoch_millis, {-1: datetime(1969, 12, 31, 23, 59, 59, 999000), 2**63 - 1: None}, "bigint")
-    check(times.from_epoch_micros, {1704153599999999: datetime(2024, 1, 1, 23, 59, 59, 999999), -(2**63): None}, "bigint")
+    check(
+        times.from_epoch_micros, {1704153599999999: datetime(2024, 1, 1, 23, 59, 59, 999999), -(2**63): None}, "bigint"
+    )
 
 
 def test_periods_in_years(check):
@@ -49,8 +53,15 @@ def test_periods_in_years(check):
 
 
 def test_decimals_are_cut_toward_zero(check):
-    plain = {"58.697": Decimal("58.69"), "-58.697": Decimal("-58.69"), "95": Decimal("95"), "0." + "9" * 60: Decimal("0.99")}
-    check(lambda value: numbers.parse_decimal(value, 12, 2), plain | dict.fromkeys(["412,50", "1e3", "+1", "12345678901"]))
+    plain = {
+        "58.697": Decimal("58.69"),
+        "-58.697": Decimal("-58.69"),
+        "95": Decimal("95"),
+        "0." + "9" * 60: Decimal("0.99"),
+    }
+    check(
+        lambda value: numbers.parse_decimal(value, 12, 2), plain | dict.fromkeys(["412,50", "1e3", "+1", "12345678901"])
+    )
     cuts = {Decimal("0.2970"): Decimal("0.29"), Decimal("-0.2970"): Decimal("-0.29")}
     check(lambda value: numbers.truncated(value, 2), cuts, "decimal(38,4)")
 

@@ -46,7 +46,9 @@ def groups_of(nodes, links) -> set[frozenset]:
 
 
 def test_picking_a_row_never_mixes_values(table):
-    rows = table([(1, "z", 1), (1, None, 2), (2, None, 1), (2, "a", 1), (None, "n", 1)], "key int, value string, version int")
+    rows = table(
+        [(1, "z", 1), (1, None, 2), (2, None, 1), (2, "a", 1), (None, "n", 1)], "key int, value string, version int"
+    )
     assert_rows(latest_rows(rows, ["key"], ["version"]), [(1, None, 2), (2, "a", 1), (None, "n", 1)])
     assert_rows(earliest_rows(rows, ["key"], ["version"]), [(1, "z", 1), (2, None, 1), (None, "n", 1)])
 
@@ -56,7 +58,12 @@ def test_upsert_takes_whole_source_rows(table):
     source = table([(2, None, 1), (3, None, 0), (4, "d", None)], "key int, x string, y int")
     assert_rows(
         mutations.upsert(target, source, ["key"]),
-        [(1, "a", 0, "kept", ""), (2, None, 1, "updated", "x,y"), (3, None, 0, "unchanged", ""), (4, "d", None, "inserted", "")],
+        [
+            (1, "a", 0, "kept", ""),
+            (2, None, 1, "updated", "x,y"),
+            (3, None, 0, "unchanged", ""),
+            (4, "d", None, "inserted", ""),
+        ],
     )
 
 
@@ -78,7 +85,9 @@ def test_look_back_reaches_over_blocks_without_values(table, rng):
     for key, time, value in rows:
         expected.append((key, time, value, seen.get(key)))
         seen[key] = seen.get(key) if value is None else value
-    assert_rows(ordered.look_back(table(rows, "key int, time int, value int"), ["key"], ["time"], "value", "before"), expected)
+    assert_rows(
+        ordered.look_back(table(rows, "key int, time int, value int"), ["key"], ["time"], "value", "before"), expected
+    )
 
 
 def test_as_of_join_matches_a_search_of_all_rows(table, rng):
@@ -87,10 +96,16 @@ def test_as_of_join_matches_a_search_of_all_rows(table, rng):
     right = [(rng.choice(keys), rng.choice(moments[::5]), rng.choice(["a", "b", None])) for _ in range(30)]
 
     def state_at(key, moment):
-        earlier = [(since, state) for k, since, state in right if None not in (key, moment, since) and k == key and since <= moment]
+        earlier = [
+            (since, state)
+            for k, since, state in right
+            if None not in (key, moment, since) and k == key and since <= moment
+        ]
         return max(earlier, key=nulls_first, default=(None, None))
 
-    joined = ordered.as_of_join(table(left, "key int, at int"), table(right, "key int, since int, state string"), ["key"], "at", "since")
+    joined = ordered.as_of_join(
+        table(left, "key int, at int"), table(right, "key int, since int, state string"), ["key"], "at", "since"
+    )
     assert_rows(joined, [(*row, *state_at(*row)) for row in left])
 
 
@@ -102,7 +117,8 @@ def test_sessions_do_not_depend_on_how_events_are_batched(table, rng):
             expected[-1] = (key, expected[-1][1], time, expected[-1][3] + 1)
         else:
             expected.append((key, time, time, 1))
-    spans, schema = [(key, time, time, 1) for key, time in events], "key int, start_ms bigint, end_ms bigint, events bigint"
+    spans = [(key, time, time, 1) for key, time in events]
+    schema = "key int, start_ms bigint, end_ms bigint, events bigint"
     first, second = (merge_spans(table(spans[half::2], schema), ["key"], 10) for half in (0, 1))
     assert_rows(merge_spans(first.union(second), ["key"], 10), expected)
 
@@ -113,7 +129,9 @@ def test_components_of_a_long_chain_a_hub_and_loose_links(table, rng, settings,
     chain = rng.sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *[(250, node) for node in range(200, 250)], (299, 299)]
     links += [(rng.randrange(150, 200), rng.randrange(150, 200)) for _ in range(25)]
-    found = connected_components(table([(node,) for node in range(300)], "node int"), "node", table(links, "a int, b int"))
+    found = connected_components(
+        table([(node,) for node in range(300)], "node int"), "node", table(links, "a int, b int")
+    )
     assert_rows(found, [(node, min(group)) for group in groups_of(range(300), links) for node in group])
 
 
@@ -163,13 +181,16 @@ def test_repeated_pairs_match_a_count_of_all_pairs(table, rng, tile_side):
     baskets = [sorted(rng.sample(range(60), size)) for size in [55, 30, 30, 30, 1, 1] + [3] * 60]
     own = Counter(item for basket in baskets for item in basket)
     both = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    members = table([(number, item) for number, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    members = table(
+        [(number, item) for number, basket in enumerate(baskets) for item in basket], "basket int, item int"
+    )
     assert_rows(repeated_pairs(members, tile_side), [(a, b, n, own[a], own[b]) for (a, b), n in both.items() if n >= 2])
 
 
 def km_apart(a: tuple, b: tuple) -> float:
     (lon_a, lat_a), (lon_b, lat_b) = (map(math.radians, event[1:3]) for event in (a, b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    haversine = math.sin((lat_b - lat_a) / 2) ** 2
+    haversine += math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
@@ -178,7 +199,9 @@ def scattered_events(rng: random.Random) -> list[tuple]:
     places = [(rng.gauss(0, 0.5), rng.gauss(0, 0.5)) for _ in range(200)]
     places += [((rng.gauss(180, 0.5) + 180) % 360 - 180, rng.gauss(-20, 0.3)) for _ in range(120)]
     places += [(rng.uniform(-180, 180), 90 - abs(rng.gauss(0, 0.4))) for _ in range(80)]
-    events = [(*place, rng.randrange(-8, 8) * 12 * HOUR + rng.choice([0, 0, 1]), rng.randrange(8, 14) / 2) for place in places]
+    events = [
+        (*place, rng.randrange(-8, 8) * 12 * HOUR + rng.choice([0, 0, 1]), rng.randrange(8, 14) / 2) for place in places
+    ]
     return [(f"e{number}", *event) for number, event in enumerate(events + events[:1] * 30)]
 
 
@@ -186,7 +209,9 @@ def scattered_events(rng: random.Random) -> list[tuple]:
 def test_followers_match_a_comparison_of_all_pairs(table, rng, crowd):
     events, expected = scattered_events(rng), []
     for leader in (event for event in events if event[4] > 5):
-        weaker = [e[4] for e in events if e[4] < leader[4] and 0 < e[3] - leader[3] <= 72 * HOUR and km_apart(leader, e) <= 50]
+        weaker = [
+            e[4] for e in events if e[4] < leader[4] and 0 < e[3] - leader[3] <= 72 * HOUR and km_apart(leader, e) <= 50
+        ]
         expected.append((leader[0], leader[4], len(weaker), max(weaker, default=None)))
     assert_rows(count_weaker_followers(table(events, EVENT), "mag", 5, Reach(50, 1, 72 * HOUR, crowd)), expected)
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
 from weirhouse.quakes import sql
-from weirhouse.quakes.landing import FeedBackfill, LandingZone, live_answers
+from weirhouse.quakes.landing import FeedBackfill, LandingZone, live_answers, saved_answers
 from weirhouse.quakes.loads import QuakeDetails, RegionalQuakes, StrongCounts, quake_region_enrichment
 from weirhouse.sources.tables import literal_rows
 
@@ -58,6 +58,15 @@ def test_the_cursor_waits_at_a_failed_day_and_later_runs_start_there(spark, tmp_
     assert_rows(backfill.zone.features(backfill.zone.days(), []).select("id"), [("a",), ("b",), ("c",), ("d",)])
 
 
+def test_saved_documents_can_be_taken_over(spark, tmp_path):
+    (tmp_path / "events_2024-08-01.json").write_text(document("a", "b"))
+    source, networks = saved_answers(spark, f"{tmp_path}/*.json", "us"), literal_rows(
+        spark, [("us",)], "network string"
+    )
+    report = FeedBackfill(spark, str(tmp_path / "feed")).run(source, networks, day(1), day(2), NOW)
+    assert_rows(report, [("us", 1, 1, 2, day(1))])
+
+
 def test_a_document_lands_unchanged_and_replaces_only_its_own_predecessor(zone, land, tmp_path):
     land(("us", 1, document("old")), ('"eu"}', 1, document("other")))
     land(("us", 1, document("new")), ('"eu"}', 1, "cut off {"))

@@ -70,7 +70,9 @@ def test_staging_keeps_each_change_once(staging, snapshot):
     loads = [snapshot(number, categories=[(1, name, None, None)]) for number, name in enumerate("AABBA", start=1)]
     for files in [*loads, loads[-1], loads[2]]:
         staging.load(files, [CATEGORIES])
-    assert_rows(staging.staging.read("categories").select("bk", "uploaded_at"), [("A", day(1)), ("B", day(3)), ("A", day(5))])
+    assert_rows(
+        staging.staging.read("categories").select("bk", "uploaded_at"), [("A", day(1)), ("B", day(3)), ("A", day(5))]
+    )
     assert_rows(staging.versions().select("version"), [(1,), (2,), (3,)])
 
 
@@ -115,7 +117,9 @@ def test_an_upsert_inserts_updates_and_keeps(spark, snapshot, tmp_path):
     clients = [(1, "renamed", None, None, None, None, None), (3, "new", None, None, None, None, None)]
     second = snapshot(3, clients=clients, orders=[(1, UUIDS[5].upper(), 1, "2024-03-31 22:12:46Z", "")])
     for _ in range(2):
-        changes = tables.load(second).where("inserted + updated > 0").select("table_name", "inserted", "updated", "target_rows")
+        changes = tables.load(second).where("inserted + updated > 0").select(
+            "table_name", "inserted", "updated", "target_rows"
+        )
         assert_rows(changes, [("clients", 1, 1, 3)])
     assert_rows(tables.read(CLIENTS).select("bk", "inn"), [("renamed", None), ("other", None), ("new", None)])
     with pytest.raises(ValueError, match="older"):
@@ -150,7 +154,9 @@ def test_a_stopped_upsert_shows_no_table_changed_and_can_be_repeated(spark, snap
         tables.load(snapshot(1))
     monkeypatch.undo()
     assert_rows(tables.read(CLIENTS), [])
-    assert_rows(tables.load(snapshot(1)).select("table_name", "inserted"), [(name, len(rows)) for name, rows in VALID.items()])
+    assert_rows(
+        tables.load(snapshot(1)).select("table_name", "inserted"), [(name, len(rows)) for name, rows in VALID.items()]
+    )
 
 
 def item(sk: int, product: int, amount: int, price: str, discount: str, number: int) -> tuple:
@@ -158,7 +164,9 @@ def item(sk: int, product: int, amount: int, price: str, discount: str, number:
 
 
 def test_running_totals_take_back_corrections_and_resume(spark, tmp_path, monkeypatch):
-    totals, products = RunningTotals(spark, str(tmp_path)), literal_rows(spark, [(1, "saw"), (2, "nail")], "sk bigint, bk string")
+    totals, products = RunningTotals(spark, str(tmp_path)), literal_rows(
+        spark, [(1, "saw"), (2, "nail")], "sk bigint, bk string"
+    )
     first = literal_rows(spark, [item(1, 1, 2, "10", "0", 1), item(2, 2, 1, "0.99", "0.15", 1)], ITEM_VERSIONS)
     second = literal_rows(spark, [item(1, 7, 3, "10", "0", 2), item(3, 2, 1, "0.99", "0.15", 2)], ITEM_VERSIONS)
     totals.load(first, day(1))
@@ -168,7 +176,9 @@ def test_running_totals_take_back_corrections_and_resume(spark, tmp_path, monkey
     monkeypatch.undo()
     for rows, number in ((first, 1), (second, 2), (second, 2)):
         totals.load(rows, day(number))
-    assert_rows(totals.read(products), [("", 3, Decimal(30), Decimal(0)), ("nail", 2, Decimal("1.98"), Decimal("0.29"))])
+    assert_rows(
+        totals.read(products), [("", 3, Decimal(30), Decimal(0)), ("nail", 2, Decimal("1.98"), Decimal("0.29"))]
+    )
 
 
 def test_an_unchanged_newer_version_outranks_one_that_arrives_later(spark, tmp_path):
@@ -183,7 +193,9 @@ def test_merging_the_same_clients_again_changes_nothing(spark, tmp_path):
     table, source = ClientTable(spark, str(tmp_path)), literal_rows(spark, rows, CLIENTS.schema)
     assert_rows(table.merge(source), [(*rows[0], "inserted", "")])
     assert_rows(table.merge(source), [(*rows[0], "unchanged", "")])
-    assert_rows(table.rejected.read().select("bk", "reason"), [("b", "sk_repeated"), ("c", "sk_repeated"), ("d", "sk_missing")])
+    assert_rows(
+        table.rejected.read().select("bk", "reason"), [("b", "sk_repeated"), ("c", "sk_repeated"), ("d", "sk_missing")]
+    )
 
 
 def test_both_client_exports_hold_the_same_rows_after_a_rerun(spark, data_dirs, tmp_path):

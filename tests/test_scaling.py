@@ -75,7 +75,11 @@ def test_a_giant_basket_is_not_expanded(spark):
 def test_a_swarm_at_one_spot_is_not_compared_pair_by_pair(spark):
     """All pairs of these events would be five billion rows."""
     swarm = spark.range(100_000).selectExpr(
-        "string(id) AS id", "sin(id) / 20 AS longitude", "cos(3 * id) / 20 AS latitude", "id AS time_ms", "IF(id < 20000, 6D, 3D) AS mag"
+        "string(id) AS id",
+        "sin(id) / 20 AS longitude",
+        "cos(3 * id) / 20 AS latitude",
+        "id AS time_ms",
+        "IF(id < 20000, 6D, 3D) AS mag",
     )
     followers = count_weaker_followers(swarm, "mag", 5, Reach(50, 1, 3_600_000))
     assert_rows(followers.groupBy("followers").count(), [(80_000, 20_000)])

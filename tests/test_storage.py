@@ -29,7 +29,9 @@ def pairs(spark):
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.col("value") > 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("value")))
+    return rows.withColumn(
+        "value", F.when(F.col("value") > 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("value"))
+    )
 
 
 def test_work_folders_lie_below_the_shared_one(spark):
@@ -41,7 +43,9 @@ def test_work_folders_lie_below_the_shared_one(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.new_folder(cluster, "work")
 
@@ -83,7 +87,9 @@ def test_a_folder_of_other_files_is_not_replaced(spark, pairs, tmp_path):
 def test_disjoint_files_are_sorted_and_do_not_overlap(spark, many_partitions, tmp_path):
     rows = spark.range(4000).selectExpr("string(id % 2) AS key", "xxhash64(id) AS value")
     LakeTable(spark, str(tmp_path), PAIRS, ["key"], ["value"], disjoint_files=True).replace(rows)
-    files = sorted(pq.read_table(file, partitioning=None)["value"].to_pylist() for file in tmp_path.glob("key=1/part-*"))
+    files = sorted(
+        pq.read_table(file, partitioning=None)["value"].to_pylist() for file in tmp_path.glob("key=1/part-*")
+    )
     values = [value for file in files for value in file]
     assert len(files) > 2
     assert values == sorted(values)
@@ -114,7 +120,9 @@ def test_a_merging_table_reads_the_same_through_replays_and_compactions(spark, p
 
 def test_catalog_tables_from_creation_to_drop(spark, tmp_path):
     layer = Layer(spark, "life_cycle", str(tmp_path / "it's here"))
-    definition = {"t": {"id": "bigint", "price": "decimal(18,2) DEFAULT 9", "note": "string", "topic": "string DEFAULT ''"}}
+    definition = {
+        "t": {"id": "bigint", "price": "decimal(18,2) DEFAULT 9", "note": "string", "topic": "string DEFAULT ''"}
+    }
     layer.create(definition)
     layer.insert("t", literal_rows(spark, [(1, None), (2, 5)], "x int, y int"), omit_if_null=["price"])
     layer.insert("t", literal_rows(spark, [(3, None)], "x int, y int"))

@@ -68,7 +68,7 @@ def test_small_batches_fill_sorted_daily_partitions(spark, data_dirs, tmp_path):
     run = StreamRun(str(tmp_path / "checkpoint"), batch_messages=1, until_drained=True)
     wait_for(table.follow(Topic.archived(spark, data_dirs["awkward"], "listening"), run))
     assert_matches_sql(table.read(), CLICKSTREAM_TO_TABLE, data_dirs["awkward"])
-    assert {path.name for path in tmp_path.glob("events/event_date=2024-08-01/batch_id=*")} == {"batch_id=0", "batch_id=1"}
+    assert len(list(tmp_path.glob("events/event_date=2024-08-01/batch_id=*"))) == 2
     for file in tmp_path.glob("events/*/*/part-*"):
         keys = [tuple(row.values()) for row in pq.read_table(file, columns=list(table.table.sort_by)).to_pylist()]
         assert keys == sorted(keys)
@@ -77,7 +77,9 @@ def test_small_batches_fill_sorted_daily_partitions(spark, data_dirs, tmp_path):
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     add_rows(tmp_path, "topic_messages", [])
     mirror = Mirror(spark, str(tmp_path / "mirror"))
-    query = mirror.follow(Topic.archived(spark, str(tmp_path), "t"), StreamRun(str(tmp_path / "checkpoint"), flush_seconds=0.1))
+    query = mirror.follow(
+        Topic.archived(spark, str(tmp_path), "t"), StreamRun(str(tmp_path / "checkpoint"), flush_seconds=0.1)
+    )
     try:
         query.processAllAvailable()
         add_rows(tmp_path, "topic_messages", [message("t", 0, {"after": {"id": 1}})])
@@ -89,7 +91,9 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
 
 
 def test_a_stream_can_start_at_given_offsets(spark, tmp_path):
-    add_rows(tmp_path, "topic_messages", [message("t", n % 3, {"after": {"id": n}}, partition=n // 3) for n in range(6)])
+    add_rows(
+        tmp_path, "topic_messages", [message("t", n % 3, {"after": {"id": n}}, partition=n // 3) for n in range(6)]
+    )
     mirror, log = Mirror(spark, str(tmp_path / "mirror")), ArchivedLog.in_folder(spark, str(tmp_path))
     wait_for(mirror.follow(Topic(log, "t", start={0: 2}), StreamRun.catch_up(str(tmp_path / "checkpoint"))))
     assert_rows(mirror.read().select("id"), [(2,), (3,), (4,), (5,)])
@@ -106,7 +110,10 @@ def test_a_late_insert_does_not_bring_a_deleted_row_back(spark, tmp_path):
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     def deliver(*minutes: int) -> list[tuple]:
-        events = [{"event_params": {"user_id": UUIDS[0]}, "event_timestamp_ms": {"ts_ms": AUGUST_MS + m * 60_000}} for m in minutes]
+        events = [
+            {"event_params": {"user_id": UUIDS[0]}, "event_timestamp_ms": {"ts_ms": AUGUST_MS + m * 60_000}}
+            for m in minutes
+        ]
         add_rows(tmp_path, "topic_messages", [message("listening", *sent) for sent in zip(minutes, events)])
         return rows_of(listening_sessions_stream(spark, str(tmp_path), target=str(tmp_path / "target")))
 

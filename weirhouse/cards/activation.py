@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.cards.feed import STATUSES, TRANSACTIONS, CardFeed, is_issued, status_time, transaction_time, typed_amount
+from weirhouse.cards.feed import (
+    STATUSES,
+    TRANSACTIONS,
+    CardFeed,
+    is_issued,
+    status_time,
+    transaction_time,
+    typed_amount,
+)
 from weirhouse.functions.text import null_as_empty
 from weirhouse.functions.times import MINUTE_MS, epoch_millis
 from weirhouse.operators.collapse import earliest_rows
@@ -40,7 +48,9 @@ class QuickActivations:
         """
         issues = statuses.where(is_issued()).select("card_num", status_time().alias("issued_at")).dropna().distinct()
         issues = issues.withColumn("slot", F.explode(F.array(self._slot("issued_at"), self._slot("issued_at") + 1)))
-        uses = transactions.select("card_num", transaction_time().alias("transaction_ts"), typed_amount().alias("amount"))
+        uses = transactions.select(
+            "card_num", transaction_time().alias("transaction_ts"), typed_amount().alias("amount")
+        )
         delay = epoch_millis(F.col("transaction_ts")) - epoch_millis(F.col("issued_at"))
         paired = issues.join(uses.withColumn("slot", self._slot("transaction_ts")), ["card_num", "slot"])
         return paired.where(delay.between(0, self.window_ms)).drop("slot")

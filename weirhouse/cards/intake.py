@@ -6,7 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.cards.feed import FILE_KINDS, TRANSACTIONS, CardFeed, FileKind, transaction_time, typed_amount, typed_load_date
+from weirhouse.cards.feed import (
+    FILE_KINDS,
+    TRANSACTIONS,
+    CardFeed,
+    FileKind,
+    transaction_time,
+    typed_amount,
+    typed_load_date,
+)
 from weirhouse.functions.logic import first_that_holds
 from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.text import matches

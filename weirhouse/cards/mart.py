@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weirhouse.cards.feed import CardFeed, DropFolder, date_in_file_name, first_spending, is_issued, typed_load_date
 from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.text import empty_as_null
-from weirhouse.functions.times import month_key, parse_date
+from weirhouse.functions.times import calendar_day, month_key, parse_date
 from weirhouse.operators.calendar import days_between
 from weirhouse.operators.joins import skew_join
 from weirhouse.run_times import DEFAULT_FIRST_LOAD, DEFAULT_NOW
@@ -21,7 +21,9 @@ from weirhouse.storage.load_log import LoadLog
 
 MART_NAME = "debit_cards"
 
-_FACTS = "card_order_dt string, card_num string, cookie string, url string, transaction_level boolean, status_flag boolean"
+_FACTS = (
+    "card_order_dt string, card_num string, cookie string, url string, transaction_level boolean, status_flag boolean"
+)
 
 
 def build_mart(feed: CardFeed) -> DataFrame:
@@ -70,7 +72,7 @@ class CardMart:
 
     def backfill(self, feed: CardFeed, first: date, last: date) -> None:
         """Rebuild an inclusive range of days from all their rows, whichever file those came in."""
-        in_range = feed.where(typed_load_date().between(first, last))
+        in_range = feed.where(typed_load_date().between(calendar_day(first), calendar_day(last)))
         self.table.replace_partitions(build_mart(in_range), days_between(first, last))
 
 

@@ -27,7 +27,9 @@ def labelled_examples(feed: CardFeed) -> DataFrame:
     linked = skew_join(feed.statuses.select("card_num", "card_num_md5"), spending, ["card_num"]).drop("card_num")
     outcomes = earliest_rows(linked, ["card_num_md5"], ["transaction_ts"])
 
-    orders = feed.orders.select("card_num_md5", typed_load_date().alias("day"), offer_page().alias("page"), "card_order_dt")
+    orders = feed.orders.select(
+        "card_num_md5", typed_load_date().alias("day"), offer_page().alias("page"), "card_order_dt"
+    )
     first_orders = earliest_rows(orders.where("day IS NOT NULL"), ["card_num_md5"], ["day"])
     wait = F.datediff("day", parse_wall_time(F.col("card_order_dt")))
     wait_is_known = F.coalesce(wait.between(0, _LONGEST_WAIT_DAYS), F.lit(False))

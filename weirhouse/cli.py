@@ -119,7 +119,7 @@ def load_quakes(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from a topic, resuming where the last run stopped."""
     log = KafkaLog(spark, args.bootstrap_servers) if args.bootstrap_servers else ArchivedLog(spark, args.archive)
-    pace = StreamRun(args.checkpoint, args.flush_seconds, args.batch_messages, args.until_drained)
+    pace = StreamRun(args.checkpoint, args.flush_seconds, args.batch_messages, args.until_drained, args.table)
     wait_for(_STREAMED_TABLES[args.table](spark, args.target).follow(Topic(log, args.topic, args.start), pace))
 
 

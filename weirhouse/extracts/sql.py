@@ -19,15 +19,19 @@ third_run AS ({_after_run("second_run", "2024-08-08")})
 SELECT user_id, os, ts, ts::DATE AS event_date FROM ({_after_run("third_run", "infinity")})
 """
 
+APP_INSTALLS_COMMIT_ORDER_LOAD = TABLE_FULL_REFRESH
+
 INSTALLS_LATE_ROW_REPAIR = f"""
 SELECT {_PARTITION_NAME}, count(*) AS source_rows,
-    count(*) FILTER ({_EARLY} OR ts > (SELECT coalesce(max(ts), '-infinity') FROM app_installs WHERE {_EARLY})) AS lake_rows,
+    count(*) FILTER ({_EARLY} OR ts > (SELECT coalesce(max(ts), '-infinity') FROM app_installs WHERE {_EARLY}))
+        AS lake_rows,
     source_rows - lake_rows AS restored_rows
 FROM app_installs GROUP BY partition_name
 """
 
 INSTALLS_APPEND_WITH_KEYS = f"""
-SELECT row_number() OVER (ORDER BY {_EARLY} DESC, ts NULLS FIRST, user_id NULLS FIRST, os NULLS FIRST, committed_at) AS sk, *
+SELECT row_number() OVER (ORDER BY {_EARLY} DESC, ts NULLS FIRST, user_id NULLS FIRST, os NULLS FIRST, committed_at)
+    AS sk, *
 FROM app_installs
 """
 
@@ -38,7 +42,8 @@ WHERE mark IS NULL OR ts > mark
 
 INSTALL_HOURLY_SERIES = """
 WITH grid AS (
-    SELECT id, unnest(['iOS', 'Android', 'other']) AS os, TIMESTAMP '2024-08-15' - to_hours(id) AS hour_start FROM range(1000) t(id)
+    SELECT id, unnest(['iOS', 'Android', 'other']) AS os, TIMESTAMP '2024-08-15' - to_hours(id) AS hour_start
+    FROM range(1000) t(id)
 ),
 installs AS (
     SELECT ts, CASE lower(trim(os, ' ')) WHEN 'ios' THEN 'iOS' WHEN 'android' THEN 'Android' ELSE 'other' END AS system
@@ -50,5 +55,6 @@ FROM grid LEFT JOIN installs ON system = os AND ts >= hour_start AND ts < hour_s
 
 # The part of the inventory that does not depend on how the rows were cut into files.
 PARTITION_CONTENTS = f"""
-SELECT {_PARTITION_NAME}, count(*) AS row_count, min(ts) AS min_ts, max(ts) AS max_ts FROM app_installs GROUP BY partition_name
+SELECT {_PARTITION_NAME}, count(*) AS row_count, min(ts) AS min_ts, max(ts) AS max_ts FROM app_installs
+GROUP BY partition_name
 """

@@ -29,7 +29,8 @@ def iso_time(text: str) -> str:
 
 
 def from_micros(micros: str) -> str:
-    return f"(CASE WHEN {micros} BETWEEN -62135596800000000 AND 253402300799999999 THEN make_timestamp(({micros})::BIGINT) END)"
+    in_calendar = f"{micros} BETWEEN -62135596800000000 AND 253402300799999999"
+    return f"(CASE WHEN {in_calendar} THEN make_timestamp(({micros})::BIGINT) END)"
 
 
 def from_millis(millis: str) -> str:
@@ -47,7 +48,8 @@ def canonical_uuid(text: str) -> str:
 def strict_json(text: str) -> str:
     """The text if it is valid JSON. DuckDB alone would let trailing commas, NaN and Infinity pass."""
     outside_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '0', 'g')"""
-    return rf"(CASE WHEN json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf') THEN {text} END)"
+    is_lax = rf"regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf')"
+    return f"(CASE WHEN json_valid({text}) AND NOT {is_lax} THEN {text} END)"
 
 
 def chained(nodes: str, links: str) -> str:

@@ -1,6 +1,6 @@
 """Reading, cutting and labelling times. The session zone must be UTC."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def utc_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp")
 
 
+def calendar_day(day: date | None) -> Column:
+    """A date literal. `lit` fails for years before 1000, which do turn up as placeholders."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def whole_seconds(time: Column) -> Column:
     return F.date_trunc("second", time)
 

@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         clients.client_duplicate_groups,
         history.client_version_history,
         history.snapshot_deleted_keys,
+        history.snapshot_column_changes,
         history.order_items_latest_version,
         layers.warehouse_layers_setup,
         maintenance.product_service_time_retype,
@@ -51,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         totals.product_totals_compaction,
         installs.table_full_refresh,
         installs.app_installs_incremental_load,
+        installs.app_installs_commit_order_load,
         installs.installs_late_row_repair,
         installs.lake_partition_inventory,
         installs.installs_append_with_keys,
@@ -62,6 +64,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         changes.order_cdc_decode,
         replicas.order_cdc_to_lake,
         replicas.order_cdc_mirror_stream,
+        replicas.order_events_as_of,
         replicas.order_status_advance,
         replicas.order_event_delete_newest,
         audience.listener_retention,
@@ -82,6 +85,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalog.quake_aftershock_counts,
         catalog.quake_sequences,
         landing.quake_feed_backfill,
+        landing.quake_fetch_outcomes,
         loads.quake_daily_load,
         loads.quake_strong_counts,
         loads.quake_region_enrichment,
@@ -99,9 +103,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         mart.card_mart_monitoring,
         spend_model.card_high_spend_model,
         tables.table_freshness,
+        tables.daily_volume_changes,
         tables.json_object_totals,
         topics.topic_offset_audit,
         topics.recent_message_failures,
+        topics.message_field_inventory,
         topics.message_lag_quantiles,
     )
 }

@@ -59,7 +59,9 @@ class EventTable:
 
     def follow(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         events = typed_events(topic.subscribe(run.batch_messages))
-        return run.into_batch_partitions(events.withColumn("event_date", F.to_date(from_epoch_millis(F.col("ts")))), self.table)
+        return run.into_batch_partitions(
+            events.withColumn("event_date", F.to_date(from_epoch_millis(F.col("ts")))), self.table
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*self.table.partition_by)
@@ -88,10 +90,9 @@ def encode_events(events: DataFrame) -> DataFrame:
     """Events as compact JSON without null fields. The key is the source's position, for telling resends."""
     params = [name for name in EVENT_PARAMS if name in events.columns]
     times = F.struct(F.expr("ts_ms div 1000").alias("ts"), "ts_ms")
-    return events.select(
-        F.concat_ws(":", "kafka_partition", "kafka_offset").alias("msg_key"),
-        F.to_json(F.struct(F.struct(*params).alias("event_params"), times.alias("event_timestamp_ms"))).alias("msg_value"),
-    )
+    document = F.struct(F.struct(*params).alias("event_params"), times.alias("event_timestamp_ms"))
+    position = F.concat_ws(":", "kafka_partition", "kafka_offset")
+    return events.select(position.alias("msg_key"), F.to_json(document).alias("msg_value"))
 
 
 def republish(source: Topic, destination: Topic, run: StreamRun) -> StreamingQuery:
@@ -140,7 +141,9 @@ def clickstream_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return (
         parse_messages(read_messages(spark, data_dir), "platform_token", "user_id", "ipv4", "event_type_id")
-        .groupBy(F.to_date("kafka_ts").alias("arrival_date"), null_as_empty(F.col("platform_token")).alias("platform_token"))
+        .groupBy(
+            F.to_date("kafka_ts").alias("arrival_date"), null_as_empty(F.col("platform_token")).alias("platform_token")
+        )
         .agg(
             F.count("*").alias("messages"),
             F.count_if(~F.col("readable")).alias("unreadable"),

@@ -24,7 +24,9 @@ class HourlyCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "hour_start timestamp, country string, event_type string, event_count bigint, late_count bigint"
-        self._counts = MergingTable(spark, path, schema, partial(summed_rows, keys=["hour_start", "country", "event_type"]))
+        self._counts = MergingTable(
+            spark, path, schema, partial(summed_rows, keys=["hour_start", "country", "event_type"])
+        )
 
     def follow(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         events = parse_messages(topic.subscribe(run.batch_messages), "country", "event_type").where("ts_ms > 0")

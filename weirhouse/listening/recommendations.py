@@ -34,7 +34,9 @@ _STRETCH = 1_000
 
 def _pull_together(heard: DataFrame, placed: DataFrame) -> DataFrame:
     """Put each track at the mean of its `placed` listeners, then each user in the direction of their tracks."""
-    tracks = placed.groupBy("track").agg(*[F.expr(f"sum({axis}) div (count(*) + {_DAMPING})").alias(axis) for axis in _AXES])
+    tracks = placed.groupBy("track").agg(
+        *[F.expr(f"sum({axis}) div (count(*) + {_DAMPING})").alias(axis) for axis in _AXES]
+    )
     users = (
         skew_join(heard, tracks, ["track"])
         .groupBy("user_id")
@@ -61,13 +63,17 @@ def taste_groups(heard: DataFrame, groups: int) -> DataFrame:
 def _charts(heard: DataFrame, users: DataFrame, groups: int) -> DataFrame:
     """Every track's `score` and `place` in every taste group: by listeners there, and then by all listeners."""
     per_taste = F.array(*[F.count_if(F.col("taste") == taste) for taste in range(groups)])
-    tracks = skew_join(heard, users, ["user_id"]).groupBy("track").agg(per_taste.alias("fans"), F.count("*").alias("all"))
+    tracks = skew_join(heard, users, ["user_id"]).groupBy("track").agg(
+        per_taste.alias("fans"), F.count("*").alias("all")
+    )
     scored = tracks.select("track", "all", F.posexplode("fans").alias("taste", "fans")).select(
         "taste", "track", (-(F.col("fans") + F.col("all") / (F.col("all") + 1))).alias("negated_score")
     )
     numbered = number_rows(scored, ["taste", "negated_score", "track"], "number", first=0)
     catalog_size = max(numbered.count() // groups, 1)
-    return numbered.select("taste", (F.col("number") % catalog_size).alias("place"), "track", (-F.col("negated_score")).alias("score"))
+    return numbered.select(
+        "taste", (F.col("number") % catalog_size).alias("place"), "track", (-F.col("negated_score")).alias("score")
+    )
 
 
 def _leading_places(users: DataFrame, k: int) -> DataFrame:

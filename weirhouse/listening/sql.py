@@ -24,16 +24,21 @@ user_events AS MATERIALIZED (SELECT DISTINCT ON (msg_value) * FROM messages WHER
 
 CLICKSTREAM_TO_TABLE = f"""{_EVENTS}
 SELECT if(event_type_id > 0, event_type_id % 65536, 0)::INT AS event_type_id, coalesce(event_type, '') AS event_type,
-    coalesce(listener, {_NIL}) AS user_id, coalesce(platform_token, '') AS platform_token, if(has_address, ipv4, NULL) AS ipv4,
+    coalesce(listener, {_NIL}) AS user_id, coalesce(platform_token, '') AS platform_token,
+    if(has_address, ipv4, NULL) AS ipv4,
     coalesce(country, '') AS country, coalesce(reached_track, {_NIL}) AS uuid_track_current,
-    coalesce(left_track, {_NIL}) AS uuid_track_prev, if(ts_ms > 0, ts_ms, 0) AS ts, kafka_topic, kafka_partition, kafka_offset
+    coalesce(left_track, {_NIL}) AS uuid_track_prev, if(ts_ms > 0, ts_ms, 0) AS ts, kafka_topic, kafka_partition,
+    kafka_offset
 FROM messages
 """
 
-_MEMBERS = ", ".join(f"""'"{name}":' || to_json({"listener" if name == "user_id" else name})""" for name in EVENT_PARAMS)
+_MEMBERS = ", ".join(
+    f"""'"{name}":' || to_json({"listener" if name == "user_id" else name})""" for name in EVENT_PARAMS
+)
 CLICKSTREAM_PUBLISH = f"""{_EVENTS}
 SELECT kafka_partition, kafka_offset,
-    printf('{{"event_params":{{%s}},"event_timestamp_ms":{{"ts":%d,"ts_ms":%d}}}}', concat_ws(',', {_MEMBERS}), ts_ms // 1000, ts_ms)
+    printf('{{"event_params":{{%s}},"event_timestamp_ms":{{"ts":%d,"ts_ms":%d}}}}', concat_ws(',', {_MEMBERS}),
+        ts_ms // 1000, ts_ms)
         AS message
 FROM messages WHERE listener IS NOT NULL AND ts_ms > 0
 """
@@ -52,14 +57,16 @@ FROM messages GROUP BY 1, 2
 """
 
 CLICKSTREAM_HOURLY_COUNTS = f"""{_EVENTS}
-SELECT date_trunc('hour', happened_at) AS hour_start, coalesce(country, '') AS country, coalesce(event_type, '') AS event_type,
+SELECT date_trunc('hour', happened_at) AS hour_start, coalesce(country, '') AS country,
+    coalesce(event_type, '') AS event_type,
     count(*) AS event_count, count(*) FILTER (kafka_ts > happened_at + INTERVAL 1 HOUR) AS late_count
 FROM messages WHERE ts_ms > 0 GROUP BY 1, 2, 3
 """
 
 LISTENING_SESSIONS = f"""{_EVENTS},
 pauses AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY listener ORDER BY ts_ms) AS pause FROM user_events),
-numbered AS (SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY listener ORDER BY ts_ms) AS visit FROM pauses)
+numbered AS (SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY listener ORDER BY ts_ms) AS visit
+    FROM pauses)
 SELECT listener AS user_id, min(happened_at) AS session_start, max(happened_at) AS session_end,
     count(*) AS event_count, count(*) FILTER (event_type_id = 1) AS plays
 FROM numbered GROUP BY listener, visit
@@ -67,9 +74,11 @@ FROM numbered GROUP BY listener, visit
 
 TRACK_ENGAGEMENT = f"""{_EVENTS}
 SELECT subject AS track, count(*) FILTER (event_type_id = 1) AS plays,
-    count(DISTINCT listener) FILTER (event_type_id = 1) AS listeners, count(*) FILTER (event_type_id IN (4, 5)) AS skips,
+    count(DISTINCT listener) FILTER (event_type_id = 1) AS listeners,
+    count(*) FILTER (event_type_id IN (4, 5)) AS skips,
     count(*) FILTER (event_type_id = 6) AS playlist_adds, skips / nullif(plays, 0) AS skip_rate
-FROM (SELECT *, if(event_type_id IN (4, 5), left_track, track) AS subject FROM user_events WHERE event_type_id IN (1, 4, 5, 6))
+FROM (SELECT *, if(event_type_id IN (4, 5), left_track, track) AS subject FROM user_events
+    WHERE event_type_id IN (1, 4, 5, 6))
 WHERE subject IS NOT NULL GROUP BY subject
 """
 
@@ -79,11 +88,13 @@ hearings AS (
     WHERE coalesce(event_type_id, 0) NOT IN (7, 8) GROUP BY 1, 2 HAVING heard IS NOT NULL
 )
 SELECT e.listener AS user_id, ts_ms, event_type_id = 7 AS liked, heard AS track, ts_ms - heard_at AS heard_ms_ago
-FROM (FROM user_events WHERE event_type_id IN (7, 8)) e ASOF LEFT JOIN hearings h ON h.listener = e.listener AND heard_at <= ts_ms
+FROM (FROM user_events WHERE event_type_id IN (7, 8)) e ASOF LEFT JOIN hearings h ON h.listener = e.listener
+    AND heard_at <= ts_ms
 """
 
 TOP_TRACKS_PER_COUNTRY = f"""{_EVENTS}
-SELECT week_start, country, row_number() OVER (PARTITION BY week_start, country ORDER BY listeners DESC, plays DESC, track)::INT
+SELECT week_start, country, row_number() OVER (PARTITION BY week_start, country ORDER BY listeners DESC, plays DESC,
+    track)::INT
     AS chart_rank, track, listeners, plays
 FROM (
     SELECT date_trunc('week', happened_at)::DATE AS week_start, coalesce(country, '') AS country, track,
@@ -94,7 +105,8 @@ FROM (
 
 LISTENER_RETENTION = f"""{_EVENTS},
 cohorts AS (
-    SELECT listener, min(happened_at)::DATE AS cohort_date, count(*) OVER (PARTITION BY min(happened_at)::DATE) AS cohort_users
+    SELECT listener, min(happened_at)::DATE AS cohort_date, count(*) OVER (PARTITION BY min(happened_at)::DATE)
+        AS cohort_users
     FROM user_events GROUP BY listener
 )
 SELECT cohort_date, (happened_at::DATE - cohort_date)::INT AS day_offset, count(DISTINCT listener) AS active_users,
@@ -106,9 +118,14 @@ FROM user_events JOIN cohorts USING (listener) WHERE happened_at IS NOT NULL GRO
 ACTIVE_LISTENERS = f"""{_EVENTS},
 visits AS (SELECT happened_at::DATE AS event_date, coalesce(country, '') AS country, listener FROM user_events)
 SELECT event_date, country, count(*) AS event_count, count(DISTINCT listener) AS listeners,
-    (SELECT count(DISTINCT listener) FROM visits w WHERE w.country = v.country AND v.event_date - w.event_date BETWEEN 0 AND 6)
+    (SELECT count(DISTINCT listener) FROM visits w WHERE w.country = v.country AND v.event_date - w.event_date BETWEEN 0
+        AND 6)
         AS listeners_7d
 FROM visits v WHERE event_date IS NOT NULL GROUP BY event_date, country
 """
-TRACK_PLAY_COUNTS = f"{_EVENTS} SELECT track, count(*) AS plays FROM messages WHERE event_type_id = 1 AND track IS NOT NULL GROUP BY 1"
-USER_PLAYS = f"{_EVENTS} SELECT listener, track, happened_at FROM user_events WHERE event_type_id = 1 AND track IS NOT NULL"
+TRACK_PLAY_COUNTS = f"""{_EVENTS}
+SELECT track, count(*) AS plays FROM messages WHERE event_type_id = 1 AND track IS NOT NULL GROUP BY 1
+"""
+USER_PLAYS = f"""{_EVENTS}
+SELECT listener, track, happened_at FROM user_events WHERE event_type_id = 1 AND track IS NOT NULL
+"""

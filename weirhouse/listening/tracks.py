@@ -28,7 +28,8 @@ _SKETCH_LANES = 256
 
 def plays(events: DataFrame) -> DataFrame:
     """The events that start a real `track`."""
-    return events.where(is_type(EventType.PLAY) & is_uuid(F.col("uuid_track"))).withColumn("track", F.lower("uuid_track"))
+    started = events.where(is_type(EventType.PLAY) & is_uuid(F.col("uuid_track")))
+    return started.withColumn("track", F.lower("uuid_track"))
 
 
 def track_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,9 @@ def track_like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     events = user_events(read_messages(spark, data_dir), "event_type_id", "uuid_track", "uuid_track_current")
     is_opinion = flag(is_type(EventType.LIKE, EventType.UNLIKE))
     liked = F.when(is_opinion, is_type(EventType.LIKE))
-    track = F.when(~is_opinion, F.coalesce(uuid_or_null(F.col("uuid_track")), uuid_or_null(F.col("uuid_track_current"))))
+    track = F.when(
+        ~is_opinion, F.coalesce(uuid_or_null(F.col("uuid_track")), uuid_or_null(F.col("uuid_track_current")))
+    )
     timeline = freeze(each_once(events, "user_id", "ts_ms", liked.alias("liked"), track.alias("track")))
     opinions = timeline.where("liked IS NOT NULL").drop("track")
     hearings = timeline.where("track IS NOT NULL").selectExpr("user_id", "ts_ms AS heard_at", "track")
@@ -77,7 +80,9 @@ def top_tracks_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> D
     tracks = started.groupBy("week_start", "country", "track").agg(
         F.count_distinct("user_id").alias("listeners"), F.count("*").alias("plays")
     )
-    charts = top_rows(tracks, ["week_start", "country"], [F.desc("listeners"), F.desc("plays"), "track"], k, "chart_rank")
+    charts = top_rows(
+        tracks, ["week_start", "country"], [F.desc("listeners"), F.desc("plays"), "track"], k, "chart_rank"
+    )
     return charts.select("week_start", "country", "chart_rank", "track", "listeners", "plays")
 
 

@@ -3,16 +3,19 @@
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weirhouse.cards.feed import FILE_KINDS, date_in_file_name
 from weirhouse.functions.json import parse_json
 from weirhouse.functions.numbers import values_total, zero_if_null
-from weirhouse.functions.times import wall_time
+from weirhouse.functions.times import parse_date, wall_time
+from weirhouse.operators.calendar import fill_days
 from weirhouse.operators.joins import union_all
 from weirhouse.run_times import DEFAULT_NOW
 from weirhouse.sales.tables import SALES_TABLES
 from weirhouse.sources.tables import read_table
+from weirhouse.streaming.logs import ArchivedLog
 
 # The column that tells when a row was loaded, by table.
 LOAD_TIME_COLUMNS = {
@@ -46,6 +49,31 @@ def table_freshness(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_
     return freshness(load_times, now - timedelta(minutes=minutes))
 
 
+def volume_changes(arrivals: DataFrame, days: int, factor: float) -> DataFrame:
+    """From (`dataset`, `day`) rows, each day's count beside the median of the days before it.
+
+    A day `is_unusual` if the two differ by more than the factor. Days without any rows are included.
+    """
+    busy_days = arrivals.where("day IS NOT NULL").groupBy("dataset", "day").agg(F.count("*").alias("row_count"))
+    every_day = fill_days(busy_days, ["dataset"], "day", zeroed=["row_count"])
+    days_before = Window.partitionBy("dataset").orderBy("day").rowsBetween(-days, -1)
+    earlier = F.sort_array(F.collect_list("row_count").over(days_before))
+    compared = every_day.withColumn("usual_rows", F.get(earlier, F.shiftright(F.size(earlier), 1)))
+    counts = ("row_count", "usual_rows")
+    return compared.withColumn("is_unusual", F.greatest(*counts) > F.least(*counts) * factor)
+
+
+def daily_volume_changes(spark: SparkSession, data_dir: str, days: int = 7, factor: float = 2) -> DataFrame:
+    """Flag the days on which a topic, a card file or the installs brought far more or fewer rows than usual."""
+    installs = read_table(spark, data_dir, "app_installs", "committed_at timestamp_ntz")
+    feeds = [
+        ArchivedLog.in_folder(spark, data_dir).read().select("kafka_topic", F.to_date("kafka_ts")),
+        installs.select(F.lit("app_installs"), F.to_date("committed_at")),
+        *[kind.read(spark, data_dir).select(F.lit(kind.table), parse_date(date_in_file_name())) for kind in FILE_KINDS],
+    ]
+    return volume_changes(union_all(feed.toDF("dataset", "day") for feed in feeds), days, factor)
+
+
 def json_object_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event, the number and the sum of the values in its `props`, whatever their keys.
 
@@ -54,4 +82,6 @@ def json_object_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "events", "event_id bigint, props string")
     events = parse_json(events, "props", "map<string, double>")
     numbers = F.when(F.col("is_typed"), F.col("doc"))
-    return events.select("event_id", F.array_size(F.map_keys(numbers)).alias("key_count"), values_total(numbers).alias("total"))
+    return events.select(
+        "event_id", F.array_size(F.map_keys(numbers)).alias("key_count"), values_total(numbers).alias("total")
+    )

@@ -51,7 +51,9 @@ def offset_coverage(messages: DataFrame) -> DataFrame:
 def resent_counts(messages: DataFrame) -> DataFrame:
     """Per partition, the messages that repeat the text of an earlier one anywhere in their topic."""
     arrival = ["kafka_ts", "kafka_partition", "kafka_offset"]
-    filled = messages.where(F.col("msg_value") != "").select("kafka_topic", *arrival, digest(F.col("msg_value")).alias("digest"))
+    filled = messages.where(F.col("msg_value") != "").select(
+        "kafka_topic", *arrival, digest(F.col("msg_value")).alias("digest")
+    )
     originals = earliest_rows(filled, ["kafka_topic", "digest"], arrival)
     signed = filled.select(*_PARTITION, F.lit(1).alias("sign")).union(originals.select(*_PARTITION, F.lit(-1)))
     return signed.groupBy(*_PARTITION).agg(F.sum("sign").alias("resent"))
@@ -84,10 +86,32 @@ def message_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, the median and tail of the delay between an event and its arrival at the broker."""
     times = "struct<ts_ms bigint, event_timestamp_ms struct<ts_ms bigint>>"
     messages = parse_json(ArchivedLog.in_folder(spark, data_dir).read_for_parsing(), "msg_value", times)
-    happened = F.when(F.col("kafka_topic") == LISTENING, F.col("doc.event_timestamp_ms.ts_ms")).otherwise(F.col("doc.ts_ms"))
+    is_listening = F.col("kafka_topic") == LISTENING
+    happened = F.when(is_listening, F.col("doc.event_timestamp_ms.ts_ms")).otherwise(F.col("doc.ts_ms"))
     lags = messages.where(happened > 0).withColumns(
         {"arrival_date": F.to_date("kafka_ts"), "lag": epoch_millis(F.col("kafka_ts")) - happened}
     )
     groups, quantiles = ["kafka_topic", "arrival_date"], {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     exact = [F.count("*").alias("messages"), F.max("lag").alias("max_lag_ms")]
-    return estimate_quantiles(lags, groups, "lag", quantiles, *exact).select(*groups, "messages", *quantiles, "max_lag_ms")
+    return estimate_quantiles(lags, groups, "lag", quantiles, *exact).select(
+        *groups, "messages", *quantiles, "max_lag_ms"
+    )
+
+
+def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field that a topic's messages carry, two levels deep, with how often and when it was seen.
+
+    The loads declare their schemas and ignore all else, so this is where a new or dropped field shows.
+    """
+    messages = parse_json(
+        ArchivedLog.in_folder(spark, data_dir).read_for_parsing(), "msg_value", "map<string, variant>"
+    )
+    members = messages.select(
+        "kafka_topic", F.to_date("kafka_ts").alias("day"), F.explode("doc").alias("name", "value")
+    )
+    inner_names = F.map_keys(F.try_variant_get("value", "$", "map<string, variant>"))
+    return (
+        members.withColumn("inner_name", F.explode_outer(inner_names))
+        .groupBy("kafka_topic", F.concat_ws(".", "name", "inner_name").alias("field"))
+        .agg(F.count("*").alias("messages"), F.min("day").alias("first_seen"), F.max("day").alias("last_seen"))
+    )

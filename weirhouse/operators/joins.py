@@ -20,5 +20,5 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     Joining on a hash of the keys as well gives that side a shuffle of its own. Whether a side is small
     enough to broadcast is left to Spark, which checks its size. The keys must have the same types.
     """
-    route = F.hash(*keys)
-    return left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
+    return left.join(right, [*keys, "_route"], how).drop("_route")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.logic import first_that_holds
 from weirhouse.functions.text import null_as_empty
 from weirhouse.functions.times import from_epoch_millis
-from weirhouse.operators.calendar import each_day
+from weirhouse.operators.calendar import fill_days
 from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.ordered import look_back
 from weirhouse.order_events.changes import IMAGE_FIELDS, LOG_ORDER, identified, read_envelopes, without_replays
@@ -50,14 +50,9 @@ def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     status = F.when(F.col("after").isNotNull(), null_as_empty(F.col("after.status"))).alias("status")
     dated = identified(read_envelopes(spark, data_dir)).where((F.col("ts_ms") > 0) & day.isNotNull())
     moves, span = freeze_and_measure(_daily_net_moves(without_replays(dated, "id", day, status)), last=F.max("day"))
-
-    over_days = Window.partitionBy("status").orderBy("day")
-    unchanged_until = F.coalesce(F.date_sub(F.lead("day").over(over_days), 1), F.lit(span["last"]))
-    levels = moves.where("status IS NOT NULL").withColumns(
-        {"row_count": F.sum("gain").over(over_days), "until": unchanged_until}
-    )
-    days = each_day(F.col("day"), F.col("until")).alias("as_of_date")
-    return levels.where("row_count > 0").select(days, "status", "row_count")
+    level = F.sum("gain").over(Window.partitionBy("status").orderBy("day"))
+    levels = moves.where("status IS NOT NULL").select("day", "status", level).toDF("as_of_date", "status", "row_count")
+    return fill_days(levels, ["status"], "as_of_date", zeroed=[], last=span["last"]).where("row_count > 0")
 
 
 def _spelled_out(image: str) -> Column:
@@ -72,7 +67,10 @@ def order_cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_first = F.isnull("left_at")
     problem = first_that_holds(
-        {"no_insert": is_first & F.col("before").isNotNull(), "image_mismatch": _spelled_out("before") != F.col("left_at")}
+        {
+            "no_insert": is_first & F.col("before").isNotNull(),
+            "image_mismatch": _spelled_out("before") != F.col("left_at"),
+        }
     )
     judged = look_back(changes, ["id"], LOG_ORDER, "after", "left_at").withColumn("problem", problem)
     return judged.where("problem IS NOT NULL").select("kafka_partition", "kafka_offset", "id", "problem")

@@ -1,16 +1,24 @@
 """Tables fed by the change stream: a log of all row versions, and a current copy that can be edited."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.logic import mapped
-from weirhouse.functions.times import from_epoch_micros, utc_time, whole_seconds
+from weirhouse.functions.times import from_epoch_micros, from_epoch_millis, utc_time, whole_seconds
 from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.mutations import delete_first, update_where
-from weirhouse.order_events.changes import IMAGE_TYPE, LOG_ORDER, TOPIC, decode_envelopes, identified, read_envelopes
+from weirhouse.order_events.changes import (
+    IMAGE_TYPE,
+    LOG_ORDER,
+    TOPIC,
+    decode_envelopes,
+    identified,
+    read_envelopes,
+    without_replays,
+)
 from weirhouse.run_times import DEFAULT_NOW
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import LakeTable
@@ -63,7 +71,9 @@ class Mirror:
 def advance_statuses(table: StateTable, selected: Column, now: datetime) -> DataFrame:
     """Move the selected rows that have a next status on to it, restamp them and mark them `advanced`."""
     moves = {"status": mapped(F.col("status"), NEXT_STATUS), "ts": utc_time(now)}
-    return table.rewrite(lambda rows: update_where(rows, selected & F.col("status").isin(*NEXT_STATUS), moves, "advanced"))
+    return table.rewrite(
+        lambda rows: update_where(rows, selected & F.col("status").isin(*NEXT_STATUS), moves, "advanced")
+    )
 
 
 def delete_newest(table: StateTable) -> DataFrame:
@@ -74,8 +84,10 @@ def delete_newest(table: StateTable) -> DataFrame:
 def _editable_copy(spark: SparkSession, data_dir: str, target: str | None) -> StateTable:
     """The table at `target`, filled from the change log if it is new."""
     envelopes = read_envelopes(spark, data_dir)
-    table = StateTable(spark, target or new_folder(spark, TOPIC), "id bigint, order_id bigint, status string, ts timestamp")
-    if not table.versions():
+    table = StateTable(
+        spark, target or new_folder(spark, TOPIC), "id bigint, order_id bigint, status string, ts timestamp"
+    )
+    if table.latest() is None:
         table.store(_live_rows(_last_changes(identified(envelopes))).drop("kafka_offset"))
     return table
 
@@ -96,6 +108,15 @@ def order_cdc_mirror_stream(spark: SparkSession, data_dir: str, target: str | No
     return mirror.read()
 
 
+def order_events_as_of(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, days_ago: float = 7
+) -> DataFrame:
+    """Restore the table as it stood some days ago, from the changes made until then. Replays are ignored."""
+    moment = utc_time(now - timedelta(days=days_ago))
+    changes = identified(read_envelopes(spark, data_dir)).where(from_epoch_millis(F.col("ts_ms")) <= moment)
+    return _live_rows(_last_changes(without_replays(changes, "id", "after")))
+
+
 def order_status_advance(
     spark: SparkSession, data_dir: str, target: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

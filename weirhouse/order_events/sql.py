@@ -1,10 +1,12 @@
 """What the change capture jobs return, in DuckDB SQL."""
 
 from weirhouse.functions.sql import from_micros, from_millis, strict_json, whole_seconds
+from weirhouse.order_events.changes import IMAGE_FIELDS
 
 
 def _image(name: str) -> str:
-    return f"""coalesce(json_type(doc, '$.{name}') = 'OBJECT', false) AS has_{name}, (doc->>'$.{name}.id')::BIGINT AS {name}_id,
+    return f"""coalesce(json_type(doc, '$.{name}') = 'OBJECT', false) AS has_{name},
+    (doc->>'$.{name}.id')::BIGINT AS {name}_id,
         (doc->>'$.{name}.order_id')::BIGINT AS {name}_order_id, doc->>'$.{name}.status' AS {name}_status,
         (doc->>'$.{name}.ts')::BIGINT AS {name}_ts"""
 
@@ -38,13 +40,22 @@ FROM envelopes WHERE has_after
 
 ORDER_CDC_MIRROR = f"{_LOG} SELECT * FROM live"
 
+ORDER_EVENTS_AS_OF = f"""{_LOG}
+SELECT id, after_order_id AS order_id, after_status AS status, {from_micros("after_ts")} AS ts, kafka_offset
+FROM envelopes WHERE id IS NOT NULL AND is_original AND {from_millis("ts_ms")} <= '2024-08-08'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC, kafka_partition DESC) = 1 AND has_after
+"""
+
 ORDER_STATUS_ADVANCE = f"""{_LOG},
 steps(old, new) AS (VALUES ('created', 'processing'), ('processing', 'shipped'), ('shipped', 'delivered'))
-SELECT id, order_id, coalesce(new, status) AS status, if(new IS NULL, ts, TIMESTAMP '2024-08-15') AS ts, new IS NOT NULL AS advanced
+SELECT id, order_id, coalesce(new, status) AS status, if(new IS NULL, ts, TIMESTAMP '2024-08-15') AS ts,
+    new IS NOT NULL AS advanced
 FROM live LEFT JOIN steps ON old = status AND id % 5 = 0
 """
 
-ORDER_EVENT_DELETE_NEWEST = f"{_LOG} SELECT id, order_id, status, ts FROM live ORDER BY ts DESC NULLS FIRST, id DESC OFFSET 1"
+ORDER_EVENT_DELETE_NEWEST = f"""{_LOG}
+SELECT id, order_id, status, ts FROM live ORDER BY ts DESC NULLS FIRST, id DESC OFFSET 1
+"""
 
 ORDER_STATUS_TRANSITIONS = f"""{_LOG}
 SELECT coalesce(before_status, '') AS status_from, coalesce(after_status, '') AS status_to, count(*) AS transitions,
@@ -54,8 +65,10 @@ WHERE is_original AND (has_before OR has_after) GROUP BY 1, 2
 """
 
 ORDER_STATUS_DAILY = f"""{_LOG},
-changes AS (SELECT *, {from_millis("ts_ms")}::DATE AS changed_on FROM envelopes WHERE is_original AND id IS NOT NULL AND ts_ms > 0),
-days AS (SELECT unnest(generate_series(min(changed_on), max(changed_on), INTERVAL 1 DAY))::DATE AS as_of_date FROM changes),
+changes AS (SELECT *, {from_millis("ts_ms")}::DATE AS changed_on FROM envelopes
+    WHERE is_original AND id IS NOT NULL AND ts_ms > 0),
+days AS (SELECT unnest(generate_series(min(changed_on), max(changed_on), INTERVAL 1 DAY))::DATE AS as_of_date
+    FROM changes),
 states AS (
     FROM days JOIN changes ON changed_on <= as_of_date
     QUALIFY row_number() OVER (PARTITION BY as_of_date, id ORDER BY kafka_offset DESC, kafka_partition DESC) = 1
@@ -66,7 +79,7 @@ SELECT as_of_date, coalesce(after_status, '') AS status, count(*) AS row_count F
 ORDER_CDC_CHAIN_BREAKS = f"""{_LOG}
 SELECT kafka_partition, kafka_offset, id,
     CASE WHEN row_number() OVER w = 1 THEN if(has_before, 'no_insert', NULL)
-        WHEN {" OR ".join(f"before_{name} IS DISTINCT FROM lag(after_{name}) OVER w" for name in ("id", "order_id", "status", "ts"))}
+        WHEN {" OR ".join(f"before_{name} IS DISTINCT FROM lag(after_{name}) OVER w" for name in IMAGE_FIELDS)}
         THEN 'image_mismatch' END AS problem
 FROM envelopes WHERE is_original AND id IS NOT NULL
 WINDOW w AS (PARTITION BY id ORDER BY kafka_offset, kafka_partition) QUALIFY problem IS NOT NULL

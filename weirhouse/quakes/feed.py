@@ -17,7 +17,9 @@ from weirhouse.sources.tables import read_table
 # An earthquake is strong if its magnitude is above this.
 STRONG_MAGNITUDE = 5
 
-ANSWER_SCHEMA = "fetch_id bigint, network string, feed_date date, fetched_at timestamp_ntz, http_status int, body string"
+ANSWER_SCHEMA = (
+    "fetch_id bigint, network string, feed_date date, fetched_at timestamp_ntz, http_status int, body string"
+)
 DOCUMENT_KEY = ["network", "feed_date"]
 
 # A feature's properties with their types, and the meaning of its coordinates in order.

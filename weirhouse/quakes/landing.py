@@ -6,8 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.json import parse_json
 from weirhouse.functions.numbers import zero_if_null
-from weirhouse.functions.times import wall_time
+from weirhouse.functions.times import DATE_PATTERN, calendar_day, parse_date, wall_time
 from weirhouse.operators.calendar import days_between, each_day
 from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.joins import skew_join
@@ -32,6 +33,14 @@ def recorded_answers(answers: DataFrame) -> AnswerSource:
     return lambda requests: skew_join(answers, requests, DOCUMENT_KEY, "left_semi")
 
 
+def saved_answers(spark: SparkSession, path: str, network: str) -> AnswerSource:
+    """Serve one network's requests from files that each hold a document and have its day in their name."""
+    day = parse_date(F.regexp_extract("_metadata.file_name", DATE_PATTERN, 0))
+    saved_at = F.unix_micros("_metadata.file_modification_time")
+    files = spark.read.text(path, wholetext=True).select(F.lit(network), day, saved_at, F.lit(200), "value")
+    return recorded_answers(files.toDF(*DOCUMENT_KEY, "fetch_id", "http_status", "body"))
+
+
 def live_answers(url_template: str, connections: int = 16) -> AnswerSource:
     """Ask an API. In the template, `{network}`, `{start}` and `{end}` stand for a dataset and a one-day window."""
 
@@ -58,7 +67,9 @@ class LandingZone:
 
     def _table(self, columns: str, file_format: str) -> LakeTable:
         schema = f"{columns}, feed_date date"
-        return LakeTable(self.spark, self.path, schema, ["feed_date"], file_format=file_format, options=_RECORD_SEPARATOR)
+        return LakeTable(
+            self.spark, self.path, schema, ["feed_date"], file_format=file_format, options=_RECORD_SEPARATOR
+        )
 
     def days(self) -> list[date]:
         return sorted(map(date.fromisoformat, self._table("value string", "text").partitions()))
@@ -68,9 +79,8 @@ class LandingZone:
         records = self._table("value string", "text")
         envelope = F.rtrim(F.to_json(F.struct("network")), F.lit("}"))
         record = F.concat(envelope, F.lit(',"document":'), "body", F.lit("}\n"))
-        fetched = good_answers(answers.where(F.col("feed_date").between(first, last))).select(
-            *DOCUMENT_KEY, "fetch_id", record.alias("value")
-        )
+        in_range = answers.where(F.col("feed_date").between(calendar_day(first), calendar_day(last)))
+        fetched = good_answers(in_range).select(*DOCUMENT_KEY, "fetch_id", record.alias("value"))
         # A day's folder is replaced whole, so its old records take part, ranking below any new answer.
         landed = records.read_partitions(days_between(first, last))
         landed = landed.withColumn("network", F.get_json_object("value", "$.network"))
@@ -92,7 +102,9 @@ class FeedBackfill:
         self.spark = spark
         self.zone = LandingZone(spark, f"{folder}/documents")
         self.cursors = LoadCursors(spark, f"{folder}/cursors")
-        self.failures = LakeTable(spark, f"{folder}/failures", "network string, feed_date date, failed_at timestamp_ntz")
+        self.failures = LakeTable(
+            spark, f"{folder}/failures", "network string, feed_date date, failed_at timestamp_ntz"
+        )
 
     def run(self, source: AnswerSource, networks: DataFrame, first: date, last: date, now: datetime) -> DataFrame:
         """Fetch each `network` from its cursor, or from `first` if it has none, up to and including `last`.
@@ -101,7 +113,9 @@ class FeedBackfill:
         it so that the next run tries again. The result sums up the run per network.
         """
         starts = self.cursors.start_dates(networks.select(F.col("network").alias("dataset")), first)
-        requests = starts.select(F.col("dataset").alias("network"), each_day(F.col("start_date"), F.lit(last)).alias("feed_date"))
+        requests = starts.select(
+            F.col("dataset").alias("network"), each_day(F.col("start_date"), calendar_day(last)).alias("feed_date")
+        )
         earliest = min(first, self.cursors.earliest() or first)
         self.zone.land(source(requests), earliest, last)
 
@@ -133,7 +147,7 @@ class FeedBackfill:
 def answered_span(answers: DataFrame) -> tuple[date, date]:
     """The first and last day that was asked for. Without answers the range is reversed, and so empty."""
     first, last = answers.agg(F.min("feed_date"), F.max("feed_date")).first()
-    return (first, last) if first else (date(1970, 1, 2), date(1970, 1, 1))
+    return (first, last) if first else (date.max, date.min)
 
 
 def quake_feed_backfill(
@@ -143,3 +157,17 @@ def quake_feed_backfill(
     answers = read_answers(spark, data_dir)
     backfill = FeedBackfill(spark, target or new_folder(spark, "quake_feed"))
     return backfill.run(recorded_answers(answers), answers.select("network").distinct(), *answered_span(answers), now)
+
+
+def quake_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network, how its requests ended, to tell a flaky connection from rate limits and cut-off bodies."""
+    status = F.col("http_status")
+    outcomes = {
+        "good": (status == 200) & F.col("is_json"),
+        "unreadable": (status == 200) & ~F.col("is_json"),
+        "throttled": status == 429,
+        "refused": ~status.isin(200, 429),
+        "timed_out": status.isNull(),
+    }
+    answers = parse_json(read_answers(spark, data_dir), "body")
+    return answers.groupBy("network").agg(*[F.count_if(ended).alias(name) for name, ended in outcomes.items()])

@@ -87,7 +87,10 @@ class RegionalQuakes:
 
 
 def quake_daily_load(
-    spark: SparkSession, data_dir: str, target: str | None = None, now: datetime = DEFAULT_NOW.replace(hour=12, minute=15)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    now: datetime = DEFAULT_NOW.replace(hour=12, minute=15),
 ) -> DataFrame:
     """Land the recorded answers and flatten every day's documents into the detail table."""
     answers = read_answers(spark, data_dir)

@@ -33,11 +33,15 @@ def _known_regions(lookup: DataFrame) -> DataFrame:
 
 def with_region(features: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add `region`: the lookup's for the whole `place`, or else the one named in its text."""
-    looked_up = skew_join(features.withColumn("place_hash", place_hash()), _known_regions(lookup), ["place_hash"], "left")
+    looked_up = skew_join(
+        features.withColumn("place_hash", place_hash()), _known_regions(lookup), ["place_hash"], "left"
+    )
     return looked_up.select(*features.columns, F.coalesce("region", _region_in_text("place")).alias("region"))
 
 
-def quake_strong_by_region(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = REGION_ALIASES) -> DataFrame:
+def quake_strong_by_region(
+    spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = REGION_ALIASES
+) -> DataFrame:
     """Strong earthquakes per region named in their place, or under `other`."""
     features = daily_features(read_answers(spark, data_dir), ["mag", "place", "tsunami"])
     region = mapped(F.coalesce(empty_as_null(_region_in_text("place")), F.lit("other")), aliases)

@@ -9,7 +9,8 @@ WITH answers AS MATERIALIZED (
     FROM (SELECT *, {strict_json("body")} AS document FROM quake_feed) WHERE http_status = 200 AND document IS NOT NULL
 ),
 elements AS (
-    SELECT fetch_id, feed_date, fetched_at, is_last, unnest(features) AS f, generate_subscripts(features, 1) AS place_in_array
+    SELECT fetch_id, feed_date, fetched_at, is_last, unnest(features) AS f,
+        generate_subscripts(features, 1) AS place_in_array
     FROM answers
 ),
 reports AS MATERIALIZED (
@@ -29,9 +30,11 @@ described AS (
 ),
 daily AS (FROM described WHERE is_last),
 catalog AS MATERIALIZED (
-    SELECT *, count(*) OVER (PARTITION BY id) AS reports, count(DISTINCT magnitude) OVER (PARTITION BY id) > 1 AS revised
+    SELECT *, count(*) OVER (PARTITION BY id) AS reports, count(DISTINCT magnitude) OVER (PARTITION BY id) > 1
+        AS revised
     FROM reports WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_ms DESC NULLS LAST, fetch_id DESC, place_in_array DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_ms DESC NULLS LAST, fetch_id DESC,
+        place_in_array DESC) = 1
 ),
 located AS (FROM catalog WHERE time_ms IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL)"""
 
@@ -40,29 +43,40 @@ _KM_APART = """2 * 6371 * asin(sqrt(least(1, greatest(0, sin(radians(b.latitude
     + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))))"""
 
 QUAKE_FEED_BACKFILL = f"""{_FEED},
-days AS (SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE AS feed_date FROM quake_feed),
+days AS (SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE AS feed_date
+    FROM quake_feed),
 outcomes AS (
     SELECT network, feed_date, fetch_id, len(features) AS features,
         bool_and(fetch_id IS NOT NULL) OVER (PARTITION BY network ORDER BY feed_date) AS unbroken
-    FROM (SELECT DISTINCT network FROM quake_feed) CROSS JOIN days LEFT JOIN (FROM answers WHERE is_last) USING (network, feed_date)
+    FROM (SELECT DISTINCT network FROM quake_feed) CROSS JOIN days LEFT JOIN (FROM answers WHERE is_last)
+        USING (network, feed_date)
 )
 SELECT network, count(fetch_id) AS days_landed, count(*) - count(fetch_id) AS days_failed,
     coalesce(sum(features), 0)::BIGINT AS features, max(feed_date) FILTER (unbroken) AS cursor_date
 FROM outcomes GROUP BY network
 """
 
+QUAKE_FETCH_OUTCOMES = f"""
+SELECT network, count({strict_json("body")}) FILTER (http_status = 200) AS good,
+    count(*) FILTER (http_status = 200) - good AS unreadable, count(*) FILTER (http_status = 429) AS throttled,
+    count(*) FILTER (http_status NOT IN (200, 429)) AS refused, count(*) FILTER (http_status IS NULL) AS timed_out
+FROM quake_feed GROUP BY network
+"""
+
 QUAKE_DAILY_LOAD = f"""{_FEED}
 SELECT id, ts, load_date, {_MEASURES}, place_hash, TIMESTAMP '2024-08-15 12:15:00' AS updated_at FROM daily
 """
 
 QUAKE_STRONG_COUNTS = f"""{_FEED}
-SELECT coalesce(place_hash, 'other') AS place_hash, count(id) AS count FROM daily WHERE magnitude > 5 GROUP BY 1 HAVING count(id) > 0
+SELECT coalesce(place_hash, 'other') AS place_hash, count(id) AS count FROM daily WHERE magnitude > 5 GROUP BY 1
+HAVING count(id) > 0
 """
 
 QUAKE_REGION_ENRICHMENT = f"""{_FEED},
 first_run AS (FROM daily WHERE feed_date < '2024-08-01'),
 second_run AS (
-    FROM daily WHERE NOT EXISTS (FROM first_run) OR load_date > (SELECT coalesce(max(load_date), '-infinity') FROM first_run)
+    FROM daily WHERE NOT EXISTS (FROM first_run) OR load_date > (SELECT coalesce(max(load_date), '-infinity')
+        FROM first_run)
 )
 SELECT id, ts, trim(string_split(place, ',')[1], ' ') AS place, coalesce(listed_region, named_region) AS region,
     {_MEASURES}, load_date
@@ -70,7 +84,8 @@ FROM (FROM first_run UNION ALL FROM second_run)
 """
 
 QUAKE_STRONG_BY_REGION = f"""{_FEED}
-SELECT CASE coalesce(named_region, '') WHEN '' THEN 'other' WHEN 'Velmorath Earthquake' THEN 'Velmorath' ELSE named_region END AS region,
+SELECT CASE coalesce(named_region, '') WHEN '' THEN 'other' WHEN 'Velmorath Earthquake' THEN 'Velmorath'
+    ELSE named_region END AS region,
     count(*) AS quakes, count(*) FILTER (tsunami = 1) AS tsunami_quakes, max(magnitude) AS max_magnitude
 FROM daily WHERE id IS NOT NULL AND magnitude > 5 GROUP BY region
 """
@@ -89,7 +104,8 @@ FROM catalog
 
 QUAKE_AFTERSHOCK_COUNTS = f"""{_FEED},
 aftershocks AS (
-    SELECT a.id, b.magnitude AS weaker FROM located a JOIN located b ON b.time_ms > a.time_ms AND b.time_ms <= a.time_ms + 72 * 3600000
+    SELECT a.id, b.magnitude AS weaker FROM located a JOIN located b ON b.time_ms > a.time_ms
+        AND b.time_ms <= a.time_ms + 72 * 3600000
     WHERE a.magnitude > 5 AND b.magnitude < a.magnitude AND {_KM_APART} <= 50
 )
 SELECT id, magnitude, count(weaker) AS aftershocks, max(weaker) AS max_aftershock
@@ -98,13 +114,16 @@ FROM located LEFT JOIN aftershocks USING (id) WHERE magnitude > 5 GROUP BY id, m
 
 QUAKE_SEQUENCES = f"""{_FEED},
 links AS MATERIALIZED (
-    SELECT a.id AS a, b.id AS b FROM located a JOIN located b ON b.time_ms BETWEEN a.time_ms - 86400000 AND a.time_ms + 86400000
+    SELECT a.id AS a, b.id AS b FROM located a JOIN located b ON b.time_ms BETWEEN a.time_ms - 86400000
+        AND a.time_ms + 86400000
     WHERE {_KM_APART} <= 25
 )
-SELECT node AS id, least_node AS sequence_id, members AS sequence_size FROM ({chained("(SELECT id AS node FROM located)", "links")})
+SELECT node AS id, least_node AS sequence_id, members AS sequence_size
+FROM ({chained("(SELECT id AS node FROM located)", "links")})
 """
 
 QUAKE_ALERTS = f"""{_FEED}
 SELECT id, fetched_at AS alerted_at, magnitude, coalesce(listed_region, named_region) AS region
-FROM described WHERE id IS NOT NULL AND magnitude > 5 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_id, place_in_array) = 1
+FROM described WHERE id IS NOT NULL AND magnitude > 5
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_id, place_in_array) = 1
 """

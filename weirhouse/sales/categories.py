@@ -38,7 +38,9 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "subtree_amount": zero_if_null("amount"),
         "subtree_earned": zero_if_null("earned").cast(MONEY),
     }
-    tree = freeze(_read_tree(spark, data_dir).join(by_category, "node", "left").withColumns(own).select("node", "parent", *own))
+    tree = freeze(
+        _read_tree(spark, data_dir).join(by_category, "node", "left").withColumns(own).select("node", "parent", *own)
+    )
     return (
         hierarchy.subtree_sums(tree, list(own))
         .join(tree.select("node", F.col("subtree_earned").alias("own_earned")), "node")

@@ -24,7 +24,9 @@ class ClientTable:
     """The clients by `sk`, each marked with what the last merge did to it, and that merge's `rejected` rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.clients = StateTable(spark, f"{folder}/clients", f"{CLIENTS.schema}, action string, changed_columns string")
+        self.clients = StateTable(
+            spark, f"{folder}/clients", f"{CLIENTS.schema}, action string, changed_columns string"
+        )
         self.rejected = LakeTable(spark, f"{folder}/rejected", f"{CLIENTS.schema}, reason string")
 
     def merge(self, snapshot: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def client_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     snapshots = read_snapshots(spark, data_dir, CLIENTS)
     newest = wall_time(snapshots.agg(F.max("uploaded_at")).first()[0])
     table = ClientTable(spark, target or new_folder(spark, "client_table"))
-    if not table.clients.versions():
+    if table.clients.latest() is None:
         table.clients.store(current_rows(snapshots.where(F.col("uploaded_at") < newest)).drop("uploaded_at"))
     return table.merge(snapshots.where(F.col("uploaded_at") == newest))
 

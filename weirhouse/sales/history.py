@@ -13,10 +13,31 @@ from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import save_table
 
 
+def _states(snapshots: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per key and snapshot, and the names of the columns that may change between them."""
+    values = [name for name in snapshots.columns if name not in ("sk", "uploaded_at")]
+    return latest_rows(snapshots.where("sk IS NOT NULL"), ["sk", "uploaded_at"], values), values
+
+
+def column_changes(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot and column, how many of the keys that were seen before have another value there now."""
+    states, values = _states(snapshots)
+    earlier = F.lag(F.struct(*values)).over(Window.partitionBy("sk").orderBy("uploaded_at"))
+    counts = (
+        states.withColumn("earlier", earlier)
+        .where("earlier IS NOT NULL")
+        .groupBy("uploaded_at")
+        .agg(
+            F.count("*").alias("known_keys"),
+            *[F.count_if(~F.col(name).eqNullSafe(F.col("earlier")[name])).alias(name) for name in values],
+        )
+    )
+    return counts.unpivot(["uploaded_at", "known_keys"], values, "column_name", "changed_keys")
+
+
 def version_intervals(snapshots: DataFrame) -> DataFrame:
     """One row for each stretch in which a key's values stayed the same. The last has no `valid_to`."""
-    values = [name for name in snapshots.columns if name not in ("sk", "uploaded_at")]
-    states = latest_rows(snapshots.where("sk IS NOT NULL"), ["sk", "uploaded_at"], values)
+    states, values = _states(snapshots)
     over_time = Window.partitionBy("sk").orderBy("uploaded_at")
     state = F.struct(*values)
     changes = states.withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(over_time))).where("is_change")
@@ -58,6 +79,14 @@ def snapshot_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the changes per column in every snapshot, which shows when a source has reformatted one."""
+    return union_all(
+        column_changes(snapshots).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec, snapshots in read_all_snapshots(spark, data_dir).items()
+    )
+
+
 def order_items_latest_version(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the appended item versions as a table of the newest one per key, valid or not."""
     versions = read_snapshots(spark, data_dir, ORDER_ITEMS).where("sk IS NOT NULL")

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.times import wall_time
 from weirhouse.operators.constraints import TableSpec
 from weirhouse.operators.joins import union_all
-from weirhouse.functions.times import wall_time
 from weirhouse.plans.concurrency import side_by_side
 from weirhouse.sales.tables import ORDER_TIMES, SALES_TABLES, read_all_snapshots, upload_times
 from weirhouse.storage.catalog import Layer
@@ -58,10 +58,14 @@ def describe_layers(layers: Mapping[str, Layer]) -> DataFrame:
     )
 
 
-def warehouse_layers_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both layers from nothing, pass every snapshot through the raw one, and list the catalog."""
+def warehouse_layers_setup(
+    spark: SparkSession, data_dir: str, raw: Layer | None = None, staging: Layer | None = None
+) -> DataFrame:
+    """Build both layers afresh, pass every snapshot through the raw one, and list the catalog."""
     snapshots = read_all_snapshots(spark, data_dir)
-    raw, staging = Layer.private(spark, "raw"), Layer.private(spark, "stg")
+    raw, staging = raw or Layer.private(spark, "raw"), staging or Layer.private(spark, "stg")
+    drop_tables(raw)
+    drop_tables(staging)
     create_raw_tables(raw)
     create_staging_tables(staging)
 

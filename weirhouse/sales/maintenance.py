@@ -49,7 +49,7 @@ def retype_service_time(products: StateTable) -> DataFrame:
 def product_service_time_retype(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the product snapshots as a table and migrate its `service_time` column to a number of months."""
     products = StateTable(spark, target or new_folder(spark, "products"))
-    if not products.versions():
+    if products.latest() is None:
         products.store(read_snapshots(spark, data_dir, PRODUCTS))
     return retype_service_time(products)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.logic import flag
 from weirhouse.functions.numbers import MONEY, zero_if_null
 from weirhouse.functions.times import month_key
-from weirhouse.operators.calendar import each_day
+from weirhouse.operators.calendar import fill_days
 from weirhouse.operators.cooccurrence import repeated_pairs
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.quantiles import estimate_quantiles
@@ -34,7 +34,9 @@ def order_item_facts(spark: SparkSession, data_dir: str, target: str | None = No
     clients = read_current(spark, data_dir, CLIENTS, "bk").selectExpr("sk AS client", "bk AS client_bk")
     orders = read_current(spark, data_dir, ORDERS, "created_at").selectExpr("sk AS order_id", "created_at", "client")
     categories = read_current(spark, data_dir, CATEGORIES, "bk").selectExpr("sk AS category", "bk AS category_bk")
-    products = read_current(spark, data_dir, PRODUCTS, "category").selectExpr("sk AS product", "bk AS product_bk", "category")
+    products = read_current(spark, data_dir, PRODUCTS, "category").selectExpr(
+        "sk AS product", "bk AS product_bk", "category"
+    )
 
     # The smaller tables are joined with each other first, so the items take part in two joins only.
     facts = read_current(spark, data_dir, ORDER_ITEMS)
@@ -77,21 +79,12 @@ def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = sound.select(F.posexplode(F.array("created_at", "closed_at")).alias("is_closing", "moved_at"))
     busy_days = (
         moves.where("moved_at IS NOT NULL")
-        .groupBy(F.to_date("moved_at").alias("day"))
+        .groupBy(F.to_date("moved_at").alias("order_date"))
         .agg(F.count_if(F.col("is_closing") == 0).alias("opened"), F.sum("is_closing").alias("closed"))
     )
     # From here on there is one row per calendar day.
-    by_day = Window.orderBy("day")
-    backlog = busy_days.withColumns(
-        {
-            "open_at_end": F.sum(F.col("opened") - F.col("closed")).over(by_day),
-            "quiet_until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day"),
-        }
-    )
-    filled = backlog.withColumn("order_date", each_day(F.col("day"), F.col("quiet_until")))
-    is_busy = F.col("order_date") == F.col("day")
-    counts = [F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")]
-    return filled.select("order_date", *counts, "open_at_end")
+    backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("order_date"))
+    return fill_days(busy_days.withColumn("open_at_end", backlog), [], "order_date", zeroed=["opened", "closed"])
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

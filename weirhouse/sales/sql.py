@@ -20,7 +20,11 @@ _VALID_ITEMS = """(
 
 def _newest(spec: TableSpec, rows: str, per: str = "sk") -> str:
     order = ", ".join(f"{name} DESC NULLS LAST" for name in ["uploaded_at", *spec.columns])
-    return f"SELECT * FROM {rows} WHERE sk IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {order}) = 1"
+    return f"FROM {rows} WHERE sk IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {order}) = 1"
+
+
+def _states(spec: TableSpec) -> str:
+    return _newest(spec, f"raw_{spec.name}", "sk, uploaded_at")
 
 
 _CURRENT = "WITH RECURSIVE " + ", ".join(
@@ -29,7 +33,8 @@ _CURRENT = "WITH RECURSIVE " + ", ".join(
 )
 _CURRENT += f""",
 timed_orders AS (
-    SELECT sk, bk, client, {iso_time("created_at")} AS created_at, {iso_time("closed_at")} AS closed_at FROM current_orders
+    SELECT sk, bk, client, {iso_time("created_at")} AS created_at, {iso_time("closed_at")} AS closed_at
+    FROM current_orders
 ),
 valued_orders AS (
     SELECT *, (year(created_at) * 100 + month(created_at))::INT AS month_key,
@@ -45,7 +50,8 @@ def _catalog_rows(layer: str, spec: TableSpec) -> str:
     kinds = {"bigint": "integer", "int": "integer", "string": "text"}
     columns = {name: kinds.get(kind, "decimal") for name, kind in spec.columns.items()} | {"uploaded_at": "timestamp"}
     if layer == "stg":
-        columns = {name: "timestamp" if name.endswith("_at") else kind for name, kind in columns.items()} | {"hash": "integer"}
+        columns = {name: "timestamp" if name.endswith("_at") else kind for name, kind in columns.items()}
+        columns["hash"] = "integer"
     return f"""
     SELECT '{layer}' AS layer, '{spec.name}' AS table_name, unnest({list(columns)}) AS column_name,
         unnest(generate_series(1, {len(columns)}))::INT AS column_position, unnest({list(columns.values())}) AS kind,
@@ -53,7 +59,9 @@ def _catalog_rows(layer: str, spec: TableSpec) -> str:
          WHERE {layer == "raw"} AND uploaded_at = (SELECT max(uploaded_at) FROM raw_{spec.name})) AS row_count"""
 
 
-WAREHOUSE_LAYERS_SETUP = " UNION ALL ".join(_catalog_rows(layer, spec) for layer in ("raw", "stg") for spec in SALES_TABLES)
+WAREHOUSE_LAYERS_SETUP = " UNION ALL ".join(
+    _catalog_rows(layer, spec) for layer in ("raw", "stg") for spec in SALES_TABLES
+)
 
 PRODUCT_SALES_TOTALS = f"""{_CURRENT}
 SELECT {_TOTALS} FROM current_order_items i LEFT JOIN current_products p ON p.sk = i.product GROUP BY ALL
@@ -87,15 +95,17 @@ CLIENT_CSV_EXPORT = f"""
 SELECT sk, {", ".join(f"nullif({name}, '') AS {name}" for name in _CLIENT_VALUES)}, uploaded_at FROM raw_clients
 """
 
+_DIFFERING = ", ".join(f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in _CLIENT_VALUES)
 CLIENT_UPSERT = f"""
 WITH newest AS (SELECT max(uploaded_at) FROM raw_clients),
 source AS (
-    SELECT * FROM raw_clients WHERE uploaded_at = (FROM newest) AND sk IS NOT NULL QUALIFY count(*) OVER (PARTITION BY sk) = 1
+    SELECT * FROM raw_clients WHERE uploaded_at = (FROM newest) AND sk IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY sk) = 1
 ),
 target AS ({_newest(CLIENTS, "(SELECT * FROM raw_clients WHERE uploaded_at < (FROM newest))")}),
 compared AS (
     SELECT s.* EXCLUDE (uploaded_at),
-        concat_ws(',', {", ".join(f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in _CLIENT_VALUES)}) AS changed
+        concat_ws(',', {_DIFFERING}) AS changed
     FROM source s JOIN target t USING (sk)
 )
 SELECT * EXCLUDE (changed), if(changed = '', 'unchanged', 'updated') AS action, changed AS changed_columns FROM compared
@@ -104,10 +114,11 @@ UNION ALL SELECT * EXCLUDE (uploaded_at), 'kept', '' FROM target ANTI JOIN sourc
 """
 
 CLIENT_VERSION_HISTORY = f"""
-WITH states AS ({_newest(CLIENTS, "raw_clients", "sk, uploaded_at")}),
+WITH states AS ({_states(CLIENTS)}),
 starts AS (
     SELECT * FROM states WINDOW w AS (PARTITION BY sk ORDER BY uploaded_at)
-    QUALIFY row_number() OVER w = 1 OR {" OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER w" for name in _CLIENT_VALUES)}
+    QUALIFY row_number() OVER w = 1
+        OR {" OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER w" for name in _CLIENT_VALUES)}
 )
 SELECT sk, uploaded_at AS valid_from, lead(uploaded_at) OVER (PARTITION BY sk ORDER BY uploaded_at) AS valid_to,
     {", ".join(_CLIENT_VALUES)}
@@ -134,12 +145,23 @@ steps AS (
     FROM (SELECT DISTINCT table_name, uploaded_at FROM seen)
 )
 SELECT table_name, sk, missing_at, uploaded_at AS last_seen_at,
-    (SELECT min(uploaded_at) FROM seen l WHERE l.table_name = s.table_name AND l.sk = s.sk AND l.uploaded_at > missing_at) AS returned_at
+    (SELECT min(uploaded_at) FROM seen l WHERE l.table_name = s.table_name AND l.sk = s.sk
+        AND l.uploaded_at > missing_at) AS returned_at
 FROM seen s JOIN steps USING (table_name, uploaded_at)
 WHERE sk IS NOT NULL AND missing_at IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM seen n WHERE n.table_name = s.table_name AND n.sk = s.sk AND n.uploaded_at = missing_at)
+    AND NOT EXISTS (SELECT 1 FROM seen n WHERE n.table_name = s.table_name AND n.sk = s.sk
+        AND n.uploaded_at = missing_at)
 """
 
+SNAPSHOT_COLUMN_CHANGES = " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS table_name, new.uploaded_at, count(*) AS known_keys, '{name}' AS column_name,
+        count(*) FILTER (new.{name} IS DISTINCT FROM old.{name}) AS changed_keys
+    FROM ({_states(spec)}) new ASOF JOIN ({_states(spec)}) old ON old.sk = new.sk AND old.uploaded_at < new.uploaded_at
+    GROUP BY new.uploaded_at"""
+    for spec in SALES_TABLES
+    for name in list(spec.columns)[1:]
+)
+
 ORDER_ITEMS_LATEST_VERSION = _newest(
     ORDER_ITEMS, "(SELECT *, count(*) OVER (PARTITION BY sk) AS merged_rows FROM raw_order_items)"
 )
@@ -148,7 +170,8 @@ ORDERS_CLUSTERED_WRITE = f"{_CURRENT} SELECT sk, bk, client, created_at, closed_
 
 PRODUCT_SERVICE_TIME_RETYPE = f"""
 SELECT * REPLACE (
-    CASE WHEN regexp_full_match(service_time, {SERVICE_TIME}) THEN split_part(service_time, ' ', 1)::INT * 12 END AS service_time
+    CASE WHEN regexp_full_match(service_time, {SERVICE_TIME}) THEN split_part(service_time, ' ', 1)::INT * 12 END
+        AS service_time
 )
 FROM raw_products
 """
@@ -163,7 +186,8 @@ CHECK_REQUIRED_COLUMNS = " UNION ALL ".join(
 CHECK_ITEM_RULES = """
 SELECT uploaded_at, sk, 'amount_positive' AS rule_name, amount, price, discount FROM raw_order_items WHERE amount <= 0
 UNION ALL SELECT uploaded_at, sk, 'price_positive', amount, price, discount FROM raw_order_items WHERE price <= 0
-UNION ALL SELECT uploaded_at, sk, 'discount_not_negative', amount, price, discount FROM raw_order_items WHERE discount < 0
+UNION ALL SELECT uploaded_at, sk, 'discount_not_negative', amount, price, discount FROM raw_order_items
+WHERE discount < 0
 """
 
 CHECK_UNIQUE_KEYS = f"""
@@ -176,7 +200,8 @@ SELECT *, count(*) AS occurrences FROM (
 """
 
 CHECK_FOREIGN_KEYS = " UNION ALL ".join(
-    f"""SELECT '{spec.name}' AS table_name, '{name}' AS column_name, uploaded_at, {name} AS missing_key, count(*) AS child_rows
+    f"""SELECT '{spec.name}' AS table_name, '{name}' AS column_name, uploaded_at, {name} AS missing_key,
+    count(*) AS child_rows
     FROM raw_{spec.name} c WHERE {name} IS NOT NULL
         AND NOT EXISTS (SELECT 1 FROM raw_{parent} p WHERE p.sk = c.{name} AND p.uploaded_at = c.uploaded_at)
     GROUP BY uploaded_at, {name}"""
@@ -216,7 +241,8 @@ descent AS (
     SELECT sk, if(category IS NULL, 'rooted', 'orphan') AS state, sk AS root_sk, 0 AS depth, coalesce(bk, '') AS path
     FROM current_categories WHERE category IS NULL OR category NOT IN (SELECT sk FROM current_categories)
     UNION ALL
-    SELECT c.sk, state, root_sk, depth + 1, path || '/' || coalesce(bk, '') FROM descent d JOIN current_categories c ON category = d.sk
+    SELECT c.sk, state, root_sk, depth + 1, path || '/' || coalesce(bk, '')
+    FROM descent d JOIN current_categories c ON category = d.sk
 )
 SELECT sk, coalesce(d.state, 'cycle') AS state, r.root_sk, r.depth, r.path
 FROM current_categories LEFT JOIN descent d USING (sk) LEFT JOIN (FROM descent WHERE state = 'rooted') r USING (sk)
@@ -266,10 +292,12 @@ spans AS (
     WHERE created_at <= coalesce(closed_at, created_at)
 ),
 days AS (
-    SELECT unnest(generate_series(min(opened_on), greatest(max(opened_on), max(closed_on)), INTERVAL 1 DAY))::DATE AS order_date
+    SELECT unnest(generate_series(min(opened_on), greatest(max(opened_on), max(closed_on)), INTERVAL 1 DAY))::DATE
+        AS order_date
     FROM spans
 )
-SELECT order_date, count(*) FILTER (opened_on = order_date) AS opened, count(*) FILTER (closed_on = order_date) AS closed,
+SELECT order_date, count(*) FILTER (opened_on = order_date) AS opened,
+    count(*) FILTER (closed_on = order_date) AS closed,
     count(*) FILTER (closed_on IS NULL OR closed_on > order_date) AS open_at_end
 FROM days JOIN spans ON opened_on <= order_date GROUP BY order_date
 """
@@ -285,7 +313,9 @@ FROM members a JOIN members b USING (order_id) WHERE a.product < b.product GROUP
 """
 
 # The exact parts of two jobs whose results are otherwise estimates.
-ORDER_VALUES = f"{_CURRENT} SELECT month_key, value FROM valued_orders WHERE created_at IS NOT NULL AND value IS NOT NULL"
+ORDER_VALUES = f"""{_CURRENT}
+SELECT month_key, value FROM valued_orders WHERE created_at IS NOT NULL AND value IS NOT NULL
+"""
 CLIENT_PROFILES = f"""{_CURRENT}
 SELECT client, count(*) AS order_count, coalesce(sum(value), 0)::{_MONEY} AS earned,
     (DATE '2024-08-15' - max(created_at)::DATE)::INT AS idle_days

@@ -96,4 +96,6 @@ class StagingLoad:
 
     def _stage(self, spec: TableSpec, accepted: DataFrame) -> None:
         incoming = current_rows(_typed(spec, accepted)).withColumn("hash", row_hash(spec.columns))
-        self.staging.insert(spec.name, changed_rows(incoming, self.staging.read(spec.name), "sk", "uploaded_at", "hash"))
+        self.staging.insert(
+            spec.name, changed_rows(incoming, self.staging.read(spec.name), "sk", "uploaded_at", "hash")
+        )

@@ -110,7 +110,8 @@ class RunningTotals:
         return _by_business_key(self._sums.read(before=as_of and version_at(as_of) + 1), products)
 
     def _is_finished(self, step: int) -> bool:
-        return any(stored >= step for stored in self._sums.versions())
+        finished = self._sums.latest()
+        return finished is not None and finished >= step
 
     @staticmethod
     def _replaced(*columns: str) -> Column:

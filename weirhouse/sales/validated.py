@@ -58,22 +58,23 @@ class ValidatedTables:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table as the last accepted run left it."""
-        return self._targets[spec].read_versions(self._accepted.versions()[-1:])
+        return self._targets[spec].read_versions(self._accepted.latest())
 
     def history(self) -> DataFrame:
         """The reports of all runs: one row per run and table, with the `violations` that rejected it."""
-        accepted = self._accepted.versions()
+        accepted = set(self._accepted.versions())
         still_rejected = [run for run in self._rejected.versions() if run not in accepted]
-        return self._accepted.read_versions(accepted).unionByName(self._rejected.read_versions(still_rejected))
+        return self._accepted.read_versions(*accepted).unionByName(self._rejected.read_versions(*still_rejected))
 
     def load(self, files: SnapshotFiles) -> DataFrame:
         """Check a snapshot, upsert it if nothing is wrong, and return the run's report.
 
         A snapshot that was accepted before is not loaded again; a rejected one gets another try.
         """
-        run, accepted_runs = version_at(files.uploaded_at), self._accepted.versions()
-        if run in accepted_runs:
-            return self._accepted.read_versions([run])
+        run = version_at(files.uploaded_at)
+        accepted_since = list(self._accepted.versions(after=run - 1))
+        if run in accepted_since:
+            return self._accepted.read_versions(run)
         with scratch_folder(self.spark) as scratch:
             loaded = side_by_side(self.spark, lambda spec: self._copy_and_check(spec, files, scratch), SALES_TABLES)
             tables = {table.spec.name: table for table in loaded}
@@ -81,7 +82,7 @@ class ValidatedTables:
             accepted = not any(table.violations for table in loaded)
             if not accepted:
                 self._note_unchanged_sizes(tables)
-            elif accepted_runs and run < accepted_runs[-1]:
+            elif accepted_since:
                 raise ValueError(f"The snapshot of {files.uploaded_at} is older than the one already loaded.")
             else:
                 for generation in PARENTS_FIRST:

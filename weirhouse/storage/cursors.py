@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import wall_time
+from weirhouse.functions.times import calendar_day, wall_time
 from weirhouse.storage.state import StateTable
 
 
@@ -20,12 +20,12 @@ class LoadCursors:
 
     def earliest(self) -> date | None:
         """The cursor of the dataset that lags furthest behind, if any has one."""
-        return self.read().agg(F.min("cursor_date")).first()[0] if self._table.versions() else None
+        return None if self._table.latest() is None else self.read().agg(F.min("cursor_date")).first()[0]
 
     def start_dates(self, datasets: DataFrame, initial: date) -> DataFrame:
         """Give each `dataset` a `start_date`: its cursor, or the initial date if it has none."""
         known = datasets.join(self.read(), "dataset", "left")
-        return known.select("dataset", F.coalesce("cursor_date", F.lit(initial)).alias("start_date"))
+        return known.select("dataset", F.coalesce("cursor_date", calendar_day(initial)).alias("start_date"))
 
     def advance(self, reached: DataFrame, now: datetime) -> DataFrame:
         """Move each `dataset` up to its `cursor_date` in `reached`, never back, and return all cursors."""

@@ -61,7 +61,13 @@ class LakeTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. A folder that holds anything but a table is refused."""
-        own_prefixes = ("part-", "_SUCCESS", "_temporary", ".spark-staging", *[f"{name}=" for name in self.partition_by])
+        own_prefixes = (
+            "part-",
+            "_SUCCESS",
+            "_temporary",
+            ".spark-staging",
+            *[f"{name}=" for name in self.partition_by],
+        )
         for path in folders.matching(self.spark, f"{self.path}/*"):
             if not path.rpartition("/")[2].startswith(own_prefixes):
                 raise FileExistsError(f"{self.path} cannot be replaced: {path} is not part of a table.")

@@ -5,7 +5,7 @@ write goes to a numbered folder of its own, which counts once Spark has marked i
 stops halfway leaves the table as it was. Superseded folders are kept, for a retention policy to expire.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,30 +29,36 @@ class StateTable:
         self.path = path
         self.schema = schema
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete versions, in ascending order."""
-        markers = folders.matching(self.spark, f"{self.path}/v*/_SUCCESS")
-        numbers = sorted(int(marker.split("/")[-2][1:]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+    def versions(self, after: int | None = None, before: int | None = None) -> Iterator[int]:
+        """The numbers of the complete versions in an exclusive range, newest first."""
+        numbers = [int(path.rpartition("/v")[2]) for path in folders.matching(self.spark, f"{self.path}/v*")]
+        for number in sorted(numbers, reverse=True):
+            in_range = (after is None or number > after) and (before is None or number < before)
+            if in_range and folders.exists(self.spark, f"{self.folder(number)}/_SUCCESS"):
+                yield number
+
+    def latest(self, before: int | None = None) -> int | None:
+        return next(self.versions(before=before), None)
+
+    def folder(self, version: int) -> str:
+        return f"{self.path}/v{version}"
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given version was written."""
-        return self.read_versions(self.versions(before)[-1:])
+        return self.read_versions(self.latest(before))
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of all the given versions together."""
-        if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"Nothing has been stored in {self.path}.")
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*[f"{self.path}/v{version}" for version in versions])
+    def read_versions(self, *versions: int | None) -> DataFrame:
+        """The rows of all the given versions together. None stands for the empty table before the first."""
+        paths = [self.folder(version) for version in versions if version is not None]
+        if paths:
+            return self.spark.read.load(paths, "parquet", self.schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}.")
+        return no_rows(self.spark, self.schema)
 
     def store(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write the rows as the given version, by default the next, and read them back."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        path = f"{self.path}/v{version}"
+        path = self.folder(next(self.versions(), -1) + 1 if version is None else version)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -86,7 +92,7 @@ class MergingTable:
         """One row per key."""
         compacted, parts = self._pieces()
         rows = self._read_pieces(compacted, parts)
-        return self.combine(rows) if len(compacted) + len(parts) > 1 else rows
+        return self.combine(rows) if (compacted is not None) + len(parts) > 1 else rows
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows, perhaps several per key, for callers that narrow them before combining."""
@@ -96,11 +102,12 @@ class MergingTable:
         """Rewrite the table with one stored row per key."""
         _, parts = self._pieces()
         if parts:
-            self._compacted.store(self.read(), parts[-1])
+            self._compacted.store(self.read(), max(parts))
 
-    def _pieces(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        compacted = self._compacted.versions(before)[-1:]
-        return compacted, [part for part in self._parts.versions(before) if not compacted or part > compacted[0]]
+    def _pieces(self, before: int | None = None) -> tuple[int | None, list[int]]:
+        """The last compaction, which is numbered after the last part it holds, and the parts since."""
+        compacted = self._compacted.latest(before)
+        return compacted, list(self._parts.versions(compacted, before))
 
-    def _read_pieces(self, compacted: list[int], parts: list[int]) -> DataFrame:
-        return self._compacted.read_versions(compacted).unionByName(self._parts.read_versions(parts))
+    def _read_pieces(self, compacted: int | None, parts: list[int]) -> DataFrame:
+        return self._compacted.read_versions(compacted).unionByName(self._parts.read_versions(*parts))

@@ -16,12 +16,14 @@ class StreamRun:
 
     A batch starts every `flush_seconds` and takes up to `batch_messages`, or all that are waiting if that
     is None. With `until_drained`, batches follow each other at once and the stream ends with its backlog.
+    `name` labels the query in Spark's progress reports.
     """
 
     checkpoint: str
     flush_seconds: float = 10
     batch_messages: int | None = 1_048_576
     until_drained: bool = False
+    name: str | None = None
 
     @classmethod
     def catch_up(cls, checkpoint: str) -> "StreamRun":
@@ -30,10 +32,12 @@ class StreamRun:
 
     def branch(self, name: str) -> "StreamRun":
         """The same run for one of several queries, each of which needs a checkpoint of its own."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}", name=self.name and f"{self.name} {name}")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
+        if self.name:
+            writer = writer.queryName(self.name)
         if self.until_drained:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.flush_seconds} seconds").start()
@@ -42,7 +46,9 @@ class StreamRun:
         """Append to a Parquet table exactly once, through the commit log of Spark's file sink."""
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        return self.start(rows.writeStream.format("parquet").partitionBy(*table.partition_by).option("path", table.path))
+        return self.start(
+            rows.writeStream.format("parquet").partitionBy(*table.partition_by).option("path", table.path)
+        )
 
     def into_batch_partitions(self, rows: DataFrame, table: LakeTable) -> StreamingQuery:
         """Append to a table whose last partition column is `batch_id`, so that a replay replaces itself.
