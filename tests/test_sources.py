@@ -65,6 +65,16 @@ def test_the_database_applies_filters_and_reports_failed_writes(spark):
         database.append(spark.range(1).toDF("ts"), "t")
 
 
+def test_a_jvm_in_another_time_zone_is_refused(spark):
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone"):
+            JdbcConnection(spark, "jdbc:x://db")
+    finally:
+        zones.setDefault(None)
+
+
 def test_a_connection_does_not_print_its_secrets(spark):
     # The password is made up for this test.
     assert "hunter2" not in repr(JdbcConnection(spark, "jdbc:x://db?password=hunter2", {"password": "hunter2"}))
