@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.logic import flag
 from weirhouse.functions.numbers import exceeds, parse_decimal
-from weirhouse.functions.times import DATE_PATTERN, parse_date, parse_wall_time
-from weirhouse.operators.collapse import earliest_rows
+from weirhouse.functions.times import DATE_PATTERN, epoch_millis, parse_date, parse_wall_time
 from weirhouse.sources.delimited import CsvFormat
 from weirhouse.sources.tables import no_rows, read_table
 from weirhouse.storage import folders
@@ -127,7 +126,8 @@ def status_time() -> Column:
 
 
 def first_spending(transactions: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the earliest readable `transaction_ts` and whether everything at that time `is_modest`."""
-    is_modest = ~exceeds(F.col("amount"), HIGH_SPEND)
-    timed = transactions.select(*keys, transaction_time().alias("transaction_ts"), is_modest.alias("is_modest"))
-    return earliest_rows(timed.where("transaction_ts IS NOT NULL"), keys, ["transaction_ts"])
+    """Per key with a readable transaction time, the earliest as `first_ms` and whether spending then `was_high`."""
+    # Time and level are packed into one number, so that a plain `min` finds both without sorting any rows.
+    packed = epoch_millis(transaction_time()) * 2 + (~exceeds(F.col("amount"), HIGH_SPEND)).cast("int")
+    firsts = transactions.groupBy(*keys).agg(F.min(packed).alias("packed")).where("packed IS NOT NULL")
+    return firsts.selectExpr(*keys, "packed >> 1 AS first_ms", "packed & 1 = 0 AS was_high")

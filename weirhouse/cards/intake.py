@@ -40,7 +40,9 @@ def _converted(transactions: DataFrame) -> DataFrame:
         "transaction_ts": transaction_time(),
         "load_date": typed_load_date(),
     }
-    converted = transactions.withColumn("typed", F.struct(*[value.alias(name) for name, value in typed.items()]))
+    values = F.struct(*[value.alias(name) for name, value in typed.items()])
+    # Filters cannot move below a generator, so each value is converted once.
+    converted = transactions.withColumn("typed", F.explode(F.array(values)))
     return converted.withColumn("rejected_for", first_that_holds({name: F.isnull(f"typed.{name}") for name in typed}))
 
 

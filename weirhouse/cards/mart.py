@@ -37,14 +37,14 @@ def build_mart(feed: CardFeed) -> DataFrame:
     def distinct(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.select("load_date", *[empty_as_null(F.col(name)).alias(name) for name in columns]).distinct()
 
-    spending = first_spending(feed.transactions, ["load_date", "card_num"]).drop("transaction_ts")
+    spending = first_spending(feed.transactions, ["load_date", "card_num"]).drop("first_ms")
     statuses = distinct(feed.statuses, "card_num", "card_num_md5", "status")
     orders = distinct(feed.orders, "card_num_md5", "card_order_dt", "url", "cookie")
     used = skew_join(statuses, spending, ["load_date", "card_num"])
     matched = skew_join(orders, used, ["load_date", "card_num_md5"]).drop("card_num_md5").distinct()
     return matched.select(
         *["card_order_dt", "card_num", "cookie", "url"],
-        (~F.col("is_modest")).alias("transaction_level"),
+        F.col("was_high").alias("transaction_level"),
         is_issued().alias("status_flag"),
         F.col("load_date").alias("partition_date"),
         "load_date",

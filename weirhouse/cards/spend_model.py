@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.cards.activation import offer_page
 from weirhouse.cards.feed import CardFeed, first_spending, typed_load_date
+from weirhouse.functions.logic import flag
 from weirhouse.functions.times import parse_wall_time
 from weirhouse.operators.collapse import earliest_rows
 from weirhouse.operators.joins import skew_join
@@ -24,22 +25,23 @@ _LONGEST_WAIT_DAYS = 90
 def labelled_examples(feed: CardFeed) -> DataFrame:
     """One row per ordered card that was used: the features of its first order, that `day`, and the `label`."""
     spending = first_spending(feed.transactions, ["card_num"])
-    linked = skew_join(feed.statuses.select("card_num", "card_num_md5"), spending, ["card_num"]).drop("card_num")
-    outcomes = earliest_rows(linked, ["card_num_md5"], ["transaction_ts"])
+    linked = skew_join(feed.statuses.select("card_num", "card_num_md5"), spending, ["card_num"])
+    earliest_and_highest = F.max(F.struct(-F.col("first_ms"), "was_high"))
+    outcomes = linked.groupBy("card_num_md5").agg(earliest_and_highest["was_high"].alias("label"))
 
     orders = feed.orders.select(
         "card_num_md5", typed_load_date().alias("day"), offer_page().alias("page"), "card_order_dt"
     )
     first_orders = earliest_rows(orders.where("day IS NOT NULL"), ["card_num_md5"], ["day"])
     wait = F.datediff("day", parse_wall_time(F.col("card_order_dt")))
-    wait_is_known = F.coalesce(wait.between(0, _LONGEST_WAIT_DAYS), F.lit(False))
+    wait_is_known = flag(wait.between(0, _LONGEST_WAIT_DAYS))
     return first_orders.join(outcomes, "card_num_md5").select(
         "card_num_md5",
         "day",
         "page",
         F.when(wait_is_known, wait).otherwise(0).alias("wait_days"),
         wait_is_known.alias("wait_is_known"),
-        (~F.col("is_modest")).alias("label"),
+        "label",
     )
 
 

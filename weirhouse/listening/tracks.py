@@ -16,9 +16,8 @@ from weirhouse.listening.events import (
     read_messages,
     user_events,
 )
-from weirhouse.operators.ordered import as_of_join
+from weirhouse.operators.ordered import look_back
 from weirhouse.operators.ranking import top_rows
-from weirhouse.plans.lineage import freeze
 
 # With this many counters, a frequent-items sketch overestimates by less than 0.03% of all items.
 _SKETCH_COUNTERS = 10_000
@@ -57,15 +56,15 @@ def track_like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes and unlikes name no track, so give each the one that its user was last hearing."""
     events = user_events(read_messages(spark, data_dir), "event_type_id", "uuid_track", "uuid_track_current")
     is_opinion = flag(is_type(EventType.LIKE, EventType.UNLIKE))
-    liked = F.when(is_opinion, is_type(EventType.LIKE))
-    track = F.when(
-        ~is_opinion, F.coalesce(uuid_or_null(F.col("uuid_track")), uuid_or_null(F.col("uuid_track_current")))
+    track = F.coalesce(uuid_or_null(F.col("uuid_track")), uuid_or_null(F.col("uuid_track_current")))
+    liked = F.when(is_opinion, is_type(EventType.LIKE)).alias("liked")
+    timeline = each_once(events, "user_id", "ts_ms", liked, F.when(~is_opinion, track).alias("track"))
+    timeline = timeline.withColumn("hearing", F.when(F.col("track").isNotNull(), F.struct("ts_ms", "track")))
+    # Nulls come first, so among simultaneous events an opinion follows the greatest track.
+    heard = look_back(timeline, ["user_id"], ["ts_ms", "liked", "track"], "hearing", "heard")
+    return heard.where("liked IS NOT NULL").selectExpr(
+        "user_id", "ts_ms", "liked", "heard.track", "ts_ms - heard.ts_ms AS heard_ms_ago"
     )
-    timeline = freeze(each_once(events, "user_id", "ts_ms", liked.alias("liked"), track.alias("track")))
-    opinions = timeline.where("liked IS NOT NULL").drop("track")
-    hearings = timeline.where("track IS NOT NULL").selectExpr("user_id", "ts_ms AS heard_at", "track")
-    attributed = as_of_join(opinions, hearings, ["user_id"], "ts_ms", "heard_at")
-    return attributed.select(*opinions.columns, "track", (F.col("ts_ms") - F.col("heard_at")).alias("heard_ms_ago"))
 
 
 def top_tracks_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.logic import flag
 from weirhouse.functions.text import null_as_empty
 from weirhouse.operators.joins import skew_join, union_all
+from weirhouse.plans.lineage import freeze
 
 ColumnFunction = Callable[[Column], Column]
 
@@ -143,4 +144,5 @@ def foreign_key_violations(tables: Tables, scope: Sequence[str] = ()) -> DataFra
 def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose non-null keys occur more than once, with the number of `copies` of those keys."""
     repeated = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return skew_join(rows, repeated, keys).select(*rows.columns, "copies")
+    # Frozen, the repeated keys have a known size. If they are few, the rows need not be shuffled to meet them.
+    return skew_join(rows, freeze(repeated), keys).select(*rows.columns, "copies")

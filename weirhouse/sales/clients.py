@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.text import normalized
 from weirhouse.functions.times import wall_time
-from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.components import connected_components
 from weirhouse.operators.constraints import repeated_rows
 from weirhouse.operators.joins import skew_join
@@ -34,8 +33,7 @@ class ClientTable:
         rows = snapshot.select(*CLIENTS.columns)
         keyless = rows.where("sk IS NULL").withColumn("reason", F.lit("sk_missing"))
         ambiguous = repeated_rows(rows, ["sk"]).drop("copies").withColumn("reason", F.lit("sk_repeated"))
-        counted = latest_rows(rows.where("sk IS NOT NULL"), ["sk"], [], F.count("*").alias("copies"))
-        source = counted.where("copies = 1").drop("copies")
+        source = skew_join(rows.where("sk IS NOT NULL"), ambiguous.select("sk").distinct(), ["sk"], "left_anti")
         self.rejected.replace(keyless.unionByName(ambiguous))
         return self.clients.rewrite(lambda target: upsert(target, source, ["sk"]))
 
