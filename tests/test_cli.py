@@ -25,6 +25,11 @@ def test_running_a_job(spark, command, data_dirs, tmp_path, capsys):
         command(f"run check_item_rules --data-dir {data_dir} --target {tmp_path}")
 
 
+def test_ad_hoc_sql(spark, data_dirs, capsys):
+    main(["sql", "SELECT count(*) + 4711 FROM raw_orders", "--data-dir", data_dirs["empty"]], spark)
+    assert "|4711 " in capsys.readouterr().out
+
+
 def test_copying_a_table(spark, command, data_dirs, tmp_path):
     for name, options in (("whole", ""), ("dated", "--time-column ts --repair")):
         command(
@@ -41,11 +46,12 @@ def test_draining_a_topic(spark, command, data_dirs, tmp_path):
 
 
 def test_sales_commands(spark, command, tmp_path):
+    lines = {"categories": "1,orphan,99,", "products": "1,saw,1,,7 years", "order_items": "1,x,1,1,2,10.00,0.15"}
     for spec in SALES_TABLES:
-        (tmp_path / f"{spec.name}.csv").write_text(",".join(spec.columns) + "\n")
-    (tmp_path / "categories.csv").write_text("sk,bk,category,description\n1,orphan,99,\n")
+        (tmp_path / f"{spec.name}.csv").write_text(f"{','.join(spec.columns)}\n{lines.get(spec.name, '')}")
     assert command(f"upsert-sales --source {tmp_path} --target {tmp_path}/tables") == 1
-    assert command(f"stage-sales --source {tmp_path} --quarantine {tmp_path}/refused") == 0
+    assert command(f"stage-sales --source {tmp_path} --quarantine {tmp_path}/refused --totals {tmp_path}/totals") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/totals/by_product"), [("saw", 2, 20, 3)])
     assert_rows(spark.sql("SELECT bk FROM stg.categories"), [("orphan",)])
     command("drop-sales --layer stg")
     assert not spark.catalog.tableExists("stg.categories")

@@ -116,6 +116,7 @@ def test_a_merging_table_reads_the_same_through_replays_and_compactions(spark, p
     assert table.read_unmerged(before=2).count() == 4
     table.compact()
     assert_rows(table.read_unmerged(), [("a", 8), ("b", 40)])
+    assert sorted(table.superseded()) == [f"{tmp_path}/parts/v{part}" for part in (0, 1, 2)]
 
 
 def test_catalog_tables_from_creation_to_drop(spark, tmp_path):

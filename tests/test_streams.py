@@ -128,14 +128,21 @@ def test_unreadable_messages_become_dead_letters(spark, data_dirs, tmp_path):
     assert_matches_sql(Deduplicator(spark, str(tmp_path)).dead_letters.read(), unreadable, data_dirs["awkward"])
 
 
+def test_a_filled_target_is_not_fed_from_a_new_checkpoint(spark, data_dirs, tmp_path):
+    mirror, topic = Mirror(spark, f"{tmp_path}/mirror"), Topic.archived(spark, data_dirs["awkward"], "order_events")
+    wait_for(mirror.follow(topic, StreamRun.catch_up(f"{tmp_path}/checkpoint")))
+    with pytest.raises(FileExistsError, match="no progress"):
+        mirror.follow(topic, StreamRun.catch_up(f"{tmp_path}/another"))
+
+
 def test_one_failing_query_stops_the_others(spark, data_dirs, tmp_path):
     def fail(batch, batch_id):
         raise OSError("the disk is full")
 
     messages, run = Topic.archived(spark, data_dirs["awkward"], "other").subscribe(None), StreamRun(str(tmp_path))
-    healthy = run.branch("healthy").each_batch(messages, lambda batch, batch_id: None)
+    healthy = run.branch("healthy").each_batch(messages, lambda batch, batch_id: None, f"{tmp_path}/unused")
     with pytest.raises(StreamingQueryException, match="the disk is full"):
-        wait_for(healthy, run.branch("failing").each_batch(messages, fail))
+        wait_for(healthy, run.branch("failing").each_batch(messages, fail, f"{tmp_path}/unused"))
     assert not healthy.isActive
 
 

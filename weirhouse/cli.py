@@ -5,6 +5,7 @@ import inspect
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -21,12 +22,15 @@ from weirhouse.quakes.landing import FeedBackfill, live_answers
 from weirhouse.quakes.loads import QuakeDetails, RegionalQuakes, StrongCounts
 from weirhouse.sales.layers import drop_tables
 from weirhouse.sales.staging import StagingLoad
-from weirhouse.sales.tables import SnapshotFiles
+from weirhouse.sales.tables import SnapshotFiles, current_rows
+from weirhouse.sales.totals import RunningTotals
 from weirhouse.sales.validated import ValidatedTables
 from weirhouse.session import build_session
 from weirhouse.sources.database import Connection, FolderConnection, JdbcConnection
-from weirhouse.sources.tables import literal_rows
+from weirhouse.sources.tables import literal_rows, table_path
+from weirhouse.storage import folders
 from weirhouse.storage.catalog import Layer
+from weirhouse.storage.lake import save_table
 from weirhouse.storage.load_log import LoadLog
 from weirhouse.streaming.logs import ArchivedLog, KafkaLog, Topic
 from weirhouse.streaming.runs import StreamRun, wait_for
@@ -60,6 +64,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the catalog and the tables of a data folder, and show its first rows."""
+    for path in folders.matching(spark, table_path(args.data_dir, "*")) if args.data_dir else []:
+        spark.read.parquet(path).createOrReplaceTempView(PurePosixPath(path).stem)
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def copy_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a database table to the lake: whole, or with --time-column only its new rows."""
     source = _connection(spark, args)
@@ -75,7 +86,12 @@ def copy_table(spark: SparkSession, args: argparse.Namespace) -> None:
 def stage_sales(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a sales snapshot into the raw layer and its changes into staging. Needs a persistent catalog."""
     job = StagingLoad(Layer(spark, args.raw_layer), Layer(spark, args.staging_layer), args.quarantine)
-    job.load(SnapshotFiles(args.source, _now(args)))
+    files = SnapshotFiles(args.source, _now(args))
+    job.load(files)
+    if args.totals:
+        totals = RunningTotals(spark, args.totals)
+        totals.load(job.raw.read("order_items"), files.uploaded_at)
+        save_table(totals.read(current_rows(job.staging.read("products"), through="bk")), f"{args.totals}/by_product")
 
 
 def drop_sales(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,6 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="a new folder to save the result in")
     options.add_argument("--explain", action="store_true", help="print the plan of the result instead of its rows")
 
+    options = add(sql)
+    options.add_argument("statement")
+    options.add_argument("--data-dir")
+    options.add_argument("--rows", type=int, default=50)
+
     options = add(copy_table, "--table", "--target")
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--jdbc-url")
@@ -185,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(stage_sales, "--source", "--quarantine", timed=True)
     options.add_argument("--raw-layer", default="raw")
     options.add_argument("--staging-layer", default="stg")
+    options.add_argument("--totals", help="a folder of running product totals to update as well")
     add(drop_sales, "--layer")
     add(upsert_sales, "--source", "--target", timed=True)
     add(build_cards, "--source", "--target", timed=True, dated=True)

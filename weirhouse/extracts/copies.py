@@ -12,9 +12,7 @@ from weirhouse.functions.times import wall_time
 from weirhouse.operators.marks import NOTHING_LOADED, HighWaterMark
 from weirhouse.plans.lineage import freeze_and_measure
 from weirhouse.sources.database import Connection
-from weirhouse.storage.lake import LakeTable, save_table
-
-_UNDATED = "none"
+from weirhouse.storage.lake import NULL_PARTITION_NAME, LakeTable, save_table
 
 
 @dataclass(frozen=True)
@@ -34,10 +32,6 @@ def full_refresh(source: Connection, table: str, target: str) -> DataFrame:
     return save_table(source.read(table), target)
 
 
-def _partition_name() -> Column:
-    return F.coalesce(F.col("event_date").cast("string"), F.lit(_UNDATED)).alias("partition_name")
-
-
 class DatedCopy:
     """The lake copy of a growing table, partitioned by `event_date`, the date of its `time_column`."""
 
@@ -64,33 +58,21 @@ class DatedCopy:
 
         def summary(rows: DataFrame, side: str) -> DataFrame:
             checksum = F.sum(row_hash(rows.columns).cast("decimal(20,0)"))
-            return rows.groupBy(_partition_name()).agg(F.struct(F.count("*").alias("rows"), checksum).alias(side))
+            return rows.groupBy(self.lake.partition_name()).agg(
+                F.struct(F.count("*").alias("rows"), checksum).alias(side)
+            )
 
         sides = summary(self._source_rows, "source").join(summary(self.lake.read(), "lake"), "partition_name", "full")
         differing = F.when(~F.col("source").eqNullSafe(F.col("lake")), F.col("partition_name"))
         sides, found = freeze_and_measure(sides, names=F.collect_list(differing))
         if found["names"]:
-            dates = [None if name == _UNDATED else name for name in found["names"]]
+            dates = [None if name == NULL_PARTITION_NAME else name for name in found["names"]]
             self.lake.replace_partitions(self._source_rows.where(self._falls_on(dates)), dates)
 
         source_rows, lake_rows = zero_if_null("source.rows"), zero_if_null("lake.rows")
         report = sides.select("partition_name", source_rows, lake_rows, source_rows - lake_rows)
         return report.toDF("partition_name", "source_rows", "lake_rows", "restored_rows")
 
-    def inventory(self) -> DataFrame:
-        """One row per stored partition, with its rows, their time range, and the number and size of its files."""
-        files = self.lake.read().groupBy(_partition_name(), "_metadata.file_path", "_metadata.file_size")
-        sized = files.agg(
-            F.count("*").alias("rows"), F.min(self.time_column).alias("first"), F.max(self.time_column).alias("last")
-        )
-        return sized.groupBy("partition_name").agg(
-            F.sum("rows").alias("row_count"),
-            F.min("first").alias("min_ts"),
-            F.max("last").alias("max_ts"),
-            F.count("*").alias("file_count"),
-            F.sum("file_size").alias("total_bytes"),
-        )
-
     def _read(self, after: HighWaterMark) -> DataFrame:
         return self.source.read(self.table, after).withColumn("event_date", F.to_date(self.time_column))
 

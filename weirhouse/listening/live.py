@@ -24,7 +24,7 @@ class HourlyCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "hour_start timestamp, country string, event_type string, event_count bigint, late_count bigint"
-        self._counts = MergingTable(
+        self.table = MergingTable(
             spark, path, schema, partial(summed_rows, keys=["hour_start", "country", "event_type"])
         )
 
@@ -37,10 +37,10 @@ class HourlyCounts:
             F.lit(1).alias("event_count"),
             flag(is_late).cast("int").alias("late_count"),
         )
-        return run.each_batch(ones, self._counts.merge)
+        return run.into_merging_table(ones, self.table)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self.table.read()
 
 
 class ListeningSessions:
@@ -48,17 +48,17 @@ class ListeningSessions:
 
     def __init__(self, spark: SparkSession, path: str, idle_ms: int = 30 * MINUTE_MS):
         schema = "user_id string, start_ms bigint, end_ms bigint, event_count bigint, plays bigint"
-        self._sessions = MergingTable(spark, path, schema, partial(merge_spans, keys=["user_id"], gap_ms=idle_ms))
+        self.table = MergingTable(spark, path, schema, partial(merge_spans, keys=["user_id"], gap_ms=idle_ms))
 
     def follow(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         events = user_events(topic.subscribe(run.batch_messages), "event_type_id")
         plays = flag(is_type(EventType.PLAY)).cast("int").alias("plays")
         distinct = first_copies(with_identity(events, "user_id", "ts_ms", plays))
         spans = distinct.selectExpr("user_id", "ts_ms AS start_ms", "ts_ms AS end_ms", "1 AS event_count", "plays")
-        return run.each_batch(spans, self._sessions.merge)
+        return run.into_merging_table(spans, self.table)
 
     def read(self) -> DataFrame:
-        return self._sessions.read().select(
+        return self.table.read().select(
             "user_id",
             from_epoch_millis(F.col("start_ms")).alias("session_start"),
             from_epoch_millis(F.col("end_ms")).alias("session_end"),

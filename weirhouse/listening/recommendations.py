@@ -62,18 +62,20 @@ def taste_groups(heard: DataFrame, groups: int) -> DataFrame:
 
 def _charts(heard: DataFrame, users: DataFrame, groups: int) -> DataFrame:
     """Every track's `score` and `place` in every taste group: by listeners there, and then by all listeners."""
-    per_taste = F.array(*[F.count_if(F.col("taste") == taste) for taste in range(groups)])
-    tracks = skew_join(heard, users, ["user_id"]).groupBy("track").agg(
-        per_taste.alias("fans"), F.count("*").alias("all")
-    )
-    scored = tracks.select("track", "all", F.posexplode("fans").alias("taste", "fans")).select(
-        "taste", "track", (-(F.col("fans") + F.col("all") / (F.col("all") + 1))).alias("negated_score")
-    )
-    numbered = number_rows(scored, ["taste", "negated_score", "track"], "number", first=0)
-    catalog_size = max(numbered.count() // groups, 1)
-    return numbered.select(
-        "taste", (F.col("number") % catalog_size).alias("place"), "track", (-F.col("negated_score")).alias("score")
+    fans = F.array(*[F.count_if(F.col("taste") == taste) for taste in range(groups)])
+    # The fraction stays below 1, so it only breaks ties between tracks with equally many fans.
+    score = F.col("fans") + F.col("listeners") / (F.col("listeners") + 1)
+    scored = (
+        skew_join(heard, users, ["user_id"])
+        .groupBy("track")
+        .agg(fans.alias("fans"), F.count("*").alias("listeners"))
+        .select("track", "listeners", F.posexplode("fans").alias("taste", "fans"))
+        .select("taste", "track", score.alias("score"), (-score).alias("best_first"))
     )
+    # All charts are equally long, so one numbering of them all gives the places within each.
+    numbered = number_rows(scored, ["taste", "best_first", "track"], "number", first=0)
+    chart_length = max(numbered.count() // groups, 1)
+    return numbered.select("taste", (F.col("number") % chart_length).alias("place"), "track", "score")
 
 
 def _leading_places(users: DataFrame, k: int) -> DataFrame:

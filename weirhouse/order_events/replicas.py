@@ -58,14 +58,14 @@ class Mirror:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"id bigint, kafka_offset bigint, kafka_partition int, after {IMAGE_TYPE}"
-        self._changes = MergingTable(spark, path, schema, combine=_last_changes)
+        self.table = MergingTable(spark, path, schema, combine=_last_changes)
 
     def follow(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         changes = identified(decode_envelopes(topic.subscribe(run.batch_messages)))
-        return run.each_batch(changes.select("id", *LOG_ORDER, "after"), self._changes.merge)
+        return run.into_merging_table(changes.select("id", *LOG_ORDER, "after"), self.table)
 
     def read(self) -> DataFrame:
-        return _live_rows(self._changes.read())
+        return _live_rows(self.table.read())
 
 
 def advance_statuses(table: StateTable, selected: Column, now: datetime) -> DataFrame:

@@ -26,7 +26,7 @@ class QuakeAlerts:
             "id string, reported struct<fetch_id bigint, position int>, alerted_at timestamp_ntz, "
             "magnitude double, region string"
         )
-        self._alerts = MergingTable(spark, path, schema, combine=_first_reports)
+        self.table = MergingTable(spark, path, schema, combine=_first_reports)
         self._lookup = lookup
 
     def absorb(self, answers: DataFrame, batch_id: int) -> None:
@@ -39,16 +39,16 @@ class QuakeAlerts:
             F.col("mag").alias("magnitude"),
             "place",
         )
-        stored = self._alerts.read_unmerged(before=batch_id).selectExpr("id AS known_id", "reported AS known_since")
+        stored = self.table.read_unmerged(before=batch_id).selectExpr("id AS known_id", "reported AS known_since")
         is_known = (F.col("id") == F.col("known_id")) & (F.col("reported") >= F.col("known_since"))
         new = _first_reports(reports).join(stored, is_known, "left_anti")
-        self._alerts.merge(with_region(new, self._lookup).drop("place"), batch_id)
+        self.table.merge(with_region(new, self._lookup).drop("place"), batch_id)
 
     def follow(self, answers: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.each_batch(answers, self.absorb)
+        return run.each_batch(answers, self.absorb, self.table.path)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("reported")
+        return self.table.read().drop("reported")
 
 
 def quake_alert_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -95,6 +95,7 @@ class RunningTotals:
         """Apply item versions that come in any order.
 
         A newer version is staged even if it is unchanged, to outrank one in between that may still come.
+        The staged items are scanned for the batch's keys, but only those that match are shuffled.
         """
         if not self._is_finished(batch_id):
             touched = self._items.read_unmerged(before=batch_id).join(versions.select("sk").distinct(), "sk", "semi")
@@ -103,12 +104,16 @@ class RunningTotals:
 
     def follow(self, versions: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the totals current from a stream of item versions."""
-        return run.each_batch(versions, self.absorb)
+        return run.each_batch(versions, self.absorb, self._items.path)
 
     def read(self, products: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """The totals now, or as they stood after the load of a given time, named after `products`."""
         return _by_business_key(self._sums.read(before=as_of and version_at(as_of) + 1), products)
 
+    def superseded(self) -> list[str]:
+        """The folders that only totals as of earlier loads still need."""
+        return self._items.superseded() + self._sums.superseded()
+
     def _is_finished(self, step: int) -> bool:
         finished = self._sums.latest()
         return finished is not None and finished >= step

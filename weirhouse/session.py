@@ -13,6 +13,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a small shuffle keeps all cores busy, which matters when each task has many folders to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The streams accept rows however late they are, so their state must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,14 +4,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.plans.lineage import observed
 from weirhouse.sources.tables import Schema, as_struct, no_rows
 from weirhouse.storage import folders
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What the partition of null values is called in reports, and on disk.
+NULL_PARTITION_NAME = "none"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _label(value: object) -> str | None:
@@ -49,13 +51,34 @@ class LakeTable:
         """The folder of each stored partition, by its value as text."""
         prefix = f"{self.partition_by[0]}="
         found = {path.rpartition(prefix)[2]: path for path in folders.matching(self.spark, f"{self.path}/{prefix}*")}
-        return {None if name == _NULL_PARTITION else unquote(name): path for name, path in found.items()}
+        return {None if name == _NULL_FOLDER else unquote(name): path for name, path in found.items()}
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions, without listing the files of any other."""
         wanted = set(map(_label, values))
         return self._scan([path for name, path in self.partitions().items() if name in wanted])
 
+    def partition_name(self) -> Column:
+        """A row's partition value as text that is never null."""
+        value = F.col(self.partition_by[0]).cast("string")
+        return F.coalesce(value, F.lit(NULL_PARTITION_NAME)).alias("partition_name")
+
+    def inventory(self, time_column: str) -> DataFrame:
+        """One row per partition, with its rows, their time range, and the number and size of its files."""
+        files = self.read().groupBy(self.partition_name(), "_metadata.file_path", "_metadata.file_size")
+        extent = [F.count("*").alias("rows"), F.min(time_column).alias("first"), F.max(time_column).alias("last")]
+        return (
+            files.agg(*extent)
+            .groupBy("partition_name")
+            .agg(
+                F.sum("rows").alias("row_count"),
+                F.min("first").alias("min_ts"),
+                F.max("last").alias("max_ts"),
+                F.count("*").alias("file_count"),
+                F.sum("file_size").alias("total_bytes"),
+            )
+        )
+
     def append(self, rows: DataFrame) -> None:
         self._writer(self._arranged(rows)).save(self.path, mode="append", partitionBy=list(self.partition_by))
 

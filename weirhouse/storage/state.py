@@ -2,7 +2,7 @@
 
 Parquet cannot be changed in place, and a folder cannot be overwritten by a job that reads it. So each
 write goes to a numbered folder of its own, which counts once Spark has marked it complete. A job that
-stops halfway leaves the table as it was. Superseded folders are kept, for a retention policy to expire.
+stops halfway leaves the table as it was. Nothing is removed: `superseded` lists what may be.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,8 +31,8 @@ class StateTable:
 
     def versions(self, after: int | None = None, before: int | None = None) -> Iterator[int]:
         """The numbers of the complete versions in an exclusive range, newest first."""
-        numbers = [int(path.rpartition("/v")[2]) for path in folders.matching(self.spark, f"{self.path}/v*")]
-        for number in sorted(numbers, reverse=True):
+        paths = folders.matching(self.spark, f"{self.path}/v[-0-9]*")
+        for number in sorted((int(path.rpartition("/v")[2]) for path in paths), reverse=True):
             in_range = (after is None or number > after) and (before is None or number < before)
             if in_range and folders.exists(self.spark, f"{self.folder(number)}/_SUCCESS"):
                 yield number
@@ -66,6 +66,10 @@ class StateTable:
         """Store a changed copy of the current rows as the next version."""
         return self.store(change(self.read()))
 
+    def superseded(self) -> list[str]:
+        """The folders of all versions but the last two, the older of which a slow reader may still be on."""
+        return [self.folder(version) for version in list(self.versions())[2:]]
+
 
 class MergingTable:
     """A table that takes changes in numbered parts and always reads as if they were merged.
@@ -76,6 +80,7 @@ class MergingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, combine: Transform, max_parts: int | None = 32):
+        self.path = path
         self.combine = combine
         self.max_parts = max_parts
         self._compacted = StateTable(spark, f"{path}/compacted", schema)
@@ -104,6 +109,12 @@ class MergingTable:
         if parts:
             self._compacted.store(self.read(), max(parts))
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last part needs."""
+        compactions = list(self._compacted.versions())
+        covered = self._parts.versions(before=compactions[1] + 1) if len(compactions) > 1 else []
+        return [*self._compacted.superseded(), *map(self._parts.folder, covered)]
+
     def _pieces(self, before: int | None = None) -> tuple[int | None, list[int]]:
         """The last compaction, which is numbered after the last part it holds, and the parts since."""
         compacted = self._compacted.latest(before)

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weirhouse.storage import folders
 from weirhouse.storage.lake import LakeTable
+from weirhouse.storage.state import MergingTable
 
 
 @dataclass(frozen=True)
@@ -44,24 +46,36 @@ class StreamRun:
 
     def into_files(self, rows: DataFrame, table: LakeTable) -> StreamingQuery:
         """Append to a Parquet table exactly once, through the commit log of Spark's file sink."""
+        self._check_continues(rows.sparkSession, table.path)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        return self.start(
-            rows.writeStream.format("parquet").partitionBy(*table.partition_by).option("path", table.path)
-        )
+        writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)
+        return self.start(writer.option("path", table.path))
 
     def into_batch_partitions(self, rows: DataFrame, table: LakeTable) -> StreamingQuery:
         """Append to a table whose last partition column is `batch_id`, so that a replay replaces itself.
 
         Unlike the file sink, this can sort each file and take rows from a streaming aggregate.
         """
-        return self.each_batch(
-            rows, lambda batch, batch_id: table.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-        )
 
-    def each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> StreamingQuery:
-        """Call `apply(batch, batch_id)` for every batch. After a stop the last batch may come again."""
-        return self.start(rows.writeStream.outputMode("update").foreachBatch(apply))
+        def store(batch: DataFrame, batch_id: int) -> None:
+            table.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+
+        return self.each_batch(rows, store, table.path)
+
+    def into_merging_table(self, rows: DataFrame, table: MergingTable) -> StreamingQuery:
+        """Merge each batch as the part of its number, so that a replay replaces itself."""
+        return self.each_batch(rows, table.merge, table.path)
+
+    def each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], object], target: str) -> StreamingQuery:
+        """Have `store(batch, batch_id)` write every batch below `target`. After a stop the last may come again."""
+        self._check_continues(rows.sparkSession, target)
+        return self.start(rows.writeStream.outputMode("update").foreachBatch(store))
+
+    def _check_continues(self, spark: SparkSession, target: str) -> None:
+        """A new checkpoint numbers batches from 0 again, and a filled target would take them for replays."""
+        if not folders.exists(spark, f"{self.checkpoint}/metadata") and folders.matching(spark, f"{target}/*"):
+            raise FileExistsError(f"{target} is not empty, but {self.checkpoint} has no progress to resume from.")
 
 
 def wait_for(*queries: StreamingQuery) -> None:
