@@ -1,7 +1,6 @@
 """Loading CSV snapshots into the raw layer, and their new and changed rows into staging."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,6 @@ from weirhouse.sales.tables import (
 )
 from weirhouse.storage.catalog import Layer
 from weirhouse.storage.lake import LakeTable
-from weirhouse.storage.state import version_at
 
 
 def _refusal(spec: TableSpec) -> Column:
@@ -86,11 +84,11 @@ class StagingLoad:
         stamped, counts = observed(stamped, refused=F.count(_refusal(spec)))
         self.raw.replace(spec.name, stamped)
         judged = self.raw.read(spec.name).withColumn("reason", _refusal(spec))
-        self._set_aside(spec, judged.where("reason IS NOT NULL"), counts.get["refused"], files.uploaded_at)
+        self._set_aside(spec, judged.where("reason IS NOT NULL"), counts.get["refused"], files.load_id)
         self._stage(spec, judged.where("reason IS NULL").drop("reason"))
 
-    def _set_aside(self, spec: TableSpec, refused: DataFrame, count: int, uploaded_at: datetime) -> None:
-        quarantine, load_id = self.quarantine(spec), version_at(uploaded_at)
+    def _set_aside(self, spec: TableSpec, refused: DataFrame, count: int, load_id: int) -> None:
+        quarantine = self.quarantine(spec)
         if count or str(load_id) in quarantine.partitions():
             quarantine.replace_partitions(refused.withColumn("load_id", F.lit(load_id)), [load_id])
 

@@ -18,6 +18,7 @@ from weirhouse.operators.constraints import TableSpec
 from weirhouse.operators.joins import union_all
 from weirhouse.sources.delimited import CsvFormat
 from weirhouse.sources.tables import read_table
+from weirhouse.storage.state import version_at
 
 ORDER_TIMES = ("created_at", "closed_at")
 
@@ -85,6 +86,10 @@ class SnapshotFiles:
     name: str = "{table}.csv"
     csv: CsvFormat = CsvFormat(line_end=None)
 
+    @property
+    def load_id(self) -> int:
+        return version_at(self.uploaded_at)
+
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{self.name.format(table=spec.name)}"
 

@@ -1,7 +1,8 @@
 """Upserting CSV snapshots into constrained tables: all five of them, or none."""
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from weirhouse.sales.tables import ORDER_ITEMS, ORDERS, PARENTS_FIRST, SALES_TAB
 from weirhouse.sources.delimited import UNREADABLE
 from weirhouse.sources.tables import literal_rows, no_rows
 from weirhouse.storage.folders import scratch_folder
-from weirhouse.storage.state import StateTable, version_at
+from weirhouse.storage.state import StateTable
 
 _REPORT = (
     "uploaded_at timestamp_ntz, table_name string, accepted boolean, source_rows bigint, "
@@ -22,15 +23,22 @@ _REPORT = (
 )
 
 
-@dataclass
-class _TableRun:
-    """What a run has found out about one table so far."""
+@dataclass(frozen=True)
+class CheckedTable:
+    """One table of a snapshot: its typed rows, its number of records, and how often it breaks each constraint."""
 
-    spec: TableSpec
     rows: DataFrame
-    source_rows: int
+    records: int
     violations: Counter[str]
-    outcome: Counter[str] = field(default_factory=Counter)
+
+
+CheckedSnapshot = dict[TableSpec, CheckedTable]
+
+
+class _Outcome(NamedTuple):
+    inserted: int
+    updated: int
+    target_rows: int
 
 
 def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -40,6 +48,42 @@ def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return with_typed_times(rows) if spec is ORDERS else rows
 
 
+def _copy_and_check(spark: SparkSession, spec: TableSpec, files: SnapshotFiles, scratch: str) -> CheckedTable:
+    """Parse a file once into a scratch table, counting on the way all faults that show in a single row."""
+    faults = {
+        "readable": F.col(UNREADABLE).isNotNull(),
+        **{f"required {name}": fault for name, fault in spec.missing_values().items()},
+        **{f"domain {name}": fault for name, fault in spec.domain_faults().items()},
+        **spec.broken_rules(),
+    }
+    records, observation = observed(
+        files.csv.read_leniently(spark, files.path(spec), spec.schema),
+        records=F.count("*"),
+        loaded_keys=F.count(F.when(F.isnull(UNREADABLE), F.col(spec.key))),
+        **{name: F.count_if(fault) for name, fault in faults.items()},
+    )
+    rows = freeze(_as_stored(spec, records.drop(UNREADABLE)), f"{scratch}/{files.load_id}/{spec.name}")
+    counts = observation.get
+    violations = Counter({name: counts[name] for name in faults if counts[name]})
+    if unloaded := counts["records"] - counts["loaded_keys"]:
+        violations["row count"] = unloaded
+    return CheckedTable(rows, counts["records"], violations)
+
+
+def check_snapshot(spark: SparkSession, files: SnapshotFiles, scratch: str) -> CheckedSnapshot:
+    """Read a snapshot into scratch tables and test it against every constraint."""
+    copies = side_by_side(spark, lambda spec: _copy_and_check(spark, spec, files, scratch), SALES_TABLES)
+    snapshot = dict(zip(SALES_TABLES, copies))
+    rows = {spec: table.rows for spec, table in snapshot.items()}
+    repeated = key_violations(rows).select("table_name", F.concat(F.lit("unique "), "column_name"))
+    dangling = foreign_key_violations(rows).select("table_name", F.concat(F.lit("foreign key "), "column_name"))
+    found = repeated.union(dangling).toDF("table_name", "constraint").groupBy("table_name", "constraint").count()
+    violations = {spec.name: table.violations for spec, table in snapshot.items()}
+    for table_name, constraint, count in found.collect():
+        violations[table_name][constraint] = count
+    return snapshot
+
+
 class ValidatedTables:
     """The five sales tables, changed only by snapshots that satisfy every constraint.
 
@@ -63,82 +107,56 @@ class ValidatedTables:
     def history(self) -> DataFrame:
         """The reports of all runs: one row per run and table, with the `violations` that rejected it."""
         accepted = set(self._accepted.versions())
-        still_rejected = [run for run in self._rejected.versions() if run not in accepted]
-        return self._accepted.read_versions(*accepted).unionByName(self._rejected.read_versions(*still_rejected))
+        return self._reports(accepted, set(self._rejected.versions()) - accepted)
 
-    def load(self, files: SnapshotFiles) -> DataFrame:
-        """Check a snapshot, upsert it if nothing is wrong, and return the run's report.
+    def load(self, *snapshots: SnapshotFiles) -> DataFrame:
+        """Run each snapshot in order of time: check it, and upsert it if nothing is wrong. Returns the reports.
 
-        A snapshot that was accepted before is not loaded again; a rejected one gets another try.
+        A snapshot that was accepted before is not loaded again; a rejected one gets another try. The checks
+        do not depend on the tables, so those of a backlog run side by side.
         """
-        run = version_at(files.uploaded_at)
-        accepted_since = list(self._accepted.versions(after=run - 1))
-        if run in accepted_since:
-            return self._accepted.read_versions(run)
+        runs = {files.load_id: files for files in snapshots}
+        accepted = runs.keys() & self._accepted.versions(after=min(runs, default=0) - 1)
+        pending = [runs[load_id] for load_id in sorted(runs.keys() - accepted)]
         with scratch_folder(self.spark) as scratch:
-            loaded = side_by_side(self.spark, lambda spec: self._copy_and_check(spec, files, scratch), SALES_TABLES)
-            tables = {table.spec.name: table for table in loaded}
-            self._check_keys(tables)
-            accepted = not any(table.violations for table in loaded)
-            if not accepted:
-                self._note_unchanged_sizes(tables)
-            elif accepted_since:
-                raise ValueError(f"The snapshot of {files.uploaded_at} is older than the one already loaded.")
-            else:
-                for generation in PARENTS_FIRST:
-                    side_by_side(self.spark, lambda spec: self._upsert(tables[spec.name], run), generation)
-        return (self._accepted if accepted else self._rejected).store(self._report(files, loaded, accepted), run)
-
-    def _copy_and_check(self, spec: TableSpec, files: SnapshotFiles, scratch: str) -> _TableRun:
-        """Parse a file once into a scratch table, counting on the way all faults that show in a single row."""
-        faults = {
-            "readable": F.col(UNREADABLE).isNotNull(),
-            **{f"required {name}": fault for name, fault in spec.missing_values().items()},
-            **{f"domain {name}": fault for name, fault in spec.domain_faults().items()},
-            **spec.broken_rules(),
-        }
-        records, observation = observed(
-            files.csv.read_leniently(self.spark, files.path(spec), spec.schema),
-            records=F.count("*"),
-            loaded_keys=F.count(F.when(F.isnull(UNREADABLE), F.col(spec.key))),
-            **{name: F.count_if(fault) for name, fault in faults.items()},
-        )
-        rows = freeze(_as_stored(spec, records.drop(UNREADABLE)), f"{scratch}/{spec.name}")
-        counts = observation.get
-        violations = Counter({name: counts[name] for name in faults})
-        violations["row count"] = counts["records"] - counts["loaded_keys"]
-        return _TableRun(spec, rows, counts["records"], +violations)
-
-    @staticmethod
-    def _check_keys(tables: dict[str, _TableRun]) -> None:
-        rows = {table.spec: table.rows for table in tables.values()}
-        repeated = key_violations(rows).select("table_name", F.concat(F.lit("unique "), "column_name"))
-        dangling = foreign_key_violations(rows).select("table_name", F.concat(F.lit("foreign key "), "column_name"))
-        found = repeated.union(dangling).toDF("table_name", "constraint")
-        for table_name, constraint, count in found.groupBy("table_name", "constraint").count().collect():
-            tables[table_name].violations[constraint] = count
-
-    def _note_unchanged_sizes(self, tables: dict[str, _TableRun]) -> None:
-        for report in self._accepted.read().collect():
-            tables[report.table_name].outcome["target_rows"] = report.target_rows
-
-    def _upsert(self, table: _TableRun, run: int) -> None:
+            checked = side_by_side(self.spark, lambda files: check_snapshot(self.spark, files, scratch), pending)
+            for files, snapshot in zip(pending, checked):
+                if any(table.violations for table in snapshot.values()):
+                    self._reject(files, snapshot)
+                else:
+                    self._accept(files, snapshot)
+                    accepted.add(files.load_id)
+        return self._reports(accepted, runs.keys() - accepted)
+
+    def _accept(self, files: SnapshotFiles, snapshot: CheckedSnapshot) -> None:
+        if list(self._accepted.versions(after=files.load_id)):
+            raise ValueError(f"The snapshot of {files.uploaded_at} is older than the one already loaded.")
+        outcomes = {}
+        for generation in PARENTS_FIRST:
+            results = side_by_side(self.spark, lambda spec: self._upsert(spec, snapshot[spec], files), generation)
+            outcomes.update(zip(generation, results))
+        self._accepted.store(self._report(files, snapshot, outcomes, accepted=True), files.load_id)
+
+    def _reject(self, files: SnapshotFiles, snapshot: CheckedSnapshot) -> None:
+        sizes = dict(self._accepted.read(before=files.load_id).select("table_name", "target_rows").collect())
+        outcomes = {spec: _Outcome(0, 0, sizes.get(spec.name, 0)) for spec in snapshot}
+        self._rejected.store(self._report(files, snapshot, outcomes, accepted=False), files.load_id)
+
+    def _upsert(self, spec: TableSpec, source: CheckedTable, files: SnapshotFiles) -> _Outcome:
         actions = {action: F.count_if(F.col("action") == action) for action in ("inserted", "updated")}
-        merged = upsert(self.read(table.spec), table.rows, [table.spec.key])
+        merged = upsert(self.read(spec), source.rows, [spec.key])
         merged, observation = observed(merged, target_rows=F.count("*"), **actions)
-        self._targets[table.spec].store(merged.select(*table.spec.columns), run)
-        table.outcome.update(observation.get)
-
-    def _report(self, files: SnapshotFiles, tables: list[_TableRun], accepted: bool) -> DataFrame:
-        rows = [
-            (
-                files.uploaded_at,
-                table.spec.name,
-                accepted,
-                table.source_rows,
-                *[table.outcome[name] for name in ("inserted", "updated", "target_rows")],
-                [{"constraint": name, "found": count} for name, count in sorted(table.violations.items())],
-            )
-            for table in tables
-        ]
-        return literal_rows(self.spark, rows, _REPORT)
+        self._targets[spec].store(merged.select(*spec.columns), files.load_id)
+        return _Outcome(**observation.get)
+
+    def _report(
+        self, files: SnapshotFiles, snapshot: CheckedSnapshot, outcomes: dict[TableSpec, _Outcome], accepted: bool
+    ) -> DataFrame:
+        rows = []
+        for spec, table in snapshot.items():
+            violations = [{"constraint": name, "found": count} for name, count in sorted(table.violations.items())]
+            rows.append((files.uploaded_at, spec.name, accepted, table.records, *outcomes[spec], violations))
+        return literal_rows(self.spark, rows, _REPORT).coalesce(1)
+
+    def _reports(self, accepted: set[int], rejected: set[int]) -> DataFrame:
+        return self._accepted.read_versions(*accepted).unionByName(self._rejected.read_versions(*rejected))
