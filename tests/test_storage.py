@@ -62,10 +62,10 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, pairs, tmp_path):
     table = LakeTable(spark, str(tmp_path / "t"), PAIRS, partition_by=["key"], sort_by=["value"])
     assert_rows(table.read(), [])
     table.append(pairs(("kept", 1), ("a/b: c", 2), ("emptied", 3), (None, 4)))
-    assert table.replace_partitions(pairs(("a/b: c", 5), (None, 6)), ["a/b: c", "emptied", "absent", None]) == 2
+    assert table.replace_partitions(pairs(("a/b: c", 5), (None, 6)), ["a/b: c", "emptied", "absent", None]).rows == 2
     assert_rows(table.read(), [("kept", 1), ("a/b: c", 5), (None, 6)])
     assert_rows(table.read_partitions(["a/b: c", None, "absent"]), [("a/b: c", 5), (None, 6)])
-    assert table.replace_partitions(table.read().where("value > 99"), [None]) == 0
+    assert table.replace_partitions(table.read().where("value > 99"), [None]) == (0, set())
     assert_rows(table.read(), [("kept", 1), ("a/b: c", 5)])
 
 

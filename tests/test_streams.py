@@ -121,6 +121,18 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert deliver(30) == [(UUIDS[0], datetime(2024, 8, 1), datetime(2024, 8, 1, 1), 3, 0)]
 
 
+@pytest.mark.parametrize("issue_comes_first", [True, False])
+def test_an_activation_is_found_across_midnight_in_either_order(spark, tmp_path, issue_comes_first):
+    # The card number is made up.
+    issue = "card_statuses", ("выдана", "2024-07-31 23:50:00", "001", None, None, "f")
+    use = "card_transactions", ("001", "5", "2024-08-01 00:20:00", None, "f")
+    data_dir = write_tables(tmp_path / "data", {})
+    for table, row in (issue, use, issue) if issue_comes_first else (use, issue):
+        add_rows(data_dir, table, [row])
+        matches = JOBS["card_activation_stream"](spark, data_dir, target=f"{tmp_path}/target")
+    assert_rows(matches, [("001", datetime(2024, 7, 31, 23, 50), datetime(2024, 8, 1, 0, 20), 5)])
+
+
 def test_unreadable_messages_become_dead_letters(spark, data_dirs, tmp_path):
     JOBS["clickstream_dedup_stream"](spark, data_dirs["awkward"], target=str(tmp_path))
     is_object = f"json_type({strict_json('msg_value')}) = 'OBJECT'"

@@ -1,5 +1,7 @@
 """How cards get from order to issue to first use, over their whole history."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,33 +33,50 @@ def offer_page() -> Column:
 
 
 class QuickActivations:
-    """The transactions that follow a card's issue within `window_ms`, both ends included."""
-
-    def __init__(self, spark: SparkSession, path: str, window_ms: int = 30 * MINUTE_MS):
-        schema = "card_num string, issued_at timestamp_ntz, transaction_ts timestamp_ntz, amount decimal(12,2)"
-        self.table = LakeTable(spark, path, schema)
+    """The transactions that follow a card's issue within `window_ms`, at most a day, both ends included.
+
+    Either side may come however late, so no row can ever be forgotten. A stream-to-stream join would hold
+    them all as state, with each key on one task. Here they are stored by day instead, and a batch is
+    matched against the days next to its own, in a join that can split a busy card.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, window_ms: int = 30 * MINUTE_MS):
+        seen = "card_num string, at timestamp_ntz, amount decimal(12,2), is_issue boolean, day date"
+        match = "card_num string, issued_at timestamp_ntz, transaction_ts timestamp_ntz, amount decimal(12,2)"
+        self._seen = LakeTable(spark, f"{folder}/seen", f"{seen}, batch_id bigint", ["day", "batch_id"])
+        self._matches = LakeTable(spark, f"{folder}/matches", f"{match}, batch_id bigint", ["batch_id"])
         self.window_ms = window_ms
 
-    def _slot(self, time: str) -> Column:
-        return F.floor(epoch_millis(F.col(time)) / self.window_ms)
-
-    def matches(self, statuses: DataFrame, transactions: DataFrame) -> DataFrame:
-        """Join two streams, or two batches, on card and window-long time slot.
-
-        The slot spreads a busy card over many tasks and keeps each row from meeting the card's whole history.
+    def follow(self, statuses: DataFrame, transactions: DataFrame, run: StreamRun) -> StreamingQuery:
+        issues = statuses.where(is_issued()).withColumns({"at": status_time(), "is_issue": F.lit(True)})
+        uses = transactions.withColumns({"at": transaction_time(), "amount": typed_amount(), "is_issue": F.lit(False)})
+        both = uses.unionByName(issues, allowMissingColumns=True).select("card_num", "at", "amount", "is_issue")
+        return run.each_batch(both, self._absorb, self._seen.path)
+
+    def read(self) -> DataFrame:
+        return self._matches.read().drop("batch_id")
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch, then the matches that it completes. A replay replaces both."""
+        stored = self._seen.replace_batch(batch.withColumn("day", F.to_date("at")), batch_id)
+        touched = {date.fromisoformat(day).toordinal() for day in stored.partitions if day}
+        nearby = {day + shift for day in touched for shift in (-1, 0, 1)}
+        days = [day for day in self._seen.partitions() if day and date.fromisoformat(day).toordinal() in nearby]
+        matches = self._pair_up(self._seen.read_partitions(days))
+        self._matches.replace_batch(matches.where(F.col("batch_id") == batch_id), batch_id)
+
+    def _pair_up(self, seen: DataFrame) -> DataFrame:
+        """All matches, each with the batch in which its second half came.
+
+        Rows meet within window-long slots of time, so none is compared with its card's whole history.
         """
-        issues = statuses.where(is_issued()).select("card_num", status_time().alias("issued_at")).dropna().distinct()
-        issues = issues.withColumn("slot", F.explode(F.array(self._slot("issued_at"), self._slot("issued_at") + 1)))
-        uses = transactions.select(
-            "card_num", transaction_time().alias("transaction_ts"), typed_amount().alias("amount")
-        )
+        slot = F.floor(epoch_millis(F.col("at")) / self.window_ms)
+        issues = seen.where("is_issue").groupBy("card_num", "at").agg(F.min("batch_id").alias("issue_batch"))
+        issues = issues.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumnRenamed("at", "issued_at")
+        uses = seen.where("NOT is_issue").withColumn("slot", slot).withColumnRenamed("at", "transaction_ts")
         delay = epoch_millis(F.col("transaction_ts")) - epoch_millis(F.col("issued_at"))
-        paired = issues.join(uses.withColumn("slot", self._slot("transaction_ts")), ["card_num", "slot"])
-        return paired.where(delay.between(0, self.window_ms)).drop("slot")
-
-    def follow(self, statuses: DataFrame, transactions: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Append matches as they arise. There is no watermark, so either side may come however late."""
-        return run.into_files(self.matches(statuses, transactions), self.table)
+        paired = skew_join(uses, issues, ["card_num", "slot"]).where(delay.between(0, self.window_ms))
+        return paired.withColumn("batch_id", F.greatest("batch_id", "issue_batch"))
 
 
 def card_activation_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -66,9 +85,9 @@ def card_activation_stream(spark: SparkSession, data_dir: str, target: str | Non
         stream_files(spark, table_path(data_dir, kind.table), kind.schema) for kind in (STATUSES, TRANSACTIONS)
     )
     folder = target or new_folder(spark, "activations")
-    activations = QuickActivations(spark, f"{folder}/matches")
+    activations = QuickActivations(spark, folder)
     wait_for(activations.follow(statuses, transactions, StreamRun.catch_up(f"{folder}/checkpoint")))
-    return activations.table.read()
+    return activations.read()
 
 
 def card_activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def build_mart(feed: CardFeed) -> DataFrame:
     used = skew_join(statuses, spending, ["load_date", "card_num"])
     matched = skew_join(orders, used, ["load_date", "card_num_md5"]).drop("card_num_md5").distinct()
     return matched.select(
-        *["card_order_dt", "card_num", "cookie", "url"],
+        "card_order_dt", "card_num", "cookie", "url",
         F.col("was_high").alias("transaction_level"),
         is_issued().alias("status_flag"),
         F.col("load_date").alias("partition_date"),

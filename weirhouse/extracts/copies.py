@@ -6,8 +6,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.hashing import row_hash
-from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.times import wall_time
 from weirhouse.operators.marks import NOTHING_LOADED, HighWaterMark
 from weirhouse.plans.lineage import freeze_and_measure
@@ -50,28 +48,26 @@ class DatedCopy:
         self.lake.append(self._read(mark))
 
     def repair(self) -> DataFrame:
-        """Rewrite the dates on which lake and source differ, as they do once a row has been committed late.
+        """Copy again the dates on which the lake has fewer rows than the source, because some came late.
 
-        Dates are compared by row count and by a checksum that ignores row order. The result has one row
-        per date, with the counts from before the repair.
+        Dates that the source has since purged stay in the lake. The result has one row per date of the
+        source, with the counts from before the repair.
         """
 
-        def summary(rows: DataFrame, side: str) -> DataFrame:
-            checksum = F.sum(row_hash(rows.columns).cast("decimal(20,0)"))
-            return rows.groupBy(self.lake.partition_name()).agg(
-                F.struct(F.count("*").alias("rows"), checksum).alias(side)
-            )
-
-        sides = summary(self._source_rows, "source").join(summary(self.lake.read(), "lake"), "partition_name", "full")
-        differing = F.when(~F.col("source").eqNullSafe(F.col("lake")), F.col("partition_name"))
-        sides, found = freeze_and_measure(sides, names=F.collect_list(differing))
-        if found["names"]:
-            dates = [None if name == NULL_PARTITION_NAME else name for name in found["names"]]
-            self.lake.replace_partitions(self._source_rows.where(self._falls_on(dates)), dates)
-
-        source_rows, lake_rows = zero_if_null("source.rows"), zero_if_null("lake.rows")
-        report = sides.select("partition_name", source_rows, lake_rows, source_rows - lake_rows)
-        return report.toDF("partition_name", "source_rows", "lake_rows", "restored_rows")
+        def counted(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(self.lake.partition_name()).agg(F.count("*").alias(name))
+
+        report = (
+            counted(self._source_rows, "source_rows")
+            .join(counted(self.lake.read(), "lake_rows"), "partition_name", "left")
+            .fillna({"lake_rows": 0})
+            .withColumn("restored_rows", F.greatest(F.col("source_rows") - F.col("lake_rows"), F.lit(0)))
+        )
+        incomplete = F.collect_list(F.when(F.col("restored_rows") > 0, F.col("partition_name")))
+        report, found = freeze_and_measure(report, incomplete=incomplete)
+        if dates := [None if name == NULL_PARTITION_NAME else name for name in found["incomplete"]]:
+            self.lake.replace_partitions(self._source_rows.where(self._falls_on(dates)))
+        return report
 
     def _read(self, after: HighWaterMark) -> DataFrame:
         return self.source.read(self.table, after).withColumn("event_date", F.to_date(self.time_column))

@@ -42,7 +42,7 @@ def typed_events(messages: DataFrame) -> DataFrame:
     return parse_messages(messages, *_CONVERSIONS).select(
         *[convert(F.col(name)).alias(name) for name, convert in _CONVERSIONS.items()],
         unsigned(F.col("ts_ms")).alias("ts"),
-        *["kafka_topic", "kafka_partition", "kafka_offset"],
+        "kafka_topic", "kafka_partition", "kafka_offset",
     )
 
 
@@ -59,16 +59,15 @@ class EventTable:
 
     def follow(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         events = typed_events(topic.subscribe(run.batch_messages))
-        return run.into_batch_partitions(
-            events.withColumn("event_date", F.to_date(from_epoch_millis(F.col("ts")))), self.table
-        )
+        dated = events.withColumn("event_date", F.to_date(from_epoch_millis(F.col("ts"))))
+        return run.into_batch_partitions(dated, self.table)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*self.table.partition_by)
 
 
 class Deduplicator:
-    """Stores the first copy of every readable message in `events`, and all others in `dead_letters`."""
+    """Stores the first copy of every readable message in `events`, and unreadable ones in `dead_letters`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "message_md5 string, event_type_id bigint, user_id string, ts_ms bigint, batch_id bigint"

@@ -76,7 +76,7 @@ def recent_message_failures(
     failures = parse_json(recent, "msg_value").where("NOT is_object").orderBy(*newest_first).limit(k)
     return failures.select(
         F.row_number().over(Window.orderBy(*newest_first)).alias("failure_rank"),
-        *["kafka_ts", *_PARTITION, "kafka_offset"],
+        "kafka_ts", *_PARTITION, "kafka_offset",
         F.when(F.col("msg_value") != "", "invalid_json").otherwise("empty").alias("reason"),
         "msg_value",
     )

@@ -45,7 +45,7 @@ def order_cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat audit row for every message, deletes and unreadable ones included, with both row images."""
     image = F.coalesce("after", "before")
     return read_envelopes(spark, data_dir).select(
-        *["kafka_partition", "kafka_offset", "readable", "op"],
+        "kafka_partition", "kafka_offset", "readable", "op",
         from_epoch_millis(F.col("ts_ms")).alias("changed_at"),
         image["id"].alias("id"),
         image["order_id"].alias("order_id"),

@@ -40,7 +40,7 @@ def quake_latest_revisions(spark: SparkSession, data_dir: str, target: str | Non
         from_epoch_millis(F.col("updated")).alias("updated_at"),
         "place",
         F.col("mag").alias("magnitude"),
-        *[*COORDINATES, "reports", "revised"],
+        *COORDINATES, "reports", "revised",
     )
     return save_table(catalog, target or new_folder(spark, "quake_catalog"))
 

@@ -40,7 +40,7 @@ class QuakeDetails:
     def load(self, zone: LandingZone, days: Sequence[date], now: datetime) -> int:
         """Replace the rows of the given days and return how many were saved."""
         events = _landed_events(zone, days).withColumns({"place_hash": place_hash(), "updated_at": utc_time(now)})
-        return self.table.replace_partitions(events, set(days) & set(zone.days()))
+        return self.table.replace_partitions(events, set(days) & set(zone.days())).rows
 
     def read(self) -> DataFrame:
         return self.table.read().drop("feed_date")

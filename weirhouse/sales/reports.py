@@ -43,7 +43,7 @@ def order_item_facts(spark: SparkSession, data_dir: str, target: str | None = No
     facts = skew_join(facts, skew_join(orders, clients, ["client"], "left"), ["order_id"], "left")
     facts = skew_join(facts, skew_join(products, categories, ["category"], "left"), ["product"], "left")
     facts = facts.select(
-        *["sk", "order_id", "created_at", "client", "client_bk", "product_bk", "category_bk", "amount"],
+        "sk", "order_id", "created_at", "client", "client_bk", "product_bk", "category_bk", "amount",
         gross().cast("decimal(24,2)").alias("gross"),
         (gross() * (1 - F.col("discount"))).cast("decimal(30,4)").alias("net"),
         month_key(F.col("created_at")).alias("month_key"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -20,6 +21,13 @@ def _label(value: object) -> str | None:
     return None if value is None else str(value)
 
 
+class Written(NamedTuple):
+    """How many rows a write stored, and the values of the partitions they fell in, as text."""
+
+    rows: int
+    partitions: set[str | None]
+
+
 @dataclass(frozen=True)
 class LakeTable:
     """A folder with a declared schema, layout and file format.
@@ -96,22 +104,23 @@ class LakeTable:
                 raise FileExistsError(f"{self.path} cannot be replaced: {path} is not part of a table.")
         self._overwrite(self._arranged(rows), "static")
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> int:
-        """Replace the partitions that the rows fall in, and return the number of rows written.
-
-        Partitions named in `values` that get no rows are emptied. All others stay as they are.
-        """
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> Written:
+        """Replace the partitions that the rows fall in, and empty those among `values` that get no rows."""
         # Inside an array, the null partition is collected like any other.
         label = F.array(F.col(self.partition_by[0]).cast("string"))
-        watched, written = observed(self._gathered(rows), saved=F.count("*"), labels=F.collect_set(label))
+        watched, seen = observed(self._gathered(rows), saved=F.count("*"), labels=F.collect_set(label))
         self._overwrite(self._sorted(watched), "dynamic")
-        unfilled = set(map(_label, values)) - {name for (name,) in written.get["labels"]}
-        if unfilled:
+        written = Written(seen.get["saved"], {name for (name,) in seen.get["labels"]})
+        if unfilled := set(map(_label, values)) - written.partitions:
             nothing = no_rows(self.spark, self.schema).drop(self.partition_by[0])
             for name, path in self.partitions().items():
                 if name in unfilled:
                     self._writer(nothing).save(path, mode="overwrite")
-        return written.get["saved"]
+        return written
+
+    def replace_batch(self, rows: DataFrame, batch_id: int) -> Written:
+        """Store a stream's batch in a table whose last partition column is `batch_id`. A replay replaces it."""
+        return self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -123,7 +132,8 @@ class LakeTable:
         rows = rows.select(*as_struct(self.schema).names)
         if self.disjoint_files:
             return rows.repartitionByRange(*self.partition_by, *self.sort_by)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        varying = [name for name in self.partition_by if name != "batch_id"]
+        return rows.hint("rebalance", *varying) if varying else rows
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse.storage import folders
@@ -53,15 +52,8 @@ class StreamRun:
         return self.start(writer.option("path", table.path))
 
     def into_batch_partitions(self, rows: DataFrame, table: LakeTable) -> StreamingQuery:
-        """Append to a table whose last partition column is `batch_id`, so that a replay replaces itself.
-
-        Unlike the file sink, this can sort each file and take rows from a streaming aggregate.
-        """
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            table.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-
-        return self.each_batch(rows, store, table.path)
+        """Append batch by batch. Unlike the file sink, this can sort each file and follow a streaming aggregate."""
+        return self.each_batch(rows, table.replace_batch, table.path)
 
     def into_merging_table(self, rows: DataFrame, table: MergingTable) -> StreamingQuery:
         """Merge each batch as the part of its number, so that a replay replaces itself."""
