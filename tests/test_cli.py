@@ -53,8 +53,8 @@ def test_sales_commands(spark, command, tmp_path):
     assert command(f"stage-sales --source {tmp_path} --quarantine {tmp_path}/refused --totals {tmp_path}/totals") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/totals/by_product"), [("saw", 2, 20, 3)])
     assert_rows(spark.sql("SELECT bk FROM stg.categories"), [("orphan",)])
-    command("drop-sales --layer stg")
-    assert not spark.catalog.tableExists("stg.categories")
+    command("reset-sales")
+    assert_rows(spark.table("stg.categories"), [])
 
 
 def test_card_command(spark, command, tmp_path):

@@ -136,6 +136,18 @@ def test_catalog_tables_from_creation_to_drop(spark, tmp_path):
     assert layer.tables() == []
 
 
+def test_files_that_the_catalog_does_not_know_are_taken_up_again(spark, tmp_path):
+    earlier, later = (Layer(spark, name, str(tmp_path / "a layer")) for name in ("earlier_session", "later_session"))
+    definition = {"t": {"id": "bigint"}}
+    for layer in (earlier, later):
+        layer.create(definition)
+        layer.insert("t", spark.range(1))
+    assert_rows(later.read("t"), [(0,), (0,)])
+    later.drop("t")
+    later.create(definition)
+    assert_rows(later.read("t"), [])
+
+
 def test_cursors_never_move_backwards(spark, tmp_path):
     cursors, now = LoadCursors(spark, str(tmp_path)), datetime(2024, 8, 15)
     for reached in (date(2024, 8, 5), date(2024, 8, 2), None):

@@ -20,7 +20,7 @@ from weirhouse.order_events.replicas import Mirror, VersionLake
 from weirhouse.plans.explain import PlanSummary
 from weirhouse.quakes.landing import FeedBackfill, live_answers
 from weirhouse.quakes.loads import QuakeDetails, RegionalQuakes, StrongCounts
-from weirhouse.sales.layers import drop_tables
+from weirhouse.sales.layers import rebuild_layers
 from weirhouse.sales.staging import StagingLoad
 from weirhouse.sales.tables import SnapshotFiles, current_rows
 from weirhouse.sales.totals import RunningTotals
@@ -84,7 +84,7 @@ def copy_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stage_sales(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a sales snapshot into the raw layer and its changes into staging. Needs a persistent catalog."""
+    """Load a sales snapshot into the raw layer and its changes into staging."""
     job = StagingLoad(Layer(spark, args.raw_layer), Layer(spark, args.staging_layer), args.quarantine)
     files = SnapshotFiles(args.source, _now(args))
     job.load(files)
@@ -94,9 +94,9 @@ def stage_sales(spark: SparkSession, args: argparse.Namespace) -> None:
         save_table(totals.read(current_rows(job.staging.read("products"), through="bk")), f"{args.totals}/by_product")
 
 
-def drop_sales(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the five sales tables of a layer."""
-    drop_tables(Layer(spark, args.layer))
+def reset_sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the sales tables of the raw and staging layers and create them again, empty."""
+    rebuild_layers(Layer(spark, args.raw_layer), Layer(spark, args.staging_layer))
 
 
 def upsert_sales(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -204,10 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--repair", action="store_true", help="then restore rows that were committed late")
 
     options = add(stage_sales, "--source", "--quarantine", timed=True)
-    options.add_argument("--raw-layer", default="raw")
-    options.add_argument("--staging-layer", default="stg")
     options.add_argument("--totals", help="a folder of running product totals to update as well")
-    add(drop_sales, "--layer")
+    for layered in (options, add(reset_sales)):
+        layered.add_argument("--raw-layer", default="raw")
+        layered.add_argument("--staging-layer", default="stg")
     add(upsert_sales, "--source", "--target", timed=True)
     add(build_cards, "--source", "--target", timed=True, dated=True)
 

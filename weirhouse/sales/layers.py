@@ -1,6 +1,6 @@
 """The raw and staging layers of the sales warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import wall_time
 from weirhouse.operators.constraints import TableSpec
 from weirhouse.operators.joins import union_all
-from weirhouse.plans.concurrency import side_by_side
+from weirhouse.plans.concurrency import all_at_once, side_by_side
 from weirhouse.sales.tables import ORDER_TIMES, SALES_TABLES, read_all_snapshots, upload_times
 from weirhouse.storage.catalog import Layer
 
@@ -38,6 +38,17 @@ def drop_tables(layer: Layer) -> None:
     layer.drop(*[spec.name for spec in SALES_TABLES])
 
 
+def rebuild_layers(raw: Layer, staging: Layer) -> None:
+    """Start both layers again from nothing, emptying any files that the catalog had forgotten as well."""
+
+    def rebuild(layer: Layer, create_tables: Callable[[Layer], None]) -> None:
+        drop_tables(layer)
+        create_tables(layer)
+        side_by_side(layer.spark, layer.truncate, [spec.name for spec in SALES_TABLES])
+
+    all_at_once(raw.spark, lambda: rebuild(raw, create_raw_tables), lambda: rebuild(staging, create_staging_tables))
+
+
 def describe_layers(layers: Mapping[str, Layer]) -> DataFrame:
     """One row per column of every table in the labelled layers, with its kind and the table's row count."""
 
@@ -64,13 +75,9 @@ def warehouse_layers_setup(
     """Build both layers afresh, pass every snapshot through the raw one, and list the catalog."""
     snapshots = read_all_snapshots(spark, data_dir)
     raw, staging = raw or Layer.private(spark, "raw"), staging or Layer.private(spark, "stg")
-    drop_tables(raw)
-    drop_tables(staging)
-    create_raw_tables(raw)
-    create_staging_tables(staging)
+    rebuild_layers(raw, staging)
 
     def reload(spec: TableSpec) -> None:
-        raw.truncate(spec.name)
         for uploaded_at in upload_times([snapshots[spec]]):
             raw.replace(spec.name, snapshots[spec].where(F.col("uploaded_at") == wall_time(uploaded_at)))
 

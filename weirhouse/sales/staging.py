@@ -11,7 +11,7 @@ from weirhouse.functions.times import parse_iso_time, wall_time
 from weirhouse.operators.constraints import TableSpec
 from weirhouse.operators.joins import union_all
 from weirhouse.operators.mutations import changed_rows
-from weirhouse.plans.concurrency import side_by_side
+from weirhouse.plans.concurrency import all_at_once, side_by_side
 from weirhouse.plans.lineage import observed
 from weirhouse.sales.layers import create_raw_tables, create_staging_tables
 from weirhouse.sales.tables import (
@@ -84,8 +84,11 @@ class StagingLoad:
         stamped, counts = observed(stamped, refused=F.count(_refusal(spec)))
         self.raw.replace(spec.name, stamped)
         judged = self.raw.read(spec.name).withColumn("reason", _refusal(spec))
-        self._set_aside(spec, judged.where("reason IS NOT NULL"), counts.get["refused"], files.load_id)
-        self._stage(spec, judged.where("reason IS NULL").drop("reason"))
+        all_at_once(
+            self.raw.spark,
+            lambda: self._set_aside(spec, judged.where("reason IS NOT NULL"), counts.get["refused"], files.load_id),
+            lambda: self._stage(spec, judged.where("reason IS NULL").drop("reason")),
+        )
 
     def _set_aside(self, spec: TableSpec, refused: DataFrame, count: int, load_id: int) -> None:
         quarantine = self.quarantine(spec)

@@ -3,11 +3,13 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.storage.folders import new_folder
+from weirhouse.sources.tables import no_rows
+from weirhouse.storage import folders
 
 
 def _identifier(name: str) -> str:
@@ -29,7 +31,7 @@ class Layer:
     @classmethod
     def private(cls, spark: SparkSession, label: str) -> "Layer":
         """A layer with a name and folder that no other run uses."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex}", new_folder(spark, label))
+        return cls(spark, f"{label}_{uuid.uuid4().hex}", folders.new_folder(spark, label))
 
     def _qualified(self, table: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(table)}"
@@ -37,22 +39,29 @@ class Layer:
     def create(self, tables: Mapping[str, Mapping[str, str]]) -> None:
         """Create the layer and whichever of the tables it lacks.
 
-        Each table maps column names to SQL types, which may end in a `DEFAULT` clause.
+        Each table maps column names to SQL types, which may end in a `DEFAULT` clause. Without a metastore,
+        Spark forgets its tables when a session ends. Their files remain, and are taken up again here.
         """
         location = f"LOCATION {_text_literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} {location}")
+        root = unquote(self.spark.catalog.getDatabase(_identifier(self.name)).locationUri)
         for table, columns in tables.items():
             definitions = ", ".join(f"{_identifier(name)} {definition}" for name, definition in columns.items())
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({definitions}) USING parquet")
+            statement = f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({definitions}) USING parquet"
+            if folders.exists(self.spark, folder := f"{root}/{table}"):
+                statement += f" LOCATION {_text_literal(folder)}"
+            self.spark.sql(statement)
 
     def drop(self, *tables: str) -> None:
-        """Drop the tables. Missing ones are no error."""
+        """Drop the tables with their rows, also those that were taken up again. Missing ones are no error."""
         for table in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+            if self.spark.catalog.tableExists(self._qualified(table)):
+                self.truncate(table)
+                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
 
     def truncate(self, table: str) -> None:
         """Remove all rows of a table and keep its schema."""
-        self.spark.sql(f"TRUNCATE TABLE {self._qualified(table)}")
+        self.replace(table, no_rows(self.spark, self.read(table).schema))
 
     def tables(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
