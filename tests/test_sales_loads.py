@@ -124,6 +124,9 @@ def test_an_upsert_inserts_updates_and_keeps(spark, snapshot, tmp_path):
     assert_rows(tables.read(CLIENTS).select("bk", "inn"), [("renamed", None), ("other", None), ("new", None)])
     with pytest.raises(ValueError, match="older"):
         tables.load(snapshot(2))
+    assert tables.superseded() == []
+    tables.load(snapshot(4))
+    assert sorted(tables.superseded()) == [f"{tmp_path}/tables/{name}/v{snapshot(1).load_id}" for name in sorted(VALID)]
 
 
 def test_a_rejected_snapshot_reports_every_broken_constraint_and_changes_nothing(spark, snapshot, tmp_path):

@@ -108,15 +108,18 @@ def test_a_stopped_rewrite_leaves_the_old_state_whole(spark, pairs, tmp_path):
 
 
 def test_a_merging_table_reads_the_same_through_replays_and_compactions(spark, pairs, tmp_path):
-    table = MergingTable(spark, str(tmp_path), PAIRS, partial(summed_rows, keys=["key"]), max_parts=3)
-    for part in (0, 1, 1, 2, 2, 3):
+    table = MergingTable(spark, str(tmp_path), PAIRS, partial(summed_rows, keys=["key"]), fan_in=2)
+    table.compact()
+    assert_rows(table.read(), [])
+    for part in (0, 1, 1, 2, 3, 4, 4, 5, 6, 7, 7, 8):
         table.merge(pairs(("a", 1), ("a", 1), ("b", 10)), part)
         assert_rows(table.read(), [("a", 2 * (part + 1)), ("b", 10 * (part + 1))])
-    assert_rows(table.read_unmerged(), [("a", 6), ("b", 30), ("a", 2), ("b", 10)])
-    assert table.read_unmerged(before=2).count() == 4
+        assert len({Path(file).parent for file in table.read_unmerged().inputFiles()}) == (part + 1).bit_count()
+    assert_rows(table.read_unmerged(before=7).where("key = 'b'"), [("b", 40), ("b", 20), ("b", 10)])
+    needed = set(map(str, tmp_path.glob("*/v*"))) - set(table.superseded())
+    assert needed == {f"{tmp_path}/whole/v7", f"{tmp_path}/tier0/v8"}
     table.compact()
-    assert_rows(table.read_unmerged(), [("a", 8), ("b", 40)])
-    assert sorted(table.superseded()) == [f"{tmp_path}/parts/v{part}" for part in (0, 1, 2)]
+    assert_rows(table.read_unmerged(), [("a", 18), ("b", 90)])
 
 
 def test_catalog_tables_from_creation_to_drop(spark, tmp_path):

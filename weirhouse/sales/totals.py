@@ -138,7 +138,7 @@ def _net_per_product(partials: DataFrame) -> DataFrame:
 def net_change_table(spark: SparkSession, path: str) -> MergingTable:
     """Changes of each product's sums. They read as one net row per product, or none if they cancel out."""
     schema = f"product bigint, net_amount bigint, net_earned {MONEY}, partial_rows bigint"
-    return MergingTable(spark, path, schema, combine=_net_per_product, max_parts=None)
+    return MergingTable(spark, path, schema, combine=_net_per_product, fan_in=None)
 
 
 def net_change(snapshots: DataFrame, earlier: datetime, later: datetime) -> DataFrame:

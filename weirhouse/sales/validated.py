@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +129,13 @@ class ValidatedTables:
                     accepted.add(files.load_id)
         return self._reports(accepted, runs.keys() - accepted)
 
+    def superseded(self) -> list[str]:
+        """The folders of the tables as they were before the last two accepted runs."""
+        kept = list(islice(self._accepted.versions(), 2))
+        if not kept:
+            return []
+        return [table.folder(run) for table in self._targets.values() for run in table.versions(before=kept[-1])]
+
     def _accept(self, files: SnapshotFiles, snapshot: CheckedSnapshot) -> None:
         if list(self._accepted.versions(after=files.load_id)):
             raise ValueError(f"The snapshot of {files.uploaded_at} is older than the one already loaded.")

@@ -43,8 +43,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to a session that was built elsewhere."""
     for name, value in RUNTIME_SETTINGS.items():
         spark.conf.set(name, value)
-    if is_single_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # On a cluster, too many partitions are coalesced at run time, whereas too few would spill.
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", cores if is_single_process(spark) else max(4 * cores, 200))
     return spark
 
 

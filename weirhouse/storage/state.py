@@ -7,6 +7,8 @@ stops halfway leaves the table as it was. Nothing is removed: `superseded` lists
 
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,49 +78,66 @@ class MergingTable:
 
     `combine` reduces rows to one per key, for example by adding them up or keeping the newest. It must
     give the same result however the rows were grouped before. Merging a part then costs as much as the
-    part, not as much as the table, which is only rewritten on request or once `max_parts` have piled up.
+    part, not as much as the table.
+
+    Whenever `fan_in` pieces of one tier have piled up they are combined into one of the next, which takes
+    the number of the last. So the whole table is rewritten only every `fan_in` ** 3 parts, or on request.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, combine: Transform, max_parts: int | None = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, combine: Transform, fan_in: int | None = 16):
         self.path = path
         self.combine = combine
-        self.max_parts = max_parts
-        self._compacted = StateTable(spark, f"{path}/compacted", schema)
-        self._parts = StateTable(spark, f"{path}/parts", schema)
+        self.fan_in = fan_in
+        self._tiers = [StateTable(spark, f"{path}/tier{number}", schema) for number in range(3)]
+        self._whole = StateTable(spark, f"{path}/whole", schema)
 
     def merge(self, rows: DataFrame, part: int) -> DataFrame:
         """Add the rows under a rising part number and return that part. A resent part counts once."""
-        stored = self._parts.store(self.combine(rows), part)
-        if self.max_parts is not None and len(self._pieces()[1]) >= self.max_parts:
-            self.compact()
+        stored = self._tiers[0].store(self.combine(rows), part)
+        for tier, coarser in pairwise([*self._tiers, self._whole]):
+            if self.fan_in is None or len(versions := self._pieces()[tier]) < self.fan_in:
+                break
+            coarser.store(self.read() if coarser is self._whole else self.combine(tier.read_versions(*versions)), part)
         return stored
 
     def read(self) -> DataFrame:
         """One row per key."""
-        compacted, parts = self._pieces()
-        rows = self._read_pieces(compacted, parts)
-        return self.combine(rows) if (compacted is not None) + len(parts) > 1 else rows
+        pieces = self._pieces()
+        rows = self._read_pieces(pieces)
+        return self.combine(rows) if sum(map(len, pieces.values())) > 1 else rows
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows, perhaps several per key, for callers that narrow them before combining."""
-        return self._read_pieces(*self._pieces(before))
+        return self._read_pieces(self._pieces(before))
 
     def compact(self) -> None:
         """Rewrite the table with one stored row per key."""
-        _, parts = self._pieces()
-        if parts:
-            self._compacted.store(self.read(), max(parts))
+        last_part = self._last_part()
+        if last_part != self._whole.latest():
+            self._whole.store(self.read(), last_part)
 
     def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a replay of the last part needs."""
-        compactions = list(self._compacted.versions())
-        covered = self._parts.versions(before=compactions[1] + 1) if len(compactions) > 1 else []
-        return [*self._compacted.superseded(), *map(self._parts.folder, covered)]
-
-    def _pieces(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The last compaction, which is numbered after the last part it holds, and the parts since."""
-        compacted = self._compacted.latest(before)
-        return compacted, list(self._parts.versions(compacted, before))
-
-    def _read_pieces(self, compacted: int | None, parts: list[int]) -> DataFrame:
-        return self._compacted.read_versions(compacted).unionByName(self._parts.read_versions(*parts))
+        """The folders that neither a new reader nor a replay of the last part needs."""
+        current, previous = self._pieces(), self._pieces(before=self._last_part())
+        return [
+            tier.folder(version)
+            for tier in current
+            for version in tier.versions()
+            if version not in current[tier] + previous[tier]
+        ]
+
+    def _pieces(self, before: int | None = None) -> dict[StateTable, list[int]]:
+        """The versions in each tier that no coarser piece holds."""
+        covered = self._whole.latest(before)
+        pieces = {self._whole: [] if covered is None else [covered]}
+        for tier in reversed(self._tiers):
+            pieces[tier] = list(tier.versions(covered, before))
+            covered = max(pieces[tier], default=covered)
+        return pieces
+
+    def _last_part(self) -> int | None:
+        return max(chain(*self._pieces().values()), default=None)
+
+    def _read_pieces(self, pieces: dict[StateTable, list[int]]) -> DataFrame:
+        stored = [tier.read_versions(*versions) for tier, versions in pieces.items() if versions]
+        return reduce(DataFrame.unionByName, stored) if stored else self._whole.read_versions()
