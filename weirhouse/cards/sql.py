@@ -103,8 +103,8 @@ FROM days LEFT JOIN file_rows USING (file_date) GROUP BY file_date
 CARD_ACTIVATION_FUNNEL = f"""
 SELECT coalesce(split_part(url, '?', 1), '') AS page, count(DISTINCT o.card_num_md5) AS ordered,
     count(DISTINCT s.card_num_md5) AS with_status, count(DISTINCT s.card_num_md5) FILTER ({_IS_ISSUED}) AS issued,
-    count(DISTINCT s.card_num_md5) FILTER ({_IS_ISSUED} AND card_num IN (SELECT card_num FROM card_transactions))
-        AS used
+    count(DISTINCT s.card_num_md5)
+        FILTER ({_IS_ISSUED} AND card_num IN (SELECT card_num FROM card_transactions)) AS used
 FROM card_orders o LEFT JOIN card_statuses s ON s.card_num_md5 = o.card_num_md5 WHERE o.card_num_md5 IS NOT NULL
 GROUP BY page
 """
@@ -125,8 +125,8 @@ ASOF LEFT JOIN (SELECT card_num, status_ts, max(status) AS status FROM {_STATUSE
 
 CARD_QUICK_ACTIVATIONS = f"""
 SELECT card_num, issued_at, transaction_ts, {_AMOUNT} AS amount
-FROM (SELECT DISTINCT card_num, status_ts AS issued_at FROM {_STATUSES} WHERE {_IS_ISSUED}) JOIN {_TRANSACTIONS}
-    USING (card_num)
+FROM (SELECT DISTINCT card_num, status_ts AS issued_at FROM {_STATUSES} WHERE {_IS_ISSUED})
+JOIN {_TRANSACTIONS} USING (card_num)
 WHERE transaction_ts BETWEEN issued_at AND issued_at + INTERVAL 30 MINUTE
 """
 

@@ -21,17 +21,10 @@ SELECT user_id, os, ts, ts::DATE AS event_date FROM ({_after_run("third_run", "i
 
 APP_INSTALLS_COMMIT_ORDER_LOAD = TABLE_FULL_REFRESH
 
-INSTALLS_LATE_ROW_REPAIR = f"""
-SELECT {_PARTITION_NAME}, count(*) AS source_rows,
-    count(*) FILTER ({_EARLY} OR ts > (SELECT coalesce(max(ts), '-infinity') FROM app_installs WHERE {_EARLY}))
-        AS lake_rows,
-    source_rows - lake_rows AS restored_rows
-FROM app_installs GROUP BY partition_name
-"""
-
 INSTALLS_APPEND_WITH_KEYS = f"""
-SELECT row_number() OVER (ORDER BY {_EARLY} DESC, ts NULLS FIRST, user_id NULLS FIRST, os NULLS FIRST, committed_at)
-    AS sk, *
+SELECT row_number() OVER (
+    ORDER BY {_EARLY} DESC, ts NULLS FIRST, user_id NULLS FIRST, os NULLS FIRST, committed_at
+) AS sk, *
 FROM app_installs
 """
 

@@ -53,7 +53,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         installs.table_full_refresh,
         installs.app_installs_incremental_load,
         installs.app_installs_commit_order_load,
-        installs.installs_late_row_repair,
         installs.lake_partition_inventory,
         installs.installs_append_with_keys,
         installs.database_append_readback,

@@ -37,9 +37,8 @@ _MEMBERS = ", ".join(
 )
 CLICKSTREAM_PUBLISH = f"""{_EVENTS}
 SELECT kafka_partition, kafka_offset,
-    printf('{{"event_params":{{%s}},"event_timestamp_ms":{{"ts":%d,"ts_ms":%d}}}}', concat_ws(',', {_MEMBERS}),
-        ts_ms // 1000, ts_ms)
-        AS message
+    printf('{{"event_params":{{%s}},"event_timestamp_ms":{{"ts":%d,"ts_ms":%d}}}}',
+        concat_ws(',', {_MEMBERS}), ts_ms // 1000, ts_ms) AS message
 FROM messages WHERE listener IS NOT NULL AND ts_ms > 0
 """
 
@@ -65,8 +64,9 @@ FROM messages WHERE ts_ms > 0 GROUP BY 1, 2, 3
 
 LISTENING_SESSIONS = f"""{_EVENTS},
 pauses AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY listener ORDER BY ts_ms) AS pause FROM user_events),
-numbered AS (SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY listener ORDER BY ts_ms) AS visit
-    FROM pauses)
+numbered AS (
+    SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY listener ORDER BY ts_ms) AS visit FROM pauses
+)
 SELECT listener AS user_id, min(happened_at) AS session_start, max(happened_at) AS session_end,
     count(*) AS event_count, count(*) FILTER (event_type_id = 1) AS plays
 FROM numbered GROUP BY listener, visit
@@ -93,9 +93,9 @@ FROM (FROM user_events WHERE event_type_id IN (7, 8)) e ASOF LEFT JOIN hearings
 """
 
 TOP_TRACKS_PER_COUNTRY = f"""{_EVENTS}
-SELECT week_start, country, row_number() OVER (PARTITION BY week_start, country ORDER BY listeners DESC, plays DESC,
-    track)::INT
-    AS chart_rank, track, listeners, plays
+SELECT week_start, country,
+    row_number() OVER (PARTITION BY week_start, country ORDER BY listeners DESC, plays DESC, track)::INT AS chart_rank,
+    track, listeners, plays
 FROM (
     SELECT date_trunc('week', happened_at)::DATE AS week_start, coalesce(country, '') AS country, track,
         count(DISTINCT listener) AS listeners, count(*) AS plays
@@ -105,8 +105,8 @@ FROM (
 
 LISTENER_RETENTION = f"""{_EVENTS},
 cohorts AS (
-    SELECT listener, min(happened_at)::DATE AS cohort_date, count(*) OVER (PARTITION BY min(happened_at)::DATE)
-        AS cohort_users
+    SELECT listener, min(happened_at)::DATE AS cohort_date,
+        count(*) OVER (PARTITION BY min(happened_at)::DATE) AS cohort_users
     FROM user_events GROUP BY listener
 )
 SELECT cohort_date, (happened_at::DATE - cohort_date)::INT AS day_offset, count(DISTINCT listener) AS active_users,
@@ -118,9 +118,10 @@ FROM user_events JOIN cohorts USING (listener) WHERE happened_at IS NOT NULL GRO
 ACTIVE_LISTENERS = f"""{_EVENTS},
 visits AS (SELECT happened_at::DATE AS event_date, coalesce(country, '') AS country, listener FROM user_events)
 SELECT event_date, country, count(*) AS event_count, count(DISTINCT listener) AS listeners,
-    (SELECT count(DISTINCT listener) FROM visits w WHERE w.country = v.country AND v.event_date - w.event_date BETWEEN 0
-        AND 6)
-        AS listeners_7d
+    (
+        SELECT count(DISTINCT listener) FROM visits w
+        WHERE w.country = v.country AND v.event_date - w.event_date BETWEEN 0 AND 6
+    ) AS listeners_7d
 FROM visits v WHERE event_date IS NOT NULL GROUP BY event_date, country
 """
 TRACK_PLAY_COUNTS = f"""{_EVENTS}

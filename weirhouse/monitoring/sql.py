@@ -52,8 +52,8 @@ FROM (
 
 RECENT_MESSAGE_FAILURES = f"""
 SELECT row_number() OVER (ORDER BY kafka_ts DESC, kafka_topic, kafka_partition, kafka_offset)::INT AS failure_rank,
-    kafka_ts, kafka_topic, kafka_partition, kafka_offset, if(coalesce(msg_value, '') = '', 'empty', 'invalid_json')
-        AS reason, msg_value
+    kafka_ts, kafka_topic, kafka_partition, kafka_offset,
+    if(coalesce(msg_value, '') = '', 'empty', 'invalid_json') AS reason, msg_value
 FROM {_MESSAGES} WHERE kafka_ts >= '2024-08-14 23:00:00' AND json_type(doc) IS DISTINCT FROM 'OBJECT'
 QUALIFY failure_rank <= 50
 """
@@ -66,8 +66,9 @@ SELECT kafka_topic, kafka_partition, count(*) AS messages, min(kafka_offset) AS
 FROM (
     SELECT *, kafka_offset - lag(kafka_offset) OVER (PARTITION BY kafka_topic, kafka_partition
         ORDER BY kafka_offset) - 1 AS skipped,
-        row_number() OVER (PARTITION BY kafka_topic, msg_value ORDER BY kafka_ts, kafka_partition, kafka_offset)
-            AS delivery
+        row_number() OVER (
+            PARTITION BY kafka_topic, msg_value ORDER BY kafka_ts, kafka_partition, kafka_offset
+        ) AS delivery
     FROM topic_messages
 ) GROUP BY kafka_topic, kafka_partition
 """

@@ -65,10 +65,13 @@ WHERE is_original AND (has_before OR has_after) GROUP BY 1, 2
 """
 
 ORDER_STATUS_DAILY = f"""{_LOG},
-changes AS (SELECT *, {from_millis("ts_ms")}::DATE AS changed_on FROM envelopes
-    WHERE is_original AND id IS NOT NULL AND ts_ms > 0),
-days AS (SELECT unnest(generate_series(min(changed_on), max(changed_on), INTERVAL 1 DAY))::DATE AS as_of_date
-    FROM changes),
+changes AS (
+    SELECT *, {from_millis("ts_ms")}::DATE AS changed_on FROM envelopes
+    WHERE is_original AND id IS NOT NULL AND ts_ms > 0
+),
+days AS (
+    SELECT unnest(generate_series(min(changed_on), max(changed_on), INTERVAL 1 DAY))::DATE AS as_of_date FROM changes
+),
 states AS (
     FROM days JOIN changes ON changed_on <= as_of_date
     QUALIFY row_number() OVER (PARTITION BY as_of_date, id ORDER BY kafka_offset DESC, kafka_partition DESC) = 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.text import comma_segment
 from weirhouse.functions.times import from_epoch_millis, month_key, utc_time, whole_seconds
+from weirhouse.operators.calendar import days_between
 from weirhouse.operators.collapse import summed_rows
 from weirhouse.operators.marks import HighWaterMark
 from weirhouse.quakes.feed import COORDINATES, daily_features, is_strong, place_hash, read_answers
@@ -58,8 +59,8 @@ class StrongCounts:
         """Count the given days from their landed documents."""
         self.store(zone.features(days, self.FIELDS), days)
 
-    def store(self, features: DataFrame, days: Sequence[date] = ()) -> None:
-        """Store the counts of all days in the features. Any further `days` are reset to none."""
+    def store(self, features: DataFrame, days: Sequence[date]) -> None:
+        """Replace the counts of the given days with those of their features."""
         strong = features.where(is_strong() & F.col("id").isNotNull())
         place = F.coalesce(place_hash(), F.lit("other")).alias("place_hash")
         self.table.replace_partitions(strong.groupBy("feed_date", place).count(), days)
@@ -97,15 +98,16 @@ def quake_daily_load(
     folder = target or new_folder(spark, "quake_details")
     zone, details = LandingZone(spark, f"{folder}/documents"), QuakeDetails(spark, f"{folder}/details")
     zone.land(answers, *answered_span(answers))
-    _log.info("Saved %d earthquake rows in %s", details.load(zone, zone.days(), now), details.table.path)
+    saved = details.load(zone, zone.days(), now)
+    _log.info("Saved %d earthquake rows in %s", saved, details.table.path)
     return details.read()
 
 
 def quake_strong_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each day's count of strong earthquakes per place, and return the totals over all days."""
-    features = daily_features(read_answers(spark, data_dir), StrongCounts.FIELDS)
+    answers = read_answers(spark, data_dir)
     counts = StrongCounts(spark, target or new_folder(spark, "strong_counts"))
-    counts.store(features)
+    counts.store(daily_features(answers, StrongCounts.FIELDS), days_between(*answered_span(answers)))
     return counts.read()
 
 

@@ -30,11 +30,12 @@ described AS (
 ),
 daily AS (FROM described WHERE is_last),
 catalog AS MATERIALIZED (
-    SELECT *, count(*) OVER (PARTITION BY id) AS reports, count(DISTINCT magnitude) OVER (PARTITION BY id) > 1
-        AS revised
+    SELECT *, count(*) OVER (PARTITION BY id) AS reports,
+        count(DISTINCT magnitude) OVER (PARTITION BY id) > 1 AS revised
     FROM reports WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_ms DESC NULLS LAST, fetch_id DESC,
-        place_in_array DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY updated_ms DESC NULLS LAST, fetch_id DESC, place_in_array DESC
+    ) = 1
 ),
 located AS (FROM catalog WHERE time_ms IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL)"""
 
@@ -43,13 +44,14 @@ _KM_APART = """2 * 6371 * asin(sqrt(least(1, greatest(0, sin(radians(b.latitude
     + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))))"""
 
 QUAKE_FEED_BACKFILL = f"""{_FEED},
-days AS (SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE AS feed_date
-    FROM quake_feed),
+days AS (
+    SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE AS feed_date FROM quake_feed
+),
 outcomes AS (
     SELECT network, feed_date, fetch_id, len(features) AS features,
         bool_and(fetch_id IS NOT NULL) OVER (PARTITION BY network ORDER BY feed_date) AS unbroken
-    FROM (SELECT DISTINCT network FROM quake_feed) CROSS JOIN days LEFT JOIN (FROM answers WHERE is_last)
-        USING (network, feed_date)
+    FROM (SELECT DISTINCT network FROM quake_feed) CROSS JOIN days
+    LEFT JOIN (FROM answers WHERE is_last) USING (network, feed_date)
 )
 SELECT network, count(fetch_id) AS days_landed, count(*) - count(fetch_id) AS days_failed,
     coalesce(sum(features), 0)::BIGINT AS features, max(feed_date) FILTER (unbroken) AS cursor_date

@@ -170,8 +170,8 @@ ORDERS_CLUSTERED_WRITE = f"{_CURRENT} SELECT sk, bk, client, created_at, closed_
 
 PRODUCT_SERVICE_TIME_RETYPE = f"""
 SELECT * REPLACE (
-    CASE WHEN regexp_full_match(service_time, {SERVICE_TIME}) THEN split_part(service_time, ' ', 1)::INT * 12 END
-        AS service_time
+    CASE WHEN regexp_full_match(service_time, {SERVICE_TIME})
+        THEN split_part(service_time, ' ', 1)::INT * 12 END AS service_time
 )
 FROM raw_products
 """
@@ -292,8 +292,9 @@ spans AS (
     WHERE created_at <= coalesce(closed_at, created_at)
 ),
 days AS (
-    SELECT unnest(generate_series(min(opened_on), greatest(max(opened_on), max(closed_on)), INTERVAL 1 DAY))::DATE
-        AS order_date
+    SELECT unnest(generate_series(
+        min(opened_on), greatest(max(opened_on), max(closed_on)), INTERVAL 1 DAY
+    ))::DATE AS order_date
     FROM spans
 )
 SELECT order_date, count(*) FILTER (opened_on = order_date) AS opened,
