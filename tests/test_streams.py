@@ -1,7 +1,9 @@
 """Streams must end with the batch answer, however their input is cut up, ordered or replayed."""
 
 import json
+import os
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -16,7 +18,7 @@ from tests.test_results import expected_sql
 from weirhouse.functions.sql import strict_json
 from weirhouse.jobs import JOBS
 from weirhouse.listening.ingest import Deduplicator, EventTable
-from weirhouse.listening.live import listening_sessions_stream
+from weirhouse.listening.live import HourlyCounts, listening_sessions_stream
 from weirhouse.listening.sql import CLICKSTREAM_TO_TABLE
 from weirhouse.order_events.replicas import Mirror, order_cdc_mirror_stream
 from weirhouse.streaming.logs import ArchivedLog, KafkaLog, Topic
@@ -140,6 +142,17 @@ def test_unreadable_messages_become_dead_letters(spark, data_dirs, tmp_path):
     assert_matches_sql(Deduplicator(spark, str(tmp_path)).dead_letters.read(), unreadable, data_dirs["awkward"])
 
 
+def test_published_messages_can_feed_another_stream(spark, data_dirs, tmp_path):
+    sent = JOBS["clickstream_publish"](spark, data_dirs["awkward"], target=str(tmp_path)).count()
+    # A file that the publisher never committed, as a lost task would leave one.
+    shutil.copy(
+        max(tmp_path.glob("messages/part-*"), key=os.path.getsize), tmp_path / "messages" / "part-stray.parquet"
+    )
+    counts, published = HourlyCounts(spark, f"{tmp_path}/counts"), ArchivedLog(spark, f"{tmp_path}/messages")
+    wait_for(counts.follow(Topic(published, "listening"), StreamRun.catch_up(f"{tmp_path}/progress")))
+    assert_rows(counts.read().groupBy().sum("event_count"), [(sent,)])
+
+
 def test_a_filled_target_is_not_fed_from_a_new_checkpoint(spark, data_dirs, tmp_path):
     mirror, topic = Mirror(spark, f"{tmp_path}/mirror"), Topic.archived(spark, data_dirs["awkward"], "order_events")
     wait_for(mirror.follow(topic, StreamRun.catch_up(f"{tmp_path}/checkpoint")))

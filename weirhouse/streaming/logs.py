@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from weirhouse.plans.concurrency import spread
 from weirhouse.session import configure
 from weirhouse.sources.tables import Schema, table_path
+from weirhouse.storage import folders
 
 MESSAGE_SCHEMA = (
     "kafka_topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp_ntz, "
@@ -39,9 +40,11 @@ def stream_files(spark: SparkSession, path: str, schema: Schema, batch_bytes: in
     reader = configure(spark).readStream.schema(schema)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # The file source insists on a folder unless it is given a pattern.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    if folders.is_file(spark, path):
+        # The file source insists on a folder unless it is given a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
