@@ -1,3 +1,10 @@
 """Batch and streaming warehouse jobs on PySpark: loads, change capture, checks and marts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions and models travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,6 +17,19 @@ from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze
 
 
+def spanning_stars(left: pa.Array, right: pa.Array) -> list[pa.Array]:
+    """Fewer links that connect the same nodes as these: each node with the least one that it leads to."""
+    nodes = pa.concat_arrays([left, right]).unique().sort()
+    high, low = (pc.index_in(end, nodes).to_numpy() for end in (left, right))
+    root = np.arange(len(nodes))
+    while (root[high] != root[low]).any():
+        np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
+        while (root != root[root]).any():
+            root = root[root]
+    members = np.flatnonzero(root != np.arange(len(nodes)))
+    return [nodes.take(members), nodes.take(root[members])]
+
+
 def _contract_locally(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links with stars that connect the same nodes.
 
@@ -24,18 +37,9 @@ def _contract_locally(links: DataFrame) -> DataFrame:
     pass over the cluster. A task holds one batch at a time, whatever the size of a component.
     """
 
-    # A nested function travels with the task, so executors need not have this package installed.
     def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = pa.concat_arrays(batch.columns).unique().sort()
-            high, low = (pc.index_in(end, nodes).to_numpy() for end in batch.columns)
-            root = np.arange(len(nodes))
-            while (root[high] != root[low]).any():
-                np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-                while (root != root[root]).any():
-                    root = root[root]
-            members = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=batch.schema)
+            yield pa.record_batch(spanning_stars(*batch.columns), schema=batch.schema)
 
     return links.repartitionByRange("low", "high").sortWithinPartitions("low").mapInArrow(as_stars, links.schema)
 

@@ -4,9 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RUNTIME_SETTINGS = {
+# Results depend on these, so they replace whatever the session had.
+REQUIRED_SETTINGS = {
     # Every day, hour and month in the warehouse is a UTC one.
     "spark.sql.session.timeZone": "UTC",
+}
+
+# Only speed and memory depend on these, so they apply where the caller has set nothing.
+DEFAULT_TUNING = {
     # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hot join keys and hot output partitions are split from their measured sizes.
@@ -15,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Even a small shuffle keeps all cores busy, which matters when each task has many folders to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Ten thousand rows of long texts would otherwise reach a Python worker as one batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The streams accept rows however late they are, so their state must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,9 +47,12 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings to a session that was built elsewhere."""
-    for name, value in RUNTIME_SETTINGS.items():
+    """Prepare a session that was built elsewhere, keeping the tuning that its owner chose."""
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         # On a cluster, too many partitions are coalesced at run time, whereas too few would spill.
         cores = spark.sparkContext.defaultParallelism
