@@ -8,6 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 
 def offsets_of(lengths: np.ndarray | pa.Array) -> np.ndarray:
@@ -92,3 +93,8 @@ def numbered(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in the order they first appear, and the number of each value among them."""
     encoded = pc.dictionary_encode(values)
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
+
+
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text. This loops in Python, so it is meant for distinct words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.cast(pa.binary()).to_numpy(False)), np.uint64, len(texts))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.arrays import binary_rows, bytes_of, numbered, offsets_of, split_words
+from weirhouse.llm.arrays import binary_rows, bytes_of, hashes_of, numbered, offsets_of, split_words
 from weirhouse.llm.batches import Columns, annotate, readable
 from weirhouse.llm.set_sketch import REGISTER, joint_estimate, scrambled, sketch_sets
 from weirhouse.llm.tiles import Tile, in_tiles, per_tile, with_component_ids
@@ -50,8 +50,7 @@ class Resemblance:
         """The distinct hashes of each text's shingles, in order."""
         words, owners = split_words(pc.ascii_lower(texts))
         vocabulary, numbers = numbered(words)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_numpy(False)), np.uint64)
-        padded = np.append(hashes[numbers], np.zeros(self.shingle_words, np.uint64))
+        padded = np.append(hashes_of(vocabulary)[numbers], np.zeros(self.shingle_words, np.uint64))
         offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
         remaining = offsets[owners + 1] - np.arange(len(words))
         shingles = np.zeros(len(words), np.uint64)

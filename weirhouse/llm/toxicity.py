@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.arrays import code_points, nonzero_words, numbered, per_character, runs, text_of
+from weirhouse.llm.arrays import code_points, hashes_of, nonzero_words, numbered, per_character, runs, text_of
 from weirhouse.llm.batches import Columns, annotate, gather
 from weirhouse.llm.fitting import labelled_sample, logistic, minimize
 from weirhouse.llm.fuzzy_lexicon import FuzzyLexicon
@@ -42,7 +42,7 @@ CUES = {
 }
 
 # Log-odds before any label is seen: of a listed insult, per edit, for each context, and of a text without mentions.
-BELIEFS = {"listed": 2.0, "edits": -1.0, "addressed": 1.0, "reported": -3.0, "denied": -2.0, "quoted": -4.0, "none": -4.0}
+BELIEFS = {"listed": 2.0, "edit": -1.5, "addressed": 1.0, "reported": -3.0, "denied": -2.0, "quoted": -4.0, "none": -4.0}
 
 # Digits and signs that stand in for letters.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": "*"}
@@ -51,6 +51,9 @@ _OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(\[:])["'](?!\s)|[“„‘«])(?:[^"'
 _CLOSE_QUOTE = re.compile(r"""[^"“”«»\n]*?["'“”’»](?!\w)""")
 _WINDOW_WORDS = 4
 _QUOTE_CHARS = 120
+# What is assumed of unlisted terms: that a vocabulary has few of them, and that nearly all their texts are toxic.
+_EXPECTED_TERMS = 10
+_TERM_PRECISION = 0.95
 
 
 class Mention(NamedTuple):
@@ -65,7 +68,7 @@ class Mention(NamedTuple):
     @property
     def features(self) -> list[str]:
         """A misspelling has weights of its own, because an ordinary word may happen to lie near a term."""
-        spelling = [*["edits"] * self.edits, f"near {self.term}", f"word {self.word}"] if self.edits else []
+        spelling = [*[f"edit {self.term}"] * self.edits, f"word {self.word}"] if self.edits else []
         return [f"term {self.term}", *spelling, *self.contexts]
 
 
@@ -117,10 +120,9 @@ class ToxicityModel:
 
     @classmethod
     def believing(cls, insults: Sequence[str] = INSULTS, suspects: dict[str, float] | None = None) -> "ToxicityModel":
-        """The model before fitting. Words near a suspect term are taken for innocent until labels say otherwise."""
-        suspects = {term: odds for term, odds in (suspects or {}).items() if term not in insults}
-        terms = dict.fromkeys(insults, BELIEFS["listed"]) | suspects
-        weights = {f"term {term}": odds for term, odds in terms.items()} | {f"near {term}": -3.0 for term in suspects}
+        """The model before fitting. `suspects` are further terms with their log-odds."""
+        terms = (suspects or {}) | dict.fromkeys(insults, BELIEFS["listed"])
+        weights = {f"term {term}": odds for term, odds in terms.items()} | {f"edit {term}": BELIEFS["edit"] for term in terms}
         return cls(FuzzyLexicon(list(terms)), BELIEFS | weights)
 
     def harmless(self, features: list[str]) -> float:
@@ -133,30 +135,41 @@ class ToxicityModel:
 
 
 def _count_words(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    """For each word, the toxic and the clean texts that have it. A null word stands for all words together."""
+    """For each word, the toxic and the clean texts that have it. A null word stands for all words together.
+
+    `settings` has one of 64 bits set for each pair of words that the word stands between.
+    """
     codes, offsets = code_points(chunk["text"], after="\n")
     words, starts, _ = nonzero_words(_undisguised(codes))
     vocabulary, numbers = numbered(words)
     uses = pc.unique(numbers << 32 | np.searchsorted(offsets, starts, "right") - 1).to_numpy()
     labels = chunk["label"].to_numpy()[uses & 0xFFFFFFFF]
     counts = [np.bincount(uses[labels == label] >> 32, minlength=len(vocabulary)) for label in (1, 0)]
-    yield [vocabulary, *counts]
-    yield [[None], *(count.sum(keepdims=True) for count in counts)]
+    hashes, settings = hashes_of(vocabulary)[numbers], np.zeros(len(vocabulary), np.uint64)
+    np.bitwise_or.at(settings, numbers, np.uint64(1) << (np.roll(hashes, 1) + 3 * np.roll(hashes, -1)) % 64)
+    yield [vocabulary, *counts, settings.view(np.int64)]
+    yield [[None], *(count.sum(keepdims=True) for count in counts), [0]]
 
 
 def _suspect_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words whose texts are nearly all toxic, with the log-odds that this is more than chance."""
-    partial = gather(sample, "word string, toxic long, clean long", _count_words)
-    counts = partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    leaning = counts.where("word IS NULL OR toxic >= 2 AND toxic > 2 * clean")
-    words, totals = freeze_and_measure(leaning, toxic=F.max("toxic"), clean=F.max("clean"))
+    """The words whose texts are nearly all toxic, with the log-odds that this is more than chance.
+
+    Copies of one toxic text would make all its words look toxic, so a word counts once for each setting at most.
+    """
+    partial = gather(sample, "word string, toxic long, clean long, settings long", _count_words)
+    counts = partial.groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("settings")).alias("settings")
+    )
+    words, totals = freeze_and_measure(counts, toxic=F.max("toxic"), clean=F.max("clean"), words=F.count("*"))
     if not (totals["toxic"] and totals["clean"]):
         return {}
-    chance, if_toxic, toxic_words = totals["toxic"] / (totals["toxic"] + totals["clean"]), 0.97, 1e-3
-    evidence = F.col("toxic") * math.log(if_toxic / chance) + F.col("clean") * math.log((1 - if_toxic) / (1 - chance))
-    odds = words.dropna().select("word", (evidence + math.log(toxic_words)).alias("odds"))
-    best = odds.where(F.col("odds") > BELIEFS["none"]).orderBy(F.desc("odds"), "word").limit(max_terms)
-    return {word: min(value, BELIEFS["listed"]) for word, value in best.collect()}
+    chance = totals["toxic"] / (totals["toxic"] + totals["clean"])
+    per_toxic, per_clean = math.log(_TERM_PRECISION / chance), math.log((1 - _TERM_PRECISION) / (1 - chance))
+    independent = F.least(F.col("settings") / (F.col("toxic") + F.col("clean")), F.lit(1))
+    evidence = independent * (F.col("toxic") * per_toxic + F.col("clean") * per_clean)
+    odds = words.dropna().select("word", (evidence - math.log1p(totals["words"] / _EXPECTED_TERMS)).alias("odds"))
+    best = odds.where("odds > 0").orderBy(F.desc("odds"), "word").limit(max_terms)
+    return {word: min(value - BELIEFS["listed"], BELIEFS["listed"]) for word, value in best.collect()}
 
 
 def _observed_mentions(sample: DataFrame, lexicon: FuzzyLexicon, max_mentions: int) -> pa.Table:
