@@ -1,6 +1,7 @@
 """Comparing Spark results with expected rows, in any order."""
 
 import math
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
@@ -48,9 +50,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
-    ]
+    """Names and types. A timestamp with a zone differs from one without, whichever zone it is shown in."""
+    return [(field.name, re.sub("tz=[^]]*", "tz", str(field.type))) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -1,6 +1,8 @@
 """Small data folders for the tests, with the column types of the real input tables."""
 
+import json
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,6 +51,12 @@ SCHEMAS = {
 }
 
 
+def log(topic: str, values: Iterable[dict | str], arrival: datetime = datetime(2024, 8, 14, 23, 30)) -> list[tuple]:
+    """Rows of `topic_messages` in one partition, with offsets from 0. A dictionary is sent as JSON."""
+    texts = [value if isinstance(value, str) else json.dumps(value) for value in values]
+    return [(topic, 0, offset, arrival, None, text) for offset, text in enumerate(texts)]
+
+
 def add_rows(data_dir: Path | str, table: str, rows: Iterable[tuple]) -> None:
     """Add one more file to a table, as a delivery would."""
     folder = Path(data_dir) / f"{table}.parquet"

@@ -41,7 +41,7 @@ def test_plain_times_and_dates_have_one_form_only(check):
     )
 
 
-def test_epoch_numbers_beyond_the_calendar_are_null(check):
+def test_epoch_numbers_that_no_timestamp_can_hold_are_null(check):
     check(times.from_epoch_millis, {-1: datetime(1969, 12, 31, 23, 59, 59, 999000), 2**63 - 1: None}, "bigint")
     check(
         times.from_epoch_micros, {1704153599999999: datetime(2024, 1, 1, 23, 59, 59, 999999), -(2**63): None}, "bigint"

@@ -2,9 +2,13 @@
 
 Left to itself `from_json` accepts single quotes and NaN, ignores whatever follows the first value, and
 cannot tell broken text from a document with missing fields. So the text is parsed as the first element
-of a two-element array, which only comes out whole if the text is exactly one well-formed value.
+of a two-element array, which only comes out whole if the text is exactly one well-formed value. The array
+lies in a map of two entries whose last key is secret. So a text that closes the array itself either adds an
+entry, or ends the document without that key.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +19,17 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "refused",
 }
+_SEAL = secrets.token_hex(16)
 
 
 def _parse_enclosed(text: Column, value_type: str) -> Column:
-    enclosed = F.concat(F.lit('{"enclosed":['), text, F.lit(',null],"closed":true}'))
-    return F.from_json(enclosed, f"enclosed array<{value_type}>, closed boolean, refused string", _STRICT)
+    enclosed = F.concat(F.lit('{"sealed":{"text":['), text, F.lit(f',null],"{_SEAL}":null}}}}'))
+    return F.from_json(enclosed, f"sealed map<string, array<{value_type}>>, refused string", _STRICT)
 
 
 def _is_whole(parsed: Column) -> Column:
-    return flag(parsed["refused"].isNull() & parsed["closed"] & (F.size(parsed["enclosed"]) == 2))
+    is_sealed = F.map_keys(parsed["sealed"]) == F.lit(["text", _SEAL])
+    return flag(parsed["refused"].isNull() & is_sealed & (F.size(parsed["sealed"]["text"]) == 2))
 
 
 def _verdict(*values: Column | bool | None) -> Column:
@@ -42,7 +48,7 @@ def parse_json(rows: DataFrame, column: str, object_type: str = "struct<>") -> D
     text = F.col(column)
 
     def judged(parsed: Column) -> Column:
-        fits, value = _is_whole(parsed), F.get(parsed["enclosed"], 0)
+        fits, value = _is_whole(parsed), F.get(parsed["sealed"]["text"], 0)
         # Any JSON value can be read as a string, so a second try tells bad syntax from unexpected types.
         is_json = _is_whole(_parse_enclosed(text, "string"))
         return (

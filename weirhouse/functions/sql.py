@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL for the `sql` modules, which restate each job's result as one plain query.
 
-Those queries ignore scale on purpose. They document what a job returns, and the tests hold it to that.
+Those queries ignore scale on purpose. They document what a job returns, and the tests hold it to that. Like
+the jobs, they need the time zone to be UTC.
 """
 
 UUID = "'[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}'"
@@ -25,12 +26,11 @@ def iso_time(text: str) -> str:
     offset = f"rpad(replace(regexp_extract({text}[20:], '[+-].*'), ':', ''), 5, '0')"
     minutes = f"(TRY_CAST({offset} AS INT) // 100 * 60 + TRY_CAST({offset} AS INT) % 100)"
     pattern = f"{_DAY}[T ]{_CLOCK}([.][0-9]+)?(Z|[+-]((0[0-9]|1[0-7])(:?[0-5][0-9])?|18(:?00)?))?"
-    return _if_matching(text, pattern, f"TRY_CAST({text}[:19] AS TIMESTAMP) - to_minutes({minutes})")
+    return _if_matching(text, pattern, f"(TRY_CAST({text}[:19] AS TIMESTAMP) - to_minutes({minutes}))::TIMESTAMPTZ")
 
 
 def from_micros(micros: str) -> str:
-    in_calendar = f"{micros} BETWEEN -62135596800000000 AND 253402300799999999"
-    return f"(CASE WHEN {in_calendar} THEN make_timestamp(({micros})::BIGINT) END)"
+    return f"(CASE WHEN abs(({micros})::HUGEINT) <= 9223340414454000000 THEN make_timestamptz(({micros})::BIGINT) END)"
 
 
 def from_millis(millis: str) -> str:

@@ -14,9 +14,8 @@ DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK_PATTERN = r"\d\d:\d\d:\d\d"
 _ISO_PATTERN = rf"{DATE_PATTERN}[T ]{_CLOCK_PATTERN}(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 
-# Epoch seconds at the start of the years 1 and 10000, between which a time can be written down.
-_FIRST_SECOND = -62_135_596_800
-_END_SECOND = 253_402_300_800
+# A timestamp counts microseconds in 64 bits. A year is left free at each end for truncating and shifting.
+_MAX_SECONDS = 2**63 // 1_000_000 - 366 * 86_400
 
 
 def wall_time(moment: datetime | None) -> Column:
@@ -58,18 +57,18 @@ def parse_years_as_months(text: Column) -> Column:
     return F.when(matches(text, r"\d{1,3} years?"), F.substring_index(text, " ", 1).try_cast("int") * 12)
 
 
-def _within_calendar(ticks: Column, per_second: int) -> Column:
-    return F.when(ticks.between(_FIRST_SECOND * per_second, _END_SECOND * per_second - 1), ticks)
+def _representable(ticks: Column, per_second: int) -> Column:
+    return F.when(ticks.between(-_MAX_SECONDS * per_second, _MAX_SECONDS * per_second), ticks)
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The instant, or null if it lies outside the years 1 to 9999."""
-    return F.timestamp_millis(_within_calendar(millis, 1_000))
+    """The instant, however unlikely. Null only beyond the 292,000 years that a timestamp can hold."""
+    return F.timestamp_millis(_representable(millis, 1_000))
 
 
 def from_epoch_micros(micros: Column) -> Column:
-    """The instant, or null if it lies outside the years 1 to 9999."""
-    return F.timestamp_micros(_within_calendar(micros, 1_000_000))
+    """The instant, however unlikely. Null only beyond the 292,000 years that a timestamp can hold."""
+    return F.timestamp_micros(_representable(micros, 1_000_000))
 
 
 def epoch_millis(time: Column) -> Column:

@@ -66,7 +66,7 @@ FROM quake_feed GROUP BY network
 """
 
 QUAKE_DAILY_LOAD = f"""{_FEED}
-SELECT id, ts, load_date, {_MEASURES}, place_hash, TIMESTAMP '2024-08-15 12:15:00' AS updated_at FROM daily
+SELECT id, ts, load_date, {_MEASURES}, place_hash, TIMESTAMPTZ '2024-08-15 12:15:00' AS updated_at FROM daily
 """
 
 QUAKE_STRONG_COUNTS = f"""{_FEED}
