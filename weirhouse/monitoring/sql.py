@@ -20,7 +20,8 @@ WITH arrivals AS (
     {" ".join(f"UNION ALL SELECT '{kind.table}', {plain_date(FILE_DATE)} FROM {kind.table}" for kind in FILE_KINDS)}
 ),
 days AS (
-    SELECT dataset, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM arrivals GROUP BY 1
+    SELECT dataset, unnest(generate_series(min(day), greatest(max(day), '2024-08-14'), INTERVAL 1 DAY))::DATE AS day
+    FROM arrivals GROUP BY 1
 ),
 counts AS (SELECT dataset, day, count(a.day) AS row_count FROM days LEFT JOIN arrivals a USING (dataset, day)
     GROUP BY ALL)
@@ -29,14 +30,12 @@ SELECT *, -quantile_disc(-row_count, 0.5) OVER week_before AS usual_rows,
 FROM counts WINDOW week_before AS (PARTITION BY dataset ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 """
 
-MESSAGE_FIELD_INVENTORY = f"""
-WITH members AS (
-    SELECT kafka_topic, kafka_ts, unnest(json_keys(doc)) AS name, unnest(json_keys(doc, '$.*')) AS inner_names
-    FROM {_MESSAGES}
-)
-SELECT kafka_topic, concat_ws('.', name, inner_name) AS field, count(*) AS messages,
+MESSAGE_FIELD_INVENTORY = rf"""
+SELECT kafka_topic, regexp_replace(fullkey[3:], '(\[)[0-9]+|"', '\1', 'g') AS field,
+    count(DISTINCT (kafka_partition, kafka_offset)) AS messages,
     min(kafka_ts)::DATE AS first_seen, max(kafka_ts)::DATE AS last_seen
-FROM (SELECT *, unnest(if(len(inner_names) > 0, inner_names, [NULL])) AS inner_name FROM members) GROUP BY ALL
+FROM {_MESSAGES}, json_tree(doc) WHERE json_type(doc) = 'OBJECT' AND fullkey <> '$' AND fullkey NOT LIKE '%]'
+GROUP BY ALL
 """
 
 JSON_OBJECT_TOTALS = f"""

@@ -1,7 +1,7 @@
 """Reports on whole tables."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weirhouse.cards.feed import FILE_KINDS, date_in_file_name
 from weirhouse.functions.json import parse_json
 from weirhouse.functions.numbers import values_total, zero_if_null
-from weirhouse.functions.times import parse_date, wall_time
+from weirhouse.functions.times import calendar_day, parse_date, wall_time
 from weirhouse.operators.calendar import fill_days
 from weirhouse.operators.joins import union_all
 from weirhouse.run_times import DEFAULT_NOW
@@ -49,13 +49,14 @@ def table_freshness(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_
     return freshness(load_times, now - timedelta(minutes=minutes))
 
 
-def volume_changes(arrivals: DataFrame, days: int, factor: float) -> DataFrame:
+def volume_changes(arrivals: DataFrame, last: date, days: int, factor: float) -> DataFrame:
     """From (`dataset`, `day`) rows, each day's count beside the median of the days before it.
 
-    A day `is_unusual` if the two differ by more than the factor. Days without any rows are included.
+    A day `is_unusual` if the two differ by more than the factor. Days without any rows are included up to
+    `last`, so a feed that has stopped stands out.
     """
     busy_days = arrivals.where("day IS NOT NULL").groupBy("dataset", "day").agg(F.count("*").alias("row_count"))
-    every_day = fill_days(busy_days, ["dataset"], "day", zeroed=["row_count"])
+    every_day = fill_days(busy_days, ["dataset"], "day", zeroed=["row_count"], last=calendar_day(last))
     days_before = Window.partitionBy("dataset").orderBy("day").rowsBetween(-days, -1)
     earlier = F.sort_array(F.collect_list("row_count").over(days_before))
     compared = every_day.withColumn("usual_rows", F.get(earlier, F.shiftright(F.size(earlier), 1)))
@@ -63,15 +64,21 @@ def volume_changes(arrivals: DataFrame, days: int, factor: float) -> DataFrame:
     return compared.withColumn("is_unusual", F.greatest(*counts) > F.least(*counts) * factor)
 
 
-def daily_volume_changes(spark: SparkSession, data_dir: str, days: int = 7, factor: float = 2) -> DataFrame:
-    """Flag the days on which a topic, a card file or the installs brought far more or fewer rows than usual."""
+def daily_volume_changes(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, days: int = 7, factor: float = 2
+) -> DataFrame:
+    """Flag the days on which a topic, a card file or the installs brought far more or fewer rows than usual.
+
+    Each is followed through the last whole day before `now`, whether or not it still delivers.
+    """
     installs = read_table(spark, data_dir, "app_installs", "committed_at timestamp_ntz")
     feeds = [
         ArchivedLog.in_folder(spark, data_dir).read().select("kafka_topic", F.to_date("kafka_ts")),
         installs.select(F.lit("app_installs"), F.to_date("committed_at")),
         *[kind.read(spark, data_dir).select(F.lit(kind.table), parse_date(date_in_file_name())) for kind in FILE_KINDS],
     ]
-    return volume_changes(union_all(feed.toDF("dataset", "day") for feed in feeds), days, factor)
+    arrivals = union_all(feed.toDF("dataset", "day") for feed in feeds)
+    return volume_changes(arrivals, now.date() - timedelta(days=1), days, factor)
 
 
 def json_object_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Reports on the message log, across all its topics."""
 
+import json
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from weirhouse.run_times import DEFAULT_NOW
 from weirhouse.streaming.logs import ArchivedLog
 
 _PARTITION = ["kafka_topic", "kafka_partition"]
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Captures keys and brackets. Other strings are matched only to be passed over.
+_JSON_STRUCTURE = rf"({_JSON_STRING}(?=\s*:)|[{{}}\[\]])|{_JSON_STRING}"
 
 
 def offset_coverage(messages: DataFrame) -> DataFrame:
@@ -98,20 +103,39 @@ def message_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _field_paths(structure: list[str]) -> list[str]:
+    """The distinct paths in a JSON value that is given as its keys and brackets."""
+    paths, enclosing, path = set(), [], ""
+    for token in structure:
+        if token in "{[":
+            enclosing.append(path)
+            path += "[]" if token == "[" else ""
+        elif token in "]}":
+            path = enclosing.pop()
+        else:
+            path = f"{enclosing[-1]}.{json.loads(token).encode(errors='replace').decode()}"
+            paths.add(path[1:])
+    return sorted(paths)
+
+
 def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON field that a topic's messages carry, two levels deep, with how often and when it was seen.
+    """Every JSON field that a topic's messages carry, at any depth, with how many had it and when.
 
-    The loads declare their schemas and ignore all else, so this is where a new or dropped field shows.
+    The loads declare their schemas and ignore all else, so this is where a new or dropped field shows. A field
+    counts whatever its value, and those inside an array read like `items[].price`. Messages are first counted by
+    their structure, so paths are worked out once for each distinct one.
     """
-    messages = parse_json(
-        ArchivedLog.in_folder(spark, data_dir).read_for_parsing(), "msg_value", "map<string, variant>"
-    )
-    members = messages.select(
-        "kafka_topic", F.to_date("kafka_ts").alias("day"), F.explode("doc").alias("name", "value")
-    )
-    inner_names = F.map_keys(F.try_variant_get("value", "$", "map<string, variant>"))
+
+    @F.arrow_udf("array<string>")
+    def paths(structures: pa.Array) -> pa.Array:
+        return pa.array(map(_field_paths, structures.to_pylist()), pa.list_(pa.string()))
+
+    messages = parse_json(ArchivedLog.in_folder(spark, data_dir).read_for_parsing(), "msg_value").where("is_object")
+    structure = F.array_remove(F.regexp_extract_all("msg_value", F.lit(_JSON_STRUCTURE), 1), "")
     return (
-        members.withColumn("inner_name", F.explode_outer(inner_names))
-        .groupBy("kafka_topic", F.concat_ws(".", "name", "inner_name").alias("field"))
-        .agg(F.count("*").alias("messages"), F.min("day").alias("first_seen"), F.max("day").alias("last_seen"))
+        messages.groupBy("kafka_topic", F.to_date("kafka_ts").alias("day"), structure.alias("structure"))
+        .count()
+        .withColumn("field", F.explode(paths("structure")))
+        .groupBy("kafka_topic", "field")
+        .agg(F.sum("count").alias("messages"), F.min("day").alias("first_seen"), F.max("day").alias("last_seen"))
     )

@@ -6,8 +6,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import calendar_day
-
 
 def days_between(first: date, last: date) -> list[date]:
     """Every day of an inclusive range."""
@@ -20,14 +18,14 @@ def each_day(first: Column, last: Column) -> Column:
 
 
 def fill_days(
-    rows: DataFrame, keys: Sequence[str], day: str, zeroed: Sequence[str], last: date | None = None
+    rows: DataFrame, keys: Sequence[str], day: str, zeroed: Sequence[str], last: Column | None = None
 ) -> DataFrame:
     """Close the gaps in each key's daily series, and extend it to `last` if that is given.
 
     An added day repeats the row before it, except that the `zeroed` columns are 0.
     """
     next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
-    spans = rows.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), calendar_day(last), day))
+    spans = rows.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), F.greatest(F.lit(last), day)))
     days = spans.withColumn("_day", each_day(F.col(day), F.col("_until")))
     zeros = {name: F.when(F.col("_day") == F.col(day), F.col(name)).otherwise(0) for name in zeroed}
     return days.withColumns({**zeros, day: F.col("_day")}).select(*rows.columns)

@@ -49,10 +49,13 @@ def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.to_date(from_epoch_millis(F.col("ts_ms"))).alias("day")
     status = F.when(F.col("after").isNotNull(), null_as_empty(F.col("after.status"))).alias("status")
     dated = identified(read_envelopes(spark, data_dir)).where((F.col("ts_ms") > 0) & day.isNotNull())
-    moves, span = freeze_and_measure(_daily_net_moves(without_replays(dated, "id", day, status)), last=F.max("day"))
+    moves = _daily_net_moves(without_replays(dated, "id", day, status))
+    # As text, because Python's dates end with the year 9999.
+    moves, span = freeze_and_measure(moves, last=F.max("day").cast("string"))
     level = F.sum("gain").over(Window.partitionBy("status").orderBy("day"))
     levels = moves.where("status IS NOT NULL").select("day", "status", level).toDF("as_of_date", "status", "row_count")
-    return fill_days(levels, ["status"], "as_of_date", zeroed=[], last=span["last"]).where("row_count > 0")
+    last = F.lit(span["last"]).cast("date")
+    return fill_days(levels, ["status"], "as_of_date", zeroed=[], last=last).where("row_count > 0")
 
 
 def _spelled_out(image: str) -> Column:
