@@ -18,9 +18,6 @@ from weirhouse.plans.lineage import freeze_and_measure
 from weirhouse.run_times import DEFAULT_TRAINING_END
 from weirhouse.storage.folders import new_folder
 
-# A longer wait between order and delivery is taken for a wrong date and must not sway the fit.
-_LONGEST_WAIT_DAYS = 90
-
 
 def labelled_examples(feed: CardFeed) -> DataFrame:
     """One row per ordered card that was used: the features of its first order, that `day`, and the `label`."""
@@ -34,12 +31,13 @@ def labelled_examples(feed: CardFeed) -> DataFrame:
     )
     first_orders = earliest_rows(orders.where("day IS NOT NULL"), ["card_num_md5"], ["day"])
     wait = F.datediff("day", parse_wall_time(F.col("card_order_dt")))
-    wait_is_known = flag(wait.between(0, _LONGEST_WAIT_DAYS))
+    wait_is_known = flag(wait >= 0)
     return first_orders.join(outcomes, "card_num_md5").select(
         "card_num_md5",
         "day",
         "page",
-        F.when(wait_is_known, wait).otherwise(0).alias("wait_days"),
+        # The logarithm keeps a wrong date, years in the past, from swaying the fit.
+        F.when(wait_is_known, F.log1p(wait)).otherwise(0).alias("log_wait"),
         wait_is_known.alias("wait_is_known"),
         "label",
     )
@@ -47,7 +45,7 @@ def labelled_examples(feed: CardFeed) -> DataFrame:
 
 def _with_features(orders: DataFrame) -> DataFrame:
     """Pages are hashed into a fixed number of features, so the model's size does not depend on the data."""
-    hasher = FeatureHasher(inputCols=["page", "wait_days", "wait_is_known"], outputCol="features", numFeatures=2**12)
+    hasher = FeatureHasher(inputCols=["page", "log_wait", "wait_is_known"], outputCol="features", numFeatures=2**12)
     return hasher.transform(orders)
 
 

@@ -19,7 +19,7 @@ from weirhouse.operators.clustering import assign_clusters
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.ordered import number_rows
 from weirhouse.operators.ranking import top_rows
-from weirhouse.plans.lineage import freeze, freeze_layout
+from weirhouse.plans.lineage import freeze
 from weirhouse.run_times import DEFAULT_TRAINING_END
 
 _AXES = [f"axis_{index}" for index in range(16)]
@@ -53,11 +53,8 @@ def taste_groups(heard: DataFrame, groups: int) -> DataFrame:
     users = _pull_together(heard, heard.selectExpr("track", *corners))
     for _ in range(_SMOOTHING_STEPS - 1):
         users = _pull_together(heard, skew_join(heard, users, ["user_id"]))
-    position = F.array(*[F.col(axis) / _UNIT for axis in _AXES]).alias("position")
-    # K-means draws its first centres by partition and row, so reruns need the very same layout.
-    partitions = int(heard.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = users.select("user_id", "tracks_heard", position).repartition(partitions, "user_id")
-    return assign_clusters(freeze_layout(laid_out.sortWithinPartitions("user_id")), "position", groups, "taste")
+    placed = freeze(users.select("user_id", "tracks_heard", F.array(*_AXES).alias("position")))
+    return assign_clusters(placed, "user_id", "position", groups, "taste")
 
 
 def _charts(heard: DataFrame, users: DataFrame, groups: int) -> DataFrame:

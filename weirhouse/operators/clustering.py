@@ -1,19 +1,56 @@
-"""Grouping similar rows with k-means."""
+"""Grouping similar rows with k-means, in a way that no layout of the rows can change.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+The first centres come from a sample that is chosen by hash. Features are whole numbers, so their sums do not
+depend on the order in which tasks add them.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def assign_clusters(rows: DataFrame, features: str, k: int, cluster: str, seed: int = 1) -> DataFrame:
-    """Replace `features`, an array of doubles, with the column `cluster`, from 0 to k - 1.
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+
+def _sample_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """K-means++ and Lloyd's steps on a sample. It gets fewer than k centres if it has fewer distinct points."""
+    centres = random.choice(points, 1)
+    while len(centres) < k and (gaps := _squared_distances(points, centres).min(axis=1)).any():
+        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+    for _ in range(30):
+        nearest = _squared_distances(points, centres).argmin(axis=1)
+        for number in np.unique(nearest):
+            centres[number] = points[nearest == number].mean(axis=0)
+    return centres
+
+
+def _nearest(features: str, centres: np.ndarray) -> Column:
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
+    squared = f"aggregate(zip_with(c, `{features}`, (x, y) -> (x - y) * (x - y)), 0D, (total, term) -> total + term)"
+    return F.expr(f"array_min(transform(array({listed}), (c, number) -> struct({squared}, number AS number))).number")
+
+
+def assign_clusters(
+    rows: DataFrame, key: str, features: str, k: int, cluster: str, sample_rows: int = 1_000, max_passes: int = 10
+) -> DataFrame:
+    """Replace `features`, an array of whole numbers, with the column `cluster`, from 0 to k - 1.
 
-    The rows are read more than once. Reruns agree as long as the rows come in the same order.
+    The best of three starts on `sample_rows` rows is refined over all rows, until no centre moves by a hundredth
+    of the spread or `max_passes` are done. `key` must be unique. The rows are read once per pass.
     """
-    if rows.isEmpty():
+    sample = rows.orderBy(F.xxhash64(key), key).limit(sample_rows).select(features).collect()
+    if not sample:
         return rows.withColumn(cluster, F.lit(0)).drop(features)
-    vectors = rows.withColumn(features, array_to_vector(F.col(features)))
-    # The block solver, Spark's default, fails if there are fewer than k distinct rows.
-    model = KMeans(featuresCol=features, predictionCol=cluster, k=k, seed=seed, tol=1e-2, solver="row").fit(vectors)
-    return model.transform(vectors).drop(features)
+    points, random = np.array([point for (point,) in sample], float), np.random.default_rng(0)
+    starts = [_sample_centres(points, k, random) for _ in range(3)]
+    centres = min(starts, key=lambda start: _squared_distances(points, start).min(axis=1).sum())
+    means = F.array(*[F.sum(F.col(features)[axis]) / F.count("*") for axis in range(points.shape[1])])
+    for _ in range(max_passes):
+        previous = centres.copy()
+        assigned = rows.select(features, _nearest(features, centres).alias(cluster))
+        for number, mean in assigned.groupBy(cluster).agg(means).collect():
+            centres[number] = mean
+        if ((centres - previous) ** 2).sum(axis=1).max() <= 1e-4 * points.var(axis=0).sum():
+            break
+    return rows.withColumn(cluster, _nearest(features, centres)).drop(features)

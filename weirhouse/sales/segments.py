@@ -1,8 +1,10 @@
 """Customer segments by recency, frequency and monetary value."""
 
+import math
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.numbers import zero_if_null
@@ -27,16 +29,20 @@ def segment_clients(orders: DataFrame, today: date, segments: int = 5) -> DataFr
             F.datediff(F.lit(today), F.max("created_at")).alias("idle_days"),
         )
     )
-    features = [F.log("order_count"), F.log1p("earned"), F.col("idle_days").cast("double")]
+    # In thousandths, the features and their moments are exact however the rows are partitioned.
+    features = [F.floor(1000 * value) for value in (F.log("order_count"), F.log1p("earned"), F.col("idle_days") * 1.0)]
+    wide = [feature.cast("decimal(18,0)") for feature in features]
     profiles, moments = freeze_and_measure(
-        profiles, means=F.array(*map(F.avg, features)), deviations=F.array(*map(F.stddev_pop, features))
+        profiles, size=F.count("*"), sums=F.array(*map(F.sum, wide)), squares=F.array(*[F.sum(x * x) for x in wide])
     )
-    scaled = [
-        (feature - mean) / deviation if deviation else F.lit(0.0)
-        for feature, mean, deviation in zip(features, moments["means"], moments["deviations"])
-    ]
+
+    def standardized(feature: Column, total: Decimal | None, squares: Decimal | None) -> Column:
+        spread = math.sqrt(int(squares or 0) * moments["size"] - int(total or 0) ** 2)
+        return F.floor(feature * (1000 * moments["size"] / spread if spread else 0.0))
+
+    scaled = map(standardized, features, moments["sums"], moments["squares"])
     described = profiles.withColumn("features", F.array(*scaled))
-    return assign_clusters(described, "features", segments, "segment")
+    return assign_clusters(described, "client", "features", segments, "segment")
 
 
 def client_segments(spark: SparkSession, data_dir: str, today: date = DEFAULT_NOW.date()) -> DataFrame:

@@ -1,10 +1,10 @@
 """Folders on whatever file system the cluster shares."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from weirhouse.session import is_single_process
@@ -33,14 +33,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-process session may fall back on a local one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root and not is_single_process(spark):
+    """The folder named by `spark.checkpoint.dir`.
+
+    A session that runs in one process has nobody to share with. If it names no folder, its own scratch space is
+    used, which Spark clears when the session ends.
+    """
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return root.rstrip("/")
+    if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="weirhouse-"))
-    return (root or context.getCheckpointDir()).rstrip("/")
+    return SparkFiles.getRootDirectory()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
