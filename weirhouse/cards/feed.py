@@ -68,11 +68,14 @@ class CardFeed(NamedTuple):
 
 @dataclass(frozen=True)
 class DropFolder:
-    """The folder that the daily semicolon-separated files land in. A large one may be a folder of parts."""
+    """The folder that the daily semicolon-separated files land in, each a file or a folder of parts.
+
+    No field of the feed has a line break, so a large file is read by many tasks. If one can, say so in `csv`.
+    """
 
     spark: SparkSession
     path: str
-    csv: CsvFormat = CsvFormat(separator=";", line_end=None)
+    csv: CsvFormat = CsvFormat(separator=";", line_end=None, line_breaks=False)
 
     def _files(self, kind: FileKind) -> dict[date, str]:
         files = {}

@@ -79,7 +79,7 @@ class StagingLoad:
         return staged.withColumn("version", F.row_number().over(by_key))
 
     def _load_table(self, spec: TableSpec, files: SnapshotFiles) -> None:
-        snapshot = files.csv.read(self.raw.spark, files.path(spec), spec.schema)
+        snapshot = files.dialect(spec).read(self.raw.spark, files.path(spec), spec.schema)
         stamped = snapshot.withColumn("uploaded_at", wall_time(files.uploaded_at))
         stamped, counts = observed(stamped, refused=F.count(_refusal(spec)))
         self.raw.replace(spec.name, stamped)

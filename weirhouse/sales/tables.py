@@ -4,8 +4,8 @@
 snapshots of one table, each stamped with `uploaded_at`.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,12 +79,16 @@ SALES_TABLES = tuple(spec for generation in PARENTS_FIRST for spec in generation
 
 @dataclass(frozen=True)
 class SnapshotFiles:
-    """One export of the five tables. `name` locates a table's file, or folder of files, within `folder`."""
+    """One export of the five tables. `name` locates a table's file, or folder of files, within `folder`.
+
+    Only the tables in `free_text` may have line breaks inside fields. Files of the others are read by many tasks.
+    """
 
     folder: str
     uploaded_at: datetime
     name: str = "{table}.csv"
     csv: CsvFormat = CsvFormat(line_end=None)
+    free_text: Collection[TableSpec] = (CATEGORIES, CLIENTS, PRODUCTS)
 
     @property
     def load_id(self) -> int:
@@ -93,6 +97,9 @@ class SnapshotFiles:
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{self.name.format(table=spec.name)}"
 
+    def dialect(self, spec: TableSpec) -> CsvFormat:
+        return replace(self.csv, line_breaks=spec in self.free_text)
+
 
 def snapshot_schema(spec: TableSpec) -> str:
     return f"{spec.schema}, uploaded_at timestamp_ntz"

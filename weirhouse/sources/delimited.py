@@ -24,13 +24,15 @@ Paths = str | Sequence[str]
 class CsvFormat:
     """A CSV dialect in which quotes are doubled inside quoted fields. Empty text reads as null.
 
-    A quoted field may span lines, so one task reads each file: deliver large exports as many files.
-    With `line_end=None` the reader takes the line ending from each file's first line.
+    With `line_breaks`, a quoted field may span lines, and so one task has to read each file. Without, a large
+    file is shared among many tasks, and a record that does span lines is unreadable. With `line_end=None` the
+    reader takes the line ending from the files.
     """
 
     separator: str = ","
     header: bool = True
     line_end: str | None = "\n"
+    line_breaks: bool = True
 
     @property
     def options(self) -> dict[str, str]:
@@ -40,7 +42,9 @@ class CsvFormat:
             "header": str(self.header).lower(),
             "escape": '"',
             "charToEscapeQuoteEscaping": '"',
-            "multiLine": "true",
+            "multiLine": str(self.line_breaks).lower(),
+            # A reader that skips the columns it does not need cannot notice a record with too few fields.
+            "columnPruning": "false",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "mode": "FAILFAST",
