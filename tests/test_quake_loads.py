@@ -71,7 +71,7 @@ def test_a_document_lands_unchanged_and_replaces_only_its_own_predecessor(zone,
     land(("us", 1, document("old")), ('"eu"}', 1, document("other")))
     land(("us", 1, document("new")), ('"eu"}', 1, "cut off {"))
     assert_rows(zone.features([day(1)], []).select("network", "id"), [("us", "new"), ('"eu"}', "other")])
-    assert any(document("other") in file.read_text() for file in tmp_path.glob("documents/*/part-*"))
+    assert any(document("other") in file.read_text() for file in tmp_path.glob("documents/*/*/part-*"))
 
 
 def test_rerunning_a_day_replaces_its_rows_and_counts_only(spark, zone, land, tmp_path):

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from weirhouse.cards.feed import CardFeed, DropFolder, date_in_file_name, first_spending, is_issued, typed_load_date
 from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.text import empty_as_null
-from weirhouse.functions.times import calendar_day, month_key, parse_date
-from weirhouse.operators.calendar import days_between
+from weirhouse.functions.times import month_key, parse_date
 from weirhouse.operators.joins import skew_join
 from weirhouse.run_times import DEFAULT_FIRST_LOAD, DEFAULT_NOW
 from weirhouse.sources.delimited import CsvFormat
@@ -72,8 +71,9 @@ class CardMart:
 
     def backfill(self, feed: CardFeed, first: date, last: date) -> None:
         """Rebuild an inclusive range of days from all their rows, whichever file those came in."""
-        in_range = feed.where(typed_load_date().between(calendar_day(first), calendar_day(last)))
-        self.table.replace_partitions(build_mart(in_range), days_between(first, last))
+        # Valid dates sort like their text, and only a comparison of the text reaches the scan.
+        in_range = feed.where(F.col("load_date").between(str(first), str(last)) & typed_load_date().isNotNull())
+        self.table.replace_partitions(build_mart(in_range), self.table.days_stored(first, last))
 
 
 class PublishedMart:
@@ -95,9 +95,9 @@ class PublishedMart:
 
 
 def _mart_days(feed: CardFeed) -> list[date]:
-    """Every day from the first to the last with a card order; no other day can have mart rows."""
-    first, last = feed.orders.agg(F.min(typed_load_date()), F.max(typed_load_date())).first()
-    return days_between(first, last) if first else []
+    """The days with a card order; no other day can have mart rows."""
+    days = feed.orders.select("load_date").distinct().select(typed_load_date()).dropna()
+    return sorted(day for (day,) in days.collect())
 
 
 def card_mart_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

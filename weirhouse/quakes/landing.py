@@ -1,5 +1,6 @@
 """Fetching the feed day by day into a landing zone."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
@@ -9,16 +10,16 @@ from pyspark.sql import functions as F
 from weirhouse.functions.json import parse_json
 from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.times import DATE_PATTERN, calendar_day, parse_date, wall_time
-from weirhouse.operators.calendar import days_between, each_day
+from weirhouse.operators.calendar import each_day
 from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.joins import skew_join
 from weirhouse.plans.concurrency import all_at_once
-from weirhouse.plans.lineage import freeze
+from weirhouse.plans.lineage import freeze, freeze_and_measure
 from weirhouse.quakes.feed import DOCUMENT_KEY, document_type, flatten, good_answers, read_answers
 from weirhouse.run_times import DEFAULT_NOW
 from weirhouse.sources.http import fetch_urls
 from weirhouse.storage.cursors import LoadCursors
-from weirhouse.storage.folders import new_folder
+from weirhouse.storage.folders import matching, new_folder
 from weirhouse.storage.lake import LakeTable
 
 # Turns requests (`network`, `feed_date`) into answers, which add `fetch_id`, `http_status` and `body`.
@@ -57,34 +58,46 @@ def live_answers(url_template: str, connections: int = 16) -> AnswerSource:
 class LandingZone:
     """The feed's documents, byte for byte, one per network and day.
 
-    Each day is a folder of JSON files with one `{"network": ..., "document": ...}` record per network. A
-    file per document would mean millions of tiny files once there are many networks.
+    A file per document would mean millions of tiny files once there are many networks. So each day has up to
+    `shards` folders, among which the networks are dealt by hash, and these hold JSON files with one
+    `{"network": ..., "document": ...}` record per network. A zone must keep its number of shards.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shards: int = 8):
         self.spark = spark
         self.path = path
+        self.shards = shards
+        self._records = self._table("value string", "text")
 
     def _table(self, columns: str, file_format: str) -> LakeTable:
-        schema = f"{columns}, feed_date date"
-        return LakeTable(
-            self.spark, self.path, schema, ["feed_date"], file_format=file_format, options=_RECORD_SEPARATOR
-        )
+        schema, levels = f"{columns}, feed_date date, shard int", ["feed_date", "shard"]
+        return LakeTable(self.spark, self.path, schema, levels, file_format=file_format, options=_RECORD_SEPARATOR)
+
+    def days(self, first: date = date.min, last: date = date.max) -> list[date]:
+        return self._records.days_stored(first, last)
 
-    def days(self) -> list[date]:
-        return sorted(map(date.fromisoformat, self._table("value string", "text").partitions()))
+    def editions(self) -> dict[date, str]:
+        """For each landed day, a mark that changes whenever a document is landed for it. No file is opened."""
+        names: dict[date, list[str]] = {}
+        for path in matching(self.spark, f"{self.path}/feed_date=*/shard=*/part-*"):
+            day, _, name = path.rpartition("feed_date=")[2].partition("/")
+            names.setdefault(date.fromisoformat(day), []).append(name)
+        return {day: hashlib.sha256(" ".join(sorted(files)).encode()).hexdigest() for day, files in names.items()}
 
     def land(self, answers: DataFrame, first: date, last: date) -> None:
-        """Store the last good answer per network and day of the range, replacing what was landed for it."""
-        records = self._table("value string", "text")
+        """Store the last good answer per network and day of the range. Only the shards that get one are rewritten."""
         envelope = F.rtrim(F.to_json(F.struct("network")), F.lit("}"))
         record = F.concat(envelope, F.lit(',"document":'), "body", F.lit("}\n"))
+        shard = F.pmod(F.hash("network"), F.lit(self.shards)).alias("shard")
         in_range = answers.where(F.col("feed_date").between(calendar_day(first), calendar_day(last)))
-        fetched = good_answers(in_range).select(*DOCUMENT_KEY, "fetch_id", record.alias("value"))
-        # A day's folder is replaced whole, so its old records take part, ranking below any new answer.
-        landed = records.read_partitions(days_between(first, last))
-        landed = landed.withColumn("network", F.get_json_object("value", "$.network"))
-        records.replace_partitions(latest_rows(fetched.unionByName(landed, True), DOCUMENT_KEY, ["fetch_id"]))
+        records = good_answers(in_range).select(*DOCUMENT_KEY, "fetch_id", shard, record.alias("value"))
+        if days := self.days(first, last):
+            # A shard's folder is replaced whole, so its old records take part, ranking below any new answer.
+            folder = F.concat_ws("/", "feed_date", "shard")
+            records, touched = freeze_and_measure(records, folders=F.collect_set(folder))
+            landed = self._records.read_partitions(days).where(folder.isin(touched["folders"]))
+            records = records.unionByName(landed.withColumn("network", F.get_json_object("value", "$.network")), True)
+        self._records.replace_partitions(latest_rows(records, DOCUMENT_KEY, ["fetch_id"]))
 
     def documents(self, days: Iterable[date], fields: Sequence[str] = ()) -> DataFrame:
         """The `network`, `feed_date` and `features` of the documents landed for the given days."""
@@ -120,7 +133,7 @@ class FeedBackfill:
         self.zone.land(source(requests), earliest, last)
 
         sizes = zero_if_null(F.array_size("features")).alias("features")
-        landed = self.zone.documents(days_between(earliest, last)).select(*DOCUMENT_KEY, sizes)
+        landed = self.zone.documents(self.zone.days(earliest, last)).select(*DOCUMENT_KEY, sizes)
         days = freeze(requests.join(landed, DOCUMENT_KEY, "left"))
         summary = self._summarize(days)
         _, cursors = all_at_once(

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.text import comma_segment
 from weirhouse.functions.times import from_epoch_millis, month_key, utc_time, whole_seconds
-from weirhouse.operators.calendar import days_between
 from weirhouse.operators.collapse import summed_rows
 from weirhouse.operators.marks import HighWaterMark
 from weirhouse.quakes.feed import COORDINATES, daily_features, is_strong, place_hash, read_answers
 from weirhouse.quakes.landing import LandingZone, answered_span
 from weirhouse.quakes.regions import read_lookup, with_region
 from weirhouse.run_times import DEFAULT_FIRST_LOAD, DEFAULT_NOW
+from weirhouse.sources.tables import literal_rows
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import LakeTable
+from weirhouse.storage.state import StateTable
 
 _log = logging.getLogger(__name__)
 
@@ -75,10 +76,23 @@ class RegionalQuakes:
     def __init__(self, spark: SparkSession, path: str):
         schema = f"id string, ts timestamp, place string, region string, {_MEASURES}, load_date date, month_key int"
         self.table = LakeTable(spark, path, schema, ["month_key"], sort_by=["load_date", "region"])
-
-    def load(self, zone: LandingZone, lookup_dir: str) -> None:
-        """Append the new earthquakes. `lookup_dir` is the data folder that holds the region lookup."""
-        events = HighWaterMark.of(self.table, "load_date").new_rows(_landed_events(zone, zone.days()))
+        self._loaded = StateTable(spark, f"{path}/_loaded_days", "feed_date date, edition string")
+
+    def load(self, zone: LandingZone, lookup_dir: str) -> list[date]:
+        """Append the new earthquakes, and return the days read. `lookup_dir` holds the region lookup.
+
+        Whatever a document had after the mark was appended when it was read. So only the days that were landed
+        or landed again since are opened, however old they are.
+        """
+        editions, loaded = zone.editions(), dict(self._loaded.read().collect())
+        days = sorted(day for day, edition in editions.items() if loaded.get(day) != edition)
+        if days:
+            self._append(zone, days, lookup_dir)
+            self._loaded.store(literal_rows(zone.spark, editions.items(), self._loaded.schema).coalesce(1))
+        return days
+
+    def _append(self, zone: LandingZone, days: Sequence[date], lookup_dir: str) -> None:
+        events = HighWaterMark.of(self.table, "load_date").new_rows(_landed_events(zone, days))
         located = with_region(events, read_lookup(zone.spark, lookup_dir))
         derived = {"place": comma_segment(F.col("place"), 0), "month_key": month_key(F.col("load_date"))}
         self.table.append(located.withColumns(derived))
@@ -107,7 +121,7 @@ def quake_strong_counts(spark: SparkSession, data_dir: str, target: str | None =
     """Store each day's count of strong earthquakes per place, and return the totals over all days."""
     answers = read_answers(spark, data_dir)
     counts = StrongCounts(spark, target or new_folder(spark, "strong_counts"))
-    counts.store(daily_features(answers, StrongCounts.FIELDS), days_between(*answered_span(answers)))
+    counts.store(daily_features(answers, StrongCounts.FIELDS), counts.table.days_stored(*answered_span(answers)))
     return counts.read()
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -61,6 +62,11 @@ class LakeTable:
         found = {path.rpartition(prefix)[2]: path for path in folders.matching(self.spark, f"{self.path}/{prefix}*")}
         return {None if name == _NULL_FOLDER else unquote(name): path for name, path in found.items()}
 
+    def days_stored(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """The days of an inclusive range that have a partition, in order."""
+        days = (date.fromisoformat(name) for name in self.partitions() if name and name[0].isdigit())
+        return sorted(day for day in days if first <= day <= last)
+
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions, without listing the files of any other."""
         wanted = set(map(_label, values))
