@@ -18,7 +18,7 @@ from weirhouse.cards.feed import (
 from weirhouse.functions.text import null_as_empty
 from weirhouse.functions.times import MINUTE_MS, epoch_millis
 from weirhouse.operators.collapse import earliest_rows
-from weirhouse.operators.joins import skew_join
+from weirhouse.operators.joins import near_keys, skew_join
 from weirhouse.operators.ordered import as_of_join
 from weirhouse.sources.tables import table_path
 from weirhouse.storage.folders import new_folder
@@ -36,8 +36,8 @@ class QuickActivations:
     """The transactions that follow a card's issue within `window_ms`, at most a day, both ends included.
 
     Either side may come however late, so no row can ever be forgotten. A stream-to-stream join would hold
-    them all as state, with each key on one task. Here they are stored by day instead, and a batch is
-    matched against the days next to its own, in a join that can split a busy card.
+    them all as state, with each key on one task. Here they are stored by day instead. A batch picks from
+    the days next to its own only the rows of its cards and times, and joins in a way that can split a busy card.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_ms: int = 30 * MINUTE_MS):
@@ -62,21 +62,27 @@ class QuickActivations:
         touched = {date.fromisoformat(day).toordinal() for day in stored.partitions if day}
         nearby = {day + shift for day in touched for shift in (-1, 0, 1)}
         days = [day for day in self._seen.partitions() if day and date.fromisoformat(day).toordinal() in nearby]
-        matches = self._pair_up(self._seen.read_partitions(days))
-        self._matches.replace_batch(matches.where(F.col("batch_id") == batch_id), batch_id)
-
-    def _pair_up(self, seen: DataFrame) -> DataFrame:
-        """All matches, each with the batch in which its second half came.
-
-        Rows meet within window-long slots of time, so none is compared with its card's whole history.
-        """
-        slot = F.floor(epoch_millis(F.col("at")) / self.window_ms)
-        issues = seen.where("is_issue").groupBy("card_num", "at").agg(F.min("batch_id").alias("issue_batch"))
-        issues = issues.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumnRenamed("at", "issued_at")
-        uses = seen.where("NOT is_issue").withColumn("slot", slot).withColumnRenamed("at", "transaction_ts")
+        seen = self._seen.read_partitions(days).withColumn("slot", self._slot("at"))
+        new, earlier = seen.where(F.col("batch_id") == batch_id), seen.where(F.col("batch_id") < batch_id)
+        reach = new.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+        involved = new.union(near_keys(earlier, reach, ["card_num", "slot"], at_most=3 * stored.rows))
+
+        issues = involved.where("is_issue").groupBy("card_num", "at").agg(F.min("batch_id").alias("batch_id"))
+        is_new = F.col("batch_id") == batch_id
+        by_new_issues = self._pair_up(issues.where(is_new), involved.where("NOT is_issue"))
+        by_new_uses = self._pair_up(issues.where(~is_new), new.where("NOT is_issue"))
+        self._matches.replace_batch(by_new_issues.union(by_new_uses), batch_id)
+
+    def _slot(self, time: str) -> Column:
+        return F.floor(epoch_millis(F.col(time)) / self.window_ms)
+
+    def _pair_up(self, issues: DataFrame, uses: DataFrame) -> DataFrame:
+        """Rows meet within window-long slots of time, so none is compared with its card's whole history."""
+        slots = F.explode(F.array(self._slot("at"), self._slot("at") + 1))
+        issues = issues.select("card_num", F.col("at").alias("issued_at"), slots.alias("slot"))
+        uses = uses.select("card_num", F.col("at").alias("transaction_ts"), "amount", "slot")
         delay = epoch_millis(F.col("transaction_ts")) - epoch_millis(F.col("issued_at"))
-        paired = skew_join(uses, issues, ["card_num", "slot"]).where(delay.between(0, self.window_ms))
-        return paired.withColumn("batch_id", F.greatest("batch_id", "issue_batch"))
+        return skew_join(uses, issues, ["card_num", "slot"]).where(delay.between(0, self.window_ms))
 
 
 def card_activation_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables, matching their columns by name."""
@@ -22,3 +25,25 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
     return left.join(right, [*keys, "_route"], how).drop("_route")
+
+
+def near_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
+    """Narrow a long history to the keys of a batch that has `at_most` rows, ahead of an exact join.
+
+    Keys are compared by a 64-bit hash, so a stray row may remain. Up to `MAX_BROADCAST_KEYS` of them are
+    broadcast and the history is not shuffled. A larger batch is a backlog, and gets an ordinary join.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    hashes = F.broadcast(hashes) if at_most <= MAX_BROADCAST_KEYS else hashes
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def within_key_ranges(rows: DataFrame, wanted: DataFrame, key: str, ranges: int = 32) -> DataFrame:
+    """Like `near_keys` for one integer key, with plain ranges that let files sorted by it be skipped unread."""
+    low, high, count = wanted.agg(F.min(key), F.max(key), F.count(key)).first()
+    if not count:
+        return rows.limit(0)
+    stripe = F.shiftright(key, ((high - low) // ranges).bit_length())
+    extents = wanted.dropna(subset=key).groupBy(stripe).agg(F.min(key), F.max(key)).collect()
+    inside = reduce(or_, [F.col(key).between(first, last) for _, first, last in extents])
+    return near_keys(rows.where(inside), wanted, [key], count)

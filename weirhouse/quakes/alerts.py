@@ -29,23 +29,26 @@ class QuakeAlerts:
         self.table = MergingTable(spark, path, schema, combine=_first_reports)
         self._lookup = lookup
 
-    def absorb(self, answers: DataFrame, batch_id: int) -> None:
-        """Store the alerts that are new, or that come from an earlier answer than the stored one."""
+    def follow(self, answers: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Store the alerts that are new, or that come from an earlier answer than the stored one.
+
+        Spark's keyed state holds each earthquake's first report with the time of the batch that brought it,
+        which a replay repeats. So a batch looks up only its own earthquakes, and never reads the stored alerts.
+        """
         strong = reported_features(answers, ["mag", "place"]).where(is_strong() & F.col("id").isNotNull())
         reports = strong.select(
             "id",
             F.struct("fetch_id", "position").alias("reported"),
+            F.current_timestamp().alias("batch_time"),
             F.col("fetched_at").alias("alerted_at"),
             F.col("mag").alias("magnitude"),
             "place",
         )
-        stored = self.table.read_unmerged(before=batch_id).selectExpr("id AS known_id", "reported AS known_since")
-        is_known = (F.col("id") == F.col("known_id")) & (F.col("reported") >= F.col("known_since"))
-        new = _first_reports(reports).join(stored, is_known, "left_anti")
-        self.table.merge(with_region(new, self._lookup).drop("place"), batch_id)
+        firsts = earliest_rows(reports, ["id"], ["reported", "batch_time"], F.max("batch_time").alias("last_seen"))
+        return run.each_batch(firsts.where("batch_time = last_seen"), self._raise, self.table.path)
 
-    def follow(self, answers: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.each_batch(answers, self.absorb, self.table.path)
+    def _raise(self, alerts: DataFrame, batch_id: int) -> None:
+        self.table.merge(with_region(alerts, self._lookup).drop("place", "batch_time", "last_seen"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("reported")

@@ -1,5 +1,6 @@
 """Ordered amount, earnings and discounts per product: the warehouse's main mart, whole or step by step."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -11,11 +12,15 @@ from weirhouse.functions.numbers import MONEY, truncated, zero_if_null
 from weirhouse.functions.text import null_as_empty
 from weirhouse.functions.times import wall_time
 from weirhouse.operators.collapse import summed_rows
-from weirhouse.operators.joins import union_all
+from weirhouse.operators.constraints import TableSpec
+from weirhouse.operators.joins import near_keys, within_key_ranges
 from weirhouse.plans.concurrency import side_by_side
+from weirhouse.plans.lineage import freeze
+from weirhouse.sales.staging import StagingLoad
 from weirhouse.sales.tables import (
     ORDER_ITEMS,
     PRODUCTS,
+    SnapshotFiles,
     current_items,
     current_rows,
     gross,
@@ -24,10 +29,10 @@ from weirhouse.sales.tables import (
     snapshot_schema,
     upload_times,
 )
-from weirhouse.sources.tables import no_rows, table_path
+from weirhouse.sources.tables import table_path
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import save_table
-from weirhouse.storage.state import MergingTable, StateTable, version_at
+from weirhouse.storage.state import MergingTable, StateTable, time_of, version_at
 from weirhouse.streaming.logs import stream_files
 from weirhouse.streaming.runs import StreamRun, wait_for
 
@@ -36,6 +41,7 @@ ITEM_VERSIONS = snapshot_schema(ORDER_ITEMS)
 _TOTALS = f"id string, ordered_amount bigint, earned_total {MONEY}, discount_total {MONEY}"
 _SUMS = f"product bigint, items bigint, amount bigint, earned {MONEY}, discounted decimal(38,4)"
 _ITEM_VALUES = [name for name in ORDER_ITEMS.columns if name != "sk"]
+_IS_CHANGE = "net_amount != 0 OR net_earned != 0"
 
 
 def _contributions(items: DataFrame, sign: int = 1) -> DataFrame:
@@ -49,12 +55,20 @@ def _contributions(items: DataFrame, sign: int = 1) -> DataFrame:
     return items.select("product", *[(term if sign > 0 else -term).alias(name) for name, term in terms.items()])
 
 
+def _per_product(terms: DataFrame) -> DataFrame:
+    return summed_rows(terms, ["product"])
+
+
+def _named(sums: DataFrame, products: DataFrame) -> DataFrame:
+    names = products.select(F.col("sk").alias("product"), "bk")
+    return sums.join(names, "product", "left").withColumn("id", null_as_empty(F.col("bk")))
+
+
 def _by_business_key(sums: DataFrame, products: DataFrame) -> DataFrame:
     """Name the exact sums only now, so that a renamed product takes its whole total along."""
-    names = products.select(F.col("sk").alias("product"), "bk")
     return (
-        sums.join(names, "product", "left")
-        .groupBy(null_as_empty(F.col("bk")).alias("id"))
+        _named(sums, products)
+        .groupBy("id")
         .agg(
             F.sum("amount").alias("ordered_amount"),
             F.sum("earned").cast(MONEY).alias("earned_total"),
@@ -68,21 +82,21 @@ def total_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
 
     Items are summed before they meet the products, so a best-seller joins as one row.
     """
-    return _by_business_key(summed_rows(_contributions(items), ["product"]), products)
+    return _by_business_key(_per_product(_contributions(items)), products)
 
 
 class RunningTotals:
     """Product totals that follow new and corrected items without summing the others again.
 
     Each step first stages the item versions that it accepts, along with the versions they replace, and then
-    stores new sums from those. A step is finished once its sums are stored: repeating a finished step does
-    nothing, and repeating an unfinished one starts it over. Feed one folder either loads or batches.
+    appends what they change in the sums. A step is finished once that is stored: repeating a finished step
+    does nothing, and repeating an unfinished one starts it over. Feed one folder either loads or batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         staged = f"{ITEM_VERSIONS}, replaced struct<{ITEM_VERSIONS}>"
-        self._items = MergingTable(spark, f"{folder}/items", staged, combine=current_rows)
-        self._sums = StateTable(spark, f"{folder}/sums", _SUMS)
+        self._items = MergingTable(spark, f"{folder}/items", staged, combine=current_rows, cluster_by="sk")
+        self._sums = MergingTable(spark, f"{folder}/sums", _SUMS, combine=_per_product)
 
     def load(self, snapshot: DataFrame, uploaded_at: datetime) -> None:
         """Apply a snapshot of the items that is newer than all before it. Unchanged items are skipped."""
@@ -95,10 +109,13 @@ class RunningTotals:
         """Apply item versions that come in any order.
 
         A newer version is staged even if it is unchanged, to outrank one in between that may still come.
-        The staged items are scanned for the batch's keys, but only those that match are shuffled.
+        Only the staged files in the batch's key ranges are read, and only the items that it names are shuffled.
         """
         if not self._is_finished(batch_id):
-            touched = self._items.read_unmerged(before=batch_id).join(versions.select("sk").distinct(), "sk", "semi")
+            touched = self._items.read_unmerged(before=batch_id)
+            if self._sums.last_part() is not None:
+                versions = freeze(versions)
+                touched = within_key_ranges(touched, versions, "sk")
             is_newer = F.struct("uploaded_at", *_ITEM_VALUES) > self._replaced("uploaded_at", *_ITEM_VALUES)
             self._apply(versions, touched, is_newer, batch_id)
 
@@ -108,14 +125,15 @@ class RunningTotals:
 
     def read(self, products: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """The totals now, or as they stood after the load of a given time, named after `products`."""
-        return _by_business_key(self._sums.read(before=as_of and version_at(as_of) + 1), products)
+        sums = self._sums.read(before=as_of and version_at(as_of) + 1)
+        return _by_business_key(sums.where(F.col("items") > 0), products)
 
     def superseded(self) -> list[str]:
         """The folders that only totals as of earlier loads still need."""
         return self._items.superseded() + self._sums.superseded()
 
     def _is_finished(self, step: int) -> bool:
-        finished = self._sums.latest()
+        finished = self._sums.last_part()
         return finished is not None and finished >= step
 
     @staticmethod
@@ -127,21 +145,81 @@ class RunningTotals:
         changes = current_items(versions).join(standing, "sk", "left").where(F.isnull("replaced") | supersedes)
         changes = self._items.merge(changes, step)
         taken_back = _contributions(changes.where("replaced IS NOT NULL").select("replaced.*"), sign=-1)
-        sums = summed_rows(union_all([self._sums.read(), _contributions(changes), taken_back]), ["product"])
-        self._sums.store(sums.where(F.col("items") > 0), step)
+        self._sums.merge(_contributions(changes).union(taken_back), step)
+
+
+class StagedTotals:
+    """Product totals that follow the staging table of the items, and keep no history of their own.
+
+    Each load's change per product is stored once, from the rows that it staged and the versions they replace.
+    """
+
+    def __init__(self, staging: StagingLoad, path: str):
+        self.job = staging
+        self._changes = StateTable(staging.raw.spark, path, f"{_SUMS}, added bigint, uploaded_at timestamp_ntz")
+
+    def load(self, files: SnapshotFiles, tables: Sequence[TableSpec] = (PRODUCTS, ORDER_ITEMS)) -> None:
+        """Stage a snapshot, and pass what was staged on to the totals."""
+        self.job.load(files, tables)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Take in every load that was staged after the last one taken in, as one may have stopped in between."""
+        staged = self.job.staging.read(ORDER_ITEMS.name)
+        done = self._changes.latest()
+        pending = staged if done is None else staged.where(F.col("uploaded_at") > wall_time(time_of(done)))
+        for uploaded_at, count in sorted(pending.groupBy("uploaded_at").count().collect()):
+            stamp = wall_time(uploaded_at)
+            added = staged.where(F.col("uploaded_at") == stamp)
+            earlier = near_keys(staged.where(F.col("uploaded_at") < stamp), added, ["sk"], at_most=count)
+            replaced = current_rows(earlier).join(added, "sk", "left_semi")
+            terms = _contributions(added).union(_contributions(replaced, sign=-1))
+            sums = _per_product(terms.withColumn("added", (F.col("items") > 0).cast("int")))
+            self._changes.store(sums.withColumn("uploaded_at", stamp), version_at(uploaded_at))
+
+    def read(self) -> DataFrame:
+        """The totals of the latest staged items, named after the latest staged products."""
+        sums = _per_product(self._stored().drop("added", "uploaded_at"))
+        return _by_business_key(sums.where(F.col("items") > 0), self._products())
+
+    def changes(self) -> DataFrame:
+        """What each load added to and took back from each product business key."""
+        return (
+            _named(self._stored(), self._products())
+            .groupBy("uploaded_at", "id")
+            .agg(
+                F.sum("added").alias("added"),
+                F.sum(F.col("added") - F.col("items")).alias("taken_back"),
+                F.sum("amount").alias("amount_change"),
+                F.sum("earned").alias("earned_change"),
+                F.sum("discounted").alias("discount_change"),
+            )
+        )
+
+    def _products(self) -> DataFrame:
+        return current_rows(self.job.staging.read(PRODUCTS.name), through="bk")
+
+    def _stored(self) -> DataFrame:
+        return self._changes.read_versions(*self._changes.versions())
 
 
-def _net_per_product(partials: DataFrame) -> DataFrame:
-    return summed_rows(partials, ["product"]).where("net_amount != 0 OR net_earned != 0")
+class NetChanges:
+    """Changes of each product's sums, appended as partial rows. Compacting at any time changes no result."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"product bigint, net_amount bigint, net_earned {MONEY}, partial_rows bigint"
+        self.table = MergingTable(spark, path, schema, combine=_per_product, fan_in=None)
 
-def net_change_table(spark: SparkSession, path: str) -> MergingTable:
-    """Changes of each product's sums. They read as one net row per product, or none if they cancel out."""
-    schema = f"product bigint, net_amount bigint, net_earned {MONEY}, partial_rows bigint"
-    return MergingTable(spark, path, schema, combine=_net_per_product, fan_in=None)
+    def append(self, snapshots: DataFrame, earlier: datetime, later: datetime) -> None:
+        """Add a partial row for each product whose sums differ between two snapshots."""
+        self.table.merge(_net_change(snapshots, earlier, later).where(_IS_CHANGE), version_at(later))
 
+    def read(self) -> DataFrame:
+        """One row per product, unless its changes cancel out. Those rows stay stored, as they count partial rows."""
+        return self.table.read().where(_IS_CHANGE)
 
-def net_change(snapshots: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
+
+def _net_change(snapshots: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
     """One partial row per product: its sums in the later snapshot minus those in the earlier."""
     is_later = F.col("uploaded_at") == wall_time(later)
     terms = {"net_amount": F.col("amount").cast("bigint"), "net_earned": gross()}
@@ -162,14 +240,22 @@ def product_sales_totals(spark: SparkSession, data_dir: str, target: str | None
 def product_sales_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply every load that the target has not finished, and report the totals as they stood after each."""
     items, products = (read_snapshots(spark, data_dir, spec) for spec in (ORDER_ITEMS, PRODUCTS))
-    totals = RunningTotals(spark, target or new_folder(spark, "running_totals"))
-    reports = [no_rows(spark, f"uploaded_at timestamp_ntz, {_TOTALS}")]
-    for uploaded_at in upload_times([items]):
+    folder = target or new_folder(spark, "running_totals")
+    totals = RunningTotals(spark, folder)
+    reports = StateTable(spark, f"{folder}/reports", f"uploaded_at timestamp_ntz, {_TOTALS}")
+    reported = set(reports.versions())
+    pending = [uploaded_at for uploaded_at in upload_times([items]) if version_at(uploaded_at) not in reported]
+
+    def report(uploaded_at: datetime) -> None:
         stamp = wall_time(uploaded_at)
-        totals.load(items.where(F.col("uploaded_at") == stamp), uploaded_at)
         products_then = current_rows(products.where(F.col("uploaded_at") <= stamp), through="bk")
-        reports.append(totals.read(products_then, as_of=uploaded_at).withColumn("uploaded_at", stamp))
-    return union_all(reports)
+        rows = totals.read(products_then, as_of=uploaded_at).withColumn("uploaded_at", stamp)
+        reports.store(rows, version_at(uploaded_at))
+
+    for uploaded_at in pending:
+        totals.load(items.where(F.col("uploaded_at") == wall_time(uploaded_at)), uploaded_at)
+    side_by_side(spark, report, pending)
+    return reports.read_versions(*reports.versions())
 
 
 def product_sales_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -184,8 +270,7 @@ def product_sales_stream(spark: SparkSession, data_dir: str, target: str | None
 def product_totals_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append each snapshot's change per product to a table, then compact that to the net changes."""
     items = read_snapshots(spark, data_dir, ORDER_ITEMS)
-    changes = net_change_table(spark, target or new_folder(spark, "net_changes"))
-    steps = pairwise(upload_times([items]))
-    side_by_side(spark, lambda step: changes.merge(net_change(items, *step), version_at(step[1])), steps)
-    changes.compact()
+    changes = NetChanges(spark, target or new_folder(spark, "net_changes"))
+    side_by_side(spark, lambda step: changes.append(items, *step), pairwise(upload_times([items])))
+    changes.table.compact()
     return changes.read()

@@ -23,18 +23,24 @@ def version_at(moment: datetime) -> int:
     return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
 
+def time_of(version: int) -> datetime:
+    """The inverse of `version_at`."""
+    return datetime(1970, 1, 1) + timedelta(microseconds=version)
+
+
 class StateTable:
     """A table whose newest complete version is its content. Without a schema, the files supply one."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, prefix: str = "v"):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.prefix = prefix
 
     def versions(self, after: int | None = None, before: int | None = None) -> Iterator[int]:
         """The numbers of the complete versions in an exclusive range, newest first."""
-        paths = folders.matching(self.spark, f"{self.path}/v[-0-9]*")
-        for number in sorted((int(path.rpartition("/v")[2]) for path in paths), reverse=True):
+        paths = folders.matching(self.spark, f"{self.path}/{self.prefix}[-0-9]*")
+        for number in sorted((int(path.rpartition(self.prefix)[2]) for path in paths), reverse=True):
             in_range = (after is None or number > after) and (before is None or number < before)
             if in_range and folders.exists(self.spark, f"{self.folder(number)}/_SUCCESS"):
                 yield number
@@ -43,7 +49,7 @@ class StateTable:
         return next(self.versions(before=before), None)
 
     def folder(self, version: int) -> str:
-        return f"{self.path}/v{version}"
+        return f"{self.path}/{self.prefix}{version}"
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given version was written."""
@@ -82,27 +88,38 @@ class MergingTable:
 
     Whenever `fan_in` pieces of one tier have piled up they are combined into one of the next, which takes
     the number of the last. So the whole table is rewritten only every `fan_in` ** 3 parts, or on request.
+    With `cluster_by`, the files of each piece hold separate ranges of that key, so a lookup can skip most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, combine: Transform, fan_in: int | None = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        combine: Transform,
+        fan_in: int | None = 16,
+        cluster_by: str | None = None,
+    ):
         self.path = path
         self.combine = combine
         self.fan_in = fan_in
+        self.cluster_by = cluster_by
         self._tiers = [StateTable(spark, f"{path}/tier{number}", schema) for number in range(3)]
         self._whole = StateTable(spark, f"{path}/whole", schema)
 
     def merge(self, rows: DataFrame, part: int) -> DataFrame:
         """Add the rows under a rising part number and return that part. A resent part counts once."""
-        stored = self._tiers[0].store(self.combine(rows), part)
+        stored = self._tiers[0].store(self._clustered(self.combine(rows)), part)
         for tier, coarser in pairwise([*self._tiers, self._whole]):
             if self.fan_in is None or len(versions := self._pieces()[tier]) < self.fan_in:
                 break
-            coarser.store(self.read() if coarser is self._whole else self.combine(tier.read_versions(*versions)), part)
+            merged = self.read() if coarser is self._whole else self.combine(tier.read_versions(*versions))
+            coarser.store(self._clustered(merged), part)
         return stored
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        pieces = self._pieces()
+    def read(self, before: int | None = None) -> DataFrame:
+        """One row per key, now or as it was before a given part."""
+        pieces = self._pieces(before)
         rows = self._read_pieces(pieces)
         return self.combine(rows) if sum(map(len, pieces.values())) > 1 else rows
 
@@ -110,15 +127,18 @@ class MergingTable:
         """The stored rows, perhaps several per key, for callers that narrow them before combining."""
         return self._read_pieces(self._pieces(before))
 
+    def last_part(self) -> int | None:
+        return max(chain(*self._pieces().values()), default=None)
+
     def compact(self) -> None:
         """Rewrite the table with one stored row per key."""
-        last_part = self._last_part()
+        last_part = self.last_part()
         if last_part != self._whole.latest():
-            self._whole.store(self.read(), last_part)
+            self._whole.store(self._clustered(self.read()), last_part)
 
     def superseded(self) -> list[str]:
         """The folders that neither a new reader nor a replay of the last part needs."""
-        current, previous = self._pieces(), self._pieces(before=self._last_part())
+        current, previous = self._pieces(), self._pieces(before=self.last_part())
         return [
             tier.folder(version)
             for tier in current
@@ -135,8 +155,9 @@ class MergingTable:
             covered = max(pieces[tier], default=covered)
         return pieces
 
-    def _last_part(self) -> int | None:
-        return max(chain(*self._pieces().values()), default=None)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        key = self.cluster_by
+        return rows.repartitionByRange(key).sortWithinPartitions(key) if key else rows
 
     def _read_pieces(self, pieces: dict[StateTable, list[int]]) -> DataFrame:
         stored = [tier.read_versions(*versions) for tier, versions in pieces.items() if versions]
