@@ -1,20 +1,25 @@
 """Jobs without one right answer, held to their error bounds or to accuracy on rows they did not learn from."""
 
+import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from uuid import UUID
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.tables import log, write_tables
 from weirhouse.cards import sql as cards_sql
 from weirhouse.cards.spend_model import card_high_spend_model
 from weirhouse.extracts import sql as extracts_sql
 from weirhouse.extracts.installs import lake_partition_inventory
 from weirhouse.listening import sql as listening_sql
 from weirhouse.listening.audience import active_listeners_approx
+from weirhouse.listening.ingest import clickstream_file_compaction
 from weirhouse.listening.recommendations import recommend, track_recommendations
 from weirhouse.listening.tracks import heavy_tracks_approx
 from weirhouse.monitoring import sql as monitoring_sql
@@ -94,6 +99,29 @@ def test_heavy_tracks_are_all_found(spark, data_dir):
         assert abs(estimate - exact[track]) <= 0.001 * total
 
 
+def test_heavy_tracks_are_found_among_more_tracks_than_the_sketch_has_counters(spark, tmp_path):
+    tracks = [*range(10, 60_000), *[1] * 2_000, *[2] * 320, *[3] * 150]
+    random.Random(0).shuffle(tracks)
+    plays = [{"event_params": {"event_type_id": 1, "uuid_track": str(UUID(int=track))}} for track in tracks]
+    data_dir = write_tables(tmp_path, {"topic_messages": log("listening", plays)}, files=3)
+    result = rows_of(heavy_tracks_approx(spark, data_dir))
+    assert [UUID(track).int for track, *_ in result] == [1, 2]
+    for (_, estimate, total), exact in zip(result, [2_000, 320]):
+        assert total == len(tracks)
+        assert exact <= estimate <= exact + 0.001 * total
+
+
+@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
+def test_compaction_keeps_each_dates_rows_and_meets_the_file_size(spark, data_dirs, data):
+    report = clickstream_file_compaction(spark, data_dirs[data], rows_per_file=15)
+    contents = report.drop("files_before", "files_after")
+    assert_matches_sql(contents, listening_sql.CLICKSTREAM_DATE_CONTENTS, data_dirs[data])
+    for row in report.collect():
+        needed = math.ceil(row.row_count / 15)
+        assert row.files_before >= row.batches
+        assert row.files_after == 1 if needed == 1 else needed <= row.files_after <= 2 * needed
+
+
 def test_preview_shows_fifty_real_rows(spark, data_dir):
     table = Counter(rows_of(run_sql("FROM raw_order_items", data_dir)))
     shown = Counter(rows_of(order_items_preview(spark, data_dir)))

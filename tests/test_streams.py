@@ -70,8 +70,8 @@ def test_small_batches_fill_sorted_daily_partitions(spark, data_dirs, tmp_path):
     run = StreamRun(str(tmp_path / "checkpoint"), batch_messages=1, until_drained=True)
     wait_for(table.follow(Topic.archived(spark, data_dirs["awkward"], "listening"), run))
     assert_matches_sql(table.read(), CLICKSTREAM_TO_TABLE, data_dirs["awkward"])
-    assert len(list(tmp_path.glob("events/event_date=2024-08-01/batch_id=*"))) == 2
-    for file in tmp_path.glob("events/*/*/part-*"):
+    assert len(list(tmp_path.glob("events/kind=batch/*/event_date=2024-08-01"))) == 2
+    for file in tmp_path.glob("events/*/*/*/part-*"):
         keys = [tuple(row.values()) for row in pq.read_table(file, columns=list(table.table.sort_by)).to_pylist()]
         assert keys == sorted(keys)
 

@@ -1,13 +1,15 @@
 """Streams that move listening events along: into a typed table, past duplicates, and out again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.logic import flag
 from weirhouse.functions.numbers import unsigned
 from weirhouse.functions.text import is_ipv4, is_uuid, null_as_empty, uuid_or_nil
-from weirhouse.functions.times import from_epoch_millis
+from weirhouse.functions.times import calendar_day, from_epoch_millis
 from weirhouse.listening.events import (
     EVENT_PARAMS,
     TOPIC,
@@ -18,6 +20,9 @@ from weirhouse.listening.events import (
     user_events,
     with_identity,
 )
+from weirhouse.plans.concurrency import side_by_side
+from weirhouse.plans.lineage import freeze
+from weirhouse.storage.compacting import CompactingTable
 from weirhouse.storage.folders import new_folder
 from weirhouse.storage.lake import LakeTable
 from weirhouse.streaming.dedup import first_copies
@@ -46,32 +51,38 @@ def typed_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_event_date(events: DataFrame, millis: str) -> DataFrame:
+    return events.withColumn("event_date", F.to_date(from_epoch_millis(F.col(millis))))
+
+
 class EventTable:
     """The typed events by day, each file in order of country, type and user."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 360):
         schema = (
             "event_type_id int, event_type string, user_id string, platform_token string, ipv4 string, "
             "country string, uuid_track_current string, uuid_track_prev string, ts bigint, "
-            "kafka_topic string, kafka_partition int, kafka_offset bigint, event_date date, batch_id bigint"
+            "kafka_topic string, kafka_partition int, kafka_offset bigint, event_date date"
         )
-        self.table = LakeTable(spark, path, schema, ["event_date", "batch_id"], ["country", "event_type_id", "user_id"])
+        order = ["country", "event_type_id", "user_id"]
+        self.table = CompactingTable(spark, path, schema, "event_date", order, compact_every)
+
+    def append(self, messages: DataFrame, batch_id: int) -> None:
+        self.table.append(_with_event_date(typed_events(messages), "ts"), batch_id)
 
     def follow(self, topic: Topic, run: StreamRun) -> StreamingQuery:
-        events = typed_events(topic.subscribe(run.batch_messages))
-        dated = events.withColumn("event_date", F.to_date(from_epoch_millis(F.col("ts"))))
-        return run.into_batch_partitions(dated, self.table)
+        return run.each_batch(topic.subscribe(run.batch_messages), self.append, self.table.path)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(*self.table.partition_by)
+        return self.table.read().drop("event_date", "batch_id")
 
 
 class Deduplicator:
     """Stores the first copy of every readable message in `events`, and unreadable ones in `dead_letters`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "message_md5 string, event_type_id bigint, user_id string, ts_ms bigint, batch_id bigint"
-        self.events = LakeTable(spark, f"{folder}/events", schema, ["batch_id"])
+        schema = "message_md5 string, event_type_id bigint, user_id string, ts_ms bigint, event_date date"
+        self.events = CompactingTable(spark, f"{folder}/events", schema, "event_date", ["user_id", "ts_ms"])
         self.dead_letters = LakeTable(spark, f"{folder}/dead_letters", MESSAGE_SCHEMA)
 
     def follow(self, topic: Topic, run: StreamRun) -> tuple[StreamingQuery, StreamingQuery]:
@@ -79,8 +90,9 @@ class Deduplicator:
         readable = parse_messages(messages, "event_type_id", "user_id").where("readable")
         events = with_identity(readable, F.md5("msg_value").alias("message_md5"), "event_type_id", "user_id", "ts_ms")
         unreadable = parse_messages(messages).where("NOT readable").select(*messages.columns)
+        distinct = _with_event_date(first_copies(events), "ts_ms")
         return (
-            run.branch("events").into_batch_partitions(first_copies(events), self.events),
+            run.branch("events").each_batch(distinct, self.events.append, self.events.path),
             run.branch("dead_letters").into_files(unreadable, self.dead_letters),
         )
 
@@ -108,12 +120,41 @@ def clickstream_to_table(spark: SparkSession, data_dir: str, target: str | None
     return table.read()
 
 
+def clickstream_file_compaction(
+    spark: SparkSession, data_dir: str, target: str | None = None, rows_per_file: int = 1_048_576
+) -> DataFrame:
+    """Load the typed table in one batch per day of arrival, compact it, and report each date's rows and files."""
+    log = ArchivedLog.in_folder(spark, data_dir).read(TOPIC)
+    events = EventTable(spark, target or new_folder(spark, "compacted_clicks"), compact_every=None)
+
+    def append(day: date) -> None:
+        events.append(log.where(F.to_date("kafka_ts") == calendar_day(day)), day.toordinal())
+
+    def per_date(*figures: Column) -> DataFrame:
+        stored = events.table.read().withColumn("file", F.input_file_name())
+        return freeze(stored.groupBy(F.struct("event_date").alias("date")).agg(*figures))
+
+    side_by_side(spark, append, [day for (day,) in log.select(F.to_date("kafka_ts")).distinct().collect()])
+    before = per_date(F.count_distinct("file").alias("files_before"))
+    events.table.compact(rows_per_file)
+    after = per_date(
+        F.count("*").alias("row_count"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.count_distinct("file").alias("files_after"),
+    )
+    return after.join(before, "date").select(
+        "date.event_date", "row_count", "min_ts", "max_ts", "batches", "files_before", "files_after"
+    )
+
+
 def clickstream_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all waiting messages through the deduplicator and return each distinct event once."""
     folder = target or new_folder(spark, "deduplicated")
     deduplicator = Deduplicator(spark, folder)
     wait_for(*deduplicator.follow(Topic.archived(spark, data_dir, TOPIC), StreamRun.catch_up(f"{folder}/checkpoint")))
-    return deduplicator.events.read().drop("batch_id")
+    return deduplicator.events.read().drop("event_date", "batch_id")
 
 
 def clickstream_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -130,3 +130,24 @@ SELECT track, count(*) AS plays FROM messages WHERE event_type_id = 1 AND track
 USER_PLAYS = f"""{_EVENTS}
 SELECT listener, track, happened_at FROM user_events WHERE event_type_id = 1 AND track IS NOT NULL
 """
+
+TRACK_LISTENING_TIME = f"""{_EVENTS},
+controls AS (
+    SELECT listener, ts_ms, happened_at, event_type_id,
+        CASE WHEN event_type_id IN (1, 3) THEN track WHEN event_type_id IN (4, 5) THEN reached_track END AS started
+    FROM user_events WHERE event_type_id BETWEEN 1 AND 5
+)
+SELECT happened_at::DATE AS event_date, started AS track, count(*) AS starts,
+    count(*) FILTER (length <= 1800000) AS timed_starts,
+    coalesce(sum(length) FILTER (length <= 1800000), 0)::BIGINT AS listened_ms
+FROM (SELECT *, lead(ts_ms) OVER (PARTITION BY listener ORDER BY ts_ms, event_type_id, started NULLS FIRST) - ts_ms
+    AS length FROM controls)
+WHERE started IS NOT NULL GROUP BY ALL
+"""
+
+# The columns of the compaction's report that do not depend on the layout of files.
+CLICKSTREAM_DATE_CONTENTS = f"""{_EVENTS}
+SELECT {from_millis("ts")}::DATE AS event_date, count(*) AS row_count, min(ts) AS min_ts, max(ts) AS max_ts,
+    count(DISTINCT kafka_ts::DATE) AS batches
+FROM (SELECT kafka_ts, if(ts_ms > 0, ts_ms, 0) AS ts FROM messages) GROUP BY ALL
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.logic import flag
+from weirhouse.functions.numbers import zero_if_null
 from weirhouse.functions.text import is_uuid, null_as_empty, uuid_or_null
+from weirhouse.functions.times import MINUTE_MS
 from weirhouse.listening.events import (
     EventType,
     each_once,
@@ -67,6 +69,35 @@ def track_like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def track_listening_time(spark: SparkSession, data_dir: str, longest_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """How long each track was heard per day. A start lasts until its user's next play, pause, resume or skip.
+
+    If none follows within `longest_ms`, the start is counted but not timed.
+    """
+    is_play, is_skip = is_type(EventType.PLAY, EventType.RESUME), is_type(EventType.SKIP_FORWARD, EventType.SKIP_BACK)
+    track = uuid_or_null(F.when(is_play, F.col("uuid_track")).when(is_skip, F.col("uuid_track_current")))
+    events = user_events(read_messages(spark, data_dir), "event_type_id", "uuid_track", "uuid_track_current")
+    controls = events.where(is_play | is_skip | is_type(EventType.PAUSE))
+    timeline = each_once(controls, "user_id", "ts_ms", "event_type_id", track.alias("track"))
+    timeline = timeline.withColumn("event", F.struct("ts_ms", "track"))
+    followed = look_back(timeline, ["user_id"], ["ts_ms", "event_type_id", "track"], "event", "ended")
+    # Each event reports its own start, and the length of the one that it ends.
+    own = F.struct(F.col("event").alias("start"), F.lit(None).cast("bigint").alias("length"))
+    ended = F.struct(F.col("ended").alias("start"), (F.col("ts_ms") - F.col("ended.ts_ms")).alias("length"))
+    timed = F.when(F.col("length") <= longest_ms, F.col("length"))
+    return (
+        followed.select(F.inline(F.array(own, ended)))
+        .select("start.*", "length")
+        .dropna(subset="track")
+        .groupBy(F.to_date(event_time()).alias("event_date"), "track")
+        .agg(
+            F.count_if(F.isnull("length")).alias("starts"),
+            F.count(timed).alias("timed_starts"),
+            zero_if_null(F.sum(timed)).alias("listened_ms"),
+        )
+    )
+
+
 def top_tracks_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Weekly charts per country, ranked by listeners and then by plays. Weeks start on Monday."""
     started = each_once(

@@ -51,10 +51,6 @@ class StreamRun:
         writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)
         return self.start(writer.option("path", table.path))
 
-    def into_batch_partitions(self, rows: DataFrame, table: LakeTable) -> StreamingQuery:
-        """Append batch by batch. Unlike the file sink, this can sort each file and follow a streaming aggregate."""
-        return self.each_batch(rows, table.replace_batch, table.path)
-
     def into_merging_table(self, rows: DataFrame, table: MergingTable) -> StreamingQuery:
         """Merge each batch as the part of its number, so that a replay replaces itself."""
         return self.each_batch(rows, table.merge, table.path)
