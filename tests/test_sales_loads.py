@@ -9,14 +9,17 @@ import pytest
 
 from tests.awkward import UUIDS
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.tables import write_tables
 from weirhouse.plans.explain import PlanSummary
+from weirhouse.run_times import utc_now
 from weirhouse.sales import layers, sql
 from weirhouse.sales.clients import ClientTable, client_csv_export
-from weirhouse.sales.maintenance import orders_clustered_write, product_service_time_retype
+from weirhouse.sales.inferred import load_inferred
+from weirhouse.sales.maintenance import ItemIntake, orders_clustered_write, product_service_time_retype
 from weirhouse.sales.staging import StagingLoad
 from weirhouse.sales.tables import CATEGORIES, CLIENTS, ORDER_ITEMS, ORDERS, SALES_TABLES, SnapshotFiles
-from weirhouse.sales.totals import ITEM_VERSIONS, RunningTotals
-from weirhouse.sales.validated import ValidatedTables
+from weirhouse.sales.totals import ITEM_VERSIONS, NetChanges, RunningTotals, StagedTotals
+from weirhouse.sales.validated import ValidatedTables, sales_upsert_violations
 from weirhouse.sources.delimited import CsvFormat
 from weirhouse.sources.tables import literal_rows
 from weirhouse.storage.catalog import Layer
@@ -140,9 +143,9 @@ def test_a_rejected_snapshot_reports_every_broken_constraint_and_changes_nothing
     assert_rows(
         tables.load(broken).selectExpr("table_name", "inline(violations)"),
         [
-            *[("clients", "required bk", 1), ("clients", "unique inn", 1)],
-            *[("products", "domain service_time", 1), ("products", "foreign key category", 1)],
-            *[("order_items", "amount_positive", 1), ("order_items", "readable", 1), ("order_items", "row count", 1)],
+            *[("clients", "not_null bk", 1), ("clients", "unique inn", 2)],
+            *[("products", "domain service_time", 1), ("products", "foreign_key category", 1)],
+            *[("order_items", "check amount", 1), ("order_items", "readable", 1), ("order_items", "row count", 1)],
         ],
     )
     assert_rows(tables.read(CATEGORIES), [])
@@ -173,7 +176,7 @@ def test_running_totals_take_back_corrections_and_resume(spark, tmp_path, monkey
     first = literal_rows(spark, [item(1, 1, 2, "10", "0", 1), item(2, 2, 1, "0.99", "0.15", 1)], ITEM_VERSIONS)
     second = literal_rows(spark, [item(1, 7, 3, "10", "0", 2), item(3, 2, 1, "0.99", "0.15", 2)], ITEM_VERSIONS)
     totals.load(first, day(1))
-    stop_at(monkeypatch, StateTable, "store", lambda table, *_: table.path.endswith("sums"))
+    stop_at(monkeypatch, StateTable, "store", lambda table, *_: "/sums/" in table.path)
     with pytest.raises(InterruptedError):
         totals.load(second, day(2))
     monkeypatch.undo()
@@ -219,3 +222,65 @@ def test_reading_one_month_of_orders_touches_only_its_files(spark, data_dirs, tm
     for file in Path(tmp_path).glob("month_key=202403/part-*"):
         times = [order.created_at for order in spark.read.parquet(str(file)).collect()]
         assert len(times) > 1 and times == sorted(times)
+
+
+@pytest.mark.parametrize("compact_each_time", [False, True])
+def test_net_changes_do_not_depend_on_when_they_are_compacted(spark, tmp_path, compact_each_time):
+    versions = [item(1, 1, amount, "1", "0", number) for number, amount in enumerate([1, 6, 1, 1, 8], 1)]
+    snapshots, changes = literal_rows(spark, versions, ITEM_VERSIONS), NetChanges(spark, str(tmp_path))
+    for number in range(1, 5):
+        changes.append(snapshots, day(number), day(number + 1))
+        if compact_each_time:
+            changes.table.compact()
+    assert_rows(changes.read(), [(1, 7, Decimal(7), 3)])
+
+
+def test_staged_totals_count_each_load_once_after_stops_and_repeats(staging, snapshot, tmp_path):
+    def sold(number: int, amount: int) -> SnapshotFiles:
+        return snapshot(number, order_items=[(1, UUIDS[0], 1, 1, amount, "10.00", "0.15")])
+
+    totals = StagedTotals(staging, str(tmp_path / "totals"))
+    totals.load(sold(1, 2))
+    staging.load(sold(2, 5), [ORDER_ITEMS])
+    totals.load(sold(3, 4))
+    totals.load(sold(3, 4))
+    assert_rows(
+        totals.changes(),
+        [
+            (day(1), "saw", 1, 0, 2, Decimal(20), Decimal(3)),
+            (day(2), "saw", 1, 1, 3, Decimal(30), Decimal("4.5")),
+            (day(3), "saw", 1, 1, -1, Decimal(-10), Decimal("-1.5")),
+        ],
+    )
+    assert_rows(totals.read(), [("saw", 4, Decimal(40), Decimal(6))])
+
+
+def test_inferred_load_binds_by_header_and_stamps_the_real_time(spark, tmp_path):
+    (tmp_path / "categories.csv").write_text('bk,sk,description,category\n" a ""b""\nc",1,,\nd,2,,1.0\n')
+    raw, started = Layer.private(spark, "raw"), utc_now()
+    report = load_inferred(str(tmp_path), raw, tables=[CATEGORIES])
+    kinds = [("sk", "integer", 2, 3), ("category", "fractional", 1, 1)]
+    kinds += [("bk", "text", 2, 9), ("description", "text", 0, 0)]
+    assert_rows(report.select("column_name", "inferred_kind", "filled", "total"), kinds)
+    assert_rows(raw.read("categories").drop("uploaded_at"), [(1, ' a "b"\nc', None, None), (2, "d", 1, None)])
+    assert started <= raw.read("categories").first().uploaded_at <= utc_now()
+
+
+def test_a_mended_run_loses_its_violations_and_others_keep_theirs(spark, tmp_path):
+    broken = [(1, "a", None, None, day(1)), (1, "", 9, None, day(1)), (None, "b", None, None, day(2))]
+    target, kept = str(tmp_path / "report"), (day(2), "categories", "sk", "not_null", 1)
+    first = sales_upsert_violations(spark, write_tables(tmp_path / "broken", {"raw_categories": broken}), target)
+    found = [("sk", "unique", 2), ("bk", "not_null", 1), ("category", "foreign_key", 1)]
+    assert_rows(first, [kept, *[(day(1), "categories", *violation) for violation in found]])
+    mended = write_tables(tmp_path / "mended", {"raw_categories": broken[:1]})
+    assert_rows(sales_upsert_violations(spark, mended, target), [kept])
+
+
+def test_item_intake_widens_types_and_fills_in_defaults(spark):
+    intake, given = ItemIntake(Layer.private(spark, "intake"), day(9)), "a int, b string, c int, d int, e int, f int"
+    intake.insert(literal_rows(spark, [(1, "x", 2, 3, 4, 5)], given))
+    discounted = [(2, "y", 2, 3, None, 5, None), (3, "z", 2, 3, 4, 5, 1)]
+    intake.insert(literal_rows(spark, discounted, f"{given}, g int"))
+    items = [(1, "x", 2, 3, 4, 5, 0), (2, "y", 2, 3, None, 5, 0), (3, "z", 2, 3, 4, 5, 1)]
+    assert_rows(intake.read(), [(*values, day(9), "") for values in items])
+    assert dict(intake.read().dtypes).items() >= {"amount": "bigint", "price": "decimal(18,2)"}.items()

@@ -20,10 +20,12 @@ from weirhouse.order_events.replicas import Mirror, VersionLake
 from weirhouse.plans.explain import PlanSummary
 from weirhouse.quakes.landing import FeedBackfill, live_answers
 from weirhouse.quakes.loads import QuakeDetails, RegionalQuakes, StrongCounts
+from weirhouse.run_times import utc_now
+from weirhouse.sales.inferred import load_inferred
 from weirhouse.sales.layers import rebuild_layers
 from weirhouse.sales.staging import StagingLoad
-from weirhouse.sales.tables import SnapshotFiles, current_rows
-from weirhouse.sales.totals import RunningTotals
+from weirhouse.sales.tables import SnapshotFiles
+from weirhouse.sales.totals import StagedTotals
 from weirhouse.sales.validated import ValidatedTables
 from weirhouse.session import build_session
 from weirhouse.sources.database import Connection, FolderConnection, JdbcConnection
@@ -52,8 +54,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a data folder, and show or save its result."""
     job = JOBS[args.job]
     options = {name: value for name in ("target", "now") if (value := getattr(args, name)) is not None}
-    if unused := sorted(options.keys() - inspect.signature(job).parameters):
+    parameters = inspect.signature(job).parameters
+    if unused := sorted(options.keys() - parameters):
         raise SystemExit(f"{args.job} takes no --{unused[0]}")
+    if "now" in parameters:
+        options["now"] = _now(args)
     result = job(spark, args.data_dir, **options)
     if args.explain:
         plan = PlanSummary.of(result)
@@ -86,12 +91,16 @@ def copy_table(spark: SparkSession, args: argparse.Namespace) -> None:
 def stage_sales(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a sales snapshot into the raw layer and its changes into staging."""
     job = StagingLoad(Layer(spark, args.raw_layer), Layer(spark, args.staging_layer), args.quarantine)
-    files = SnapshotFiles(args.source, _now(args))
-    job.load(files)
+    job.load(SnapshotFiles(args.source, _now(args)))
     if args.totals:
-        totals = RunningTotals(spark, args.totals)
-        totals.load(job.raw.read("order_items"), files.uploaded_at)
-        save_table(totals.read(current_rows(job.staging.read("products"), through="bk")), f"{args.totals}/by_product")
+        totals = StagedTotals(job, f"{args.totals}/changes")
+        totals.catch_up()
+        save_table(totals.read(), f"{args.totals}/by_product")
+
+
+def infer_sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load category and item files without a declared schema into the raw layer, and show the types found."""
+    load_inferred(args.source, Layer(spark, args.raw_layer), args.now).show(truncate=False)
 
 
 def reset_sales(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,7 +167,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _now(args: argparse.Namespace) -> datetime:
-    return args.now or datetime.now(UTC).replace(tzinfo=None)
+    return args.now or utc_now()
 
 
 def _job_list() -> str:
@@ -176,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in required:
             added.add_argument(option, required=True)
         if timed:
-            added.add_argument("--now", type=_utc_time, help="the run's time, in UTC unless it has an offset")
+            added.add_argument("--now", type=_utc_time, help="the run's time, UTC without an offset; by default now")
         if dated:
             added.add_argument("--first", type=date.fromisoformat, required=True, help="the first day")
             added.add_argument("--last", type=date.fromisoformat, help="the last day, by default the first")
@@ -208,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     for layered in (options, add(reset_sales)):
         layered.add_argument("--raw-layer", default="raw")
         layered.add_argument("--staging-layer", default="stg")
+    add(infer_sales, "--source", timed=True).add_argument("--raw-layer", default="raw")
     add(upsert_sales, "--source", "--target", timed=True)
     add(build_cards, "--source", "--target", timed=True, dated=True)
 

@@ -1,4 +1,6 @@
-"""What the jobs on app installs return, in DuckDB SQL."""
+"""What the extracts from databases and APIs return, in DuckDB SQL."""
+
+from weirhouse.functions.sql import strict_json
 
 _EARLY = "committed_at < '2024-08-01'"
 _PARTITION_NAME = "coalesce(ts::DATE::VARCHAR, 'none') AS partition_name"
@@ -51,3 +53,10 @@ PARTITION_CONTENTS = f"""
 SELECT {_PARTITION_NAME}, count(*) AS row_count, min(ts) AS min_ts, max(ts) AS max_ts FROM app_installs
 GROUP BY partition_name
 """
+
+API_PAYLOAD_LANDING = f"""
+SELECT 'api/' || network || '/events_' || strftime(fetched_at, '%Y-%m-%d_%H:%M:%S') || '.json' AS landing_key,
+    network, fetch_id, strlen(body) AS payload_bytes, md5(body) AS payload_md5
+FROM quake_feed WHERE http_status < 400 AND {strict_json("body")} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY landing_key ORDER BY fetch_id DESC) = 1
+"""

@@ -9,12 +9,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from weirhouse.cards import activation, intake, mart, spend_model
-from weirhouse.extracts import installs
+from weirhouse.extracts import installs, payloads
 from weirhouse.listening import audience, ingest, live, recommendations, tracks
 from weirhouse.monitoring import tables, topics
 from weirhouse.order_events import audit, changes, replicas
 from weirhouse.quakes import alerts, catalog, landing, loads, regions
-from weirhouse.sales import categories, checks, clients, history, layers, maintenance, reports, segments, totals
+from weirhouse.sales import (
+    categories,
+    checks,
+    clients,
+    history,
+    layers,
+    maintenance,
+    reports,
+    segments,
+    totals,
+    validated,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -50,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         totals.product_sales_incremental,
         totals.product_sales_stream,
         totals.product_totals_compaction,
+        validated.sales_upsert_violations,
         installs.table_full_refresh,
         installs.app_installs_incremental_load,
         installs.app_installs_commit_order_load,
@@ -57,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         installs.installs_append_with_keys,
         installs.database_append_readback,
         installs.install_hourly_series,
+        payloads.api_payload_landing,
         audit.order_status_transitions,
         audit.order_status_daily,
         audit.order_cdc_chain_breaks,
@@ -69,6 +82,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audience.listener_retention,
         audience.active_listeners_approx,
         ingest.clickstream_to_table,
+        ingest.clickstream_file_compaction,
         ingest.clickstream_dedup_stream,
         ingest.clickstream_publish,
         ingest.clickstream_field_quality,
@@ -77,6 +91,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         recommendations.track_recommendations,
         tracks.track_engagement,
         tracks.track_like_attribution,
+        tracks.track_listening_time,
         tracks.top_tracks_per_country,
         tracks.heavy_tracks_approx,
         alerts.quake_alert_stream,

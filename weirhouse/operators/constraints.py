@@ -24,7 +24,7 @@ class TableSpec:
     - `unique`: columns whose values must not repeat, each with the SQL expression that is compared.
     - `parents`: for each foreign key column, the table whose key it must name.
     - `domains`: for each column, a test of whether a value is of the right kind.
-    - `rules`: named SQL conditions on a row.
+    - `rules`: named SQL conditions on a row, each beginning with a column of its own.
 
     Nulls pass all but `key` and `required`.
     """
@@ -57,6 +57,14 @@ class TableSpec:
         """For each rule, whether a row breaks it."""
         return {name: ~F.expr(rule) for name, rule in self.rules.items()}
 
+    def row_faults(self) -> dict[tuple[str, str], Column]:
+        """By column and kind, whether a row breaks each constraint that needs no other row."""
+        return {
+            **{(name, "not_null"): fault for name, fault in self.missing_values().items()},
+            **{(name, "domain"): fault for name, fault in self.domain_faults().items()},
+            **{(rule.split()[0], "check"): ~F.expr(rule) for rule in self.rules.values()},
+        }
+
 
 Tables = Mapping[TableSpec, DataFrame]
 
@@ -107,16 +115,34 @@ def key_violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
 
     A null primary key is reported as empty text, even if there is just one.
     """
+    keys = [(spec, name, value) for spec in tables for name, value in {spec.key: spec.key, **spec.unique}.items()]
 
     def listed(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        compared = {spec.key: spec.key, **spec.unique}
-        values = {name: null_as_empty(F.expr(value).cast("string")) for name, value in compared.items()}
-        stacked = rows.select(_table_name(spec), *scope, _named_values(values, "key_value"))
-        return stacked.where((F.col("key_value") != "") | (F.col("column_name") == spec.key))
-
-    keys = union_all(listed(spec, rows) for spec, rows in tables.items())
-    counted = keys.groupBy("table_name", *scope, "column_name", "key_value").agg(F.count("*").alias("occurrences"))
-    return counted.where((F.col("occurrences") > 1) | (F.col("key_value") == ""))
+        """Keys travel in their own type, beside a number. They are spelled out only if they repeat."""
+        entries = [
+            f"{number}, NULL, nullif({value}, '')" if spec.columns[name] == "string" else f"{number}, {value}, NULL"
+            for number, (owner, name, value) in enumerate(keys)
+            if owner is spec
+        ]
+        return rows.selectExpr(*scope, f"stack({len(entries)}, {', '.join(entries)}) AS (key, number, text)")
+
+    labels = F.array(*[F.array(F.lit(spec.name), F.lit(name)) for spec, name, _ in keys])[F.col("key")]
+    is_primary = F.col("key").isin([number for number, (spec, name, _) in enumerate(keys) if name == spec.key])
+    is_null = F.isnull("number") & F.isnull("text")
+    return (
+        union_all(listed(spec, rows) for spec, rows in tables.items())
+        .where(is_primary | ~is_null)
+        .groupBy(*scope, "key", "number", "text")
+        .count()
+        .where((F.col("count") > 1) | is_null)
+        .select(
+            labels[0].alias("table_name"),
+            *scope,
+            labels[1].alias("column_name"),
+            null_as_empty(F.coalesce("text", F.col("number").cast("string"))).alias("key_value"),
+            F.col("count").alias("occurrences"),
+        )
+    )
 
 
 def foreign_key_violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
@@ -141,6 +167,31 @@ def foreign_key_violations(tables: Tables, scope: Sequence[str] = ()) -> DataFra
     return missing.select("table_name", "column_name", *scope, "missing_key", "child_rows")
 
 
+def count_row_faults(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    """The `violating_rows` of each broken constraint on single rows, by table, scope, column and `rule_name`."""
+
+    def counted(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        counts = [
+            F.struct(F.lit(column), F.lit(rule), F.count_if(fault))
+            for (column, rule), fault in spec.row_faults().items()
+        ]
+        totals = rows.groupBy(*scope).agg(F.array(*counts).alias("counts"))
+        faults = F.inline("counts").alias("column_name", "rule_name", "violating_rows")
+        return totals.select(_table_name(spec), *scope, faults)
+
+    return union_all(counted(spec, rows) for spec, rows in tables.items()).where("violating_rows > 0")
+
+
+def count_key_faults(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    """Like `count_row_faults` for unique and foreign keys. All rows that share a value count."""
+    repeated = key_violations(tables, scope).where("key_value != ''")
+    place = ["table_name", *scope, "column_name"]
+    faults = repeated.select(*place, F.lit("unique").alias("rule_name"), "occurrences").union(
+        foreign_key_violations(tables, scope).select(*place, F.lit("foreign_key"), "child_rows")
+    )
+    return faults.groupBy(*faults.columns[:-1]).agg(F.sum("occurrences").alias("violating_rows"))
+
+
 def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose non-null keys occur more than once, with the number of `copies` of those keys."""
     repeated = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

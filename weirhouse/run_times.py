@@ -1,9 +1,10 @@
 """Default times of the jobs, all in UTC.
 
-The clock is always an argument, never read inside a job, so that a rerun gives the rows of the first run.
+The clock is always an argument, never read inside a job, so that a rerun gives the rows of the first run. The
+command line passes the real time unless it is given another.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 # The moment that reports describe unless they are given another.
 DEFAULT_NOW = datetime(2024, 8, 15)
@@ -13,3 +14,8 @@ DEFAULT_FIRST_LOAD = datetime(2024, 8, 1)
 
 # Models learn from the days before this one, which leaves a week to judge them by.
 DEFAULT_TRAINING_END = date(2024, 8, 8)
+
+
+def utc_now() -> datetime:
+    """The real time, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)

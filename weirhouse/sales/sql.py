@@ -322,3 +322,15 @@ SELECT client, count(*) AS order_count, coalesce(sum(value), 0)::{_MONEY} AS ear
     (DATE '2024-08-15' - max(created_at)::DATE)::INT AS idle_days
 FROM valued_orders WHERE client IS NOT NULL AND created_at IS NOT NULL GROUP BY client
 """
+
+SALES_UPSERT_VIOLATIONS = f"""
+SELECT uploaded_at, table_name, column_name, rule_name, sum(found)::BIGINT AS violating_rows FROM (
+    SELECT uploaded_at, table_name, column_name, 'not_null' AS rule_name, missing AS found
+    FROM ({CHECK_REQUIRED_COLUMNS}) WHERE missing > 0
+    UNION ALL SELECT uploaded_at, table_name, column_name, 'unique', occurrences
+    FROM ({CHECK_UNIQUE_KEYS}) WHERE key_value <> ''
+    UNION ALL SELECT uploaded_at, table_name, column_name, 'foreign_key', child_rows FROM ({CHECK_FOREIGN_KEYS})
+    UNION ALL SELECT uploaded_at, table_name, column_name, 'domain', 1 FROM ({CHECK_VALUE_DOMAINS})
+    UNION ALL SELECT uploaded_at, 'order_items', split_part(rule_name, '_', 1), 'check', 1 FROM ({CHECK_ITEM_RULES})
+) GROUP BY ALL
+"""

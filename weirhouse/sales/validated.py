@@ -8,15 +8,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.operators.constraints import TableSpec, foreign_key_violations, key_violations
+from weirhouse.operators.constraints import TableSpec, count_key_faults, count_row_faults
 from weirhouse.operators.mutations import upsert
 from weirhouse.plans.concurrency import side_by_side
 from weirhouse.plans.lineage import freeze, observed
-from weirhouse.sales.tables import ORDER_ITEMS, ORDERS, PARENTS_FIRST, SALES_TABLES, SnapshotFiles, with_typed_times
+from weirhouse.sales.tables import (
+    ORDER_ITEMS,
+    ORDERS,
+    PARENTS_FIRST,
+    SALES_TABLES,
+    SnapshotFiles,
+    read_all_snapshots,
+    upload_times,
+    with_typed_times,
+)
 from weirhouse.sources.delimited import UNREADABLE
 from weirhouse.sources.tables import literal_rows, no_rows
-from weirhouse.storage.folders import scratch_folder
-from weirhouse.storage.state import StateTable
+from weirhouse.storage.folders import new_folder, scratch_folder
+from weirhouse.storage.lake import LakeTable
+from weirhouse.storage.state import StateTable, version_at
 
 _REPORT = (
     "uploaded_at timestamp_ntz, table_name string, accepted boolean, source_rows bigint, "
@@ -26,7 +36,7 @@ _REPORT = (
 
 @dataclass(frozen=True)
 class CheckedTable:
-    """One table of a snapshot: its typed rows, its number of records, and how often it breaks each constraint."""
+    """One table of a snapshot: its typed rows, its number of records, and how many break each constraint."""
 
     rows: DataFrame
     records: int
@@ -53,12 +63,10 @@ def _copy_and_check(spark: SparkSession, spec: TableSpec, files: SnapshotFiles,
     """Parse a file once into a scratch table, counting on the way all faults that show in a single row."""
     faults = {
         "readable": F.col(UNREADABLE).isNotNull(),
-        **{f"required {name}": fault for name, fault in spec.missing_values().items()},
-        **{f"domain {name}": fault for name, fault in spec.domain_faults().items()},
-        **spec.broken_rules(),
+        **{f"{rule} {column}": fault for (column, rule), fault in spec.row_faults().items()},
     }
     records, observation = observed(
-        files.csv.read_leniently(spark, files.path(spec), spec.schema),
+        files.dialect(spec).read_leniently(spark, files.path(spec), spec.schema),
         records=F.count("*"),
         loaded_keys=F.count(F.when(F.isnull(UNREADABLE), F.col(spec.key))),
         **{name: F.count_if(fault) for name, fault in faults.items()},
@@ -76,12 +84,9 @@ def check_snapshot(spark: SparkSession, files: SnapshotFiles, scratch: str) -> C
     copies = side_by_side(spark, lambda spec: _copy_and_check(spark, spec, files, scratch), SALES_TABLES)
     snapshot = dict(zip(SALES_TABLES, copies))
     rows = {spec: table.rows for spec, table in snapshot.items()}
-    repeated = key_violations(rows).select("table_name", F.concat(F.lit("unique "), "column_name"))
-    dangling = foreign_key_violations(rows).select("table_name", F.concat(F.lit("foreign key "), "column_name"))
-    found = repeated.union(dangling).toDF("table_name", "constraint").groupBy("table_name", "constraint").count()
     violations = {spec.name: table.violations for spec, table in snapshot.items()}
-    for table_name, constraint, count in found.collect():
-        violations[table_name][constraint] = count
+    for table_name, column, rule, count in count_key_faults(rows).collect():
+        violations[table_name][f"{rule} {column}"] = count
     return snapshot
 
 
@@ -168,3 +173,16 @@ class ValidatedTables:
 
     def _reports(self, accepted: set[int], rejected: set[int]) -> DataFrame:
         return self._accepted.read_versions(*accepted).unionByName(self._rejected.read_versions(*rejected))
+
+
+def sales_upsert_violations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store and report the constraints for which the validated upsert rejects each snapshot, with their rows."""
+    tables, scope = read_all_snapshots(spark, data_dir), ["uploaded_at"]
+    columns = "uploaded_at timestamp_ntz, table_name string, column_name string, rule_name string, violating_rows long"
+    report = LakeTable(spark, target or new_folder(spark, "violations"), f"{columns}, load_id bigint", ["load_id"])
+    broken = count_row_faults(tables, scope).unionByName(count_key_faults(tables, scope))
+    # A run that has been mended since its last report brings no rows, and must lose those it had.
+    repeated_runs = map(version_at, upload_times(tables.values())) if report.exists() else ()
+    load_id = F.unix_micros(F.col("uploaded_at").cast("timestamp"))
+    report.replace_partitions(broken.withColumn("load_id", load_id), repeated_runs)
+    return report.read().drop("load_id")
