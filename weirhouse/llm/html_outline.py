@@ -51,6 +51,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Class names such as "has-comments" or "tag-social" say something about an element, but not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile("&#[0-9]{100,};?")
@@ -77,7 +79,7 @@ def _identity(tag: str, attributes: str, in_article: bool) -> tuple[list[str], i
     """The words that name an element, without digits, and the role that its markup claims for it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
+    words = sorted({word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))})
     hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
     page_header = (tag == "header" or "header" in words) and not in_article
     if hidden or page_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
