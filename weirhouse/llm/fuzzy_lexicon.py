@@ -68,8 +68,10 @@ class FuzzyLexicon:
         if number == len(self._states):
             self._states.append(state)
             if number == len(self._moves):
-                self._moves, self._nearest = (np.vstack([old, np.full_like(old, -1)]) for old in (self._moves, self._nearest))
-            reached = [(edits, self._term_at[node]) for node, edits, owed in state if node in self._term_at and not owed]
+                self._moves = np.vstack([self._moves, np.full_like(self._moves, -1)])
+                self._nearest = np.vstack([self._nearest, np.full_like(self._nearest, -1)])
+            settled = [(node, edits) for node, edits, owed in state if not owed]
+            reached = [(edits, self._term_at[node]) for node, edits in settled if node in self._term_at]
             near = [(edits, term) for edits, term in reached if edits <= edits_allowed(self.terms[term])]
             self._nearest[number] = min(near, default=-1)
         return number

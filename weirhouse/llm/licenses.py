@@ -67,12 +67,13 @@ class LicenseScanner:
         min_coverage: float = 0.7,
         loose_words: int = 15,
     ):
-        self.min_match, self.max_gap, self.min_coverage, self.loose_words = min_match, max_gap, min_coverage, loose_words
+        self.min_match, self.max_gap = min_match, max_gap
+        self.min_coverage, self.loose_words = min_coverage, loose_words
         self._labels, wordings = zip(*phrases, *templates)
         self._n_phrases = len(phrases)
         words, offsets = _words(pa.array(wordings))
         if min_match < 2 or np.diff(offsets).min() < min_match:
-            raise ValueError("Every template and phrase needs at least `min_match` words, and that must be two or more.")
+            raise ValueError("`min_match` must be two or more, and no template or phrase may have fewer words.")
         self._vocabulary, tokens = numbered(words)
         self._known_pairs = np.unique(tokens[:-1] << 32 | tokens[1:])
         self._automaton = SuffixAutomaton([tokens[start:end].tolist() for start, end in pairwise(offsets)])
@@ -122,7 +123,8 @@ class LicenseScanner:
 
     def _phrases(self, matches: list[Match]) -> list[tuple[int, str]]:
         whole = (match for match in matches if match.length == len(self._automaton.sequences[match.sequence]))
-        return sorted((match.start, self._labels[match.sequence]) for match in whole if match.sequence < self._n_phrases)
+        phrases = (match for match in whole if match.sequence < self._n_phrases)
+        return sorted((match.start, self._labels[match.sequence]) for match in phrases)
 
     def scan(self, texts: pa.Array) -> Columns:
         words, offsets = _words(texts)

@@ -75,7 +75,7 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each line's features, those of the lines before and after it, and a constant. An end line is its own neighbour."""
+    """Each line's features, those of the lines before and after it, and a constant. An end line neighbours itself."""
     lines, chains = np.arange(len(features)), owners_of(offsets)
     before, after = np.maximum(lines - 1, offsets[chains]), np.minimum(lines + 1, offsets[chains + 1] - 1)
     return np.column_stack([features, features[before], features[after], np.ones(len(features))])

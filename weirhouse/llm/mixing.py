@@ -104,7 +104,8 @@ def plan_mixture(
     ]
     misses = F.array(*[F.abs(taken - F.col("target")) for taken in takes])
     nearest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
-    plans = rated.select("id", "size", "plan.*").groupBy("key", "source_size", "target", "rate").agg(nearest.alias("draw"))
+    sources = rated.select("id", "size", "plan.*").groupBy("key", "source_size", "target", "rate")
+    plans = sources.agg(nearest.alias("draw"))
 
     def planned(plan: Column) -> dict[str, Column]:
         copies = _copies(F.col(key), plan["rate"], mixture.seed, plan["draw"])

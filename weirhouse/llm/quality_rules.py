@@ -35,7 +35,8 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more. Sorting puts such windows side by side."""
 
     def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[start + step] for step in range(3))).alias("text"), start.alias("start"))
+        joined = F.concat_ws(" ", *(words[start + step] for step in range(3)))
+        return F.struct(joined.alias("text"), start.alias("start"))
 
     def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -81,7 +82,7 @@ def _document_key(text: Column, host: Column) -> Column:
 
 def _boilerplate(documents: DataFrame, text: Column, host: Column, limits: Limits) -> DataFrame:
     """Per document key with lines above the limits: their `places`, and their `share` of its characters."""
-    hashed = documents.select(_document_key(text, host).alias("key"), F.transform(_lines(text), _hashed_line).alias("lines"))
+    hashed = documents.select(_document_key(text, host), F.transform(_lines(text), _hashed_line)).toDF("key", "lines")
     outlines = freeze(hashed.dropDuplicates(["key"]))
     hosts = outlines.groupBy("key.host").agg(F.count("*").alias("host_documents"))
     uses = outlines.select("key.host", F.explode(F.array_distinct("lines.hash")).alias("hash")).dropna()

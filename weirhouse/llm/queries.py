@@ -115,7 +115,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.size(words_of("text")).cast("long")
     sizes = freeze(_documents(spark, data_dir, "source").select("doc_id", "source", size.alias("size")))
     taken = F.col("size") * F.col("copies")
-    return plan_mixture(sizes, MIXTURE).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+    planned = plan_mixture(sizes, MIXTURE)
+    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,10 +180,12 @@ def _verdicts(observations: DataFrame, threshold: float) -> DataFrame:
         return pa.array([_important_branches(nodes, threshold) for nodes in trees], pa.list_(pa.bool_()))
 
     layouts = observations.select("layout", "shape").distinct()
-    branches = layouts.select("layout", F.posexplode("shape").alias("place", "branch")).select("layout", "place", "branch.*")
+    placed = layouts.select("layout", F.posexplode("shape").alias("place", "branch"))
+    branches = placed.select("layout", "place", "branch.*")
     figures = skew_join(branches, _style_tree(observations), ["node"]).drop("node")
     nodes = F.sort_array(F.collect_list(F.struct(*figures.drop("layout").columns)))
-    return figures.groupBy("layout").agg(nodes.alias("nodes")).select(F.col("layout").alias("key"), judged("nodes").alias("stays"))
+    trees = figures.groupBy("layout").agg(nodes.alias("nodes"))
+    return trees.select(F.col("layout").alias("key"), judged("nodes").alias("stays"))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", threshold: float = 0.5) -> DataFrame:

@@ -42,7 +42,7 @@ CUES = {
 }
 
 # Log-odds before any label is seen: of a listed insult, per edit, for each context, and of a text without mentions.
-BELIEFS = {"listed": 2.0, "edit": -1.5, "addressed": 1.0, "reported": -3.0, "denied": -2.0, "quoted": -4.0, "none": -4.0}
+BELIEFS = dict(listed=2.0, edit=-1.5, addressed=1.0, reported=-3.0, denied=-3.0, quoted=-4.0, none=-4.0)
 
 # Digits and signs that stand in for letters.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": "*"}
@@ -122,7 +122,8 @@ class ToxicityModel:
     def believing(cls, insults: Sequence[str] = INSULTS, suspects: dict[str, float] | None = None) -> "ToxicityModel":
         """The model before fitting. `suspects` are further terms with their log-odds."""
         terms = (suspects or {}) | dict.fromkeys(insults, BELIEFS["listed"])
-        weights = {f"term {term}": odds for term, odds in terms.items()} | {f"edit {term}": BELIEFS["edit"] for term in terms}
+        weights = {f"term {term}": odds for term, odds in terms.items()}
+        weights |= {f"edit {term}": BELIEFS["edit"] for term in terms}
         return cls(FuzzyLexicon(list(terms)), BELIEFS | weights)
 
     def harmless(self, features: list[str]) -> float:
@@ -158,7 +159,9 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
     """
     partial = gather(sample, "word string, toxic long, clean long, settings long", _count_words)
     counts = partial.groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("settings")).alias("settings")
+        F.sum("toxic").alias("toxic"),
+        F.sum("clean").alias("clean"),
+        F.bit_count(F.bit_or("settings")).alias("settings"),
     )
     words, totals = freeze_and_measure(counts, toxic=F.max("toxic"), clean=F.max("clean"), words=F.count("*"))
     if not (totals["toxic"] and totals["clean"]):
