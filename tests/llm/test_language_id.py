@@ -45,7 +45,7 @@ def test_cross_entropy_is_that_of_the_textbook_model(spark):
 
 
 def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    models = fit_language_identifier(documents(spark, [prose(1, 500)]), order=3, max_ngrams=100).models
+    models = fit_language_identifier(documents(spark, [prose(1, 500)]), order=3, max_entries=300).models
     assert len(models.grams[0].keys) <= 300
     for context in ("ka", " k", "qq"):
         grams = np.array([[*map(ord, context + letter)] for letter in " kalomitrensup?"], np.uint32)

@@ -20,7 +20,7 @@ from weirhouse.llm.arrays import code_points, numbered, offsets_of, per_characte
 from weirhouse.llm.batches import Columns, annotate, gather
 from weirhouse.llm.fitting import bounded_sample, logistic
 from weirhouse.plans.concurrency import side_by_side
-from weirhouse.plans.lineage import freeze
+from weirhouse.plans.lineage import freeze_and_measure
 
 UNDETERMINED = "und"
 
@@ -154,7 +154,7 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "aside", "gram").agg(F.sum("seen").alias("seen"))
 
 
-def _discounted_shares(counts: DataFrame, order: int, max_ngrams: int) -> DataFrame:
+def _discounted_shares(counts: DataFrame, order: int, max_ngrams: float) -> DataFrame:
     """Kneser-Ney's own term for the n-grams of every length. Shorter ones count their distinct left neighbours."""
     suffixes = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order)))).select(
         "lang", "length", "seen", F.right("gram", "length").alias("gram"), F.expr("right(gram, length + 1) AS longer")
@@ -221,14 +221,15 @@ def fit_language_identifier(
     text: str = "text",
     language: str = "lang",
     order: int = 4,
-    max_ngrams: int = 500_000,
+    max_entries: int = 8_000_000,
     calibration_texts: int = 2_000,
     leniency: float = 0.7,
 ) -> LanguageIdentifier:
     """Learn from the whole texts of all rows in which neither the text nor the language is null.
 
-    All n-grams are counted. Those rarer than one in `max_ngrams` are not stored and leave their probability
-    to shorter ones, so a language has at most `max_ngrams` entries of each length however large the corpus is.
+    All n-grams are counted, but the models together store at most `max_entries` however large the corpus is.
+    Each language and length has an equal part m of that, and an n-gram rarer than one in m leaves its probability
+    to shorter ones.
 
     At most `calibration_texts` texts, rated by models that have not seen them, show how many bits each model
     needs for its own language and for others. The rejection limit lies the share `leniency` of the way from
@@ -238,13 +239,14 @@ def fit_language_identifier(
         raise ValueError(f"The order must be between 1 and {_MAX_ORDER}.")
     labelled = documents.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).dropna()
     labelled = labelled.withColumn("aside", F.pmod(F.hash("text"), F.lit(10)) == 0)
-    counts = freeze(_count_ngrams(labelled, order))
+    counts, found = freeze_and_measure(_count_ngrams(labelled, order), languages=F.collect_set("lang"))
+    languages = sorted(found["languages"])
+    max_ngrams = max_entries / (order * max(len(languages), 1))
     tables = side_by_side(
         documents.sparkSession,
         lambda part: _discounted_shares(part, order, max_ngrams).toArrow(),
         [counts, counts.where("NOT aside")],
     )
-    languages = sorted(tables[0]["lang"].unique().to_pylist())
     models, trial = (_as_models(table, languages, order) for table in tables)
     unseen = bounded_sample(labelled.where("aside"), F.xxhash64("text"), calibration_texts)
     return _calibrated(models, trial, unseen, leniency)
