@@ -143,11 +143,14 @@ def _count_words(chunk: pa.RecordBatch) -> Iterator[Columns]:
     codes, offsets = code_points(chunk["text"], after="\n")
     words, starts, _ = nonzero_words(_undisguised(codes))
     vocabulary, numbers = numbered(words)
-    uses = pc.unique(numbers << 32 | np.searchsorted(offsets, starts, "right") - 1).to_numpy()
+    texts = np.searchsorted(offsets, starts, "right") - 1
+    uses = pc.unique(numbers << 32 | texts).to_numpy()
     labels = chunk["label"].to_numpy()[uses & 0xFFFFFFFF]
     counts = [np.bincount(uses[labels == label] >> 32, minlength=len(vocabulary)) for label in (1, 0)]
     hashes, settings = hashes_of(vocabulary)[numbers], np.zeros(len(vocabulary), np.uint64)
-    np.bitwise_or.at(settings, numbers, np.uint64(1) << (np.roll(hashes, 1) + 3 * np.roll(hashes, -1)) % 64)
+    opens = np.diff(texts, prepend=-1) != 0
+    before, after = np.roll(hashes, 1) * ~opens, np.roll(hashes * ~opens, -1)
+    np.bitwise_or.at(settings, numbers, np.uint64(1) << (before + 3 * after) % 64)
     yield [vocabulary, *counts, settings.view(np.int64)]
     yield [[None], *(count.sum(keepdims=True) for count in counts), [0]]
 
