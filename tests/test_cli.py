@@ -25,6 +25,11 @@ def test_running_a_job(spark, command, data_dirs, tmp_path, capsys):
         command(f"run check_item_rules --data-dir {data_dir} --target {tmp_path}")
 
 
+def test_a_report_without_a_time_describes_the_present(spark, command, data_dirs, tmp_path):
+    command(f"run table_freshness --data-dir {data_dirs['small']} --output {tmp_path}/out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("recent_rows").distinct(), [(0,)])
+
+
 def test_ad_hoc_sql(spark, data_dirs, capsys):
     main(["sql", "SELECT count(*) + 4711 FROM raw_orders", "--data-dir", data_dirs["empty"]], spark)
     assert "|4711 " in capsys.readouterr().out
