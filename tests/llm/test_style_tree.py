@@ -35,6 +35,23 @@ def test_entropy_alone_removes_a_template_that_no_markup_gives_away(spark):
     assert elsewhere.startswith(flat(prose(900, 200)))
 
 
+def test_unmarked_comments_go_but_sections_and_tables_of_the_article_stay(spark):
+    def paragraphs(seed: int, count: int) -> list[str]:
+        return [prose(1_000 * seed + number, 30) for number in range(count)]
+
+    pages, expected = [], []
+    for n in range(1, 13):
+        comments = "".join(f"<div><b>Reader {n}</b><p>{text}</div>" for text in paragraphs(100 + n, 3))
+        body = f"<p>{'<p>'.join(paragraphs(n, 4))}<table><tr><th>Year<tr><td>2024</table>"
+        sections = "".join(f"<section><p>{text}</section>" for text in paragraphs(n, 4))
+        pages += [
+            ("http://flat.example", f"<div><h1>{prose(n, 3)}</h1>{body}</div><div>{comments}</div>"),
+            ("http://nested.example", f"<div><div><h1>{prose(n, 40)}</h1></div>{sections}</div><div>{comments}</div>"),
+        ]
+        expected += [flat(prose(n, 3), *paragraphs(n, 4), "Year 2024"), flat(prose(n, 40), *paragraphs(n, 4))]
+    assert extracted(spark, pages) == expected
+
+
 def test_markup_and_links_decide_where_pages_cannot(spark):
     furniture = (
         '<header><h1>Site</h1></header><div id="cookieNotice">We use cookies</div><aside>More</aside>'

@@ -11,14 +11,15 @@ from html import unescape
 
 import xxhash
 
-ORDINARY, FURNITURE, ARTICLE, MAIN = range(4)
+# The roles that markup can claim. An inset is a list, table or figure without a class or id, as authors write them.
+ORDINARY, FURNITURE, ARTICLE, MAIN, INSET = range(5)
 
 # Element names by how HTML lays them out.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _TEXT_BLOCKS = _HEADINGS | {"address", "blockquote", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "summary"}
-_CONTAINERS = set(
-    "article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol section "
-    "table td th tr ul".split()
+_INSETS = {"dl", "figure", "ol", "table", "td", "th", "tr", "ul"}
+_CONTAINERS = _INSETS | set(
+    "article aside center details dialog div fieldset footer form header hgroup main menu nav section".split()
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
 _BREAKS = {"br", "hr"}
@@ -84,6 +85,8 @@ def _identity(tag: str, attributes: str, in_article: bool) -> tuple[list[str], i
     page_header = (tag == "header" or "header" in words) and not in_article
     if hidden or page_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
         return words, FURNITURE
+    if tag in _INSETS and not words:
+        return words, INSET
     return words, ARTICLE if tag == "article" else MAIN if "main" in (tag, values.get("role")) else ORDINARY
 
 

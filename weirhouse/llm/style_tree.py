@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.batches import Columns, gather, readable
 from weirhouse.llm.columns import with_fields, with_lookup
-from weirhouse.llm.html_outline import ARTICLE, FURNITURE, MAIN, Outline, signed_hash
+from weirhouse.llm.html_outline import ARTICLE, FURNITURE, INSET, MAIN, Outline, signed_hash
 from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze
 
@@ -32,6 +32,8 @@ ATTENUATION = 0.9
 # Shares of a page's informative text that make an element a wrapper of the whole page, or a credible article.
 WRAPPER_SHARE = 0.9
 ARTICLE_SHARE = 0.25
+# A headline with fewer blocks of text around it may be only the top of an article.
+ARTICLE_BLOCKS = 4
 
 _NUMBER = re.compile(r"(?<=[^\W\d]\s)[\d.,:/-]+|[\d.,:/-]+(?=\s[^\W\d])")
 _CAPTION_CHARS = 80
@@ -84,7 +86,11 @@ def _style_tree(observations: DataFrame) -> DataFrame:
         .groupBy("node", "content")
         .agg(F.count("*").alias("uses"), F.sum("chars").alias("size"))
         .groupBy("node")
-        .agg(F.sum("size").alias("chars"), F.expr("round(sum(size * ln(uses)) / sum(size), 9) AS content_entropy"))
+        .agg(
+            F.sum("uses").alias("blocks"),
+            F.sum("size").alias("chars"),
+            F.expr("round(sum(size * ln(uses)) / sum(size), 9) AS content_entropy"),
+        )
     )
     return styles.join(contents, "node", "left").fillna(0)
 
@@ -101,12 +107,16 @@ class _Node:
     styles: int
     style_entropy: float
     link_chars: int
+    blocks: int
     chars: int
     content_entropy: float
 
+    @property
+    def link_weight(self) -> float:
+        return 1 - min(self.link_chars / max(self.chars, 1), 1) ** 2
+
     def content_importance(self, site_entropy: float) -> float:
-        link_share = min(self.link_chars / max(self.chars, 1), 1)
-        return max(round(1 - self.content_entropy / site_entropy, 6), 0) * (1 - link_share**2)
+        return max(round(1 - self.content_entropy / site_entropy, 6), 0) * self.link_weight
 
     def with_presentation(self, content: float, site_entropy: float) -> float:
         """A varied presentation makes up for some of what the content lacks."""
@@ -146,29 +156,50 @@ def _markup_weights(nodes: list[_Node], information: list[float]) -> list[bool]:
     return [not excluded for excluded in furniture]
 
 
+def _composite_importances(nodes: list[_Node], weights: list[bool], site_entropy: float) -> list[float]:
+    """For each branch, the mean importance of its own text and its children by size, raised by its presentation."""
+    sizes = [weights[node.place] * node.chars / node.pages for node in nodes]
+    masses = [sizes[node.place] * node.content_importance(site_entropy) for node in nodes]
+    composite = [0.0] * len(nodes)
+    for node, size in zip(reversed(nodes), reversed(_branch_totals(nodes, sizes))):
+        composite[node.place] = node.with_presentation(masses[node.place] / size, site_entropy) if size else 0.0
+        if node.place:
+            masses[node.parent] += size * composite[node.place]
+    return composite
+
+
+def _around_core(nodes: list[_Node], important: list[bool], core: int) -> list[bool]:
+    """The smallest branch with the core and a headline, if that makes an article. Comments and teasers lie outside."""
+    headlines = _branch_totals(nodes, [important[node.place] and node.headline for node in nodes])
+    blocks = _branch_totals(nodes, [important[node.place] * node.blocks / node.pages for node in nodes])
+    top = core
+    while top and not (headlines[top] and blocks[top] >= ARTICLE_BLOCKS):
+        top = nodes[top].parent
+    return _within(nodes, [node.place == top for node in nodes])
+
+
 def _important_branches(nodes: list[_Node], threshold: float) -> list[bool]:
-    """Whether the text directly in each branch of a layout stays."""
+    """Whether the text directly in each branch of a layout stays. The *core* has the most informative text."""
     site_entropy = math.log(max(nodes[0].pages, 2))
     contents = [node.content_importance(site_entropy) for node in nodes]
     # Where nothing varies, as on a host that has only copies of one page, length is all there is to go by.
     information = [node.chars / node.pages * (content + 0.01) for node, content in zip(nodes, contents)]
     weights = _markup_weights(nodes, information)
     own = [weights[node.place] * node.with_presentation(contents[node.place], site_entropy) for node in nodes]
-
-    sizes = [weights[node.place] * node.chars / node.pages for node in nodes]
-    branch_sizes = _branch_totals(nodes, sizes)
-    masses, composite = [size * content for size, content in zip(sizes, contents)], [0.0] * len(nodes)
-    for node in reversed(nodes):
-        size = branch_sizes[node.place]
-        composite[node.place] = node.with_presentation(masses[node.place] / size, site_entropy) if size else 0.0
-        if node.place:
-            masses[node.parent] += size * composite[node.place]
-
     core = max(range(len(nodes)), key=lambda place: weights[place] * information[place])
-    least = threshold * own[core]
-    holds_core = _branch_totals(nodes, [node.place == core for node in nodes])
+
+    least, holds_core = threshold * own[core], _branch_totals(nodes, [node.place == core for node in nodes])
+    composite = _composite_importances(nodes, weights, site_entropy)
     removed = _within(nodes, [value < least and not held for value, held in zip(composite, holds_core)])
-    return [weight and value >= least and not gone for weight, value, gone in zip(weights, own, removed)]
+    important = [weight and value >= least and not gone for weight, value, gone in zip(weights, own, removed)]
+
+    # The lists and tables within the core belong to it, even if their headings and cells recur.
+    in_core = {core}
+    for node in nodes[core:]:
+        if node.role == INSET and node.parent in in_core and node.link_weight >= threshold:
+            in_core.add(node.place)
+            important[node.place] = important[core]
+    return [kept and near for kept, near in zip(important, _around_core(nodes, important, core))]
 
 
 def _verdicts(observations: DataFrame, threshold: float) -> DataFrame:
