@@ -20,15 +20,13 @@ from weirhouse.llm.arrays import binary_rows
 from weirhouse.llm.batches import Columns
 from weirhouse.llm.binary_codes import Coder, bands_needed, unit_rows
 from weirhouse.llm.columns import with_fields, with_lookup
-from weirhouse.llm.tiles import TILE_KEY, Tile, in_tiles, per_tile, with_component_ids
+from weirhouse.llm.tiles import Pairs, Tile, in_tiles, passing, per_tile, undecided_members, with_component_ids
 from weirhouse.operators.components import connected_components, spanning_stars
 from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze, freeze_and_measure
 from weirhouse.session import configure
 
 _STRANGERS_PER_BUCKET = 128
-_PAIRS_AT_ONCE = 1 << 12
-_PLACE = [*TILE_KEY, "block", "band", "node"]
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -60,32 +58,24 @@ class _Search:
             parts.append(pa.StructArray.from_arrays([*stored, bands], ["code", "factors", "bands"]))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(dimensions, kind="stable")))
 
-    def undecided(self, tile: Tile) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose upper confidence bound reaches the threshold, unless an earlier band has them."""
+    def undecided(self, tile: Tile) -> Pairs:
+        """The pairs whose upper confidence bound reaches the threshold."""
         coder = self.coder(int(tile.values("dimension")[0]))
         codes, factors = np.unpackbits(tile.matrix("code", np.uint8), axis=1), tile.matrix("factors", np.float32)
         first, second = tile.sides()
-        estimates = coder.estimates(codes[first], factors[first], 0) @ coder.estimates(codes[second], factors[second], 1).T
+        left = coder.estimates(codes[first], factors[first], 0)
+        estimates = left @ coder.estimates(codes[second], factors[second], 1).T
         bounds = coder.error_bounds(factors[first], factors[second], self.cosine, self.miss_rate)
-        left, right = tile.pairs(estimates + bounds >= self.cosine)
-        if len(left):
-            for values in coder.band_values(codes).T[: tile.values("band")[0]]:
-                new = values[left] != values[right]
-                left, right = left[new], right[new]
-        return left, right
-
-    def suspects(self, tile: Tile) -> Columns:
-        return tile.rows.select(_PLACE).take(np.union1d(*self.undecided(tile))).columns
+        return tile.pairs(estimates + bounds >= self.cosine, lambda: coder.band_values(codes))
 
     def links(self, tile: Tile) -> Columns:
         """Each linked node with its number of linked vectors, and a node that it is connected to."""
-        left, right = self.undecided(tile)
         vectors, nodes, weights = unit_rows(_matrix(tile.rows["vector"])), tile.rows["node"], tile.values("weight")
-        linked = np.zeros(len(left), bool)
-        for start in range(0, len(left), _PAIRS_AT_ONCE):
-            part = slice(start, start + _PAIRS_AT_ONCE)
-            linked[part] = np.einsum("ij,ij->i", vectors[left[part]], vectors[right[part]]) >= self.cosine
-        left, right = left[linked], right[linked]
+
+        def are_near(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.einsum("ij,ij->i", vectors[left], vectors[right]) >= self.cosine
+
+        left, right = passing(self.undecided(tile), are_near)
         counts = np.bincount(np.append(left, right), weights[np.append(right, left)]).astype(np.int64)
         rows = np.flatnonzero(counts)
         members, roots = spanning_stars(nodes.take(left), nodes.take(right))
@@ -127,8 +117,10 @@ def embedding_duplicate_groups(
     """
     configure(embeddings.sparkSession)
     rows = embeddings.select(F.col(key).alias("id"), F.when(_is_usable(F.col(vector)), F.col(vector)).alias("vector"))
-    distinct = rows.dropna(subset="vector").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
-    nodes, measured = freeze_and_measure(distinct.withColumn("node", F.monotonically_increasing_id()), size=F.count("*"))
+    equal = rows.dropna(subset="vector").groupBy("vector")
+    distinct = equal.agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    nodes, measured = freeze_and_measure(numbered, size=F.count("*"))
     band_bits = band_bits or (measured["size"] // _STRANGERS_PER_BUCKET + 1).bit_length()
     search = _Search(cosine, miss_rate, bands_needed(cosine, band_bits, miss_rate), band_bits, seed)
 
@@ -138,9 +130,9 @@ def embedding_duplicate_groups(
 
     sized = nodes.select("node", "vector", F.size("vector").alias("dimension"))
     codes = freeze(with_fields(sized, encoded("vector")).drop("vector"))
-    suspects = per_tile(_tiled_codes(codes, block_rows), ", ".join(f"{name} long" for name in _PLACE), search.suspects)
     details = nodes.select("node", "vector", "weight").join(codes.drop("bands"), "node")
-    links = freeze(per_tile(skew_join(suspects, details, ["node"]), "node long, links long, root long", search.links))
+    undecided = undecided_members(_tiled_codes(codes, block_rows), search.undecided, details)
+    links = freeze(per_tile(undecided, "node long, links long, root long", search.links))
 
     counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     groups = with_component_ids(connected_components(counted, "node", links.select("node", "root").dropna()))

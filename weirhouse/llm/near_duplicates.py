@@ -4,7 +4,8 @@
 2. Nodes that agree in all registers of a band share a bucket.
 3. Each node is compared with the first of its bucket. That is linear work, and joins most of each group.
 4. In buckets that still hold several groups, all nodes outside the largest are compared with all others, in
-   tiles. So any two nodes of a bucket end up either connected or compared, and no bucket is capped.
+   tiles that return only links between groups. So any two nodes of a bucket end up either connected or
+   compared, and no bucket is capped.
 
 A comparison looks at the sketches first, and fetches the texts only if a link is plausible.
 """
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 from weirhouse.llm.arrays import binary_rows, bytes_of, hashes_of, numbered, offsets_of, split_words
 from weirhouse.llm.batches import Columns, annotate, readable
 from weirhouse.llm.set_sketch import REGISTER, joint_estimate, scrambled, sketch_sets
-from weirhouse.llm.tiles import Tile, in_tiles, per_tile, with_component_ids
+from weirhouse.llm.tiles import Pairs, Tile, in_tiles, passing, per_tile, undecided_members, with_component_ids
 from weirhouse.operators.components import connected_components
 from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze
 
-_PAIRS_AT_ONCE = 1 << 14
+# A long text counts as one more row of its block for every so many shingles, which bounds the size of a tile.
+_SHINGLES_PER_ROW = 2_000
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,9 @@ class Resemblance:
         dismissed = (estimate < self.percent / 100) & (log_odds > math.log(self.dismissal_odds))
         return self.sizes_allow(left_sizes, right_sizes) & ~dismissed
 
+    def reached(self, shared: int, left_size: int, right_size: int) -> bool:
+        return 100 * shared >= self.percent * (left_size + right_size - shared)
+
     def holds(self, left: bytes, right: bytes) -> bool:
         """The exact test, on the words themselves."""
 
@@ -88,8 +93,34 @@ class Resemblance:
             return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words))))))
 
         first, second = (shingles(text.lower().split()) for text in (left, right))
-        shared = len(first & second)
-        return 100 * shared >= self.percent * (len(first) + len(second) - shared)
+        return self.reached(len(first & second), len(first), len(second))
+
+    def undecided(self, tile: Tile) -> Pairs:
+        """The plausible pairs that do not yet share a `component`."""
+        (first, second), registers = tile.sides(), tile.matrix("registers", REGISTER)
+        sizes, components = tile.values("size"), tile.values("component")
+
+        def band_values() -> np.ndarray:
+            return numbered(binary_rows(registers.reshape(-1, self.band_registers)))[1].reshape(-1, self.bands)
+
+        apart = components[first, None] != components[second]
+        pairs = tile.pairs(apart & self.sizes_allow(sizes[first, None], sizes[second]), band_values)
+        return passing(pairs, lambda a, b: self.plausible(registers[a], registers[b], sizes[a], sizes[b]))
+
+    def bridges(self, tile: Tile) -> Columns:
+        """Just enough verified links to connect the components that the tile's pairs connect."""
+        texts, components = tile.rows["text"], tile.values("component").copy()
+        sets = self.shingle_hashes(texts.cast(pa.string()))
+        merged: list[tuple[int, int]] = []
+        for one, other in zip(*self.undecided(tile)):
+            if components[one] == components[other]:
+                continue
+            left, right = sets[one], sets[other]
+            shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
+            if self.reached(shared, len(left), len(right)) and self.holds(texts[one].as_py(), texts[other].as_py()):
+                merged.append((components[one], components[other]))
+                components[components == components[other]] = components[one]
+        return list(np.array(merged, np.int64).reshape(-1, 2).T)
 
 
 def _row_key(key: str, text: str) -> Column:
@@ -111,7 +142,8 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, resemblance: Resemblance) ->
         return pa.array(resemblance.plausible(*sketches, left_sizes.to_numpy(), right_sizes.to_numpy()))
 
     sketched = _with_ends(pairs, nodes, "registers", "size")
-    return sketched.where(plausible("left_registers", "right_registers", "left_size", "right_size")).select("left", "right")
+    is_plausible = plausible("left_registers", "right_registers", "left_size", "right_size")
+    return sketched.where(is_plausible).select("left", "right")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -123,45 +155,34 @@ def _verified(pairs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> D
 
 
 def _shared_buckets(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """`bucket`, `node` and the bucket's `leader`, for buckets of two or more nodes."""
-    members = nodes.where("size > 0").select("node", F.explode(resemblance.buckets(F.col("registers"))).alias("bucket"))
+    """`bucket`, `band`, `node` and the bucket's `leader`, for buckets of two or more nodes."""
+    banded = F.posexplode(resemblance.buckets(F.col("registers"))).alias("band", "bucket")
+    members = nodes.where("size > 0").select("node", banded)
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     return skew_join(members, buckets.where("leader < last").drop("last"), ["bucket"])
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The plausible pairs that share a bucket but not yet a `component`."""
-    grouped = members.select("bucket", "node").join(groups.select("node", "component"), "node")
+def _unsettled_tiles(members: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
+    """The tiles of the buckets that hold more than one `component`. Members of the largest are passive."""
+    rows = F.least(F.ceil(F.col("size") / _SHINGLES_PER_ROW), F.lit(block_rows))
     buckets = (
-        grouped.groupBy("bucket", "component")
-        .count()
+        members.join(groups, "node")
+        .groupBy("bucket", "component")
+        .agg(F.sum(rows).alias("rows"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"))
-        .where("largest.count < total")
+        .agg(F.max(F.struct("rows", "component")).alias("largest"), F.sum("rows").alias("total"))
+        .where("largest.rows < total")
     )
-    unsettled = skew_join(members.select("bucket", "node"), buckets, ["bucket"]).join(groups, "node")
-    is_stray, settled = F.col("component") != F.col("largest.component"), F.col("largest.count")
-    tiled = in_tiles(unsettled, is_stray, F.col("total") - settled, settled, resemblance.block_rows)
-
-    def compare(tile: Tile) -> Columns:
-        (first, second), registers = tile.sides(), tile.matrix("registers", REGISTER)
-        nodes, sizes, components = map(tile.values, ("node", "size", "component"))
-        apart = components[first, None] != components[second]
-        left, right = tile.pairs(apart & resemblance.sizes_allow(sizes[first, None], sizes[second]))
-        kept = np.zeros(len(left), bool)
-        for start in range(0, len(left), _PAIRS_AT_ONCE):
-            part = slice(start, start + _PAIRS_AT_ONCE)
-            one, other = left[part], right[part]
-            kept[part] = resemblance.plausible(registers[one], registers[other], sizes[one], sizes[other])
-        return list(np.sort([nodes[left[kept]], nodes[right[kept]]], axis=0))
-
-    return per_tile(tiled.drop("largest", "total"), "left long, right long", compare).distinct()
+    unsettled = skew_join(members, buckets, ["bucket"]).join(groups, "node")
+    is_stray, settled = F.col("component") != F.col("largest.component"), F.col("largest.rows")
+    return in_tiles(unsettled, is_stray, F.col("total") - settled, settled, block_rows).drop("largest", "total")
 
 
 def _grouped_rows(documents: DataFrame, key: str, text: str, resemblance: Resemblance) -> DataFrame:
     """`row`, `id`, `size` and `component_id` for each document."""
     texts = documents.select(_row_key(key, text).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
-    rows = freeze(annotate(texts, "text", "size long, digest binary, registers binary", resemblance.sketch).drop("text"))
+    sketched = annotate(texts, "text", "size long, digest binary, registers binary", resemblance.sketch)
+    rows = freeze(sketched.drop("text"))
     nodes = freeze(
         rows.groupBy("digest", "size", "registers")
         .agg(F.min("id").alias("first_id"), F.min("row").alias("row"))
@@ -178,13 +199,11 @@ def _grouped_rows(documents: DataFrame, key: str, text: str, resemblance: Resemb
     links = _verified(_plausible(spokes, suspects, resemblance), suspects, resemblance)
     groups = freeze(connected_components(suspects.drop("row", "text"), "node", links))
 
-    pairs = _open_pairs(members, groups.select("node", "component", "size", "registers"), resemblance)
-    bridges = _with_ends(_verified(pairs, suspects, resemblance), groups, "component")
-    merged = connected_components(
-        groups.selectExpr("digest", "first_id", "component AS part"),
-        "part",
-        bridges.select("left_component", "right_component"),
-    )
+    sketches = groups.select("node", "component", "size", "registers")
+    tiled = _unsettled_tiles(members.drop("leader"), sketches, resemblance.block_rows)
+    undecided = undecided_members(tiled, resemblance.undecided, sketches.join(suspects.select("node", "text"), "node"))
+    bridges = per_tile(undecided, "left long, right long", resemblance.bridges)
+    merged = connected_components(groups.selectExpr("digest", "first_id", "component AS part"), "part", bridges)
     named = nodes.where("size > 0").join(with_component_ids(merged).select("digest", "component_id"), "digest", "left")
     labelled = skew_join(rows, named.select("digest", "first_id", "component_id"), ["digest"], "left")
     return labelled.select("row", "id", "size", F.coalesce("component_id", "first_id", "id").alias("component_id"))

@@ -2,6 +2,9 @@
 
 A bucket of any size is cut into blocks of about the same number of rows. A *tile* is a pair of blocks, and the
 tiles of one bucket go to different tasks. Pairs of members exist only inside a task, as arrays.
+
+Tiles are visited twice: first with small signatures, to find the members that have an undecided pair, and then
+with the full data of those members alone.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +23,11 @@ from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze
 from weirhouse.sources.tables import as_struct
 
-TILE_KEY = ["bucket", "first_block", "second_block"]
+_TILE_KEY = ["bucket", "first_block", "second_block"]
+_SEAT = [*_TILE_KEY, "block", "band", "node"]
+_PAIRS_AT_ONCE = 1 << 12
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -38,18 +45,36 @@ class Tile:
 
     def sides(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the first and of the second block, which may be the same."""
-        first, second = (np.flatnonzero(self.values("block") == self.values(name)) for name in TILE_KEY[1:])
+        first, second = (np.flatnonzero(self.values("block") == self.values(name)) for name in _TILE_KEY[1:])
         return first, second
 
-    def pairs(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the pairs that a mask over the two sides marks, each pair once."""
+    def pairs(self, wanted: np.ndarray, band_values: Callable[[], np.ndarray]) -> Pairs:
+        """The rows of the pairs that a mask over the two sides marks, unless they agree in an earlier `band`.
+
+        So a pair comes up once in all, however many buckets it shares.
+        """
         first, second = self.sides()
         left, right = np.nonzero(wanted & (first[:, None] < second))
-        return first[left], second[right]
+        left, right = first[left], second[right]
+        if len(left):
+            for values in band_values().T[: self.values("band")[0]]:
+                new = values[left] != values[right]
+                left, right = left[new], right[new]
+        return left, right
+
+
+def passing(pairs: Pairs, test: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Pairs:
+    """The pairs that pass a test, which sees a bounded number of them at a time."""
+    left, right = pairs
+    passed = np.zeros(len(left), bool)
+    for start in range(0, len(left), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        passed[part] = test(left[part], right[part])
+    return left[passed], right[passed]
 
 
 def in_tiles(members: DataFrame, active: Column, n_active: Column, n_passive: Column, block_rows: int) -> DataFrame:
-    """Repeat each member, a `node` in a `bucket`, for every tile that its `block` is part of.
+    """Repeat each member, a `node` in the `bucket` of a `band`, for every tile that its `block` is part of.
 
     Passive members need no comparing with each other, so the work is that of the active ones against all.
     """
@@ -67,7 +92,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
-        keys = np.column_stack([rows[name].to_numpy() for name in TILE_KEY])
+        keys = np.column_stack([rows[name].to_numpy() for name in _TILE_KEY])
         starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
         yield from (Tile(rows[start:end]) for start, end in pairwise(starts) if end - start > 1)
         waiting = [rows[starts[-1] :]]
@@ -82,7 +107,16 @@ def per_tile(tiled: DataFrame, fields: str, compare: Callable[[Tile], Columns])
         results = map(compare, _whole_tiles(batches))
         return (as_batch(columns, schema) for columns in results if len(columns[0]))
 
-    return tiled.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY, "block").mapInArrow(compared, fields)
+    return tiled.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "block").mapInArrow(compared, fields)
+
+
+def undecided_members(tiled: DataFrame, undecided: Callable[[Tile], Pairs], details: DataFrame) -> DataFrame:
+    """The same tiles with only the members of undecided pairs, each joined with the `details` of its node."""
+
+    def seats(tile: Tile) -> Columns:
+        return tile.rows.select(_SEAT).take(np.union1d(*undecided(tile))).columns
+
+    return skew_join(per_tile(tiled, ", ".join(f"{name} long" for name in _SEAT), seats), details, ["node"])
 
 
 def with_component_ids(nodes: DataFrame) -> DataFrame:
