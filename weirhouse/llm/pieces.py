@@ -76,17 +76,21 @@ class PieceModel:
         scores, merges = [entry.score for entry in model.pieces], trainer.model_type == trainer.BPE
         return cls(ids, scores, surfaces, byte_ids, trainer.unk_id, merges, normalizer.add_dummy_prefix)
 
-    def merged(self, text: str) -> list[str]:
-        """Plain BPE: join the best-ranked neighbours, the leftmost first, until none make a piece."""
-        parts = list(text)
+    def merge_stages(self, text: str) -> list[tuple[float, str, str]]:
+        """Plain BPE joins the best-ranked neighbours, the leftmost first, until none make a piece.
+
+        This lists each stage on the way as the score of its next join, its first part and its last part.
+        """
+        parts, stages = list(text), []
         while joins := [
             (-self.scores[self.ids[joined]], place, joined)
             for place, joined in enumerate(map("".join, pairwise(parts)))
             if joined in self.ids
         ]:
-            _, place, joined = min(joins)
+            cost, place, joined = min(joins)
+            stages.append((-cost, parts[0], parts[-1]))
             parts[place : place + 2] = [joined]
-        return parts
+        return [*stages, (-math.inf, parts[0], parts[-1])]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
@@ -103,21 +107,57 @@ class _Transitions(dict[tuple[str, str], bool]):
 
     def __init__(self, model: PieceModel):
         self.model = model
+        self.stages: dict[str, list[tuple[float, str, str]]] = {}
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
-        allowed = self[pair] = not self.model.merges or self.model.merged("".join(pair)) == [*filter(None, pair)]
+        allowed = self[pair] = not self.model.merges or self._stay_apart(*pair)
         return allowed
 
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Replay the merging of both in order of rank, and see whether a join across the two ever comes first."""
+        if piece not in self.stages:
+            self.stages[piece] = self.model.merge_stages(piece)
+        forms = self.stages[piece][-1][1] == piece
+        if not (forms and before):
+            return forms
+        left, right, done_left, done_right = self.stages[before], self.stages[piece], 0, 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = left[done_left], right[done_right]
+            across = self.model.ids.get(last + first)
+            if across is not None and left_score < self.model.scores[across] >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return True
+            done_left += left_score >= right_score
+            done_right += left_score < right_score
+
+
+class _Steps(dict[str, tuple[str, list[tuple[str, int, float]]]]):
+    """For a text, its longest ending that could still grow into a piece, and the pieces that it ends with.
+
+    The pieces come longest first, with length and score. A character without a piece stands in for one.
+    """
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.beginnings = {piece[:end] for piece in model.ids for end in range(len(piece))}
+        self.unknown_score = min(model.scores) - _UNKNOWN_PENALTY
+
+    def __missing__(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
+        ids, endings = self.model.ids, [text[start:] for start in range(len(text) + 1)]
+        pieces = [(ending, len(ending), self.model.scores[ids[ending]]) for ending in endings if ending in ids]
+        if text[-1] not in ids:
+            pieces.append((text[-1], 1, self.unknown_score))
+        step = self[text] = next(ending for ending in endings if ending in self.beginnings), pieces
+        return step
+
 
 class PieceEncoder:
     """Encodes chunk after chunk, remembering up to `max_words` words. Forgetting them changes no result."""
 
     def __init__(self, model: PieceModel, max_words: int = 400_000):
         self.model, self.max_words = model, max_words
-        # Every ending of a piece, so that the search backwards from a position knows when to stop.
-        self._endings = {piece[start:]: -math.inf for piece in model.ids for start in range(1, len(piece) - 1)}
-        self._endings.update((piece, model.scores[number]) for piece, number in model.ids.items())
-        self._unknown_score = min(model.scores) - _UNKNOWN_PENALTY
+        self._steps, self._may_follow = _Steps(model), _Transitions(model)
         neighbours = {pair for piece in model.ids for pair in pairwise(piece)}
         self._letters = {letter: number for number, letter in enumerate({*"".join(map("".join, neighbours))}, 1)}
         self._joinable = np.zeros((len(self._letters) + 1,) * 2, bool)
@@ -127,33 +167,34 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-        self._may_follow = _Transitions(self.model)
+        self._steps.clear()
+        self._may_follow.clear()
 
     def _best_paths(self, words: list[str]) -> Iterator[list[int]]:
-        """The ids of each word. The stacks hold the best score and last piece for each prefix of the current one."""
-        endings, may_follow, ids = self._endings, self._may_follow, self.model.ids
-        forward, last, previous = [0.0], [""], ""
+        """The ids of each word. The trail holds the best score and last piece for each prefix of the current one."""
+        steps, may_follow, ids, one_path = self._steps, self._may_follow, self.model.ids, self.model.merges
+        trail, previous = [(0.0, "", "")], ""
         for word in words:
             shared = 0
             for old, new in zip(previous, word):
                 if old != new:
                     break
                 shared += 1
-            del forward[shared + 1 :], last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                start, piece = end - 1, word[end - 1]
-                score, best, choice = endings.get(piece, self._unknown_score), -math.inf, piece
-                while score is not None:
-                    if forward[start] + score >= best and score > -math.inf and may_follow[last[start], piece]:
-                        best, choice = forward[start] + score, piece
-                    start -= 1
-                    score = endings.get(piece := word[start:end]) if start >= 0 else None
-                forward.append(best)
-                last.append(choice)
+            del trail[shared + 1 :]
+            for letter in word[shared:]:
+                growing, pieces = steps[trail[-1][2] + letter]
+                best, choice = -math.inf, letter
+                for piece, length, score in pieces:
+                    forward, before, _ = trail[-length]
+                    if forward + score > best and may_follow[before, piece]:
+                        best, choice = forward + score, piece
+                        if one_path:
+                            break
+                trail.append((best, choice, growing))
 
             path, end, previous = [], len(word), word
             while end:
-                if (piece := last[end]) in ids:
+                if (piece := trail[end][1]) in ids:
                     path.append(ids[piece])
                 else:
                     path.extend(self.model.byte_ids[byte] for byte in reversed(piece.encode()))
@@ -173,7 +214,7 @@ class PieceEncoder:
         return cut_at(codes, starts), np.searchsorted(starts, offsets)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if max(len(self._words), len(self._may_follow)) > self.max_words:
+        if max(len(self._words), len(self._steps), len(self._may_follow)) > self.max_words:
             self._forget()
         words, offsets = self._marked_words(texts)
         self._words, numbers = numbered(pa.concat_arrays([self._words, words]))
