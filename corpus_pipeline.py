@@ -13,7 +13,7 @@ from weirhouse.llm.columns import words_of
 from weirhouse.llm.language_id import fit_language_identifier, identify_language
 from weirhouse.llm.mixing import mix_sources
 from weirhouse.llm.near_duplicates import drop_near_duplicates
-from weirhouse.llm.pieces import decode_pieces, encode_pieces
+from weirhouse.llm.pieces import encode_pieces
 from weirhouse.llm.quality_rules import apply_quality_rules
 from weirhouse.llm.queries import MIXTURE, load_piece_model
 from weirhouse.plans.lineage import freeze
@@ -53,10 +53,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row of the mix, and whether they decode to its text."""
-    model = load_piece_model()
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", "lang", "source", "ids", "n_tokens", round_trip.alias("round_trip"))
+    encoded = encode_pieces(docs, load_piece_model())
+    return encoded.select("doc_id", "lang", "source", "ids", "n_tokens", "round_trip")
 
 
 STAGES = [

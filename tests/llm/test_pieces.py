@@ -52,6 +52,11 @@ def test_odd_texts_come_back_exactly(spark, library):
     assert by_key(result, "decoded") == texts
 
 
+def test_only_the_space_mark_fails_the_round_trip(spark):
+    encoded = encode_pieces(documents(spark, [None, " a\nb ", "a▁b"]), load_piece_model())
+    assert by_key(encoded, "round_trip") == [True, True, False]
+
+
 def test_odd_ids_decode(spark):
     lists = [None, [], [1, 272, 2], [272, None, 99_999], [258]]
     rows = literal_rows(spark, enumerate(lists), "doc_id long, ids array<int>")

@@ -37,7 +37,7 @@ class PieceModel:
 
     ids: dict[str, int]
     scores: list[float]
-    surfaces: list[bytes]
+    surfaces: pa.Array
     byte_ids: list[int]
     unknown_id: int
     merges: bool
@@ -74,6 +74,7 @@ class PieceModel:
             else:
                 surfaces.append(trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
         scores, merges = [entry.score for entry in model.pieces], trainer.model_type == trainer.BPE
+        surfaces = pa.array(surfaces, pa.large_binary())
         return cls(ids, scores, surfaces, byte_ids, trainer.unk_id, merges, normalizer.add_dummy_prefix)
 
     def merge_stages(self, text: str) -> list[tuple[float, str, str]]:
@@ -95,7 +96,7 @@ class PieceModel:
     def decode(self, ids: pa.Array) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(self.surfaces)), numbers, self.unknown_id)
-        data, offsets = bytes_of(pa.array(self.surfaces, pa.large_binary()).take(numbers))
+        data, offsets = bytes_of(self.surfaces.take(numbers))
         texts = binary_values(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0))]).cast(pa.binary())
         if not self.dummy_prefix:
             return texts
@@ -227,17 +228,18 @@ class PieceEncoder:
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """Add `ids`, as SentencePiece gives them without start and end symbols, and `n_tokens`.
+    """Add `ids`, as SentencePiece gives them without start and end symbols, `n_tokens` and `round_trip`.
 
-    A null or empty text has no ids. Texts and words of any length are encoded whole. Nothing is shuffled.
+    The last says whether decoding the ids gives the text back, which is tried while both are at hand. A null or
+    empty text has no ids. Texts and words of any length are encoded whole. Nothing is shuffled.
     """
     encoder = PieceEncoder(model)
 
     def encode(texts: pa.Array) -> Columns:
         ids = encoder.encode(texts)
-        return [ids, pc.list_value_length(ids)]
+        return [ids, pc.list_value_length(ids), pc.equal(model.decode(ids), texts.cast(pa.binary()))]
 
-    return annotate(documents, text, "ids array<int>, n_tokens long", encode)
+    return annotate(documents, text, "ids array<int>, n_tokens long, round_trip boolean", encode)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:

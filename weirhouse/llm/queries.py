@@ -10,14 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.columns import or_empty, words_of
+from weirhouse.llm.columns import words_of
 from weirhouse.llm.embedding_duplicates import embedding_duplicate_groups
 from weirhouse.llm.language_id import fit_language_identifier, identify_language
 from weirhouse.llm.licenses import scan_licenses
 from weirhouse.llm.line_quality import fit_line_quality, score_quality
 from weirhouse.llm.mixing import Mixture, cyclic_weights, plan_mixture
 from weirhouse.llm.near_duplicates import Resemblance, near_duplicate_groups
-from weirhouse.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from weirhouse.llm.pieces import PieceModel, encode_pieces
 from weirhouse.llm.quality_rules import apply_quality_rules
 from weirhouse.llm.style_tree import extract_main_text
 from weirhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -80,9 +80,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The token ids of each document, and whether decoding them gives its text back."""
-    model = load_piece_model(model_path)
-    decoded = decode_pieces(encode_pieces(_documents(spark, data_dir), model), model)
-    return decoded.select("doc_id", "ids", "n_tokens", (F.col("decoded") == or_empty("text")).alias("round_trip"))
+    encoded = encode_pieces(_documents(spark, data_dir), load_piece_model(model_path))
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
