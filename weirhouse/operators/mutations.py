@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.logic import flag
+from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.ordered import number_rows
+from weirhouse.plans.lineage import freeze
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,14 +35,18 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def changed_rows(incoming: DataFrame, staged: DataFrame, key: str, version: str, content: str) -> DataFrame:
-    """The incoming rows, one per key, that are new or differ from their key's latest staged version.
+    """Each key's latest incoming row, if it is new or differs from the key's latest staged version.
 
-    Only the key, the version and the `content` hash are read from the staged history. Rows that are not
-    newer than what is staged are left out too, so loading any snapshot a second time adds nothing.
+    The comparison is made on the key, the version and the `content` hash alone, and whole rows are fetched only
+    for the keys that it leaves. Rows that are not newer than what is staged are left out too, so loading any
+    snapshot a second time adds nothing.
     """
     latest = staged.groupBy(key).agg(F.max(version).alias("_version"), F.max_by(content, version).alias("_content"))
-    is_change = (F.col(version) > F.col("_version")) & (F.col(content) != F.col("_content"))
-    return incoming.join(latest, key, "left").where(F.isnull("_version") | is_change).select(*incoming.columns)
+    is_change = F.isnull("_version") | (F.col(version) > F.col("_version")) & (F.col(content) != F.col("_content"))
+    differing = incoming.select(key, version, content).join(latest, key, "left").where(is_change)
+    # Frozen, these keys have a known size. If they are few, the rows need not be shuffled to meet them.
+    candidates = incoming.join(freeze(differing.select(*latest.columns).distinct()), key)
+    return latest_rows(candidates, [key], [version]).where(is_change).select(*incoming.columns)
 
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column], marker: str) -> DataFrame:

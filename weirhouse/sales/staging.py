@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.hashing import row_hash
 from weirhouse.functions.logic import first_that_holds
 from weirhouse.functions.times import parse_iso_time, wall_time
+from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.constraints import TableSpec
 from weirhouse.operators.joins import union_all
 from weirhouse.operators.mutations import changed_rows
@@ -19,7 +20,6 @@ from weirhouse.sales.tables import (
     ORDERS,
     SALES_TABLES,
     SnapshotFiles,
-    current_rows,
     snapshot_schema,
     with_default_discount,
     with_typed_times,
@@ -96,7 +96,9 @@ class StagingLoad:
             quarantine.replace_partitions(refused.withColumn("load_id", F.lit(load_id)), [load_id])
 
     def _stage(self, spec: TableSpec, accepted: DataFrame) -> None:
-        incoming = current_rows(_typed(spec, accepted)).withColumn("hash", row_hash(spec.columns))
-        self.staging.insert(
-            spec.name, changed_rows(incoming, self.staging.read(spec.name), "sk", "uploaded_at", "hash")
-        )
+        incoming = _typed(spec, accepted).withColumn("hash", row_hash(spec.columns))
+        staged = self.staging.read(spec.name)
+        if staged.inputFiles():
+            self.staging.insert(spec.name, changed_rows(incoming, staged, "sk", "uploaded_at", "hash"))
+        else:
+            self.staging.insert(spec.name, latest_rows(incoming, ["sk"], ["uploaded_at"]))
