@@ -63,7 +63,7 @@ class LandingZone:
     `{"network": ..., "document": ...}` record per network. A zone must keep its number of shards.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 8):
+    def __init__(self, spark: SparkSession, path: str, shards: int = 4):
         self.spark = spark
         self.path = path
         self.shards = shards
