@@ -15,6 +15,7 @@ from weirhouse.cards.mart import CardMart
 from weirhouse.extracts.payloads import PayloadStore
 from weirhouse.jobs import JOBS
 from weirhouse.listening.recommendations import track_recommendations
+from weirhouse.operators.mutations import changed_rows
 from weirhouse.plans.explain import PlanSummary
 from weirhouse.quakes.feed import ANSWER_SCHEMA
 from weirhouse.quakes.landing import LandingZone
@@ -65,6 +66,15 @@ def test_a_small_batch_neither_shuffles_nor_rewrites_the_history(spark, settings
     assert result.count() == 30_001
 
 
+@pytest.mark.parametrize("keys_first", [False, True])
+def test_changed_rows_are_the_same_when_keys_are_compared_first(spark, keys_first):
+    schema = "content string, sk long, version long"
+    staged = literal_rows(spark, [("a", 1, 1), ("a", 2, 0), ("b", 2, 1), ("z", 3, 1), ("a", 4, 2)], schema)
+    incoming = [("a", 1, 2), ("a", 2, 2), ("y", 3, 2), ("z", 3, 2), ("b", 4, 2), ("a", 5, 2), ("b", 5, 2)]
+    changed = changed_rows(literal_rows(spark, incoming, schema), staged, "sk", "version", "content", keys_first)
+    assert_rows(changed, [("a", 2, 2), ("b", 5, 2)])
+
+
 def test_a_large_card_file_is_read_by_many_tasks_and_a_broken_record_fails(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "64k"})
     header = "card_num;amount;transaction_datetime;load_date\r\n"

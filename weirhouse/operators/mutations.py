@@ -34,19 +34,23 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def changed_rows(incoming: DataFrame, staged: DataFrame, key: str, version: str, content: str) -> DataFrame:
+def changed_rows(
+    incoming: DataFrame, staged: DataFrame, key: str, version: str, content: str, keys_first: bool = False
+) -> DataFrame:
     """Each key's latest incoming row, if it is new or differs from the key's latest staged version.
 
-    The comparison is made on the key, the version and the `content` hash alone, and whole rows are fetched only
-    for the keys that it leaves. Rows that are not newer than what is staged are left out too, so loading any
-    snapshot a second time adds nothing.
+    Only the key, the version and the `content` hash are read from the staged history. Rows that are not newer
+    than what is staged are left out too, so loading any snapshot a second time adds nothing. `keys_first` gives
+    the same rows, but spends an extra pass on finding the keys that differ, and shuffles whole rows only for those.
     """
     latest = staged.groupBy(key).agg(F.max(version).alias("_version"), F.max_by(content, version).alias("_content"))
     is_change = F.isnull("_version") | (F.col(version) > F.col("_version")) & (F.col(content) != F.col("_content"))
-    differing = incoming.select(key, version, content).join(latest, key, "left").where(is_change)
-    # Frozen, these keys have a known size. If they are few, the rows need not be shuffled to meet them.
-    candidates = incoming.join(freeze(differing.select(*latest.columns).distinct()), key)
-    return latest_rows(candidates, [key], [version]).where(is_change).select(*incoming.columns)
+    if keys_first:
+        differing = incoming.select(key, version, content).join(latest, key, "left").where(is_change)
+        # Frozen, these keys have a known size. If they are few, the rows need not be shuffled to meet them.
+        latest = freeze(differing.select(*latest.columns).distinct())
+        incoming = incoming.join(latest, key, "left_semi").select(*incoming.columns)
+    return latest_rows(incoming, [key], [version]).join(latest, key, "left").where(is_change).select(*incoming.columns)
 
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column], marker: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from weirhouse.functions.hashing import row_hash
 from weirhouse.functions.logic import first_that_holds
 from weirhouse.functions.times import parse_iso_time, wall_time
-from weirhouse.operators.collapse import latest_rows
 from weirhouse.operators.constraints import TableSpec
 from weirhouse.operators.joins import union_all
 from weirhouse.operators.mutations import changed_rows
@@ -27,6 +26,9 @@ from weirhouse.sales.tables import (
 from weirhouse.storage.catalog import Layer
 from weirhouse.storage.lake import LakeTable
 
+# Fewer rows than this are shuffled whole sooner than an extra pass finds the changed ones.
+_LARGE_SNAPSHOT_ROWS = 1_000_000
+
 
 def _refusal(spec: TableSpec) -> Column:
     """Why a raw row cannot be staged, or null if it can."""
@@ -81,13 +83,13 @@ class StagingLoad:
     def _load_table(self, spec: TableSpec, files: SnapshotFiles) -> None:
         snapshot = files.dialect(spec).read(self.raw.spark, files.path(spec), spec.schema)
         stamped = snapshot.withColumn("uploaded_at", wall_time(files.uploaded_at))
-        stamped, counts = observed(stamped, refused=F.count(_refusal(spec)))
+        stamped, counts = observed(stamped, size=F.count("*"), refused=F.count(_refusal(spec)))
         self.raw.replace(spec.name, stamped)
         judged = self.raw.read(spec.name).withColumn("reason", _refusal(spec))
         all_at_once(
             self.raw.spark,
             lambda: self._set_aside(spec, judged.where("reason IS NOT NULL"), counts.get["refused"], files.load_id),
-            lambda: self._stage(spec, judged.where("reason IS NULL").drop("reason")),
+            lambda: self._stage(spec, judged.where("reason IS NULL").drop("reason"), counts.get["size"]),
         )
 
     def _set_aside(self, spec: TableSpec, refused: DataFrame, count: int, load_id: int) -> None:
@@ -95,10 +97,8 @@ class StagingLoad:
         if count or str(load_id) in quarantine.partitions():
             quarantine.replace_partitions(refused.withColumn("load_id", F.lit(load_id)), [load_id])
 
-    def _stage(self, spec: TableSpec, accepted: DataFrame) -> None:
+    def _stage(self, spec: TableSpec, accepted: DataFrame, size: int) -> None:
         incoming = _typed(spec, accepted).withColumn("hash", row_hash(spec.columns))
         staged = self.staging.read(spec.name)
-        if staged.inputFiles():
-            self.staging.insert(spec.name, changed_rows(incoming, staged, "sk", "uploaded_at", "hash"))
-        else:
-            self.staging.insert(spec.name, latest_rows(incoming, ["sk"], ["uploaded_at"]))
+        keys_first = size >= _LARGE_SNAPSHOT_ROWS and bool(staged.inputFiles())
+        self.staging.insert(spec.name, changed_rows(incoming, staged, "sk", "uploaded_at", "hash", keys_first))
