@@ -1,6 +1,7 @@
 """All insults in these texts are made up for the tests."""
 
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,18 @@ def distance(left: str, right: str) -> int:
     return 1 + min(options)
 
 
+def distance_to_term(word: str, term: str) -> int:
+    if not term.endswith("-"):
+        return distance(word, term)
+    return min(distance(word, term[:-1] + word[start:]) for start in range(len(word)))
+
+
 @settings(deadline=None)
-@given(st.lists(st.text("abé", min_size=1, max_size=11), max_size=5, unique=True), st.randoms())
+@given(st.lists(st.from_regex("[abé]{1,11}-?", fullmatch=True), max_size=5, unique=True), st.randoms())
 def test_the_automaton_finds_the_nearest_term_within_its_allowance(terms, rng):
     words = ["x"]
-    for word in terms * 6:
+    for term in terms * 6:
+        word = term.replace("-", rng.choice(["", "a", "xbx"]))
         for _ in range(rng.randrange(4)):
             place = rng.randrange(len(word))
             typed = rng.choice(["", "a", "xb", word[place : place + 2][::-1]])
@@ -38,7 +46,7 @@ def test_the_automaton_finds_the_nearest_term_within_its_allowance(terms, rng):
         words.append(word)
     codes, offsets = code_points(pa.array(words))
     for word, *found in zip(words, *FuzzyLexicon(terms).match(codes, offsets[:-1], offsets[1:])):
-        distances = [distance(word, term) for term in terms]
+        distances = [distance_to_term(word, term) for term in terms]
         near = [[edits, n] for n, edits in enumerate(distances) if edits <= edits_allowed(terms[n])]
         assert found == min(near, default=[-1, -1])
 
@@ -64,8 +72,28 @@ def test_labels_add_terms_and_clear_innocent_neighbours_but_copies_prove_nothing
     assert [score >= 0.3 for score in scores] == [True, True, True, False, False]
 
 
+def test_inflections_too_rare_to_stand_out_are_learned_as_a_stem_that_long_texts_may_have_by_chance(spark):
+    endings = ["".join(letters) for letters in product("bcdefghjklmn", "aeiouy")]
+    toxic = [prose(n).replace(" ", f" grobn{endings[n]} grobn{endings[-n - 1]} ", 1) for n in range(30)]
+    clean = [prose(n) for n in range(100, 300)] + [f"{prose(n + 300, 900)} grobn{endings[n]}" for n in range(60)]
+    training = documents(spark, toxic + clean)
+    model = fit_toxicity(training, training.selectExpr("doc_id", "int(doc_id < 30) AS toxic"))
+    assert [term for term in model.lexicon.terms if term.startswith("gro")] == ["grobn-"]
+    probes = ["Grobnüx and grobnzz", f"{prose(900, 900)} idiot", f"{prose(900, 900)} grobnüx"]
+    scores = by_key(score_toxicity(documents(spark, probes), model), "score")
+    assert [score >= 0.3 for score in scores] == [True, True, False]
+
+
+def test_a_mention_is_isolated_whatever_the_texts_next_to_it_hold():
+    filler = prose(1, 200)
+    texts = [f"{filler} idiot", "idiot", f"idiot {filler}", f"{filler} idiot moron", f"moron idiot {filler} loser"]
+    found = ToxicityModel.believing().predict(pa.array(texts))[1]
+    isolated = [["isolated" in mention.contexts for mention in mentions] for mentions in found]
+    assert isolated == [[True], [False], [True], [False, False], [False, False, True]]
+
+
 def test_held_out_accuracy(spark, data_dirs):
     labels = read_table(spark, data_dirs["large"], "labels")
     rows = toxicity(spark, data_dirs["large"]).where("held_out").join(labels, "doc_id").collect()
-    assert np.mean([row.predicted for row in rows if row.toxic == 1]) > 0.9
-    assert np.mean([row.predicted for row in rows if row.toxic == 0]) < 0.02
+    assert np.mean([row.predicted for row in rows if row.toxic == 1]) > 0.93
+    assert np.mean([row.predicted for row in rows if row.toxic == 0]) < 0.01

@@ -11,6 +11,8 @@ import numpy as np
 
 from weirhouse.llm.arrays import per_character
 
+ANY_ENDING = "-"
+
 _DEAD, _START = 0, 1
 _OTHER_LETTER = 0
 _MAX_STATES = 100_000
@@ -21,11 +23,15 @@ _Position = tuple[int, int, int]
 
 def edits_allowed(term: str) -> int:
     """Short terms have too many innocent neighbours to allow any."""
-    return (len(term) >= 5) + (len(term) >= 9)
+    letters = len(term.removesuffix(ANY_ENDING))
+    return (letters >= 5) + (letters >= 9)
 
 
 class FuzzyLexicon:
-    """An edit inserts, deletes or replaces a letter, or swaps two adjacent ones."""
+    """An edit inserts, deletes or replaces a letter, or swaps two adjacent ones.
+
+    A term that ends in a hyphen is a *stem*: the hyphen stands for any one or more letters.
+    """
 
     def __init__(self, terms: Sequence[str]):
         self.terms = list(terms)
@@ -43,6 +49,7 @@ class FuzzyLexicon:
                     self._budgets.append(0)
                 self._budgets[node] = max(self._budgets[node], edits_allowed(term))
             self._term_at[node] = number
+        self._endings = {node for node, number in self._term_at.items() if self.terms[number].endswith(ANY_ENDING)}
         self._forget()
 
     def _forget(self) -> None:
@@ -78,12 +85,12 @@ class FuzzyLexicon:
 
     def _after(self, state: int, letter: int) -> Iterable[_Position]:
         for node, edits, owed in self._states[state]:
-            if owed:
-                if owed == letter:
+            if owed or node in self._endings:
+                if owed in (0, letter):
                     yield node, edits, 0
                 continue
-            if letter in self._children[node]:
-                yield self._children[node][letter], edits, 0
+            for matching in self._children[node].keys() & {letter, self._letters.get(ANY_ENDING)}:
+                yield self._children[node][matching], edits, 0
             if edits < self._budgets[node]:
                 yield node, edits + 1, 0
                 for skipped, child in self._children[node].items():

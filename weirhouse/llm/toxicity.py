@@ -1,8 +1,8 @@
 """Toxicity from a lexicon that tolerates misspellings, with each mention weighed by the words around it.
 
-The lexicon is a short list of insults plus the words that labelled texts show to go with toxicity, in whatever
-language. A mention is abusive with a probability that depends on its term, its spelling and its context, and a
-text is toxic if any mention is. All weights start from the beliefs below, and labels move them.
+The lexicon is a short list of insults plus the words and stems that labelled texts show to go with toxicity, in
+whatever language. A mention is abusive with a probability that depends on its term, its spelling and its context,
+and a text is toxic if any mention is. All weights start from the beliefs below, and labels move them.
 """
 
 import math
@@ -16,13 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import code_points, hashes_of, nonzero_words, numbered, per_character, runs, text_of
 from weirhouse.llm.batches import Columns, annotate, gather
 from weirhouse.llm.fitting import labelled_sample, logistic, minimize
-from weirhouse.llm.fuzzy_lexicon import FuzzyLexicon
+from weirhouse.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from weirhouse.plans.lineage import freeze_and_measure
 
 # English insults to start from.
@@ -51,9 +51,17 @@ _OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(\[:])["'](?!\s)|[“„‘«])(?:[^"'
 _CLOSE_QUOTE = re.compile(r"""[^"“”«»\n]*?["'“”’»](?!\w)""")
 _WINDOW_WORDS = 4
 _QUOTE_CHARS = 120
+# In a text of more words than this, a mention is `isolated` if no correctly spelled one lies within as many.
+_ISOLATION_WORDS = 150
+_STEM_LETTERS = range(3, 9)
+# The log-odds by which a stem must explain the labels better than any term it covers.
+_STEM_MARGIN = 5.0
 # What is assumed of unlisted terms: that a vocabulary has few of them, and that nearly all their texts are toxic.
 _EXPECTED_TERMS = 10
 _TERM_PRECISION = 0.95
+# A term in this many settings does not owe its count to copies.
+_MANY_SETTINGS = 48
+_USERS = ("toxic", "clean", "dense_toxic", "dense_clean")
 
 
 class Mention(NamedTuple):
@@ -67,9 +75,13 @@ class Mention(NamedTuple):
 
     @property
     def features(self) -> list[str]:
-        """A misspelling has weights of its own, because an ordinary word may happen to lie near a term."""
+        """A misspelling has weights of its own, because an ordinary word may happen to lie near a term.
+
+        Isolation is weighed term by term: it excuses a term with an innocent sense, but not a plain insult.
+        """
+        form = f"near {self.term}" if self.edits else f"term {self.term}"
         spelling = [*[f"edit {self.term}"] * self.edits, f"word {self.word}"] if self.edits else []
-        return [f"term {self.term}", *spelling, *self.contexts]
+        return [form, *spelling, *(f"isolated {form}" if name == "isolated" else name for name in self.contexts)]
 
 
 def _plain_letter(character: str) -> int:
@@ -87,6 +99,15 @@ def _undisguised(codes: np.ndarray) -> np.ndarray:
     return letters
 
 
+def _isolated(words: np.ndarray, others: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each word is far from all `others` in its text, which runs from `first` up to `end` and is long."""
+    fenced = np.concatenate([[-1], others, [end.max(initial=0)]])
+    before, after = fenced[np.searchsorted(others, words)], fenced[np.searchsorted(others, words, "right") + 1]
+    none_before = before < np.maximum(first, words - _ISOLATION_WORDS)
+    none_after = after >= np.minimum(end, words + _ISOLATION_WORDS + 1)
+    return none_before & none_after & (end - first > _ISOLATION_WORDS)
+
+
 def _mentions(texts: pa.Array, lexicon: FuzzyLexicon) -> list[list[Mention]]:
     codes, offsets = code_points(texts, after="\n")
     letters = _undisguised(codes)
@@ -96,7 +117,9 @@ def _mentions(texts: pa.Array, lexicon: FuzzyLexicon) -> list[list[Mention]]:
     original, plain = text_of(codes), text_of(letters)
     found: list[list[Mention]] = [[] for _ in range(len(texts))]
     matched = np.flatnonzero(terms >= 0)
-    for word, text in zip(matched.tolist(), (np.searchsorted(first_words, matched, "right") - 1).tolist()):
+    owners = np.searchsorted(first_words, matched, "right") - 1
+    isolated = _isolated(matched, np.flatnonzero(edits == 0), first_words[owners], first_words[owners + 1])
+    for word, text, alone in zip(matched.tolist(), owners.tolist(), isolated.tolist()):
         start, end = int(starts[word]), int(ends[word])
         if original[start:end].isdigit():
             continue
@@ -106,6 +129,8 @@ def _mentions(texts: pa.Array, lexicon: FuzzyLexicon) -> list[list[Mention]]:
         closed = _CLOSE_QUOTE.match(original, end, end + _QUOTE_CHARS)
         if closed and _OPEN_QUOTE.search(original, max(start - _QUOTE_CHARS, 0), start):
             contexts.append("quoted")
+        if alone:
+            contexts.append("isolated")
         term = lexicon.terms[terms[word]]
         found[text].append(Mention(start - int(offsets[text]), plain[start:end], term, int(edits[word]), contexts))
     return found
@@ -122,7 +147,7 @@ class ToxicityModel:
     def believing(cls, insults: Sequence[str] = INSULTS, suspects: dict[str, float] | None = None) -> "ToxicityModel":
         """The model before fitting. `suspects` are further terms with their log-odds."""
         terms = (suspects or {}) | dict.fromkeys(insults, BELIEFS["listed"])
-        weights = {f"term {term}": odds for term, odds in terms.items()}
+        weights = {f"{form} {term}": odds for term, odds in terms.items() for form in ("term", "near")}
         weights |= {f"edit {term}": BELIEFS["edit"] for term in terms}
         return cls(FuzzyLexicon(list(terms)), BELIEFS | weights)
 
@@ -135,47 +160,79 @@ class ToxicityModel:
         return [1 - self.harmless(["none"]) * np.array(harmless), found]
 
 
-def _count_words(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    """For each word, the toxic and the clean texts that have it. A null word stands for all words together.
+def _count_terms(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    """For each word and stem, the toxic and the clean texts that have it, and those that repeat it densely.
 
-    `settings` has one of 64 bits set for each pair of words that the word stands between.
+    `settings` has 64 bits, of which each toxic text sets one, chosen by the pair of words between which it first
+    has the term. A null term stands for all words together.
     """
     codes, offsets = code_points(chunk["text"], after="\n")
     words, starts, _ = nonzero_words(_undisguised(codes))
     vocabulary, numbers = numbered(words)
     texts = np.searchsorted(offsets, starts, "right") - 1
-    uses = pc.unique(numbers << 32 | texts).to_numpy()
-    labels = chunk["label"].to_numpy()[uses & 0xFFFFFFFF]
-    counts = [np.bincount(uses[labels == label] >> 32, minlength=len(vocabulary)) for label in (1, 0)]
-    hashes, settings = hashes_of(vocabulary)[numbers], np.zeros(len(vocabulary), np.uint64)
-    opens = np.diff(texts, prepend=-1) != 0
+    lengths, labels = np.bincount(texts), chunk["label"].to_numpy()
+    hashes, opens = hashes_of(vocabulary)[numbers], np.diff(texts, prepend=-1) != 0
     before, after = np.roll(hashes, 1) * ~opens, np.roll(hashes * ~opens, -1)
-    np.bitwise_or.at(settings, numbers, np.uint64(1) << (before + 3 * after) % 64)
-    yield [vocabulary, *counts, settings.view(np.int64)]
-    yield [[None], *(count.sum(keepdims=True) for count in counts), [0]]
+    settings = (np.uint64(1) << (before + 3 * after) % 64).view(np.int64)
+
+    def counted(term_of_word: pa.Array) -> Columns:
+        """Words whose term is empty are left out."""
+        terms, term_numbers = numbered(term_of_word)
+        uses, places, times = np.unique(term_numbers[numbers] << 32 | texts, return_index=True, return_counts=True)
+        toxic, dense = labels[texts[places]] == 1, (times - 1) * _ISOLATION_WORDS >= lengths[texts[places]]
+        users = (toxic, ~toxic, toxic & dense, ~toxic & dense)
+        counts = [np.bincount(uses[chosen] >> 32, minlength=len(terms)) for chosen in users]
+        bits = np.zeros(len(terms), np.int64)
+        np.bitwise_or.at(bits, uses[toxic] >> 32, settings[places[toxic]])
+        return [column.take(np.flatnonzero(pc.binary_length(terms))) for column in (terms, *counts, bits)]
+
+    yield (whole_words := counted(vocabulary))
+    yield [[None], *(count.sum(keepdims=True) for count in whole_words[1:-1]), [0]]
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(vocabulary, 0, letters), letters + 1, ANY_ENDING)
+        yield counted(pc.if_else(pc.greater(pc.utf8_length(vocabulary), letters), stems, ""))
+
+
+def _without_overlaps(evidence: dict[str, float]) -> list[str]:
+    """The terms, strongest first. A stem replaces those it covers if it beats them all, and goes otherwise."""
+    chosen = [term for term in evidence if not term.endswith(ANY_ENDING)]
+    for stem in sorted(evidence.keys() - chosen, key=len, reverse=True):
+        covered = {term for term in chosen if term[:-1].startswith(stem[:-1])}
+        if all(evidence[stem] > evidence[term] + _STEM_MARGIN for term in covered):
+            chosen = [stem, *(term for term in chosen if term not in covered)]
+    return sorted(chosen, key=lambda term: (-evidence[term], term))
 
 
 def _suspect_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words whose texts are nearly all toxic, with the log-odds that this is more than chance.
+    """The words and stems whose texts are nearly all toxic, with the log-odds that this is more than chance.
 
-    Copies of one toxic text would make all its words look toxic, so a word counts once for each setting at most.
+    A stem pools the inflections of a word, each of which may be too rare to stand out. Long texts have many words
+    by chance, so a term may also be judged by the texts that repeat it densely. Copies of one toxic text would
+    make all its words look toxic, so a term with few settings counts once for each at most.
     """
-    partial = gather(sample, "word string, toxic long, clean long, settings long", _count_words)
-    counts = partial.groupBy("word").agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum("clean").alias("clean"),
-        F.bit_count(F.bit_or("settings")).alias("settings"),
-    )
-    words, totals = freeze_and_measure(counts, toxic=F.max("toxic"), clean=F.max("clean"), words=F.count("*"))
+    fields = ", ".join(["term string", *(f"{users} long" for users in _USERS), "settings long"])
+    settings = F.bit_count(F.bit_or("settings")).alias("settings")
+    sums = [F.sum(users).alias(users) for users in _USERS]
+    counts = gather(sample, fields, _count_terms).groupBy("term").agg(*sums, settings)
+    is_word = ~F.col("term").endswith(ANY_ENDING)
+    terms, totals = freeze_and_measure(counts, words=F.count_if(is_word), **{users: F.max(users) for users in _USERS})
     if not (totals["toxic"] and totals["clean"]):
         return {}
-    chance = totals["toxic"] / (totals["toxic"] + totals["clean"])
-    per_toxic, per_clean = math.log(_TERM_PRECISION / chance), math.log((1 - _TERM_PRECISION) / (1 - chance))
-    independent = F.least(F.col("settings") / (F.col("toxic") + F.col("clean")), F.lit(1))
-    evidence = independent * (F.col("toxic") * per_toxic + F.col("clean") * per_clean)
-    odds = words.dropna().select("word", (evidence - math.log1p(totals["words"] / _EXPECTED_TERMS)).alias("odds"))
-    best = odds.where("odds > 0").orderBy(F.desc("odds"), "word").limit(max_terms)
-    return {word: min(value - BELIEFS["listed"], BELIEFS["listed"]) for word, value in best.collect()}
+
+    def judged(toxic: str, clean: str) -> Column:
+        chance = (totals[toxic] + 1) / (totals[toxic] + totals[clean] + 2)
+        per_toxic, per_clean = math.log(_TERM_PRECISION / chance), math.log((1 - _TERM_PRECISION) / (1 - chance))
+        evidence = F.col(toxic) * per_toxic + F.col(clean) * per_clean
+        repeats = F.greatest(F.col(toxic) - F.col("settings"), F.lit(0))
+        odds = evidence - F.when(F.col("settings") < _MANY_SETTINGS, repeats * per_toxic).otherwise(0)
+        odds -= math.log1p(totals["words"] / _EXPECTED_TERMS)
+        return F.when(odds > 0, F.struct(evidence.alias("evidence"), odds.alias("odds")))
+
+    stronger = F.greatest(judged("toxic", "clean"), judged("dense_toxic", "dense_clean"))
+    likely = terms.select("term", stronger.alias("case")).dropna().select("term", "case.*")
+    best = likely.orderBy(F.desc("evidence"), "term").limit(max_terms * (1 + len(_STEM_LETTERS))).collect()
+    beliefs = {row.term: min(row.odds - BELIEFS["listed"], BELIEFS["listed"]) for row in best}
+    return {term: beliefs[term] for term in _without_overlaps({row.term: row.evidence for row in best})[:max_terms]}
 
 
 def _observed_mentions(sample: DataFrame, lexicon: FuzzyLexicon, max_mentions: int) -> pa.Table:
@@ -229,8 +286,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most `max_documents` labelled documents, chosen by hash, or as many as have `max_mentions` mentions.
 
-    Label 1 is toxic and 0 clean, and anything else is ignored. Up to `max_terms` learned words join the
-    lower-case `insults`. Without any labelled document, the model is the beliefs alone.
+    Label 1 is toxic and 0 clean, and anything else is ignored. Up to `max_terms` learned words and stems join
+    the lower-case `insults`. Without any labelled document, the model is the beliefs alone.
     """
     sample = labelled_sample(documents, labels, label, max_documents, key, text)
     model = ToxicityModel.believing(insults, _suspect_terms(sample, max_terms))
