@@ -79,6 +79,13 @@ def test_staging_keeps_each_change_once(staging, snapshot):
     assert_rows(staging.versions().select("version"), [(1,), (2,), (3,)])
 
 
+def test_a_staging_backlog_is_loaded_oldest_first_with_the_tables_of_each_snapshot(staging, snapshot):
+    first, second, third = (snapshot(n, categories=[(1, name, None, None)]) for n, name in enumerate("ABB", start=1))
+    staging.load_backlog([(third, [CATEGORIES, ORDERS]), (first, [CATEGORIES]), (second, [CATEGORIES])])
+    staged = [("categories", 1, day(1), 1), ("categories", 1, day(2), 2), ("orders", 1, day(3), 1)]
+    assert_rows(staging.versions(), staged)
+
+
 def test_staging_compares_typed_values(staging, snapshot):
     same_instant = [(1, UUIDS[5], 1, "2024-03-31 22:12:46Z", "")]
     staging.load(snapshot(1, order_items=[(1, "x", 1, 1, 2, "10", None)]), [ORDERS, ORDER_ITEMS])
@@ -129,7 +136,10 @@ def test_an_upsert_inserts_updates_and_keeps(spark, snapshot, tmp_path):
         tables.load(snapshot(2))
     assert tables.superseded() == []
     tables.load(snapshot(4))
-    assert sorted(tables.superseded()) == [f"{tmp_path}/tables/{name}/v{snapshot(1).load_id}" for name in sorted(VALID)]
+    assert tables.superseded() == [f"{tmp_path}/tables/clients/v{snapshot(1).load_id}"]
+    written = {name: len(list((tmp_path / "tables" / name).iterdir())) for name in VALID}
+    assert written == dict.fromkeys(VALID, 1) | {"clients": 3}
+    assert_rows(tables.read(CATEGORIES), VALID["categories"])
 
 
 def test_a_rejected_snapshot_reports_every_broken_constraint_and_changes_nothing(spark, snapshot, tmp_path):
@@ -165,6 +175,20 @@ def test_a_stopped_upsert_shows_no_table_changed_and_can_be_repeated(spark, snap
     )
 
 
+def test_versions_that_a_stopped_backlog_left_behind_are_never_read(spark, snapshot, tmp_path, monkeypatch):
+    tables, renamed = ValidatedTables(spark, str(tmp_path / "tables")), [(1, "renamed", None, None)]
+    more = [(1, UUIDS[0], 1, 1, 3, "10.00", "0.15")]
+    backlog = [snapshot(1), snapshot(2, categories=renamed, order_items=more), snapshot(3, categories=renamed)]
+    doomed = f"order_items/v{backlog[1].load_id}"
+    stop_at(monkeypatch, StateTable, "store", lambda table, rows, version: table.folder(version).endswith(doomed))
+    with pytest.raises(InterruptedError):
+        tables.load(*backlog)
+    monkeypatch.undo()
+    assert_rows(tables.history().select("uploaded_at").distinct(), [(day(1),)])
+    assert_rows(tables.load(snapshot(2)).where("inserted + updated > 0"), [])
+    assert_rows(tables.read(CATEGORIES), VALID["categories"])
+
+
 def item(sk: int, product: int, amount: int, price: str, discount: str, number: int) -> tuple:
     return sk, "x", 1, product, amount, Decimal(price), Decimal(discount), day(number)
 

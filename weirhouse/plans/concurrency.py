@@ -1,7 +1,8 @@
 """Keeping all cores busy when a single job or a single input would not."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,20 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+@contextmanager
+def job_starter(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts `job(*arguments)` in a thread. All jobs have ended when the block does.
+
+    Jobs get their threads in the order of starting, so each may wait for the results of earlier ones.
+    """
+    with ThreadPoolExecutor() as pool:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run the job for all items at once. Every job has ended by the time the first failure is raised."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with job_starter(spark) as start:
+        running = [start(job, item) for item in items]
     return [future.result() for future in running]
 
 

@@ -25,7 +25,9 @@ def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observat
     return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation
 
 
-def freeze_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def freeze_and_measure(
+    rows: DataFrame, path: str | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Freeze the rows and return the named aggregates over them as well."""
     watched, observation = observed(rows, **aggregates)
-    return freeze(watched), observation.get
+    return freeze(watched, path), observation.get

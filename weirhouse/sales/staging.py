@@ -63,7 +63,18 @@ class StagingLoad:
 
     def load(self, files: SnapshotFiles, tables: Sequence[TableSpec] = SALES_TABLES) -> None:
         """Load one snapshot. Snapshots must come in the order of their `uploaded_at`."""
-        side_by_side(self.raw.spark, lambda spec: self._load_table(spec, files), tables)
+        self.load_backlog([(files, tables)])
+
+    def load_backlog(self, snapshots: Sequence[tuple[SnapshotFiles, Sequence[TableSpec]]]) -> None:
+        """Load the given tables of several snapshots, oldest first. No table waits for another."""
+        ordered = sorted(snapshots, key=lambda snapshot: snapshot[0].uploaded_at)
+
+        def catch_up(spec: TableSpec) -> None:
+            for files, tables in ordered:
+                if spec in tables:
+                    self._load_table(spec, files)
+
+        side_by_side(self.raw.spark, catch_up, SALES_TABLES)
 
     def quarantine(self, spec: TableSpec) -> LakeTable:
         """The refused raw rows of a table with their `reason`, in one partition per load."""

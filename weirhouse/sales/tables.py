@@ -73,8 +73,7 @@ ORDER_ITEMS = TableSpec(
 )
 
 # Each table comes after the other tables that its foreign keys name.
-PARENTS_FIRST = ((CATEGORIES, CLIENTS), (PRODUCTS, ORDERS), (ORDER_ITEMS,))
-SALES_TABLES = tuple(spec for generation in PARENTS_FIRST for spec in generation)
+SALES_TABLES = (CATEGORIES, CLIENTS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 
 @dataclass(frozen=True)

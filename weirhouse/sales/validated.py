@@ -1,6 +1,7 @@
 """Upserting CSV snapshots into constrained tables: all five of them, or none."""
 
 from collections import Counter
+from concurrent.futures import Future
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
@@ -8,14 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.hashing import row_hash
 from weirhouse.operators.constraints import TableSpec, count_key_faults, count_row_faults
 from weirhouse.operators.mutations import upsert
-from weirhouse.plans.concurrency import side_by_side
-from weirhouse.plans.lineage import freeze, observed
+from weirhouse.plans.concurrency import job_starter, side_by_side
+from weirhouse.plans.lineage import freeze_and_measure, observed
 from weirhouse.sales.tables import (
     ORDER_ITEMS,
     ORDERS,
-    PARENTS_FIRST,
     SALES_TABLES,
     SnapshotFiles,
     read_all_snapshots,
@@ -30,15 +31,17 @@ from weirhouse.storage.state import StateTable, version_at
 
 _REPORT = (
     "uploaded_at timestamp_ntz, table_name string, accepted boolean, source_rows bigint, "
-    "inserted bigint, updated bigint, target_rows bigint, violations array<struct<constraint string, found bigint>>"
+    "inserted bigint, updated bigint, target_rows bigint, version bigint, digest bigint, "
+    "violations array<struct<constraint string, found bigint>>"
 )
 
 
 @dataclass(frozen=True)
 class CheckedTable:
-    """One table of a snapshot: its typed rows, its number of records, and how many break each constraint."""
+    """One table of a snapshot: its typed rows and a hash of them all, its records, and those against each rule."""
 
     rows: DataFrame
+    digest: int
     records: int
     violations: Counter[str]
 
@@ -47,9 +50,19 @@ CheckedSnapshot = dict[TableSpec, CheckedTable]
 
 
 class _Outcome(NamedTuple):
-    inserted: int
-    updated: int
-    target_rows: int
+    """A table after a run: the `version` that holds its rows, and the `digest` of the last snapshot it took in."""
+
+    inserted: int = 0
+    updated: int = 0
+    target_rows: int = 0
+    version: int | None = None
+    digest: int | None = None
+
+    def untouched(self) -> "_Outcome":
+        return self._replace(inserted=0, updated=0)
+
+
+_Progress = dict[str, Future[_Outcome]]
 
 
 def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -71,12 +84,13 @@ def _copy_and_check(spark: SparkSession, spec: TableSpec, files: SnapshotFiles,
         loaded_keys=F.count(F.when(F.isnull(UNREADABLE), F.col(spec.key))),
         **{name: F.count_if(fault) for name, fault in faults.items()},
     )
-    rows = freeze(_as_stored(spec, records.drop(UNREADABLE)), f"{scratch}/{files.load_id}/{spec.name}")
+    typed, path = _as_stored(spec, records.drop(UNREADABLE)), f"{scratch}/{files.load_id}/{spec.name}"
+    rows, content = freeze_and_measure(typed, path, digest=F.bit_xor(row_hash(spec.columns)))
     counts = observation.get
     violations = Counter({name: counts[name] for name in faults if counts[name]})
     if unloaded := counts["records"] - counts["loaded_keys"]:
         violations["row count"] = unloaded
-    return CheckedTable(rows, counts["records"], violations)
+    return CheckedTable(rows, content["digest"] or 0, counts["records"], violations)
 
 
 def check_snapshot(spark: SparkSession, files: SnapshotFiles, scratch: str) -> CheckedSnapshot:
@@ -93,8 +107,9 @@ def check_snapshot(spark: SparkSession, files: SnapshotFiles, scratch: str) -> C
 class ValidatedTables:
     """The five sales tables, changed only by snapshots that satisfy every constraint.
 
-    A run writes new versions of the tables and then its report. Readers follow the last accepted report,
-    so they see all five changes at once, and a run that stops before it can be repeated.
+    A run writes new versions of the tables and then its report, which names them. Readers follow the last
+    accepted report, so they see all five changes at once, and a run that stops before it can be repeated.
+    A table that arrives with the same rows as last time keeps its version, and is neither joined nor written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -108,7 +123,7 @@ class ValidatedTables:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table as the last accepted run left it."""
-        return self._targets[spec].read_versions(self._accepted.latest())
+        return self._targets[spec].read_versions(self._outcomes(self._accepted.latest())[spec.name].version)
 
     def history(self) -> DataFrame:
         """The reports of all runs: one row per run and table, with the `violations` that rejected it."""
@@ -118,61 +133,85 @@ class ValidatedTables:
     def load(self, *snapshots: SnapshotFiles) -> DataFrame:
         """Run each snapshot in order of time: check it, and upsert it if nothing is wrong. Returns the reports.
 
-        A snapshot that was accepted before is not loaded again; a rejected one gets another try. The checks
-        do not depend on the tables, so those of a backlog run side by side.
+        A snapshot that was accepted before is not loaded again; a rejected one gets another try. The runs of a
+        backlog overlap: an upsert waits only for its checks, its parents and its own table's previous version.
+        Reports are stored strictly in order.
         """
         runs = {files.load_id: files for files in snapshots}
         accepted = runs.keys() & self._accepted.versions(after=min(runs, default=0) - 1)
         pending = [runs[load_id] for load_id in sorted(runs.keys() - accepted)]
-        with scratch_folder(self.spark) as scratch:
-            checked = side_by_side(self.spark, lambda files: check_snapshot(self.spark, files, scratch), pending)
-            for files, snapshot in zip(pending, checked):
-                if any(table.violations for table in snapshot.values()):
-                    self._reject(files, snapshot)
-                else:
-                    self._accept(files, snapshot)
+        with scratch_folder(self.spark) as scratch, job_starter(self.spark) as start:
+            checks = [start(check_snapshot, self.spark, files, scratch) for files in pending]
+            newest = self._accepted.latest()
+            progress, report = self._progress(newest), None
+            for files, check in zip(pending, checks):
+                snapshot = check.result()
+                is_late = newest is not None and files.load_id < newest
+                if is_valid := not any(table.violations for table in snapshot.values()):
+                    if is_late:
+                        raise ValueError(f"The snapshot of {files.uploaded_at} is older than the one already loaded.")
                     accepted.add(files.load_id)
+                    for spec in SALES_TABLES:
+                        progress = progress | {spec.name: start(self._upsert, spec, snapshot[spec], files, progress)}
+                then = self._progress(self._accepted.latest(before=files.load_id)) if is_late else progress
+                report = start(self._store_report, files, snapshot, then, is_valid, report)
+            if report:
+                report.result()
         return self._reports(accepted, runs.keys() - accepted)
 
     def superseded(self) -> list[str]:
-        """The folders of the tables as they were before the last two accepted runs."""
+        """The folders of the versions before those that the last two accepted runs left."""
         kept = list(islice(self._accepted.versions(), 2))
         if not kept:
             return []
-        return [table.folder(run) for table in self._targets.values() for run in table.versions(before=kept[-1])]
-
-    def _accept(self, files: SnapshotFiles, snapshot: CheckedSnapshot) -> None:
-        if list(self._accepted.versions(after=files.load_id)):
-            raise ValueError(f"The snapshot of {files.uploaded_at} is older than the one already loaded.")
-        outcomes = {}
-        for generation in PARENTS_FIRST:
-            results = side_by_side(self.spark, lambda spec: self._upsert(spec, snapshot[spec], files), generation)
-            outcomes.update(zip(generation, results))
-        self._accepted.store(self._report(files, snapshot, outcomes, accepted=True), files.load_id)
-
-    def _reject(self, files: SnapshotFiles, snapshot: CheckedSnapshot) -> None:
-        sizes = dict(self._accepted.read(before=files.load_id).select("table_name", "target_rows").collect())
-        outcomes = {spec: _Outcome(0, 0, sizes.get(spec.name, 0)) for spec in snapshot}
-        self._rejected.store(self._report(files, snapshot, outcomes, accepted=False), files.load_id)
-
-    def _upsert(self, spec: TableSpec, source: CheckedTable, files: SnapshotFiles) -> _Outcome:
+        oldest = self._outcomes(kept[-1])
+        return [
+            table.folder(version)
+            for spec, table in self._targets.items()
+            for version in table.versions(before=oldest[spec.name].version)
+        ]
+
+    def _outcomes(self, run: int | None) -> dict[str, _Outcome]:
+        """The tables after an accepted run, or before the first. A report that names no version means its own."""
+        report = self._accepted.read_versions(run).withColumn("version", F.coalesce("version", F.lit(run)))
+        stored = {name: _Outcome(*values) for name, *values in report.select("table_name", *_Outcome._fields).collect()}
+        return {spec.name: stored.get(spec.name, _Outcome()) for spec in SALES_TABLES}
+
+    def _progress(self, run: int | None) -> _Progress:
+        progress = {spec.name: Future() for spec in SALES_TABLES}
+        for name, outcome in self._outcomes(run).items():
+            progress[name].set_result(outcome)
+        return progress
+
+    def _upsert(self, spec: TableSpec, source: CheckedTable, files: SnapshotFiles, progress: _Progress) -> _Outcome:
+        for parent in spec.parents.values():
+            progress[parent].result()
+        before, target = progress[spec.name].result(), self._targets[spec]
+        if before.digest == source.digest:
+            return before.untouched()
         actions = {action: F.count_if(F.col("action") == action) for action in ("inserted", "updated")}
-        merged = upsert(self.read(spec), source.rows, [spec.key])
+        merged = upsert(target.read_versions(before.version), source.rows, [spec.key])
         merged, observation = observed(merged, target_rows=F.count("*"), **actions)
-        self._targets[spec].store(merged.select(*spec.columns), files.load_id)
-        return _Outcome(**observation.get)
-
-    def _report(
-        self, files: SnapshotFiles, snapshot: CheckedSnapshot, outcomes: dict[TableSpec, _Outcome], accepted: bool
-    ) -> DataFrame:
+        target.store(merged.select(*spec.columns), files.load_id)
+        return _Outcome(**observation.get, version=files.load_id, digest=source.digest)
+
+    def _store_report(
+        self, files: SnapshotFiles, snapshot: CheckedSnapshot, progress: _Progress, accepted: bool, after: Future | None
+    ) -> None:
+        if after:
+            after.result()
         rows = []
         for spec, table in snapshot.items():
+            outcome = progress[spec.name].result()
             violations = [{"constraint": name, "found": count} for name, count in sorted(table.violations.items())]
-            rows.append((files.uploaded_at, spec.name, accepted, table.records, *outcomes[spec], violations))
-        return literal_rows(self.spark, rows, _REPORT).coalesce(1)
+            figures = outcome if accepted else outcome.untouched()
+            rows.append((files.uploaded_at, spec.name, accepted, table.records, *figures, violations))
+        reports = self._accepted if accepted else self._rejected
+        reports.store(literal_rows(self.spark, rows, _REPORT).coalesce(1), files.load_id)
 
     def _reports(self, accepted: set[int], rejected: set[int]) -> DataFrame:
-        return self._accepted.read_versions(*accepted).unionByName(self._rejected.read_versions(*rejected))
+        reports = self._accepted.read_versions(*accepted).unionByName(self._rejected.read_versions(*rejected))
+        return reports.drop("version", "digest")
 
 
 def sales_upsert_violations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
