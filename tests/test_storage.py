@@ -171,3 +171,11 @@ def test_monitoring_keeps_the_last_entry_for_each_count(spark, tmp_path):
         [("cards", "2024-08-01", 5, "2024-08-02 02:00:00"), ("cards", "2024-08-01", 6, "2024-08-02 03:00:00")],
     )
     assert (tmp_path / "monitoring" / "datamart_name=cards").is_dir()
+
+
+def test_a_loop_keeps_only_its_last_two_passes(spark):
+    passes, made = folders.rolling_folders(spark, "pass"), []
+    for _ in range(4):
+        made.append(next(passes))
+        spark.range(1).write.parquet(made[-1])
+    assert [folders.exists(spark, path) for path in made] == [False, False, True, True]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze
+from weirhouse.storage.folders import rolling_folders
 
 
 def spanning_stars(left: pa.Array, right: pa.Array) -> list[pa.Array]:
@@ -75,8 +76,9 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = freeze(_contract_locally(ordered.where(F.col("high") != F.col("low")).distinct()))
+    passes = rolling_folders(links.sparkSession, "links")
+    links = freeze(_contract_locally(ordered.where(F.col("high") != F.col("low")).distinct()), next(passes))
     while not _are_stars(links):
-        links = freeze(_small_star(_large_star(links)))
+        links = freeze(_small_star(_large_star(links)), next(passes))
     labelled = skew_join(nodes, links.toDF(node, "component"), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))

@@ -14,6 +14,7 @@ from weirhouse.functions.numbers import zero_if_null
 from weirhouse.operators.collapse import summed_rows
 from weirhouse.operators.joins import skew_join
 from weirhouse.plans.lineage import freeze_and_measure
+from weirhouse.storage.folders import rolling_folders
 
 
 def leaves(tree: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def resolve_paths(tree: DataFrame, separator: str = "/") -> DataFrame:
         F.lit(1).cast("bigint").alias("length"),
         F.col("label").alias("path"),
     )
-    walks, counts = freeze_and_measure(start, walking=still_walking)
+    passes = rolling_folders(tree.sparkSession, "walks")
+    walks, counts = freeze_and_measure(start, next(passes), walking=still_walking)
     walking_before = None
     # Each pass ends the shortest chains that can end at all, so a pass that ends none leaves only cycles.
     while counts["walking"] not in (0, walking_before):
@@ -53,7 +55,7 @@ def resolve_paths(tree: DataFrame, separator: str = "/") -> DataFrame:
             (F.col("length") + zero_if_null("ancestor.length")).alias("length"),
             F.concat_ws(separator, "ancestor.path", "path").alias("path"),
         )
-        walks, counts = freeze_and_measure(doubled, walking=still_walking)
+        walks, counts = freeze_and_measure(doubled, next(passes), walking=still_walking)
 
     rooted = F.col("root").isNotNull()
     return walks.select(
@@ -91,10 +93,11 @@ def subtree_sums(tree: DataFrame, measures: Sequence[str]) -> DataFrame:
     several times, so freeze it first if it is costly.
     """
     own = tree.select("node", F.col("parent").alias("jump"), F.col("node").alias("least_passed"), *measures)
-    walks, targets_before = own, None
+    walks, targets_before, passes = own, None, rolling_folders(tree.sparkSession, "walks")
     while True:
         walks, counts = freeze_and_measure(
             _double_sums(walks, measures),
+            next(passes),
             walking=F.count("jump"),
             targets=F.count_if("is_target"),
             unsettled=F.count_if(F.col("is_target") & F.col("found_lesser")),

@@ -50,6 +50,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/weirhouse/{label}-{uuid.uuid4().hex}"
 
 
+def rolling_folders(spark: SparkSession, label: str) -> Iterator[str]:
+    """New shared folders without end. Handing out the next removes the one before the last."""
+    made: list[str] = []
+    while True:
+        if len(made) == 2:
+            file_system, location = _locate(spark, made.pop(0))
+            file_system.delete(location, True)
+        made.append(new_folder(spark, label))
+        yield made[-1]
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new shared folder that is removed again when the block ends."""
