@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import least_reachable
+from tests.metrics import bytes_moved
 from weirhouse.llm.binary_codes import Coder, unit_rows
 from weirhouse.llm.embedding_duplicates import embedding_duplicate_groups
 from weirhouse.sources.tables import literal_rows
@@ -47,6 +48,22 @@ def test_groups_are_those_of_all_pairs(spark, many_partitions):
     assert_rows(embedding_duplicate_groups(rows, band_bits=8, block_rows=64), expected)
 
 
+def test_a_crowd_of_near_copies_is_counted_exactly_without_being_compared_with_itself(spark):
+    rng = np.random.default_rng(3)
+    spread = unit_rows(rng.normal(size=(200, 32)))
+    fringe = turned(spread[[0] * 30], rng.uniform(0.94, 0.99, (30, 1)), rng)
+    vectors = np.vstack([spread, fringe, turned(spread[[0] * 3_000], 0.998, rng), fringe[:3]])
+    linked = vectors @ vectors.T >= 0.95
+    groups = np.arange(len(vectors))
+    while (groups != (lesser := np.where(linked, groups, len(groups)).min(axis=1))).any():
+        groups = lesser
+    expected = [(n, linked[n].sum() - 1, group, group == n) for n, group in enumerate(groups)]
+    rows = literal_rows(spark, enumerate(vectors.tolist()), SCHEMA)
+    with bytes_moved(spark) as moved:
+        assert_rows(embedding_duplicate_groups(rows, block_rows=64), expected)
+    assert moved["shuffled"] < 40 * vectors.nbytes
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (10, [1.0, -0.0]), (11, [1e300, 1e299]), (12, [1e-300, 0.0])]

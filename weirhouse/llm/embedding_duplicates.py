@@ -2,8 +2,10 @@
 
 1. Equal vectors become one weighted *node*, which gets its codes and correction factors.
 2. Nodes that agree in a band of code bits share a bucket. Only codes travel there.
-3. In each tile of a bucket, the estimated cosine and its confidence bound rule out nearly all pairs.
-4. Nodes with a pair left fetch their vectors, and those pairs are recomputed. A pair is handled only in the
+3. A crowd of near copies becomes a *clique*: the nodes within half the threshold's angle of one of them. By the
+   triangle inequality they are all linked, so they are counted, and compared only with nodes outside.
+4. In each tile of a bucket, the estimated cosine and its confidence bound rule out nearly all pairs.
+5. Nodes with a pair left fetch their vectors, and those pairs are recomputed. A pair is handled only in the
    first band that it shares. Tiles return link counts and a spanning forest, never the pairs themselves.
 """
 
@@ -27,6 +29,8 @@ from weirhouse.plans.lineage import freeze, freeze_and_measure
 from weirhouse.session import configure
 
 _STRANGERS_PER_BUCKET = 128
+# Keeps rounding from admitting a node to a clique.
+_CLIQUE_MARGIN = 1e-9
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -58,15 +62,23 @@ class _Search:
             parts.append(pa.StructArray.from_arrays([*stored, bands], ["code", "factors", "bands"]))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(dimensions, kind="stable")))
 
+    def within_half_angle(self, vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        dimensions, cosines = pc.list_value_length(vectors).to_numpy(), np.zeros(len(vectors))
+        for dimension in np.unique(dimensions):
+            chosen = dimensions == dimension
+            cosines[chosen] = np.einsum("ij,ij->i", *(unit_rows(_matrix(v.filter(chosen))) for v in (vectors, centres)))
+        return pa.array(cosines >= math.sqrt((1 + self.cosine) / 2) + _CLIQUE_MARGIN)
+
     def undecided(self, tile: Tile) -> Pairs:
-        """The pairs whose upper confidence bound reaches the threshold."""
+        """The pairs from different cliques whose upper confidence bound reaches the threshold."""
         coder = self.coder(int(tile.values("dimension")[0]))
         codes, factors = np.unpackbits(tile.matrix("code", np.uint8), axis=1), tile.matrix("factors", np.float32)
         first, second = tile.sides()
         left = coder.estimates(codes[first], factors[first], 0)
         estimates = left @ coder.estimates(codes[second], factors[second], 1).T
         bounds = coder.error_bounds(factors[first], factors[second], self.cosine, self.miss_rate)
-        return tile.pairs(estimates + bounds >= self.cosine, lambda: coder.band_values(codes))
+        apart = tile.values("clique")[first, None] != tile.values("clique")[second]
+        return tile.pairs(apart & (estimates + bounds >= self.cosine), lambda: coder.band_values(codes))
 
     def links(self, tile: Tile) -> Columns:
         """Each linked node with its number of linked vectors, and a node that it is connected to."""
@@ -87,12 +99,56 @@ def _is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _tiled_codes(nodes: DataFrame, block_rows: int) -> DataFrame:
-    banded = nodes.select("node", "dimension", "code", "factors", F.posexplode("bands").alias("band", "value"))
-    members = banded.withColumn("bucket", F.xxhash64("dimension", "band", "value")).drop("value")
-    crowded = members.groupBy(F.col("bucket").alias("key")).count().where(F.col("count") > block_rows)
-    sized = with_lookup(members, F.col("bucket"), crowded, lambda crowd: {"size": F.coalesce(crowd["count"], F.lit(1))})
-    return in_tiles(sized, F.lit(True), F.col("size"), F.lit(0), block_rows).drop("size")
+def _bucket_members(codes: DataFrame) -> DataFrame:
+    banded = codes.select("*", F.posexplode("bands").alias("band", "value"))
+    return banded.withColumn("bucket", F.xxhash64("dimension", "band", "value")).drop("bands", "value")
+
+
+def _first_by_lot(node: str) -> Column:
+    """Node numbers follow the input's order. By hash, the winner of a bucket is most likely one of its crowd."""
+    return F.min_by(node, F.xxhash64(node))
+
+
+def _crowds(codes: DataFrame, block_rows: int) -> DataFrame:
+    """`bucket`, `node` and the bucket's `leader`, for the buckets that one block cannot hold."""
+    members = _bucket_members(codes).select("bucket", "node")
+    buckets = members.groupBy("bucket").agg(_first_by_lot("node").alias("leader"), F.count("*").alias("size"))
+    return freeze(skew_join(members, freeze(buckets.where(F.col("size") > block_rows).drop("size")), ["bucket"]))
+
+
+def _followers(crowds: DataFrame, nodes: DataFrame, search: _Search) -> DataFrame:
+    """Each `node` within half the threshold's angle of a leader of its buckets, and the first such as its `clique`."""
+
+    @F.arrow_udf("boolean")
+    def is_close(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        return search.within_half_angle(vectors, centres)
+
+    vectors = nodes.select("node", F.size("vector").alias("dimension"), "vector")
+    centres = vectors.toDF("leader", "dimension", "centre").join(crowds.select("leader").distinct(), "leader")
+    spokes = crowds.where("node != leader").select("node", "leader").distinct().join(vectors, "node")
+    close = skew_join(spokes, freeze(centres), ["leader", "dimension"]).where(is_close("vector", "centre"))
+    return freeze(close.groupBy("node").agg(_first_by_lot("leader").alias("clique")))
+
+
+def _with_cliques(nodes: DataFrame, followers: DataFrame) -> DataFrame:
+    return nodes.join(followers, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+
+
+def _tiled_codes(codes: DataFrame, crowds: DataFrame, block_rows: int) -> DataFrame:
+    """In a crowded bucket, the members of the largest clique are passive. Any other bucket is one tile."""
+    cliques = crowds.groupBy(F.col("bucket").alias("key"), "clique").agg(F.count("*").alias("settled"))
+    buckets = cliques.groupBy("key").agg(F.expr("max(struct(settled, clique)) AS top"), F.expr("sum(settled) AS size"))
+
+    def roles(crowd: Column) -> dict[str, Column]:
+        return {
+            "is_stray": ~F.col("clique").eqNullSafe(crowd["top"]["clique"]),
+            "strays": F.coalesce(crowd["size"] - crowd["top"]["settled"], F.lit(1)),
+            "settled": F.coalesce(crowd["top"]["settled"], F.lit(0)),
+        }
+
+    members = with_lookup(_bucket_members(codes), F.col("bucket"), buckets, roles).where("strays > 0")
+    tiled = in_tiles(members, F.col("is_stray"), F.col("strays"), F.col("settled"), block_rows)
+    return tiled.drop("is_stray", "strays", "settled")
 
 
 def embedding_duplicate_groups(
@@ -130,16 +186,23 @@ def embedding_duplicate_groups(
 
     sized = nodes.select("node", "vector", F.size("vector").alias("dimension"))
     codes = freeze(with_fields(sized, encoded("vector")).drop("vector"))
-    details = nodes.select("node", "vector", "weight").join(codes.drop("bands"), "node")
-    undecided = undecided_members(_tiled_codes(codes, block_rows), search.undecided, details)
+    crowds = _crowds(codes, block_rows)
+    followers = _followers(crowds, nodes, search)
+    tiled = _tiled_codes(_with_cliques(codes, followers), _with_cliques(crowds, followers), block_rows)
+    details = _with_cliques(nodes.drop("first_id").join(codes.drop("bands"), "node"), followers)
+    undecided = undecided_members(tiled, search.undecided, details)
     links = freeze(per_tile(undecided, "node long, links long, root long", search.links))
 
-    counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    groups = with_component_ids(connected_components(counted, "node", links.select("node", "root").dropna()))
+    weights = _with_cliques(nodes.drop("vector"), followers)
+    counted = skew_join(weights, weights.groupBy("clique").agg(F.sum("weight").alias("peers")), ["clique"])
+    counted = counted.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    forest = links.select("node", "root").dropna().union(followers)
+    groups = with_component_ids(connected_components(counted, "node", forest))
+    groups = groups.join(nodes.select("node", "vector"), "node")
     component_id = F.coalesce("component_id", "id")
     return skew_join(rows, groups, ["vector"], "left").select(
         F.col("id").alias(key),
-        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("weight") - 1, F.lit(0))).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("peers") - 1, F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),
         F.col("id").eqNullSafe(component_id).alias("kept"),
     )
