@@ -52,6 +52,19 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
         assert models.probabilities(grams).sum() == pytest.approx(1)
 
 
+def test_ngrams_are_pruned_only_when_they_do_not_fit_and_only_from_the_larger_language(spark):
+    texts = [f"{prose(1, 3_000)} xyz", "dach " * 3_000 + "quo"]
+    sizes = [len({gram[start:] for gram in trigrams(text) for start in range(3)}) for text in texts]
+    rows = documents(spark, texts[:1], "aa").union(documents(spark, texts[1:], "bb"))
+
+    def stored(max_entries: int) -> list[int]:
+        return [len(own.keys) for own in fit_language_identifier(rows, order=3, max_entries=max_entries).models.grams]
+
+    assert stored(sum(sizes)) == sizes
+    larger, smaller = stored(sum(sizes) - 1)
+    assert sum(sizes) / 2 < larger < sizes[0] and smaller == sizes[1]
+
+
 def test_known_languages_are_named_and_others_rejected(spark, identifier):
     texts = [prose(100), prose(100, 5, "bb").upper(), prose(100, language="cc"), None, "", "42 ́ !"]
     result = identify_language(documents(spark, texts), identifier)

@@ -63,3 +63,38 @@ def test_matches_are_chained_across_edits_but_not_across_distance_or_out_of_orde
     edited, *others = by_key(scan_licenses(documents(spark, texts)), "spans")
     assert [(span["label"], span["start"], span["end"], span["matched"]) for span in edited] == [("isc", 0, 36, 33)]
     assert others == [[], [], []]
+
+
+def test_a_licence_is_found_without_its_opening_and_the_opening_is_only_a_share_of_it(spark):
+    opening = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction"""
+    rest = """including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+    and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to
+    the following conditions: The above copyright notice and this permission notice shall be included in all copies or
+    substantial portions of the Software. The software is provided "as is", without warranty of any kind, express or
+    implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and
+    noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages or other
+    liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with the
+    software or the use or other dealings in the software."""
+    scanned = by_key(scan_licenses(documents(spark, [f"{opening}, {rest}", rest, opening])), "spans")
+    found = [[(span["label"], span["matched"], span["coverage"]) for span in spans] for spans in scanned]
+    assert found == [[("mit", words, words / 163)] for words in (163, 134, 29)]
+
+
+def test_disclaimers_are_found_alone(spark):
+    disclaimers = {
+        "apache-2": """Unless required by applicable law or agreed to in writing, software distributed under the License
+        is distributed on an "as is" basis, without warranties or conditions of any kind, either express or implied.""",
+        "isc": """The software is provided "as is" and the author disclaims all warranties with regard to this software
+        including all implied warranties of merchantability and fitness. In no event shall the author be liable for any
+        special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data
+        or profits, whether in an action of contract, negligence or other tortious action""",
+        "bsd": """This software is provided by the regents and contributors "as is" and any express or implied
+        warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+        particular purpose are disclaimed. In no event shall the regents or contributors be liable for any direct,
+        indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement
+        of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on
+        any theory of liability, whether in contract, strict liability, or tort""",
+    }
+    scanned = by_key(scan_licenses(documents(spark, disclaimers.values())), "spans")
+    assert [[span["label"] for span in spans] for spans in scanned] == [[label] for label in disclaimers]

@@ -44,3 +44,15 @@ def test_lines_that_a_host_repeats_go_and_take_depleted_documents_along(spark, m
     expected = [(n, *row) for n, row in enumerate(stripped + [(text, 0, True) for text in copies + rare])]
     assert_rows(result, [*expected, (99, framed[0], 0, True)])
     assert set(by_key(apply_quality_rules(rows, limits=Limits(line_share=0.34)), "n_removed_lines")) == {0}
+
+
+def test_a_shared_passage_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spark):
+    passage = prose(99, 300).replace("\n", " ")
+    padded = [f"{passage}\n{prose(n, 20)}" for n in range(11)]
+    few = [f"Seen ten times\n{prose(20 + n)}" for n in range(10)]
+    others = [prose(100 + n, 10) for n in range(4_000)]
+    rows = documents(spark, padded, source="small").union(documents(spark, padded + few + others, source="hot"))
+
+    result = apply_quality_rules(rows).where("doc_id < 21").select("source", "doc_id", "clean_text", "kept")
+    stripped = [(host, n, prose(n, 20), False) for host in ("small", "hot") for n in range(11)]
+    assert_rows(result, stripped + [("hot", n, text, True) for n, text in enumerate(few, 11)])

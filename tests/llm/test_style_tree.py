@@ -52,6 +52,18 @@ def test_unmarked_comments_go_but_sections_and_tables_of_the_article_stay(spark)
     assert extracted(spark, pages) == expected
 
 
+def test_a_marked_article_keeps_the_sections_after_its_longest(spark):
+    pages, expected = [], []
+    for n in range(1, 8):
+        title, comment, *texts = (prose(100 * n + number, 30) for number in range(7))
+        first = f"<section><h1>{title}</h1><p>{'<p>'.join(texts[:3])}</section>"
+        later = "".join(f"<section><p>{text}</section>" for text in texts[3:])
+        page = f"<article>{first}{later}<div class=comments>{comment}</div></article><div>{comment}</div>"
+        pages.append(("http://many.example" if n > 1 else "http://single.example", page))
+        expected.append(flat(title, *texts))
+    assert extracted(spark, pages) == expected
+
+
 def test_markup_and_links_decide_where_pages_cannot(spark):
     furniture = (
         '<header><h1>Site</h1></header><div id="cookieNotice">We use cookies</div><aside>More</aside>'

@@ -154,7 +154,21 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "aside", "gram").agg(F.sum("seen").alias("seen"))
 
 
-def _discounted_shares(counts: DataFrame, order: int, max_ngrams: float) -> DataFrame:
+def _least_frequencies(grams: DataFrame, max_entries: int) -> DataFrame:
+    """Per language and length, the `least` frequency that still has room. Languages fill the room at an equal pace."""
+    # These rows are few: n symbols make fewer than sqrt(2n) different frequencies.
+    tiers = grams.groupBy("lang", "length", "frequency").agg(F.count("*").alias("entries"))
+    in_language = Window.partitionBy("lang").orderBy(F.desc("frequency"), "length")
+    return (
+        tiers.withColumn("own", F.sum("entries").over(in_language))
+        .withColumn("stored", F.sum("entries").over(Window.orderBy("own", "lang")))
+        .where(F.col("stored") <= max_entries)
+        .groupBy("lang", "length")
+        .agg(F.min("frequency").alias("least"))
+    )
+
+
+def _discounted_shares(counts: DataFrame, order: int, max_entries: int) -> DataFrame:
     """Kneser-Ney's own term for the n-grams of every length. Shorter ones count their distinct left neighbours."""
     suffixes = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order)))).select(
         "lang", "length", "seen", F.right("gram", "length").alias("gram"), F.expr("right(gram, length + 1) AS longer")
@@ -162,15 +176,13 @@ def _discounted_shares(counts: DataFrame, order: int, max_ngrams: float) -> Data
     weight = F.when(F.col("length") == order, F.sum("seen")).otherwise(F.count_distinct("longer"))
     grams = suffixes.groupBy("lang", "length", "gram").agg(weight.alias("weight"), F.sum("seen").alias("frequency"))
     once, twice = (F.count_if(F.col("weight") == times) for times in (1, 2))
-    levels = grams.groupBy("lang", "length").agg(
-        ((once + 1) / (once + 2 * twice + 2)).alias("discount"), F.sum("frequency").alias("symbols")
-    )
+    levels = grams.groupBy("lang", "length").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
     # A context has no more rows than the alphabet has letters.
     context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
     return (
         grams.withColumn("total", F.sum("weight").over(context))
-        .join(levels, ["lang", "length"])
-        .where(F.col("frequency") >= F.col("symbols") / max_ngrams)
+        .join(levels.join(_least_frequencies(grams, max_entries), ["lang", "length"]), ["lang", "length"])
+        .where(F.col("frequency") >= F.col("least"))
         .select("lang", "gram", ((F.col("weight") - F.col("discount")) / F.col("total")).alias("share"))
     )
 
@@ -227,9 +239,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole texts of all rows in which neither the text nor the language is null.
 
-    All n-grams are counted, but the models together store at most `max_entries` however large the corpus is.
-    Each language and length has an equal part m of that, and an n-gram rarer than one in m leaves its probability
-    to shorter ones.
+    All n-grams are counted, and all are stored unless the models together would have more than `max_entries`.
+    Then each language has an equal part of that, and what one does not need goes to the others. The rarest n-grams
+    of a language that exceeds its part leave their probability to shorter ones.
 
     At most `calibration_texts` texts, rated by models that have not seen them, show how many bits each model
     needs for its own language and for others. The rejection limit lies the share `leniency` of the way from
@@ -241,10 +253,9 @@ def fit_language_identifier(
     labelled = labelled.withColumn("aside", F.pmod(F.hash("text"), F.lit(10)) == 0)
     counts, found = freeze_and_measure(_count_ngrams(labelled, order), languages=F.collect_set("lang"))
     languages = sorted(found["languages"])
-    max_ngrams = max_entries / (order * max(len(languages), 1))
     tables = side_by_side(
         documents.sparkSession,
-        lambda part: _discounted_shares(part, order, max_ngrams).toArrow(),
+        lambda part: _discounted_shares(part, order, max_entries).toArrow(),
         [counts, counts.where("NOT aside")],
     )
     models, trial = (_as_models(table, languages, order) for table in tables)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from weirhouse.llm.arrays import code_points, nonzero_words, numbered, per_character, runs
 from weirhouse.llm.batches import Columns, annotate
-from weirhouse.llm.license_templates import BASE_PHRASES, TEMPLATES
+from weirhouse.llm.license_templates import BASE_PHRASES, OPENINGS, TEMPLATES
 from weirhouse.llm.suffix_automaton import Match, SuffixAutomaton
 
 _FINDINGS = """
@@ -55,7 +55,8 @@ class LicenseScanner:
 
     Matches need `min_match` words, and a chain bridges `max_gap` words at a time. It has to cover the share
     `min_coverage` of its template, or all of one with fewer than `loose_words` words: names of different licences
-    differ in a single word.
+    differ in a single word. `openings` are found like templates, but their coverage is reported as a share of the
+    longest wording with their label.
     """
 
     def __init__(
@@ -66,14 +67,19 @@ class LicenseScanner:
         max_gap: int = 20,
         min_coverage: float = 0.7,
         loose_words: int = 15,
+        openings: Sequence[tuple[str, str]] = OPENINGS,
     ):
         self.min_match, self.max_gap = min_match, max_gap
         self.min_coverage, self.loose_words = min_coverage, loose_words
-        self._labels, wordings = zip(*phrases, *templates)
+        openings = [opening for opening in openings if opening[0] in dict(templates)]
+        self._labels, wordings = zip(*phrases, *templates, *openings)
         self._n_phrases = len(phrases)
         words, offsets = _words(pa.array(wordings))
         if min_match < 2 or np.diff(offsets).min() < min_match:
             raise ValueError("`min_match` must be two or more, and no template or phrase may have fewer words.")
+        sizes, labels = np.diff(offsets), np.array(self._labels)
+        self._whole_sizes = sizes[: len(phrases) + len(templates)].tolist()
+        self._whole_sizes += [int(sizes[labels == label].max()) for label, _ in openings]
         self._vocabulary, tokens = numbered(words)
         self._known_pairs = np.unique(tokens[:-1] << 32 | tokens[1:])
         self._automaton = SuffixAutomaton([tokens[start:end].tolist() for start, end in pairwise(offsets)])
@@ -109,7 +115,8 @@ class LicenseScanner:
             chains.append((match, matched, start))
             size = len(self._automaton.sequences[match.sequence])
             if matched >= size * (self.min_coverage if size >= self.loose_words else 1):
-                yield Span(start, match.start + match.length, self._labels[match.sequence], matched, matched / size)
+                coverage = matched / self._whole_sizes[match.sequence]
+                yield Span(start, match.start + match.length, self._labels[match.sequence], matched, coverage)
 
     def _spans(self, matches: list[Match]) -> list[Span]:
         """Licences share much of their wording, so of chains over the same words only the best one counts."""

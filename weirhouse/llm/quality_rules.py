@@ -21,7 +21,9 @@ class Limits:
     """When a text fails by itself, when a line is boilerplate, and when too little of a text is left.
 
     A line goes if it is in more than `line_documents` of its host's documents and also in more than the share
-    `line_share` of them. A document is depleted if less than `min_share_left` of its characters remain.
+    `line_share` of them, which spares what a few documents of a large host have in common. A line in more than
+    `line_ceiling` documents goes on a host of any size. A document is depleted if less than `min_share_left` of its
+    characters remain.
     """
 
     min_words: int = 50
@@ -29,6 +31,7 @@ class Limits:
     line_documents: int = 4
     line_share: float = 0.005
     min_share_left: float = 0.3
+    line_ceiling: int = 10
 
 
 def _repeated_words(words: Column) -> Column:
@@ -86,8 +89,10 @@ def _boilerplate(documents: DataFrame, text: Column, host: Column, limits: Limit
     outlines = freeze(hashed.dropDuplicates(["key"]))
     hosts = outlines.groupBy("key.host").agg(F.count("*").alias("host_documents"))
     uses = outlines.select("key.host", F.explode(F.array_distinct("lines.hash")).alias("hash")).dropna()
-    counts = uses.groupBy("host", "hash").count().where(F.col("count") > limits.line_documents)
-    above = skew_join(counts, hosts, ["host"]).where(F.col("count") > limits.line_share * F.col("host_documents"))
+    always_allowed = min(limits.line_documents, limits.line_ceiling)
+    counts = uses.groupBy("host", "hash").count().where(F.col("count") > always_allowed)
+    allowed = F.least(limits.line_share * F.col("host_documents"), F.lit(limits.line_ceiling))
+    above = skew_join(counts, hosts, ["host"]).where(F.col("count") > allowed)
 
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + F.coalesce(line["chars"], F.lit(0)))
     sized = outlines.select("key", "lines", chars.alias("chars"))

@@ -169,10 +169,16 @@ def _composite_importances(nodes: list[_Node], weights: list[bool], site_entropy
 
 
 def _around_core(nodes: list[_Node], important: list[bool], core: int) -> list[bool]:
-    """The smallest branch with the core and a headline, if that makes an article. Comments and teasers lie outside."""
+    """The smallest branch with the core and a headline, if that makes an article. Comments and teasers lie outside.
+
+    Where the markup puts the core in an article, the branch is never less than that article.
+    """
     headlines = _branch_totals(nodes, [important[node.place] and node.headline for node in nodes])
     blocks = _branch_totals(nodes, [important[node.place] * node.blocks / node.pages for node in nodes])
-    top = core
+    article = core
+    while article and nodes[article].role != ARTICLE:
+        article = nodes[article].parent
+    top = article or core
     while top and not (headlines[top] and blocks[top] >= ARTICLE_BLOCKS):
         top = nodes[top].parent
     return _within(nodes, [node.place == top for node in nodes])

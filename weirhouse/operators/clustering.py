@@ -1,56 +1,75 @@
 """Grouping similar rows with k-means, in a way that no layout of the rows can change.
 
-The first centres come from a sample that is chosen by hash. Features are whole numbers, so their sums do not
-depend on the order in which tasks add them.
+The first centres are drawn from all rows, with hashes of the keys as random numbers. Features are whole numbers, so
+their sums do not depend on the order in which tasks add them.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _sample_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """K-means++ and Lloyd's steps on a sample. It gets fewer than k centres if it has fewer distinct points."""
-    centres = random.choice(points, 1)
-    while len(centres) < k and (gaps := _squared_distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-    for _ in range(30):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        for number in np.unique(nearest):
-            centres[number] = points[nearest == number].mean(axis=0)
-    return centres
+_STARTS = 3
+_HASH_RANGE = 1 << 52
 
 
 def _nearest(features: str, centres: np.ndarray) -> Column:
+    """The squared distance to the nearest centre as `gap`, and that centre's `number`."""
     listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
     squared = f"aggregate(zip_with(c, `{features}`, (x, y) -> (x - y) * (x - y)), 0D, (total, term) -> total + term)"
-    return F.expr(f"array_min(transform(array({listed}), (c, number) -> struct({squared}, number AS number))).number")
+    return F.expr(f"array_min(transform(array({listed}), (c, number) -> struct({squared} AS gap, number AS number)))")
+
+
+def _seeds(rows: DataFrame, key: str, features: str, k: int) -> np.ndarray:
+    """K-means++ over all rows, for each start. There are fewer than k centres only with fewer distinct points."""
+
+    def drawn(start: int, centres: list[list[int]]) -> Column:
+        # Of exponential waiting times, each is the shortest with a chance in proportion to its rate.
+        rate = _nearest(features, np.array(centres, float))["gap"] if centres else F.lit(1.0)
+        hashed = F.pmod(F.xxhash64(key, F.lit(start), F.lit(len(centres))), F.lit(_HASH_RANGE))
+        wait = F.coalesce(F.try_divide(-F.log((hashed + 0.5) / _HASH_RANGE), rate), F.lit(np.inf))
+        return F.min(F.struct(wait.alias("wait"), F.col(features).alias("point")))
+
+    starts: list[list[list[int]]] = [[] for _ in range(_STARTS)]
+    for _ in range(k):
+        [picks] = rows.agg(*[drawn(start, centres) for start, centres in enumerate(starts)]).collect()
+        if picks[0] is None or picks[0].wait == np.inf:
+            break
+        for centres, pick in zip(starts, picks):
+            centres.append(pick.point)
+    return np.array(starts, float)
+
+
+def _refined(rows: DataFrame, features: str, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of Lloyd's steps for each start: the moved centres, and how many rows each is the mean of."""
+    numbers = F.array(*[_nearest(features, centres)["number"] for centres in starts])
+    means = F.array(*[F.sum(F.col("point")[axis]) / F.count("*") for axis in range(starts.shape[2])])
+    assigned = rows.select(F.col(features).alias("point"), F.posexplode(numbers).alias("start", "number"))
+    moved, sizes = starts.copy(), np.zeros(starts.shape[:2])
+    for start, number, mean, size in assigned.groupBy("start", "number").agg(means, F.count("*")).collect():
+        moved[start, number], sizes[start, number] = mean, size
+    return moved, sizes
+
+
+def _explained_variance(centres: np.ndarray, sizes: np.ndarray) -> float:
+    """The variance between the clusters. The more there is, the less is left within them."""
+    return np.average(((centres - np.average(centres, axis=0, weights=sizes)) ** 2).sum(axis=1), weights=sizes)
 
 
-def assign_clusters(
-    rows: DataFrame, key: str, features: str, k: int, cluster: str, sample_rows: int = 1_000, max_passes: int = 10
-) -> DataFrame:
+def assign_clusters(rows: DataFrame, key: str, features: str, k: int, cluster: str, max_passes: int = 10) -> DataFrame:
     """Replace `features`, an array of whole numbers, with the column `cluster`, from 0 to k - 1.
 
-    The best of three starts on `sample_rows` rows is refined over all rows, until no centre moves by a hundredth
-    of the spread or `max_passes` are done. `key` must be unique. The rows are read once per pass.
+    Three starts are drawn from all rows and refined over all rows, until no centre moves by a hundredth of their
+    spread or `max_passes` are done. The best one is used. `key` must be unique. The rows are read once for each of
+    the k centres, and once per pass.
     """
-    sample = rows.orderBy(F.xxhash64(key), key).limit(sample_rows).select(features).collect()
-    if not sample:
+    starts, best = _seeds(rows, key, features, k), 0
+    if not starts.size:
         return rows.withColumn(cluster, F.lit(0)).drop(features)
-    points, random = np.array([point for (point,) in sample], float), np.random.default_rng(0)
-    starts = [_sample_centres(points, k, random) for _ in range(3)]
-    centres = min(starts, key=lambda start: _squared_distances(points, start).min(axis=1).sum())
-    means = F.array(*[F.sum(F.col(features)[axis]) / F.count("*") for axis in range(points.shape[1])])
     for _ in range(max_passes):
-        previous = centres.copy()
-        assigned = rows.select(features, _nearest(features, centres).alias(cluster))
-        for number, mean in assigned.groupBy(cluster).agg(means).collect():
-            centres[number] = mean
-        if ((centres - previous) ** 2).sum(axis=1).max() <= 1e-4 * points.var(axis=0).sum():
+        previous = starts
+        starts, sizes = _refined(rows, features, previous)
+        explained = list(map(_explained_variance, starts, sizes))
+        best = np.argmax(explained)
+        if ((starts - previous) ** 2).sum(axis=2).max() <= 1e-4 * explained[best]:
             break
-    return rows.withColumn(cluster, _nearest(features, centres)).drop(features)
+    return rows.withColumn(cluster, _nearest(features, starts[best])["number"]).drop(features)
