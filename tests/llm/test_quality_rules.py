@@ -47,12 +47,28 @@ def test_lines_that_a_host_repeats_go_and_take_depleted_documents_along(spark, m
 
 
 def test_a_shared_passage_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spark):
+    planted, verdicts = [], []
+    for size in (4, 5, 10, 11):
+        passage = prose(size, 300).replace("\n", " ")
+        for own in (prose(100 * size + n, 20) for n in range(size)):
+            planted.append(f"{passage}\n{own}")
+            verdicts.append((own, False) if size > 4 else (planted[-1], True))
+    others = [prose(10_000 + n, 10) for n in range(4_000)]
+    rows = documents(spark, planted, source="small").union(documents(spark, planted + others, source="hot"))
+
+    result = apply_quality_rules(rows).where(f"doc_id < {len(planted)}")
+    expected = [(host, n, *verdict) for host in ("small", "hot") for n, verdict in enumerate(verdicts)]
+    assert_rows(result.select("source", "doc_id", "clean_text", "kept"), expected)
+
+
+def test_a_share_spares_no_line_above_the_ceiling(spark):
     passage = prose(99, 300).replace("\n", " ")
     padded = [f"{passage}\n{prose(n, 20)}" for n in range(11)]
     few = [f"Seen ten times\n{prose(20 + n)}" for n in range(10)]
     others = [prose(100 + n, 10) for n in range(4_000)]
     rows = documents(spark, padded, source="small").union(documents(spark, padded + few + others, source="hot"))
 
-    result = apply_quality_rules(rows).where("doc_id < 21").select("source", "doc_id", "clean_text", "kept")
+    judged = apply_quality_rules(rows, limits=Limits(line_share=0.005))
+    result = judged.where("doc_id < 21").select("source", "doc_id", "clean_text", "kept")
     stripped = [(host, n, prose(n, 20), False) for host in ("small", "hot") for n in range(11)]
     assert_rows(result, stripped + [("hot", n, text, True) for n, text in enumerate(few, 11)])

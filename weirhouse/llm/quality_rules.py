@@ -20,16 +20,15 @@ SYMBOL = "[#*$%&|<>]"
 class Limits:
     """When a text fails by itself, when a line is boilerplate, and when too little of a text is left.
 
-    A line goes if it is in more than `line_documents` of its host's documents and also in more than the share
-    `line_share` of them, which spares what a few documents of a large host have in common. A line in more than
-    `line_ceiling` documents goes on a host of any size. A document is depleted if less than `min_share_left` of its
-    characters remain.
+    A line goes if it is in more than `line_documents` of its host's documents, however large the host is. A
+    `line_share` above zero spares lines that are in no more than that share of them, but never one that is in more
+    than `line_ceiling` documents. A document is depleted if less than `min_share_left` of its characters remain.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     line_documents: int = 4
-    line_share: float = 0.005
+    line_share: float = 0.0
     min_share_left: float = 0.3
     line_ceiling: int = 10
 
