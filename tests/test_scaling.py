@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from weirhouse.jobs import JOBS
 from weirhouse.operators.collapse import latest_rows
+from weirhouse.operators.constraints import TableSpec, foreign_key_violations, key_violations
 from weirhouse.operators.cooccurrence import repeated_pairs
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.ordered import as_of_join, in_order
@@ -65,6 +66,21 @@ def test_groups_shrink_before_the_shuffle(skewed):
     assert PlanSummary.of(top_rows(skewed, ["key"], ["value"], 10, "rank")).operators["WindowGroupLimit"] == 2
 
 
+@pytest.mark.parametrize("check", [key_violations, foreign_key_violations])
+def test_key_checks_size_their_tasks_by_the_rows(spark, settings, check):
+    """Every key is repeated and has no parent, so a task returns all the keys that it held."""
+    settings({"spark.sql.shuffle.partitions": 1})
+    parents = TableSpec("parents", {"sk": "bigint"}, key="sk")
+    children = TableSpec("children", {"sk": "bigint"}, key="sk", parents={"sk": "parents"})
+    tables = {
+        parents: spark.range(-1, 0).toDF("sk"),
+        children: spark.range(1_200_000).selectExpr("id div 2 AS sk"),
+    }
+    held = [keys for _, keys in rows_of(check(tables).groupBy(F.spark_partition_id()).count())]
+    assert sum(held) == 600_000
+    assert max(held) < 250_000
+
+
 def test_a_giant_basket_is_not_expanded(spark):
     """All pairs of the large basket would be 45 billion rows."""
     giant = spark.range(300_000).selectExpr("-1L AS basket", "id AS item")

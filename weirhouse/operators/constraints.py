@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.logic import flag
 from weirhouse.functions.text import null_as_empty
+from weirhouse.operators.grouping import aggregate_many_keys
 from weirhouse.operators.joins import skew_join, union_all
 from weirhouse.plans.lineage import freeze
 
@@ -129,11 +130,9 @@ def key_violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     labels = F.array(*[F.array(F.lit(spec.name), F.lit(name)) for spec, name, _ in keys])[F.col("key")]
     is_primary = F.col("key").isin([number for number, (spec, name, _) in enumerate(keys) if name == spec.key])
     is_null = F.isnull("number") & F.isnull("text")
+    values = union_all(listed(spec, rows) for spec, rows in tables.items()).where(is_primary | ~is_null)
     return (
-        union_all(listed(spec, rows) for spec, rows in tables.items())
-        .where(is_primary | ~is_null)
-        .groupBy(*scope, "key", "number", "text")
-        .count()
+        aggregate_many_keys(values, values.columns, F.count("*").alias("count"))
         .where((F.col("count") > 1) | is_null)
         .select(
             labels[0].alias("table_name"),
@@ -148,23 +147,34 @@ def key_violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
 def foreign_key_violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """One row per `missing_key` that a column names but its parent table lacks, with its `child_rows`.
 
-    All foreign keys are checked in one join, of distinct values on both sides.
+    All foreign keys are checked in one aggregate, in which a parent's key meets the values that name it.
     """
-
-    def named(spec: TableSpec, rows: DataFrame, column: str) -> DataFrame:
-        labels = [_table_name(spec), F.lit(column).alias("column_name"), F.lit(spec.parents[column]).alias("parent")]
-        return rows.dropna(subset=column).select(*labels, *scope, F.col(column).alias("missing_key"))
-
-    children = union_all(named(spec, rows, column) for spec, rows in tables.items() for column in spec.parents)
-    parent_names = {parent for spec in tables for parent in spec.parents.values()}
-    parents = union_all(
-        rows.select(F.lit(spec.name).alias("parent"), *scope, F.col(spec.key).alias("missing_key"))
-        for spec, rows in tables.items()
-        if spec.name in parent_names
+    links = [(spec, column, parent) for spec in tables for column, parent in spec.parents.items()]
+    parent_names = sorted({parent for _, _, parent in links})
+
+    def listed(spec: TableSpec, column: str, parent: str, link: int | None) -> DataFrame:
+        """Values travel beside the numbers of their parent table and their link. A parent's own key has no link."""
+        numbers = [F.lit(parent_names.index(parent)).alias("parent"), F.lit(link).cast("int").alias("link")]
+        return tables[spec].dropna(subset=column).select(*numbers, *scope, F.col(column).alias("missing_key"))
+
+    def counted(number: int, spec: TableSpec, column: str) -> Column:
+        child_rows = F.count_if(F.col("link") == number).alias("child_rows")
+        return F.struct(_table_name(spec), F.lit(column).alias("column_name"), child_rows)
+
+    keys = ["parent", *scope, "missing_key"]
+    children = [listed(*link, number) for number, link in enumerate(links)]
+    parents = [
+        listed(spec, spec.key, spec.name, None).dropna(subset=keys) for spec in tables if spec.name in parent_names
+    ]
+    counts = F.array(*[counted(number, spec, column) for number, (spec, column, _) in enumerate(links)])
+    is_missing = F.every(F.isnotnull("link")).alias("is_missing")
+    return (
+        aggregate_many_keys(union_all([*children, *parents]), keys, is_missing, counts.alias("counts"))
+        .where("is_missing")
+        .select(*scope, "missing_key", F.inline("counts"))
+        .where("child_rows > 0")
+        .select("table_name", "column_name", *scope, "missing_key", "child_rows")
     )
-    wanted = children.groupBy(*children.columns).agg(F.count("*").alias("child_rows"))
-    missing = wanted.join(parents.distinct(), parents.columns, "left_anti")
-    return missing.select("table_name", "column_name", *scope, "missing_key", "child_rows")
 
 
 def count_row_faults(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
